@@ -1,0 +1,68 @@
+"""Which booking engines the tracking pixel works on, and for whom."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.entities.companies import company_states, is_main_account
+from lodgemart.entities.reservations import is_tracked
+from lodgemart.functions.aggregates import total
+from lodgemart.functions.numbers import parse_price
+from lodgemart.marts.mart import ASCENDING, Mart
+from lodgemart.sources import Source, read
+
+# The label that is published for reservations without an engine.
+UNKNOWN_ENGINE = "Não identificado"
+
+
+def booking_engine_coverage(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Publish each engine's tracked reservations, the companies behind them and the amount sold.
+
+    Amounts are in the hotels' own currencies. A company that is listed twice counts its
+    reservations twice. The row of an engine lists all its company ids; where that outgrows a
+    single value, use ``booking_engine_companies``, which has a row for each.
+    """
+    return MART.publish(spark, source, target)
+
+
+def booking_engine_companies(spark: SparkSession, source: Source) -> DataFrame:
+    """List the known main accounts on each engine with their pixel-tracked reservations.
+
+    ``listings`` is the company's number of rows in ``companies``; it multiplies nothing here.
+    """
+    tracked = (
+        read(spark, source, "reservations")
+        .where(is_tracked() & is_main_account())
+        .groupBy("booking_engine", "company_id")
+        .agg(
+            F.min("created_at").alias("first_recorded_at"),
+            F.max("created_at").alias("last_recorded_at"),
+            F.count("*").alias("reservations"),
+            F.sum(parse_price("total_price")).alias("amount"),
+        )
+    )
+    return tracked.join(company_states(read(spark, source, "companies")), "company_id")
+
+
+def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
+    """The mart's rows. With one row per engine and company, no distinct aggregate is needed."""
+    per_engine = (
+        booking_engine_companies(spark, source)
+        .groupBy(F.col("booking_engine").alias("motor_de_reservas"))
+        .agg(
+            F.min("first_recorded_at").alias("primeira_reserva"),
+            F.max("last_recorded_at").alias("ultima_reserva"),
+            F.sum(F.col("reservations") * F.col("listings")).alias("count_reservas"),
+            F.count("*").alias("count_empresas"),
+            F.sort_array(F.collect_list("company_id")).alias("array_empresas"),
+            F.count_if("enabled").alias("count_empresas_ativas"),
+            total(F.col("amount") * F.col("listings")).alias("total_vendido"),
+        )
+    )
+    return per_engine.fillna({"motor_de_reservas": UNKNOWN_ENGINE})
+
+
+MART = Mart("booking_engine_coverage", build, {"motor_de_reservas": ASCENDING})

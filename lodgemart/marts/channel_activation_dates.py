@@ -1,0 +1,34 @@
+"""When each company got going on web chat, WhatsApp and voice."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lodgemart.entities.usage import activation_days
+from lodgemart.marts.mart import ASCENDING, Mart
+from lodgemart.sources import Source, read
+
+# The published column of each channel.
+COLUMNS = {
+    "site": "ia_activation_date",
+    "whatsapp": "whatsapp_activation_date",
+    "voice": "voip_phone_activation_date",
+}
+
+
+def channel_activation_dates(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Publish the day on which each company's web, WhatsApp and voice conversations reached seven.
+
+    The first such day stands, even if a correction takes the total below seven again.
+    """
+    return MART.publish(spark, source, target)
+
+
+def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
+    """The mart's rows."""
+    return activation_days(read(spark, source, "daily_indicators")).withColumnsRenamed(COLUMNS)
+
+
+MART = Mart("channel_activation_dates", build, {"company_id": ASCENDING})

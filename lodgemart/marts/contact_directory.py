@@ -1,0 +1,44 @@
+"""How to reach each enabled company."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.entities.companies import settings
+from lodgemart.entities.flow import listed_ids, organization_name
+from lodgemart.marts.mart import ASCENDING, Mart
+from lodgemart.operators.joins import fan_out_join
+from lodgemart.sources import Source, read
+
+
+def contact_directory(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Publish the enabled companies with their phone numbers and Flow organization.
+
+    A company has one row for every time an active organization lists it, and one without a name
+    if none does.
+    """
+    return MART.publish(spark, source, target)
+
+
+def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
+    """The mart's rows."""
+    numbers = (
+        settings(read(spark, source, "companies"))
+        .where("enabled")
+        .select(
+            "company_id",
+            F.col("whatsapp_number").alias("whatsappNumber"),
+            F.col("voip_number").alias("voipNumber"),
+        )
+    )
+    names = (
+        read(spark, source, "organizations")
+        .where(F.col("status") == "active")
+        .select("ids_external_partner", organization_name().alias("flowName"))
+        .select(F.explode(listed_ids()).alias("company_id"), "flowName")
+    )
+    return fan_out_join(numbers, names, ["company_id"], "left")
+
+
+MART = Mart("contact_directory", build, {"company_id": ASCENDING})

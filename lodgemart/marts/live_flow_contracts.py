@@ -1,0 +1,36 @@
+"""Who currently pays for Flow, and on which plan."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.entities.codes import plans
+from lodgemart.entities.contracts import live_flow
+from lodgemart.marts.mart import ASCENDING, Mart
+from lodgemart.sources import Source, read
+
+
+def live_flow_contracts(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Publish the paying contracts whose Flow subscription is running on a known plan.
+
+    The flags decide what is running; a churn time alone excludes nothing.
+    """
+    return MART.publish(spark, source, target)
+
+
+def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
+    """The mart's rows."""
+    live = live_flow(read(spark, source, "contracts"), read(spark, source, "flow_contracts"))
+    return live.join(plans(read(spark, source, "code_lists")), "pricing_plan_id").select(
+        "company_id",
+        F.col("plan_name").alias("flow_plan_name"),
+        F.col("approved_at").alias("flow_approved_at"),
+        "churned",
+        "churned_at",
+    )
+
+
+MART = Mart("live_flow_contracts", build, {"company_id": ASCENDING})

@@ -1,0 +1,69 @@
+"""What churned companies were still using shortly before they left."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.entities.contracts import CHURN_SPAN_DAYS
+from lodgemart.entities.usage import COUNTERS, counter
+from lodgemart.functions.aggregates import has_activity
+from lodgemart.marts.mart import Mart
+from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.temporal import days_before_events
+from lodgemart.sources import Source, read
+
+# The published columns in their order, with the channel that each describes.
+COUNTS = {"count_chatweb": "site", "count_whatsapp": "whatsapp"}
+FLAGS = {
+    "active_chatweb": "site",
+    "active_whatsapp": "whatsapp",
+    "active_instagram": "instagram",
+    "active_facebook": "facebook",
+    "active_email": "email",
+    "active_voice": "voice",
+    "active_booking": "booking",
+    "active_expedia": "expedia",
+    "active_tiktok": "tiktok",
+}
+
+
+def pre_churn_channel_profile(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Publish, per churned contract, the channels and human service of the 90 days before it.
+
+    The measures are the company's: with several churned contracts the windows are pooled, a day in
+    two of them counts twice, and every contract shows the same. They are null without any rows.
+    """
+    return MART.publish(spark, source, target)
+
+
+def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
+    """The mart's rows."""
+    churns = (
+        read(spark, source, "contracts")
+        .where(F.col("churned_at").isNotNull())
+        .select("company_id", F.col("churned_at").alias("churn_requested_at"))
+    )
+    watched_days = days_before_events(churns, "company_id", "churn_requested_at", CHURN_SPAN_DAYS)
+    profiles = (
+        read(spark, source, "daily_indicators")
+        .groupBy("company_id", F.col("grouped_date").alias("day"))
+        .agg(*(F.sum(counter(name)).alias(name) for name in COUNTERS))
+        .join(watched_days, ["company_id", "day"])
+        .groupBy("company_id")
+        .agg(
+            *(F.sum(_pooled(channel)).alias(name) for name, channel in COUNTS.items()),
+            *(has_activity(_pooled(channel)).alias(name) for name, channel in FLAGS.items()),
+            F.count_if(F.col("human") > 0).alias("has_human_attendance_days"),
+        )
+    )
+    return lookup_join(churns, profiles, ["company_id"], "left")
+
+
+def _pooled(channel: str) -> Column:
+    return F.col(channel) * F.col("windows")
+
+
+MART = Mart("pre_churn_channel_profile", build, order={})

@@ -1,0 +1,48 @@
+"""Recent reservations per company, split by who sold them."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.defaults import RUN_DATE
+from lodgemart.entities.reservations import priced, sold_by_bot
+from lodgemart.functions.aggregates import sum_if
+from lodgemart.marts.mart import DESCENDING, Mart
+from lodgemart.sources import Source, read
+
+MONTHS = 3
+
+
+def reservations_last_3_months(
+    spark: SparkSession, source: Source, target: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish each company's reservations and human and bot revenue of the last three months.
+
+    These are calendar months, although the published column names say 90 days, and bookings
+    dated after the run date count. No price limit applies. A sum without any price is null.
+    """
+    return MART.publish(spark, source, target, run_date)
+
+
+def build(spark: SparkSession, source: Source, run_date: date) -> DataFrame:
+    """The mart's rows."""
+    return recent_totals(read(spark, source, "reservations"), run_date)
+
+
+def recent_totals(reservations: DataFrame, run_date: date) -> DataFrame:
+    """Unrounded totals per company id, null included, since three months before the run date."""
+    since = F.add_months(F.lit(run_date), -MONTHS).cast("timestamp_ntz")
+    return (
+        priced(reservations.where(F.col("reservation_date") >= since))
+        .groupBy("company_id")
+        .agg(
+            F.count("*").alias("count_reservations"),
+            sum_if(~sold_by_bot(), "price").alias("total_human_brl_90_days"),
+            sum_if(sold_by_bot(), "price").alias("total_bot_brl_90_days"),
+            F.sum("price").alias("total_brl_90_days"),
+        )
+    )
+
+
+MART = Mart("reservations_last_3_months", build, {"total_brl_90_days": DESCENDING})

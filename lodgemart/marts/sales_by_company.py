@@ -1,0 +1,68 @@
+"""The sales report: every company's overall and recent sales."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.defaults import RUN_DATE
+from lodgemart.entities.reservations import HORIZONS, booked_since, is_tracked, sales
+from lodgemart.functions.aggregates import total_if
+from lodgemart.marts.mart import ASCENDING, DESCENDING, Mart
+from lodgemart.sources import Source, read
+
+
+def sales_by_company(
+    spark: SparkSession, source: Source, target: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish every company's total, 30-day and 90-day sales, pixel use and latest engine.
+
+    Sales dated after the run date count as recent. A company without sales has zeros, but a null
+    overall value. A company that is listed twice has its figures doubled.
+    """
+    return MART.publish(spark, source, target, run_date)
+
+
+def build(spark: SparkSession, source: Source, run_date: date) -> DataFrame:
+    """The mart's rows, from a single scan of the reservations."""
+    figures = _figures(run_date)
+    # With the engine in the key, the pass over all rows is a hash aggregate. Picking a text
+    # value needs a sort, which then handles only a few rows per company.
+    per_engine = (
+        sales(read(spark, source, "reservations"))
+        .groupBy("company_id", "booking_engine")
+        .agg(
+            F.bool_or(is_tracked()).alias("tracked"),
+            F.max("reservation_date").alias("latest"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+    )
+    per_company = per_engine.groupBy("company_id").agg(
+        F.bool_or("tracked").alias("tem_pixel"),
+        F.max(F.struct("latest", "booking_engine"))["booking_engine"].alias("booking_engine"),
+        *(F.sum(name).alias(name) for name in figures),
+    )
+    listings = read(spark, source, "companies").groupBy("company_id").count()
+    without_sales = {name: 0 for name in figures if name != "valor_total_vendas"}
+    return (
+        listings.join(per_company, "company_id", "left")
+        .withColumns({name: F.col(name) * F.col("count") for name in figures})
+        .fillna(without_sales | {"tem_pixel": False})
+        .drop("count")
+    )
+
+
+def _figures(run_date: date) -> dict[str, Column]:
+    figures = {"total_vendas": F.count("*"), "valor_total_vendas": F.sum("price")}
+    for days in HORIZONS:
+        recent = booked_since(run_date, days)
+        figures[f"vendas_{days}d"] = F.count_if(recent)
+        figures[f"receita_{days}d"] = total_if(recent, "price")
+    return figures
+
+
+MART = Mart(
+    "sales_by_company",
+    build,
+    {"receita_30d": DESCENDING, "vendas_30d": DESCENDING, "company_id": ASCENDING},
+)
