@@ -45,6 +45,17 @@ def with_start_times(conversations: DataFrame, attendances: DataFrame) -> DataFr
     return lookup_join(conversations, starts, ["attendance_id"])
 
 
+def dated_chats(spark: SparkSession, source: Source) -> DataFrame:
+    """The named conversations that have a company id and a start time, ``created_at``."""
+    conversations = named_conversations(
+        read(spark, source, "attendance_conversations"), read(spark, source, "code_lists")
+    )
+    return with_start_times(
+        conversations.where(F.col("company_id").isNotNull()),
+        read(spark, source, "attendances").where(F.col("created_at").isNotNull()),
+    )
+
+
 def first_chat_days(spark: SparkSession, source: Source) -> DataFrame:
     """Per company id and product ``channel``, the ``first_day`` with a chat; null if undated.
 

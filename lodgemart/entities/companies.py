@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.json import first_entry, json_object, member_scalar, nested_object
 from lodgemart.functions.numbers import parse_integer
+from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import with_computed
 
 # Members of the settings document, by the column that each becomes.
@@ -37,7 +38,7 @@ def settings(companies: DataFrame) -> DataFrame:
     """
     parsed = with_computed(companies, "settings", json_object("json")).select(
         "company_id",
-        *(member_scalar(F.col("settings"), name).alias(column) for column, name in SETTINGS.items()),
+        *(member_scalar(F.col("settings"), key).alias(name) for name, key in SETTINGS.items()),
         first_contract_ref().alias("contract_ref"),
     )
     return parsed.select(
@@ -56,6 +57,13 @@ def company_ids(companies: DataFrame) -> DataFrame:
     return companies.select("company_id").distinct()
 
 
+def with_known(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add ``known``: whether the row's ``company_id`` is that of a company."""
+    known = company_ids(companies).withColumn("known", F.lit(True))
+    flagged = lookup_join(rows, known, ["company_id"], "left")
+    return flagged.select(*rows.columns, F.col("known").isNotNull().alias("known"))
+
+
 def company_states(companies: DataFrame) -> DataFrame:
     """One row per company id: how many ``listings`` it has, and whether any is ``enabled``."""
     return (

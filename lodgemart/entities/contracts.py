@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.entities.codes import countries
 from lodgemart.functions.dates import day_of
 from lodgemart.operators.joins import lookup_join
 
@@ -12,12 +13,26 @@ from lodgemart.operators.joins import lookup_join
 CHURN_SPAN_DAYS = 90
 CHURN_SPAN = timedelta(days=CHURN_SPAN_DAYS)
 
+TAX_NUMBER_DIGITS = 14
+
 
 def is_paying() -> Column:
     """Whether the contract is approved and not churned. Other spellings of a flag do not count."""
     return (F.col("approved") == "true") & (F.col("churn") == "false")
 
 
+def tax_number() -> Column:
+    """The digits of the owner's tax number; null unless it is complete."""
+    digits = F.regexp_replace("cnpj", "[^0-9]+", "")
+    return F.when(F.length(digits) == TAX_NUMBER_DIGITS, digits)
+
+
+def company_countries(contracts: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Per company, the ``country_name`` of its newest contract, if that names a known country."""
+    newest = contracts.groupBy("company_id").agg(F.max_by("country_id", "id").alias("country_id"))
+    return newest.join(countries(code_lists), "country_id").select("company_id", "country_name")
+
+
 def live_flow(contracts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per paying contract with a running Flow subscription: ``company_id`` and the subscription."""
     with_flow = contracts.where(is_paying() & (F.col("has_flow") == "true"))

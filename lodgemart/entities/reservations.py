@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lodgemart.functions.columns import ColumnOrName
 from lodgemart.functions.dates import day_of, end_of, month_of, start_of
 from lodgemart.functions.numbers import parse_price, round_cents
-from lodgemart.operators.rows import top_per_key, with_computed
+from lodgemart.operators.rows import with_computed
 
+# The price in the hotel's own currency, and in BRL.
+PRICE_COLUMNS = ("total_price", "total_price_brl")
 # BRL prices from this amount up are taken for entry errors and left out of sales.
 PRICE_LIMIT = 100_000
 # Lengths in days of the trailing spans that sales figures are given for.
@@ -55,9 +57,7 @@ def priced(reservations: DataFrame) -> DataFrame:
 
 def with_numeric_prices(reservations: DataFrame) -> DataFrame:
     """Turn both price columns into numbers, null if they are unreadable."""
-    return reservations.withColumns(
-        {name: parse_price(name) for name in ("total_price", "total_price_brl")}
-    )
+    return reservations.withColumns({name: parse_price(name) for name in PRICE_COLUMNS})
 
 
 def sales(reservations: DataFrame) -> DataFrame:
@@ -103,9 +103,3 @@ def main_engines(reservations: DataFrame, period: Column) -> DataFrame:
     )
     leader = F.min(F.struct(-F.col("reservations"), "booking_engine"))["booking_engine"]
     return counted.groupBy("company_id", "period").agg(leader.alias("booking_engine"))
-
-
-def latest_sales(reservations: DataFrame) -> DataFrame:
-    """Each company id's latest sale. Id, recording time, price and engine break ties."""
-    order = ["reservation_date", "reservation_id", "created_at", "price", "booking_engine"]
-    return top_per_key(sales(reservations).select("company_id", *order), ["company_id"], order)

@@ -57,6 +57,11 @@ def channel_set() -> Column:
     return reduce(operator.add, bits)
 
 
+def has_channel(channels: Column, channel: str) -> Column:
+    """Whether a set of channels holds this one."""
+    return channels.bitwiseAND(channel_bit(channel)) != 0
+
+
 def each_channel() -> Column:
     """Generator of one row per channel, with its name as ``channel`` and its ``bit``."""
     pairs = (

@@ -16,6 +16,12 @@ priced AS (
 sale AS (
     SELECT * FROM priced WHERE price < 100000
 ),
+monthly_sale AS (
+    SELECT company_id, month, round_even(100 * sum(price), 0) / 100 AS revenue
+    FROM sale
+    WHERE company_id IS NOT NULL AND month IS NOT NULL
+    GROUP BY company_id, month
+),
 -- One row per daily row and counter.
 counter AS (
     SELECT company_id, grouped_date AS day, substr(name, 7) AS channel, coalesce(value, 0) AS n
@@ -24,6 +30,10 @@ counter AS (
         count_site, count_whatsapp, count_voice, count_instagram, count_facebook, count_email,
         count_booking, count_expedia, count_tiktok, count_human))
 ),
+channel_list AS (
+    SELECT unnest(['site', 'whatsapp', 'voice', 'instagram', 'facebook', 'email', 'booking',
+        'expedia', 'tiktok']) AS channel
+),
 channel_counter AS (
     SELECT * FROM counter WHERE channel <> 'human' AND company_id IS NOT NULL
 ),

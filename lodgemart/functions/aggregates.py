@@ -34,3 +34,11 @@ def has_activity(counter: ColumnOrName) -> Column:
 def has_several(value: ColumnOrName) -> Column:
     """Whether two different values occur, without the extra shuffle of a distinct count."""
     return F.coalesce(F.min(value) < F.max(value), F.lit(False))
+
+
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """A HyperLogLog sketch of the non-null values, with a standard error of 0.8%.
+
+    The values are hashed first because the sketch would skip empty text.
+    """
+    return F.hll_sketch_agg(F.when(as_column(value).isNotNull(), F.xxhash64(value)), lgConfigK=14)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import ColumnOrName, as_column
+from lodgemart.functions.numbers import divide_down
 
 MICROSECOND = timedelta(microseconds=1)
 
@@ -50,3 +51,8 @@ def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00."""
     seconds = (as_column(time) - start_of(date(1970, 1, 1))).cast("decimal(19,6)")
     return (seconds * 1_000_000).cast("long")
+
+
+def time_slot(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the slot that holds a time, when time is cut into slots of one length."""
+    return divide_down(epoch_micros(time), length // MICROSECOND)

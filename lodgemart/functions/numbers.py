@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import ColumnOrName, as_column
 
+# Sums of money that differ by no more than this are taken to be equal.
+HALF_CENT = 0.005
+
 # Spark's casts alone would also accept "NaN", "1.5f", "0x1p3" and text padded with tabs.
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A[+-]?\d+\z"

@@ -74,9 +74,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    """Whether the rows' inputs or their estimated size are within the broadcast threshold.
+
+    The estimate alone would not do: for a join it is the product of the sizes of its sides.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return min(input_bytes, plan.stats().sizeInBytes()) <= limit
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

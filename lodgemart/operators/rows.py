@@ -1,4 +1,4 @@
-"""Pick, stack and repeat rows."""
+"""Stack, add up, pick and repeat rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.columns import ColumnOrName, as_column
 from lodgemart.functions.numbers import divide_up
 from lodgemart.operators.joins import shuffle_partitions
 
@@ -25,24 +24,18 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each key's row with the greatest values in ``order``, where null is lowest.
+def sums_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key with the sum of every other column."""
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
-    The remaining columns break ties, so every run picks the same row. Each task sends one row
-    per key into the shuffle.
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The keys and ``order`` columns of each key's greatest row in that order; null is lowest.
+
+    Every returned column takes part in the order, so each run gives the same result. A task sends
+    one row per key into the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    ranking = [
-        F.col(term) if isinstance(term, str) else term.alias(f"_rank_{index}")
-        for index, term in enumerate(order)
-    ]
-    named = [term for term in order if isinstance(term, str)]
-    best = F.max(F.struct(*ranking, *(name for name in others if name not in named)))
-    return (
-        rows.groupBy(*keys)
-        .agg(best.alias("_best"))
-        .select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
-    )
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_top")).select(*keys, "_top.*")
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
@@ -50,7 +43,7 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
 
     A large count is cut into chunks that different tasks expand.
     """
-    copies = as_column(count)
+    copies = F.col(count)
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(1), divide_up(copies, chunk))))
     size = F.least(copies - (F.col("_chunk") - 1) * chunk, F.lit(chunk)).cast("int")
     return (

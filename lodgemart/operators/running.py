@@ -1,22 +1,21 @@
-"""Running aggregates, ranks and exact quantiles over groups of any size.
+"""Running aggregates and ranks over groups of any size.
 
 A window function sorts each group in one task. That is fine for a company's days, which the
 calendar bounds, but not for its reservations or for all companies of a month.
 """
 
 from collections.abc import Callable, Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgemart.functions.aggregates import min_if
 from lodgemart.functions.columns import ColumnOrName, as_column
-from lodgemart.functions.numbers import divide_up
 from lodgemart.sinks.scratch import materialize
 
 # ``F.sum``, ``F.min`` or ``F.max``, and the value to apply it to.
-Running = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+Running = tuple[Callable[[ColumnOrName], Column], ColumnOrName | int]
+# Numbers the rows of a key from 1.
+ROW_COUNT: Running = (F.sum, 1)
 
 
 def with_running(
@@ -31,7 +30,7 @@ def with_running(
     slice and a hot key in many. Each slice of a key then runs on its own, starting from an extra
     first row that carries the aggregate of the slices before it.
     """
-    values = {name: as_column(value) for name, (_, value) in aggregates.items()}
+    values = {name: F.lit(as_column(value)) for name, (_, value) in aggregates.items()}
     folds = {name: fold for name, (fold, _) in aggregates.items()}
     # Range boundaries come from a sample, so the slices are written down before they are used.
     sliced = materialize(
@@ -68,18 +67,3 @@ def with_running(
         .where(F.col("_carried").isNull())
         .drop("_slice", "_carried")
     )
-
-
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Number each key's rows from 1 as ``position``; ``position_overall`` is their count."""
-    return with_running(rows, keys, order, position=(F.sum, F.lit(1).cast("long")))
-
-
-def quantile(value: ColumnOrName, fraction: Fraction) -> Column:
-    """Aggregate: the value at the position ``fraction`` of the way up, rounded up.
-
-    The rows need ``position`` and ``position_overall`` in ascending order of the value. A row that
-    stands for several equal values holds the last of their positions.
-    """
-    wanted = divide_up(F.col("position_overall") * fraction.numerator, fraction.denominator)
-    return min_if(F.col("position") >= wanted, value)

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.aggregates import total
-from lodgemart.functions.dates import MICROSECOND, day_of, epoch_micros
-from lodgemart.functions.numbers import divide_down
+from lodgemart.functions.dates import MICROSECOND, day_of, epoch_micros, time_slot
 from lodgemart.operators.rows import union_all
 from lodgemart.operators.running import with_running
 
@@ -37,15 +36,13 @@ def as_of_join(
     keys: Sequence[str],
     row_time: str,
     event_time: str,
-    forward: bool = False,
-    tolerance: timedelta | None = None,
+    tolerance: timedelta,
 ) -> DataFrame:
     """Add to each row the columns of its key's latest event at or before the row's time.
 
-    With ``forward`` it is the earliest event at or after that time. Among simultaneous events the
-    greatest in the other columns wins, or the least when looking forward. The columns are null
-    without an event within ``tolerance``, and for a null key or time. Apart from the keys the
-    two sides share no column name, and neither should hold large groups of exact copies.
+    Among simultaneous events the greatest in the other columns wins. The columns are null without
+    an event within ``tolerance``, and for a null key or time. Apart from the keys the two sides
+    share no column name, and neither should hold large groups of exact copies.
     """
     added = [event_time, *(name for name in events.columns if name not in (*keys, event_time))]
     details = [name for name in rows.columns if name not in (*keys, row_time)]
@@ -62,13 +59,11 @@ def as_of_join(
     )
     # The hash lets a crowd of rows with one time, or with none, be cut into several slices.
     timeline = timeline.withColumn("_spread", F.pmod(F.hash("_event", *details), F.lit(1 << 15)))
-    direction, nearest = (F.desc_nulls_first, F.min) if forward else (F.asc_nulls_first, F.max)
-    order = [direction(row_time), "_is_row", "_spread"]
-    joined = with_running(timeline, keys, order, _event=(nearest, "_event")).where("_is_row")
+    order = [F.asc_nulls_first(row_time), "_is_row", "_spread"]
+    joined = with_running(timeline, keys, order, _event=(F.max, "_event")).where("_is_row")
 
-    event = F.col("_event")
-    if tolerance is not None:
-        event = F.when(F.abs(event[event_time] - F.col(row_time)) <= F.lit(tolerance), event)
+    age = F.col(row_time) - F.col("_event")[event_time]
+    event = F.when(age <= F.lit(tolerance), F.col("_event"))
     return joined.select(*rows.columns, *(event[name].alias(name) for name in added))
 
 
@@ -80,7 +75,7 @@ def totals_before(
     span: timedelta,
     values: Sequence[str],
 ) -> DataFrame:
-    """For each distinct key and time of ``moments``, sum the facts of the ``span`` before it.
+    """Add to each of the distinct ``moments`` the sums of its key's facts in the span before it.
 
     The span includes its start and excludes its end; an empty one gives 0. Both sides have the
     columns ``key`` and ``time``, and rows where either is null are left out.
@@ -89,68 +84,27 @@ def totals_before(
     of the block before: one running sum forwards and one backwards. No totals are subtracted,
     so an extreme value outside a span cannot blur it.
     """
-    length = span // MICROSECOND
 
-    def in_both_directions(rows: DataFrame, blocks_back: int) -> DataFrame:
-        micros = F.col("_micros")
-        block = divide_down(micros, length)
+    def in_both_directions(rows: DataFrame, is_fact: bool) -> DataFrame:
+        block = time_slot(time, span)
         head = F.struct(F.lit(1).alias("_direction"), block.alias("_block"))
-        tail = F.struct(F.lit(-1).alias("_direction"), (block - blocks_back).alias("_block"))
-        timed = rows.dropna(subset=[key, time]).withColumn("_micros", epoch_micros(time))
-        return timed.select("*", F.inline(F.array(head, tail)))
+        tail_block = block if is_fact else block - 1
+        tail = F.struct(F.lit(-1).alias("_direction"), tail_block.alias("_block"))
+        return rows.dropna(subset=[key, time]).select(
+            "*", F.lit(int(is_fact)).alias("_is_fact"), F.inline(F.array(head, tail))
+        )
 
     instants = facts.groupBy(key, time).agg(*(F.sum(name).alias(name) for name in values))
     timeline = union_all(
-        [
-            in_both_directions(instants, 0).withColumn("_is_fact", F.lit(1)),
-            in_both_directions(moments.select(key, time).distinct(), 1).withColumn(
-                "_is_fact", F.lit(0)
-            ),
-        ]
+        [in_both_directions(instants, is_fact=True), in_both_directions(moments, is_fact=False)]
     )
     # A fact at the very offset of a moment follows it forwards and precedes it backwards.
-    place = F.col("_direction") * (F.pmod("_micros", F.lit(length)) * 2 + F.col("_is_fact"))
+    offset = F.pmod(epoch_micros(time), F.lit(span // MICROSECOND))
+    timeline = timeline.withColumn("_place", F.col("_direction") * (offset * 2 + F.col("_is_fact")))
     sums = {name: (F.sum, name) for name in values}
     return (
-        with_running(timeline, [key, "_block", "_direction"], [place], **sums)
+        with_running(timeline, [key, "_block", "_direction"], ["_place"], **sums)
         .where(F.col("_is_fact") == 0)
-        .groupBy(key, time)
+        .groupBy(moments.columns)
         .agg(*(total(name).alias(name) for name in values))
     )
-
-
-def session_fragments(
-    events: DataFrame, key: str, time: str, gap: timedelta, counts: Sequence[Column]
-) -> DataFrame:
-    """Reduce events to one ``session_start``, ``session_end`` and ``counts`` per time slot.
-
-    A slot is as long as the gap, so its events are certain to share a session.
-    """
-    slot = divide_down(epoch_micros(time), gap // MICROSECOND)
-    return (
-        events.dropna(subset=[key, time])
-        .groupBy(key, slot.alias("_slot"))
-        .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), *counts)
-        .drop("_slot")
-    )
-
-
-def unite_sessions(fragments: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Unite a key's fragments or sessions that lie at most ``gap`` apart, and add their counts.
-
-    The number of slots in the calendar bounds what one task sorts.
-    """
-    counts = [c for c in fragments.columns if c not in (key, "session_start", "session_end")]
-    in_order = Window.partitionBy(key).orderBy("session_start", "session_end")
-    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        fragments.withColumn("_opens", F.col("session_start") > reach + F.lit(gap))
-        .withColumn("_session", F.count_if("_opens").over(in_order))
-        .groupBy(key, "_session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *(F.sum(name).alias(name) for name in counts),
-        )
-        .drop("_session")
-    )

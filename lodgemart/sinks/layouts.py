@@ -21,8 +21,8 @@ class Layout:
     value: Column
 
 
-def by_date(column: str) -> Layout:
-    """One partition per value of a date column."""
+def by_value(column: str) -> Layout:
+    """One partition per value of a column that holds days or run numbers."""
     return Layout(column, F.col(column))
 
 
@@ -36,7 +36,7 @@ def by_hash(column: str, buckets: int) -> Layout:
     return Layout(f"{column}_hash_{buckets}", F.pmod(F.xxhash64(column), F.lit(buckets)))
 
 
-def by_id_block(column: str, block: int, buckets: int) -> Layout:
+def by_id_block(column: str, block: int = 10_000_000, buckets: int = 1024) -> Layout:
     """Blocks of consecutive ids, dealt out in turn, so that recent ids share few partitions."""
     value = F.pmod(divide_down(F.col(column), block), F.lit(buckets))
     return Layout(f"{column}_block_{block}_{buckets}", value)

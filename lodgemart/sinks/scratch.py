@@ -3,7 +3,8 @@
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lodgemart.sinks.folder import OwnFolder
 
@@ -32,6 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows, and count all of them or those that meet a condition on the way."""
+    seen = Observation()
+    counted = F.count("*") if condition is None else F.count_if(condition)
+    return materialize(rows.observe(seen, counted.alias("rows"))), seen.get["rows"]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

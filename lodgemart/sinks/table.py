@@ -11,7 +11,8 @@ Readers follow the highest version. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructType
 from lodgemart.sinks.folder import Folder, OwnFolder
 from lodgemart.sinks.layouts import Layout
 
+# Partition values as text, or None for the whole table.
+Partitions = Collection[str] | None
+
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -59,17 +63,13 @@ class Table:
         """Whether any write has been completed."""
         return bool(self._versions.names())
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows, or those in some partitions. Later writes do not affect the result."""
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self._data}/{folder}"
-            for folder in version.folders
-            if partitions is None or _partition(folder) in partitions
-        ]
+        paths = [f"{self._data}/{name}" for name in version.folders if _is_in(name, partitions)]
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*paths).to(schema)
 
@@ -83,35 +83,37 @@ class Table:
         loads = Folder(self.spark, self._data).names()
         return [f"{self._data}/{load}" for load in loads if load not in used]
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return {_partition(folder) for folder in self._current().folders}
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
+    def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that rows belong in; the layout bounds their number."""
+        if self.layout is None:
+            return None
         values = rows.select(self.layout.value.cast("string")).distinct().collect()
         return {_NULL_PARTITION if value is None else value for (value,) in values}
 
+    def next_batch(self) -> int:
+        """The number of the first batch that is not applied yet. Batches count from 0."""
+        return self._current().batches
+
     def has_batch(self, batch: int) -> bool:
-        """Whether a batch is applied already. Batches count from 0, and none may be left out."""
-        applied = self._current().batches
-        if batch > applied:
-            raise ValueError(f"{self.path} needs batch {applied} before batch {batch}")
-        return batch < applied
+        """Whether a batch is applied already. It is an error to leave one out."""
+        expected = self.next_batch()
+        if batch > expected:
+            raise ValueError(f"{self.path} needs batch {expected} before batch {batch}")
+        return batch < expected
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self.commit(self.stage(rows), batch)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
+        self, rows: DataFrame, partitions: Partitions, batch: int | None = None
     ) -> None:
         """Make ``rows`` the content of the named partitions, and keep the files of all others."""
-        self._commit(self.stage(rows), batch, keeps=lambda partition: partition not in partitions)
+        self._commit(self.stage(rows), batch, keeps=lambda folder: not _is_in(folder, partitions))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._commit(self.stage(rows), batch, keeps=lambda partition: True)
+        self._commit(self.stage(rows), batch, keeps=lambda folder: True)
 
     def stage(self, rows: DataFrame) -> Load:
         """Write rows without showing them to readers. A failed write leaves nothing behind."""
@@ -133,11 +135,11 @@ class Table:
 
     def commit(self, load: Load, batch: int | None = None) -> None:
         """Make a staged load the whole content of the table."""
-        self._commit(load, batch, keeps=lambda partition: False)
+        self._commit(load, batch, keeps=lambda folder: False)
 
     def _commit(self, load: Load, batch: int | None, keeps: Callable[[str], bool]) -> None:
         current = self._current()
-        kept = [folder for folder in current.folders if keeps(_partition(folder))]
+        kept = list(filter(keeps, current.folders))
         layout = self.layout.name if self.layout else None
         if kept and (layout != current.layout or not _same_columns(load.schema, current.schema)):
             load.folder.remove()
@@ -158,8 +160,25 @@ class Table:
         return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
 
 
-def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def replace_together(contents: Mapping[Table, DataFrame]) -> None:
+    """Replace several tables, but none of them before all their rows are written."""
+    loads = {}
+    with ExitStack() as on_failure:
+        for table, rows in contents.items():
+            loads[table] = table.stage(rows)
+            on_failure.callback(loads[table].folder.remove)
+        on_failure.pop_all()
+    for table, load in loads.items():
+        table.commit(load)
+
+
+def partition_of(location: str) -> str:
+    """The partition whose rows a folder of a partitioned table holds."""
+    return location.rpartition("=")[2]
+
+
+def _is_in(folder: str, partitions: Partitions) -> bool:
+    return partitions is None or partition_of(folder) in partitions
 
 
 def _same_columns(schema: StructType, stored: dict) -> bool:
