@@ -1 +1 @@
-"""Checks on the sources: values that cannot be read, and links that lose or multiply rows."""
+"""Checks on the sources: unreadable values, broken links, odd prices, duplicates and outages."""
