@@ -11,3 +11,7 @@ RUN_DATE = date(2025, 5, 31)
 
 # The latest first of a month that leaves 90 observed days for judging churn.
 CHURN_CUTOFF = date(2025, 3, 1)
+# The latest Monday that leaves four whole weeks for judging a forecast.
+FORECAST_CUTOFF = date(2025, 4, 28)
+# Channels are adopted slowly, so recommendations are judged on the whole year so far.
+ADOPTION_CUTOFF = date(2025, 1, 1)
