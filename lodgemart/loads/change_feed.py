@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.defaults import RUN_DATE
 from lodgemart.entities.reservations import recorded_by
 from lodgemart.functions.numbers import HALF_CENT
-from lodgemart.marts.reservations_last_3_months import recent_totals
+from lodgemart.marts.recent_reservations import recent_totals
 from lodgemart.operators.rows import sums_by, union_all
 from lodgemart.sinks.layouts import by_value
 from lodgemart.sinks.merge import replace_keys

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ class Period:
     since: date | None = None
     before: date | None = None
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read ``2025-01-01..2025-02-01``, where either day may be left out."""
+        since, before = (date.fromisoformat(day) if day else None for day in text.split(".."))
+        return cls(since, before)
+
+    def __repr__(self) -> str:
+        return f"{self.since or ''}..{self.before or ''}"
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``created_at`` lies in the period. A null time is older than any other."""
         created_at = F.col("created_at")

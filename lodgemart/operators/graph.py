@@ -37,7 +37,7 @@ def nearest_sources(
 
     Among equally near sources the least wins. The search advances one hop per step. A long chain
     would take as many steps as it has links, so after every ``patience`` steps those components
-    of the unexplored graph that have at most ``task_limit`` memberships are each finished in a task.
+    of the unexplored graph with at most ``task_limit`` memberships are each finished in a task.
     """
     memberships = materialize(memberships.distinct())
     start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))

@@ -1 +1,6 @@
 """Runs that put several steps together: the daily refresh and hand-overs to other systems."""
+
+from lodgemart.plans.handover import csv_result_round_trip
+from lodgemart.plans.refresh import refresh_all_marts
+
+__all__ = ["csv_result_round_trip", "refresh_all_marts"]

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.defaults import RUN_DATE
 from lodgemart.marts import (
-    booking_engine_coverage,
-    channel_activation_dates,
-    contact_directory,
-    live_flow_contracts,
-    pre_churn_channel_profile,
-    product_first_activation,
-    reservations_last_3_months,
-    sales_by_company,
+    channel_activation,
+    company_sales,
+    contacts,
+    engine_coverage,
+    flow_contracts,
+    pre_churn,
+    product_activation,
+    recent_reservations,
 )
 from lodgemart.marts.mart import Mart
 from lodgemart.quality.values import source_value_validation
@@ -26,14 +26,14 @@ from lodgemart.sinks.scratch import target_or_scratch
 from lodgemart.sources import Source
 
 MARTS = (
-    contact_directory.MART,
-    reservations_last_3_months.MART,
-    booking_engine_coverage.MART,
-    channel_activation_dates.MART,
-    live_flow_contracts.MART,
-    product_first_activation.MART,
-    sales_by_company.MART,
-    pre_churn_channel_profile.MART,
+    contacts.MART,
+    recent_reservations.MART,
+    engine_coverage.MART,
+    channel_activation.MART,
+    flow_contracts.MART,
+    product_activation.MART,
+    company_sales.MART,
+    pre_churn.MART,
 )
 
 

@@ -1 +1,19 @@
 """Checks on the sources: unreadable values, broken links, odd prices, duplicates and outages."""
+
+from lodgemart.quality.duplicates import contract_name_matches, duplicate_reservation_suspects
+from lodgemart.quality.links import source_link_audit
+from lodgemart.quality.prices import missing_brl_price_fill, price_outliers
+from lodgemart.quality.skew import approx_heavy_companies
+from lodgemart.quality.tracking import pixel_outages
+from lodgemart.quality.values import source_value_validation
+
+__all__ = [
+    "approx_heavy_companies",
+    "contract_name_matches",
+    "duplicate_reservation_suspects",
+    "missing_brl_price_fill",
+    "pixel_outages",
+    "price_outliers",
+    "source_link_audit",
+    "source_value_validation",
+]

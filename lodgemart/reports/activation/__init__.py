@@ -1 +1,7 @@
 """How companies get started, and what starting changes."""
+
+from lodgemart.reports.activation.dates import activation_dates_compared
+from lodgemart.reports.activation.funnel import onboarding_funnel
+from lodgemart.reports.activation.lift import activation_revenue_lift
+
+__all__ = ["activation_dates_compared", "activation_revenue_lift", "onboarding_funnel"]

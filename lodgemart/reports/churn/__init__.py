@@ -1 +1,12 @@
 """What comes before a cancellation, and who is close to one."""
+
+from lodgemart.reports.churn.exposure import churn_exposure_hops
+from lodgemart.reports.churn.lead_up import churn_lead_up_curve, pre_churn_sales_per_contract
+from lodgemart.reports.churn.rates import churn_by_channel_use
+
+__all__ = [
+    "churn_by_channel_use",
+    "churn_exposure_hops",
+    "churn_lead_up_curve",
+    "pre_churn_sales_per_contract",
+]

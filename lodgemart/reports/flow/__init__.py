@@ -1 +1,16 @@
 """Flow, the workflow product: its subscriptions and how much they are used."""
+
+from lodgemart.reports.flow.runs import (
+    flow_entitlement_audit,
+    flow_time_to_first_run,
+    workflow_monthly_health,
+)
+from lodgemart.reports.flow.subscriptions import flow_contract_survival, flow_plan_movements
+
+__all__ = [
+    "flow_contract_survival",
+    "flow_entitlement_audit",
+    "flow_plan_movements",
+    "flow_time_to_first_run",
+    "workflow_monthly_health",
+]

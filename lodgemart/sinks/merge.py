@@ -65,12 +65,6 @@ def replace_keys(
         table.replace_partitions(kept.unionByName(rows), touched, batch)
 
 
-def upsert(table: Table, keys: Sequence[str], rows: DataFrame) -> None:
-    """Insert the rows with new keys and overwrite those with stored keys."""
-    with cached(rows):
-        replace_keys(table, keys, rows, rows)
-
-
 def append_new(table: Table, key: str, rows: DataFrame, batch: int | None = None) -> None:
     """Append the distinct rows that the table does not hold yet. Null equals null.
 

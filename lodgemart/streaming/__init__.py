@@ -5,3 +5,24 @@ table in ``target`` up to date batch by batch, and returns it. Rows may be late
 there are no watermarks. Small state lives in Spark's state store; state that grows with the rows
 lives in partitioned tables, of which a batch reads only the part that it concerns.
 """
+
+from lodgemart.streaming.chats import stream_chat_join
+from lodgemart.streaming.flow import stream_flow_activation, stream_flow_sessions
+from lodgemart.streaming.reservations import (
+    stream_daily_sales,
+    stream_latest_booking_engine,
+    stream_pixel_coverage,
+    stream_reservation_dedup,
+)
+from lodgemart.streaming.usage import stream_channel_activation
+
+__all__ = [
+    "stream_channel_activation",
+    "stream_chat_join",
+    "stream_daily_sales",
+    "stream_flow_activation",
+    "stream_flow_sessions",
+    "stream_latest_booking_engine",
+    "stream_pixel_coverage",
+    "stream_reservation_dedup",
+]

@@ -7,9 +7,9 @@ from lodgemart.entities.companies import is_main_account
 from lodgemart.entities.reservations import is_tracked, priced, sales, sold_by_bot
 from lodgemart.functions.aggregates import sum_if
 from lodgemart.functions.dates import day_of
-from lodgemart.operators.rows import sums_by
+from lodgemart.operators.rows import sums_by, top_per_key
 from lodgemart.sinks.layouts import by_id_block, by_month
-from lodgemart.sinks.merge import append_new, merge, upsert
+from lodgemart.sinks.merge import append_new, merge
 from lodgemart.sinks.table import Table
 from lodgemart.sources import read_stream
 from lodgemart.streaming.runner import catch_up
@@ -71,10 +71,15 @@ def stream_latest_booking_engine(spark: SparkSession, inbox: str, target: str) -
         )
     )
 
-    def store(changed: DataFrame, _batch: int) -> None:
-        upsert(table, ["company_id"], changed)
+    def newest(versions: DataFrame) -> DataFrame:
+        # A company's number of sales only grows, so the version with the most is the current one.
+        order = ["sales", "has_pixel", "last_reservation_date", "booking_engine"]
+        return top_per_key(versions, ["company_id"], order).select(versions.columns)
 
-    return catch_up(companies, table, store, mode="update")
+    def upsert(changed: DataFrame, _batch: int) -> None:
+        merge(table, changed, newest)
+
+    return catch_up(companies, table, upsert, mode="update")
 
 
 def stream_pixel_coverage(spark: SparkSession, inbox: str, target: str) -> DataFrame:
