@@ -4,6 +4,7 @@ Each gives a number of partitions that is bounded by the calendar or by an argum
 arguments are part of the partition column's name, so a table notices when they change.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -13,30 +14,32 @@ from lodgemart.functions.dates import month_of
 from lodgemart.functions.numbers import divide_down
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Layout:
     """A partition column and how to compute it. Readers see it only if the rows had it."""
 
     name: str
-    value: Column
+    value: Callable[[], Column]
 
 
 def by_value(column: str) -> Layout:
     """One partition per value of a column that holds days or run numbers."""
-    return Layout(column, F.col(column))
+    return Layout(column, lambda: F.col(column))
 
 
 def by_month(column: str) -> Layout:
     """One partition per month of a date or time column."""
-    return Layout(f"{column}_month", month_of(column))
+    return Layout(f"{column}_month", lambda: month_of(column))
 
 
 def by_hash(column: str, buckets: int) -> Layout:
     """A fixed number of partitions, for keys without a useful order."""
-    return Layout(f"{column}_hash_{buckets}", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    return Layout(f"{column}_hash_{buckets}", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)))
 
 
 def by_id_block(column: str, block: int = 10_000_000, buckets: int = 1024) -> Layout:
     """Blocks of consecutive ids, dealt out in turn, so that recent ids share few partitions."""
-    value = F.pmod(divide_down(F.col(column), block), F.lit(buckets))
-    return Layout(f"{column}_block_{block}_{buckets}", value)
+    return Layout(
+        f"{column}_block_{block}_{buckets}",
+        lambda: F.pmod(divide_down(F.col(column), block), F.lit(buckets)),
+    )

@@ -87,7 +87,7 @@ class Table:
         """The partitions that rows belong in; the layout bounds their number."""
         if self.layout is None:
             return None
-        values = rows.select(self.layout.value.cast("string")).distinct().collect()
+        values = rows.select(self.layout.value().cast("string")).distinct().collect()
         return {_NULL_PARTITION if value is None else value for (value,) in values}
 
     def next_batch(self) -> int:
@@ -124,7 +124,7 @@ class Table:
                 writer = rows.write
             else:
                 # Rebalancing gives a small partition one file and spreads a large one over tasks.
-                placed = rows.withColumn(self.layout.name, self.layout.value)
+                placed = rows.withColumn(self.layout.name, self.layout.value())
                 balanced = placed.hint("rebalance", self.layout.name)
                 writer = balanced.write.partitionBy(self.layout.name)
             writer.mode("append").parquet(load.folder.path)

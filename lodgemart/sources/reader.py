@@ -29,12 +29,13 @@ def read(spark: SparkSession, source: Source, table: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below a table's folder, as a stream."""
+    """A table's one Parquet file, or those that arrive anywhere below its folder, as a stream."""
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", True)
-        .parquet(table_path(folder, table))
+        # Spark streams a single file only if the path is a pattern.
+        .parquet(table_path(folder, "{" + table + "}"))
     )
 
 

@@ -18,5 +18,9 @@ def statement_path(job: Callable) -> Path:
 
 def statement(job: Callable) -> str:
     """One self-contained statement over the source tables that gives the job's result."""
-    shared = _VOCABULARY.read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement_path(job).read_text(encoding='utf-8')})"
+    return with_vocabulary(statement_path(job).read_text(encoding="utf-8"))
+
+
+def with_vocabulary(sql: str) -> str:
+    """Put the shared definitions, such as ``sale`` and ``chat``, in front of a query."""
+    return f"{_VOCABULARY.read_text(encoding='utf-8')}SELECT * FROM (\n{sql})"

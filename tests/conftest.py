@@ -5,6 +5,7 @@ import pytest
 
 from lodgemart.session import build_session
 from tests.support.messy import write_messy_source
+from tests.support.session import configured
 from tests.support.sources import write_source
 
 
@@ -48,7 +49,16 @@ def empty_source(tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as large, so that joins take the path they take on a cluster."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    spark.conf.set(setting, "-1")
-    yield
-    spark.conf.unset(setting)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles divided, so that a few rows cross as many task borders as many do."""
+    wide = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, wide):
+        yield

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 
 from lodgemart.sources import SCHEMAS
-from lodgemart.statements import statement
+from lodgemart.statements import statement, with_vocabulary
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -30,6 +30,18 @@ def connect(source: str):
     return connection
 
 
+def query(source: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the source tables and the shared vocabulary."""
+    with connect(source) as connection:
+        return connection.sql(with_vocabulary(sql)).fetchall()
+
+
+def evaluate(spark, expression, values, kind="string") -> list:
+    """The results of an expression in the column ``value``, in the order of the values."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return [result for (result,) in rows.select(expression).collect()]
+
+
 def assert_matches_statement(result, job, source: str):
     """The result has the column names, types and rows of the job's SQL."""
     with connect(source) as connection:

@@ -14,6 +14,17 @@ at = datetime.fromisoformat
 day = date.fromisoformat
 
 
+def records(columns: str, *rows):
+    """Rows as dicts, from the column names in one string and a tuple of values for each row."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
+def booking(company_id, time, price, **others):
+    """A row of ``reservations``."""
+    booked = {"reservation_date": time and at(time), "total_price_brl": price}
+    return {"reservation_id": 1, "company_id": company_id, **booked, **others}
+
+
 def arrow_table(table, rows):
     return pa.Table.from_pylist(rows, schema=to_arrow_schema(SCHEMAS[table]))
 
