@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.jobs import JOBS
-from lodgemart.loads.periods import Period
+from lodgemart.loads.periods import OverlapError, Period
 from lodgemart.plans.refresh import RefreshError
 from lodgemart.quality.values import BadValuesError
 from lodgemart.session import build_session
@@ -25,7 +25,8 @@ _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    Source | None: {"metavar": "FOLDER"},
+    int | None: {"type": int},
+    str | None: {},
     Sequence[Period]: {"type": Period.parse, "nargs": "+", "metavar": "[SINCE]..[BEFORE]"},
 }
 
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         source = catalog_source(spark, source.removeprefix(_CATALOG_PREFIX))
     try:
         _run(spark, JOBS[name], source, **options).show(truncate=40)
-    except (RefreshError, BadValuesError, SchemaMismatchError) as error:
+    except (RefreshError, BadValuesError, SchemaMismatchError, OverlapError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -72,7 +73,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     )
     command.add_argument("--target", required=True, help="folder for the resulting tables")
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.annotation in _OPTION_KINDS:
+        if name != "target" and parameter.annotation in _OPTION_KINDS:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 default=datetime.now(UTC).date() if name == "run_date" else parameter.default,

@@ -49,8 +49,8 @@ def months_through(first: ColumnOrName, last: date) -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    seconds = (as_column(time) - start_of(date(1970, 1, 1))).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = as_column(time) - start_of(date(1970, 1, 1))
+    return F.call_function("div", elapsed, F.lit(MICROSECOND))
 
 
 def time_slot(time: ColumnOrName, length: timedelta) -> Column:

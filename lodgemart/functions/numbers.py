@@ -18,8 +18,10 @@ _INTEGER = r"\A[+-]?\d+\z"
 def parse_price(text: ColumnOrName) -> Column:
     """The finite decimal number that the text spells, spaces around it aside; else null."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    # The remainder leaves a finite number as it is and turns an overflow into NaN. Unlike a
+    # comparison, it needs the costly cast only once.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_DECIMAL), finite)
 
 
 def parse_integer(text: ColumnOrName) -> Column:

@@ -13,10 +13,10 @@ from lodgemart.entities.chats import (
     with_start_times,
 )
 from lodgemart.functions.dates import day_of
-from lodgemart.loads.periods import Period
+from lodgemart.loads.periods import Period, pending
 from lodgemart.sinks.merge import merge
 from lodgemart.sinks.scratch import target_or_scratch
-from lodgemart.sinks.table import Table
+from lodgemart.sinks.table import Batch, Table
 from lodgemart.sources import Source, read
 
 # Newest first, so that the table knows the current customers before the history is complete.
@@ -35,24 +35,24 @@ def chat_activation_merge(
 ) -> DataFrame:
     """Build each company's chat activation days and chat counts, one period at a time.
 
-    The periods must not overlap. Those that the table has already are skipped, so a run that
-    stopped is simply started again, and a new period is added at the end of the list.
+    Periods that the table has already are skipped, so a run that stopped is simply started again.
+    A later run needs to name only its new periods. Overlapping ones are refused.
     """
     table = Table(spark, f"{target_or_scratch(spark, target)}/chat_activations")
     conversations = product_conversations(
         read(spark, source, "attendance_conversations"), read(spark, source, "code_lists")
     )
     attendances = read(spark, source, "attendances")
-    for batch, period in enumerate(periods):
-        merge_attendances(table, period.select(attendances), conversations, batch)
+    for period in pending(table, periods):
+        merge_attendances(table, period.select(attendances), conversations, str(period))
     # A single web chat is stored, since a later batch may bring the second, but it is not shown.
     return table.read().where((F.col("product") != WEB_CHAT_PRODUCT) | (F.col("attendances") > 1))
 
 
 def merge_attendances(
-    table: Table, attendances: DataFrame, conversations: DataFrame, batch: int
+    table: Table, attendances: DataFrame, conversations: DataFrame, batch: Batch
 ) -> None:
-    """Add a numbered batch of attendances that no other batch holds, without reading those."""
+    """Add a batch of attendances that no other batch holds, without reading those."""
     news = (
         with_start_times(conversations, attendances)
         .groupBy("company_id", chat_product().alias("product"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.entities.reservations import sales_by
 from lodgemart.functions.dates import day_of
-from lodgemart.loads.periods import Period
+from lodgemart.loads.periods import Period, pending
 from lodgemart.operators.rows import sums_by
 from lodgemart.sinks.layouts import by_value
 from lodgemart.sinks.merge import merge
@@ -28,18 +28,19 @@ def daily_sales_late_refresh(
 ) -> DataFrame:
     """Bring the table ``daily_sales`` up to date, rewriting only the days that new sales touch.
 
-    Each period of recording time is one load. The periods must not overlap; those that the table
-    has already are skipped. ``load_number`` names the last load that touched a day.
+    Each period of recording time is one load. Those that the table has already are skipped, and
+    overlapping ones are refused. ``load_number`` names the last load that touched a day.
     """
     table = Table(spark, f"{target_or_scratch(spark, target)}/daily_sales", by_value("day"))
     reservations = read(spark, source, "reservations")
-    for load_number, period in enumerate(periods, start=1):
-        add_sales(table, period.select(reservations), load_number)
+    for period in pending(table, periods):
+        add_sales(table, period.select(reservations), str(period))
     return table.read()
 
 
-def add_sales(table: Table, reservations: DataFrame, load_number: int) -> None:
+def add_sales(table: Table, reservations: DataFrame, batch: str) -> None:
     """Add one load's sales to the stored totals of their days. Earlier loads are not read again."""
+    load_number = len(table.batch_names()) + 1
 
     def stamped(totals: DataFrame) -> DataFrame:
         return totals.withColumn("load_number", F.lit(load_number))
@@ -49,4 +50,4 @@ def add_sales(table: Table, reservations: DataFrame, load_number: int) -> None:
 
     dated = reservations.where(F.col("reservation_date").isNotNull())
     news = sales_by(dated, day_of("reservation_date").alias("day"), "company_id")
-    merge(table, stamped(news), combined, batch=load_number - 1)
+    merge(table, stamped(news), combined, batch)

@@ -46,18 +46,16 @@ def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
         .where(F.col("churned_at").isNotNull())
         .select("company_id", F.col("churned_at").alias("churn_requested_at"))
     )
-    watched_days = days_before_events(churns, "company_id", "churn_requested_at", CHURN_SPAN_DAYS)
-    profiles = (
-        read(spark, source, "daily_indicators")
-        .groupBy("company_id", F.col("grouped_date").alias("day"))
-        .agg(*(F.sum(counter(name)).alias(name) for name in COUNTERS))
-        .join(watched_days, ["company_id", "day"])
-        .groupBy("company_id")
-        .agg(
-            *(F.sum(_pooled(channel)).alias(name) for name, channel in COUNTS.items()),
-            *(has_activity(_pooled(channel)).alias(name) for name, channel in FLAGS.items()),
-            F.count_if(F.col("human") > 0).alias("has_human_attendance_days"),
-        )
+    counts = read(spark, source, "daily_indicators").withColumnsRenamed(
+        {"grouped_date": "day"} | {counter(name): name for name in COUNTERS}
+    )
+    watched_days = days_before_events(
+        counts, churns, "company_id", "day", "churn_requested_at", CHURN_SPAN_DAYS
+    )
+    profiles = watched_days.groupBy("company_id").agg(
+        *(F.sum(_pooled(channel)).alias(name) for name, channel in COUNTS.items()),
+        *(has_activity(_pooled(channel)).alias(name) for name, channel in FLAGS.items()),
+        F.count_if(F.col("human") > 0).alias("has_human_attendance_days"),
     )
     return lookup_join(churns, profiles, ["company_id"], "left")
 

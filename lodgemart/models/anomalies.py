@@ -42,7 +42,8 @@ def usage_anomaly_model(
     noise = F.percentile(F.abs("error"), 0.9).over(company) / NINE_IN_TEN
     return (
         _every_day(dated_rows(read(spark, source, "daily_indicators"), first_day, run_date))
-        .withColumn("level", F.percentile(used, 0.5).over(season))
+        .withColumn("around", F.sort_array(F.collect_list(used).over(season)))
+        .withColumn("level", _median(F.col("around")))
         .withColumn("expected", level * factor)
         .withColumn("error", _stabilized(used) - _stabilized(F.col("expected")))
         .withColumn("score", F.col("error") / F.greatest(noise, F.lit(1.0)))
@@ -70,6 +71,12 @@ def _every_day(daily: DataFrame) -> DataFrame:
     )
 
 
+def _median(ordered: Column) -> Column:
+    """The median of a sorted array. Spark's own median is slow over a sliding frame."""
+    size = F.size(ordered)
+    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+
 def _stabilized(count: Column) -> Column:
     """The Anscombe transform, after which counts of any size have a standard deviation near 1."""
     return 2 * F.sqrt(count + 3 / 8)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.operators.frequent import heavy_values
+from lodgemart.sinks.scratch import materialize
 
 # No key below this share counts as hot, which bounds the list of hot keys to 2,000 hashes.
 _LEAST_HOT_SHARE = 0.001
@@ -26,6 +27,7 @@ def lookup_join(
     """Join rows, whose keys may be hot, to a lookup with a bounded number of rows per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; the result is that of ``rows.join``.
+    The keys of ``rows`` may be read twice, so costly rows are best materialized first.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -40,15 +42,20 @@ def fan_out_join(
 ) -> DataFrame:
     """Join two sides that may both repeat a key any number of times.
 
-    ``how`` is ``inner`` or ``left``; the result is that of ``left.join``.
+    ``how`` is ``inner`` or ``left``; the result is that of ``left.join``. The matches of a key
+    that is hot on both sides are cut into a grid of parts.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A fan-out cannot be a {how} join")
-    hot_on_right = {} if _is_small(right) else _hot_keys(right, keys)
+    if _is_small(left) and _is_small(right):
+        return left.join(right, list(keys), how)
+
+    left, right = materialize(left), materialize(right)
+    hot_on_right = _hot_keys(right, keys)
     if not hot_on_right:
         return lookup_join(left, right, keys, how)
 
-    hot_on_left = {} if _is_small(left) else _hot_keys(left, keys)
+    hot_on_left = _hot_keys(left, keys)
     ours, theirs, left_salt = _salt(left, right, keys, hot_on_left, "_left_salt")
     theirs, ours, right_salt = _salt(theirs, ours, keys, hot_on_right, "_right_salt")
     matched = ours.join(theirs, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.aggregates import has_several, min_if
 from lodgemart.functions.dates import MICROSECOND, time_slot
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import fan_out_join, lookup_join
 from lodgemart.operators.rows import union_all
 from lodgemart.operators.running import with_running
 from lodgemart.operators.sessions import session_fragments, unite_sessions
@@ -39,10 +39,9 @@ def close_predecessors(rows: DataFrame, tolerance: timedelta, crowd: int = 100)
         .where("shared")
     )
     shared, crowds = materialize_counting(shared, F.col("crowded"))
+    in_shared = lookup_join(slotted, shared, _CELL) if crowds else slotted.join(shared, _CELL)
     candidates = materialize(
-        lookup_join(slotted, shared, _CELL)
-        .groupBy(*_GROUP, "id", "time")
-        .agg(F.bool_or("crowded").alias("crowded"))
+        in_shared.groupBy(*_GROUP, "id", "time").agg(F.bool_or("crowded").alias("crowded"))
     )
     if not crowds:
         return _match_by_pairs(candidates, tolerance)
@@ -77,8 +76,7 @@ def _match_by_pairs(rows: DataFrame, tolerance: timedelta) -> DataFrame:
     close = F.col("later_time").between(F.col("time"), F.col("time") + F.lit(tolerance))
     smaller, larger = F.least("id", "later_id"), F.greatest("id", "later_id")
     return (
-        _in_slots(rows, tolerance)
-        .join(later, _CELL)
+        fan_out_join(_in_slots(rows, tolerance), later, _CELL)
         .where(close & (smaller < larger))
         .select("key", larger.alias("id"), smaller.alias("smaller"))
         .groupBy("key", "id")

@@ -3,30 +3,53 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.aggregates import total
 from lodgemart.functions.dates import MICROSECOND, day_of, epoch_micros, time_slot
-from lodgemart.operators.rows import union_all
+from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.rows import sums_by, union_all
 from lodgemart.operators.running import with_running
 
 
-def days_before_events(events: DataFrame, key: str, time: str, days: int) -> DataFrame:
-    """Each ``day`` whose midnight lies in the ``days`` days before one of the key's events.
+def near_events(
+    rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str, span: timedelta
+) -> DataFrame:
+    """The rows from ``span`` before their key's first event up to, but without, its last.
+
+    This narrows a large table down before the exact work per event, and multiplies no row.
+    """
+    reach = events.groupBy(key).agg(
+        (F.min(event_time) - F.lit(span)).alias("_earliest"), F.max(event_time).alias("_latest")
+    )
+    time = F.col(row_time).cast("timestamp_ntz")
+    return (
+        lookup_join(rows, reach, [key])
+        .where((time >= F.col("_earliest")) & (time < F.col("_latest")))
+        .select(rows.columns)
+    )
+
+
+def days_before_events(
+    counts: DataFrame, events: DataFrame, key: str, day: str, event_time: str, days: int
+) -> DataFrame:
+    """Sum ``counts`` per key and day, for the days that lead up to one of the key's events.
 
-    ``windows`` counts those events. Joining daily rows to the result on key and day replaces a
-    range join on the key alone. The span includes its start and excludes the event's instant.
+    Such a day's midnight is at most ``days`` days before the event and not at or after it.
+    ``windows`` is the number of events that the day leads up to. Rows and events are never paired:
+    each event adds 1 on its first day and takes it back after its last.
     """
-    last_day = day_of(F.col(time) - F.lit(MICROSECOND))
-    span = F.sequence(F.lit(0), F.lit(days - 1))
+    last_day = day_of(F.col(event_time) - F.lit(MICROSECOND))
+    opens = F.struct(F.date_sub(last_day, days - 1).alias(day), F.lit(1).alias("windows"))
+    closes = F.struct(F.date_add(last_day, 1).alias(day), F.lit(-1).alias("windows"))
+    edges = events.dropna(subset=[key, event_time]).select(key, F.inline(F.array(opens, closes)))
+    near = near_events(counts, events, key, day, event_time, timedelta(days=days))
     return (
-        events.dropna(subset=[key, time])
-        .select(key, last_day.alias("last_day"), F.explode(span).alias("back"))
-        .groupBy(key, F.date_sub("last_day", "back").alias("day"))
-        .agg(F.count("*").alias("windows"))
-        # Size estimates ignore the fan-out, so Spark must not decide to broadcast this.
-        .hint("merge")
+        sums_by(union_all([near.withColumn("_rows", F.lit(1)), edges]), key, day)
+        .withColumn("windows", F.sum("windows").over(Window.partitionBy(key).orderBy(day)))
+        .where((F.col("_rows") > 0) & (F.col("windows") > 0))
+        .drop("_rows")
     )
 
 

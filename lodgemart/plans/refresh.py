@@ -21,6 +21,7 @@ from lodgemart.marts import (
 )
 from lodgemart.marts.mart import Mart
 from lodgemart.quality.values import source_value_validation
+from lodgemart.sinks.catalog import point_view
 from lodgemart.sinks.publish import Draft
 from lodgemart.sinks.scratch import target_or_scratch
 from lodgemart.sources import Source
@@ -52,16 +53,18 @@ def refresh_all_marts(
     target: str | None = None,
     run_date: date = RUN_DATE,
     strict: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Build and publish all eight marts in order, and report the row count of each.
 
-    With ``strict``, nothing is published unless all source values pass validation. Raises
-    ``RefreshError`` at the first mart that fails; running again needs no cleanup.
+    With ``strict``, nothing is published unless all source values pass validation. With a
+    ``database``, each mart is also a view of its name there. Raises ``RefreshError`` at the first
+    mart that fails; running again needs no cleanup.
     """
     target = target_or_scratch(spark, target)
     if strict:
         source_value_validation(spark, source, target, strict=True)
-    counts = refresh(spark, source, target, run_date)
+    counts = refresh(spark, source, target, run_date, database=database)
     report = [(position, *published) for position, published in enumerate(counts.items(), start=1)]
     return spark.createDataFrame(report, "position int, mart string, row_count bigint")
 
@@ -73,6 +76,7 @@ def refresh(
     run_date: date,
     marts: Sequence[Mart] = MARTS,
     concurrency: int = 4,
+    database: str | None = None,
 ) -> dict[str, int]:
     """Publish marts in order and return their row counts by name.
 
@@ -96,6 +100,8 @@ def refresh(
         for position, mart in enumerate(marts):
             try:
                 published[mart.name] = drafts[position].result().release()
+                if database:
+                    point_view(f"{database}.{mart.name}", mart.table(spark, target))
             except Exception as error:
                 _abandon(spark, tag, drafts[position + 1 :])
                 raise RefreshError(mart.name, published, error) from error

@@ -7,7 +7,8 @@ from lodgemart.entities.reservations import PRICE_LIMIT, attributable, priced, w
 from lodgemart.functions.aggregates import min_if, sum_if
 from lodgemart.functions.dates import day_of
 from lodgemart.operators.joins import lookup_join
-from lodgemart.operators.running import with_running
+from lodgemart.operators.running import ROW_COUNT, with_running
+from lodgemart.sinks.scratch import materialize
 from lodgemart.sources import Source, read
 
 # Quartiles are trusted from this many prices on.
@@ -26,12 +27,11 @@ def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
         priced(read(spark, source, "reservations").where(F.col("company_id").isNotNull()))
         .where(F.col("price") > 0)
         .select("company_id", "reservation_id", F.col("price").alias("price_brl"))
-        .distinct()
     )
-    histogram = prices.groupBy("company_id", "price_brl").count()
-    quartiles = (
-        with_running(histogram, ["company_id"], ["price_brl"], count=(F.sum, "count"))
-        .where(F.col("count_overall") >= MIN_PRICES)
+    order = ["price_brl", "reservation_id"]
+    quartiles = materialize(
+        with_running(prices.distinct(), ["company_id"], order, rank=ROW_COUNT)
+        .where(F.col("rank_overall") >= MIN_PRICES)
         .groupBy("company_id")
         .agg(_quartile(1).alias("q1"), _quartile(3).alias("q3"))
     )
@@ -39,6 +39,7 @@ def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lookup_join(prices, quartiles, ["company_id"])
         .where(price > q3 + FENCE * (q3 - q1))
+        .distinct()
         .withColumn("over_limit", price >= PRICE_LIMIT)
     )
 
@@ -70,7 +71,9 @@ def missing_brl_price_fill(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("needed")
     )
-    gaps = prices.where(lacks_brl).select("reservation_id", "company_id", "day", "total_price")
+    gaps = materialize(
+        prices.where(lacks_brl).select("reservation_id", "company_id", "day", "total_price")
+    )
     return lookup_join(gaps, rates, ["company_id", "day"]).select(
         *gaps.columns, "rate_day", (local * F.col("rate")).alias("estimated_brl")
     )
@@ -78,4 +81,4 @@ def missing_brl_price_fill(spark: SparkSession, source: Source) -> DataFrame:
 
 def _quartile(quarters: int) -> Column:
     """The least price that so many quarters of the company's prices do not exceed."""
-    return min_if(4 * F.col("count") >= quarters * F.col("count_overall"), "price_brl")
+    return min_if(4 * F.col("rank") >= quarters * F.col("rank_overall"), "price_brl")

@@ -10,7 +10,7 @@ from lodgemart.functions.aggregates import sum_if, total
 from lodgemart.functions.numbers import divide_up
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import union_all
-from lodgemart.operators.temporal import totals_before
+from lodgemart.operators.temporal import near_events, totals_before
 from lodgemart.sources import Source, read
 
 WEEKS = 13
@@ -75,16 +75,10 @@ def churn_lead_up_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 def _sales_near(reservations: DataFrame, churns: DataFrame) -> DataFrame:
     """The sales from two spans before their company's first churn up to its last."""
-    bounds = churns.groupBy("company_id").agg(
-        (F.min("churned_at") - F.lit(2 * CHURN_SPAN)).alias("earliest"),
-        F.max("churned_at").alias("latest"),
-    )
     booked = reservations.select(
         "company_id", F.col("reservation_date").alias("at"), "total_price_brl"
     )
-    near = lookup_join(booked, bounds, ["company_id"]).where(
-        F.col("at").between(F.col("earliest"), F.col("latest"))
-    )
+    near = near_events(booked, churns, "company_id", "at", "churned_at", 2 * CHURN_SPAN)
     return sales(near).select(
         "company_id", "at", F.lit(1).alias("sales"), F.col("price").alias("revenue")
     )

@@ -1,6 +1,6 @@
 """Conversations and chats per company over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.entities.chats import dated_chats
@@ -31,20 +31,11 @@ def channel_active_days(spark: SparkSession, source: Source) -> DataFrame:
     ``peak_day`` is the first of the busiest days. Human service is listed like a channel.
     """
     days = dated_rows(read(spark, source, "daily_indicators"))
-    value = F.col("value")
-    # Busier days first, then earlier ones, as one number: that keeps this a hash aggregate.
-    standing = value * 32 - F.dayofmonth("grouped_date")
     return (
         channel_totals(days, ["company_id", "grouped_date"], COUNTERS)
-        .withColumn("month", month_of("grouped_date"))
-        .unpivot(["company_id", "month", "grouped_date"], COUNTERS, "channel", "value")
-        .where(value != 0)
-        .groupBy("company_id", "month", "channel")
-        .agg(
-            F.count_if(value > 0).alias("active_days"),
-            F.sum(value).alias("conversations"),
-            F.max_by("grouped_date", standing).alias("peak_day"),
-        )
+        .groupBy("company_id", month_of("grouped_date").alias("month"))
+        .agg(F.array(*map(_month_of_channel, COUNTERS)).alias("channels"))
+        .select("company_id", "month", F.inline("channels"))
         .where(F.col("active_days") > 0)
     )
 
@@ -65,3 +56,16 @@ def chat_volume_by_channel(spark: SparkSession, source: Source) -> DataFrame:
             F.max("created_at").alias("last_at"),
         )
     )
+
+
+def _month_of_channel(channel: str) -> Column:
+    """The figures of one channel, aggregated over the daily totals of a month."""
+    value = F.col(channel)
+    # Busier days first, then earlier ones, as one number: that keeps this a hash aggregate.
+    standing = value * 32 - F.dayofmonth("grouped_date")
+    return F.struct(
+        F.lit(channel).alias("channel"),
+        F.count_if(value > 0).alias("active_days"),
+        F.sum(value).alias("conversations"),
+        F.max_by("grouped_date", standing).alias("peak_day"),
+    )

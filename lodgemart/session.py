@@ -15,6 +15,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh or a stream compiles far more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session would make every stream compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

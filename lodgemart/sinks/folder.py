@@ -22,6 +22,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

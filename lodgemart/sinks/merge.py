@@ -1,7 +1,7 @@
 """Fold a batch of changes into a table, rewriting only the partitions that it touches.
 
-Each change is applied wholly or not at all. With a ``batch`` number it is applied only once,
-however often it is delivered. The table's layout must depend on its key columns alone.
+Each change is applied wholly or not at all. With a ``batch`` it is applied only once, however
+often it is delivered. The table's layout must depend on its key columns alone.
 """
 
 from collections import Counter
@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from lodgemart.operators.joins import without_keys
-from lodgemart.sinks.table import Partitions, Table, partition_of
+from lodgemart.sinks.table import Batch, Table, partition_of
 
 # A partition that appends have scattered over more folders than this is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
@@ -31,73 +31,62 @@ def merge(
     table: Table,
     changes: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
-    batch: int | None = None,
+    batch: Batch = None,
 ) -> None:
     """Combine changes with the stored rows of the same keys.
 
-    ``changes`` has the table's columns and one row per key; ``reduce`` turns several rows per key
-    into one.
+    ``changes`` has the table's columns, and ``reduce`` turns any number of rows per key into one.
     """
-    if _is_applied(table, batch):
+    if table.has_batch(batch):
         return
     if not table.exists():
-        table.replace(changes, batch)
+        table.replace(reduce(changes), batch)
         return
-    with _touched_by(table, changes) as touched:
-        table.replace_partitions(reduce(table.read(touched).unionByName(changes)), touched, batch)
+    touched = table.partitions_of(changes)
+    table.replace_partitions(reduce(table.read(touched).unionByName(changes)), touched, batch)
 
 
 def replace_keys(
-    table: Table, keys: Sequence[str], stale: DataFrame, rows: DataFrame, batch: int | None = None
+    table: Table, keys: Sequence[str], stale: DataFrame, rows: DataFrame, batch: Batch = None
 ) -> None:
     """Remove the stored rows whose keys occur in ``stale`` and add ``rows``.
 
     ``stale`` covers the keys of ``rows``; a key that it alone has is deleted. Null keys match each
     other.
     """
-    if _is_applied(table, batch):
+    if table.has_batch(batch):
         return
     if not table.exists():
         table.replace(rows, batch)
         return
-    with _touched_by(table, stale) as touched:
-        kept = without_keys(table.read(touched), stale, keys)
-        table.replace_partitions(kept.unionByName(rows), touched, batch)
+    touched = table.partitions_of(stale)
+    kept = without_keys(table.read(touched), stale, keys)
+    table.replace_partitions(kept.unionByName(rows), touched, batch)
 
 
-def append_new(table: Table, key: str, rows: DataFrame, batch: int | None = None) -> None:
+def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) -> None:
     """Append the distinct rows that the table does not hold yet. Null equals null.
 
     Only stored rows with the same non-null ``key`` are compared.
     """
-    if _is_applied(table, batch):
+    if table.has_batch(batch):
         return
-    rows = rows.distinct()
     if not table.exists():
-        table.replace(rows, batch)
+        table.replace(rows.distinct(), batch)
         return
-    with _touched_by(table, rows) as touched:
-        similar = table.read(touched).join(rows.select(key), key, "semi")
-        table.append(without_keys(rows, similar, rows.columns), batch)
+    with cached(rows.distinct()) as news:
+        table.append(without_keys(news, stored_for(table, key, news), news.columns), batch)
     compact(table)
 
 
+def stored_for(table: Table, key: str, rows: DataFrame) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``rows``, read from their partitions alone."""
+    return table.read(table.partitions_of(rows)).join(rows.select(key).distinct(), key, "semi")
+
+
 def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
     """Rewrite those partitions of a partitioned table that lie in too many folders."""
     folders = Counter(map(partition_of, table.locations()))
     scattered = {partition for partition, count in folders.items() if count > max_folders}
     if scattered:
         table.replace_partitions(table.read(scattered), scattered)
-
-
-def _is_applied(table: Table, batch: int | None) -> bool:
-    return batch is not None and table.has_batch(batch)
-
-
-@contextmanager
-def _touched_by(table: Table, rows: DataFrame) -> Iterator[Partitions]:
-    if table.layout is None:
-        yield None
-        return
-    with cached(rows):
-        yield table.partitions_of(rows)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lodgemart.functions.columns import quoted
 from lodgemart.functions.numbers import round_cents
 from lodgemart.sinks.table import Load, Table
 
@@ -34,7 +35,7 @@ class Draft:
 def round_doubles(rows: DataFrame) -> DataFrame:
     """Round every double column to two decimals, whatever its name."""
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: round_cents(_quoted(name)) for name in doubles})
+    return rows.withColumns({name: round_cents(quoted(name)) for name in doubles})
 
 
 def draft(rows: DataFrame, table: Table) -> Draft:
@@ -50,7 +51,3 @@ def publish(rows: DataFrame, table: Table) -> int:
     If the write fails, readers keep seeing the old rows.
     """
     return draft(rows, table).release()
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

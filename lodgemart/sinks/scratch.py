@@ -1,6 +1,5 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -45,7 +44,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgemart-"))
     return context.getCheckpointDir()

@@ -23,6 +23,8 @@ from lodgemart.sinks.layouts import Layout
 
 # Partition values as text, or None for the whole table.
 Partitions = Collection[str] | None
+# What a write is recorded under: its number in a sequence that counts from 0, a name, or nothing.
+Batch = int | str | None
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,14 +44,15 @@ class _Version:
     schema: dict = field(default_factory=dict)
     layout: str | None = None
     folders: list[str] = field(default_factory=list)
-    batches: int = 0
+    next_batch: int = 0
+    batch_names: list[str] = field(default_factory=list)
 
 
 class Table:
     """A stored table. Only writers need to name its ``layout``.
 
-    Writes that take a ``batch`` number record it together with the rows, which lets a caller
-    apply each batch of a numbered sequence exactly once (see ``has_batch``).
+    A write records its ``batch`` together with its rows, which lets a caller apply each batch
+    exactly once (see ``has_batch``).
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
@@ -58,10 +61,11 @@ class Table:
         self.layout = layout
         self._data = f"{self.path}/data"
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._last_seen = _Version()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._versions.names())
+        return self._current().number > 0
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows, or those in some partitions. Later writes do not affect the result."""
@@ -83,6 +87,10 @@ class Table:
         loads = Folder(self.spark, self._data).names()
         return [f"{self._data}/{load}" for load in loads if load not in used]
 
+    def partitions(self) -> set[str]:
+        """The partitions of a partitioned table that hold rows."""
+        return set(map(partition_of, self._current().folders))
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that rows belong in; the layout bounds their number."""
         if self.layout is None:
@@ -91,27 +99,33 @@ class Table:
         return {_NULL_PARTITION if value is None else value for (value,) in values}
 
     def next_batch(self) -> int:
-        """The number of the first batch that is not applied yet. Batches count from 0."""
-        return self._current().batches
+        """The first batch number that is not applied yet."""
+        return self._current().next_batch
+
+    def batch_names(self) -> list[str]:
+        """The named batches in the order in which they were applied."""
+        return list(self._current().batch_names)
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether a batch is applied already. It is an error to leave one out."""
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a batch is applied already. It is an error to leave a number out."""
+        if not isinstance(batch, int):
+            return batch in self.batch_names()
         expected = self.next_batch()
         if batch > expected:
             raise ValueError(f"{self.path} needs batch {expected} before batch {batch}")
         return batch < expected
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self.commit(self.stage(rows), batch)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Partitions, batch: int | None = None
+        self, rows: DataFrame, partitions: Partitions, batch: Batch = None
     ) -> None:
         """Make ``rows`` the content of the named partitions, and keep the files of all others."""
         self._commit(self.stage(rows), batch, keeps=lambda folder: not _is_in(folder, partitions))
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add ``rows`` to the table."""
         self._commit(self.stage(rows), batch, keeps=lambda folder: True)
 
@@ -133,11 +147,11 @@ class Table:
             raise
         return load
 
-    def commit(self, load: Load, batch: int | None = None) -> None:
+    def commit(self, load: Load, batch: Batch = None) -> None:
         """Make a staged load the whole content of the table."""
         self._commit(load, batch, keeps=lambda folder: False)
 
-    def _commit(self, load: Load, batch: int | None, keeps: Callable[[str], bool]) -> None:
+    def _commit(self, load: Load, batch: Batch, keeps: Callable[[str], bool]) -> None:
         current = self._current()
         kept = list(filter(keeps, current.folders))
         layout = self.layout.name if self.layout else None
@@ -151,13 +165,20 @@ class Table:
             schema=load.schema.jsonValue(),
             layout=layout,
             folders=kept + added,
-            batches=current.batches if batch is None else batch + 1,
+            next_batch=batch + 1 if isinstance(batch, int) else current.next_batch,
+            batch_names=current.batch_names + ([batch] if isinstance(batch, str) else []),
         )
-        self._versions.add_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.add_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """The highest version. The folder is listed only if another writer has added to it."""
+        seen = self._last_seen.number
+        if not seen or self._versions.has(_version_file(seen + 1)):
+            names = self._versions.names()
+            if names:
+                self._last_seen = _Version(**json.loads(self._versions.read_text(names[-1])))
+        return self._last_seen
 
 
 def replace_together(contents: Mapping[Table, DataFrame]) -> None:
@@ -177,6 +198,10 @@ def partition_of(location: str) -> str:
     return location.rpartition("=")[2]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _is_in(folder: str, partitions: Partitions) -> bool:
     return partitions is None or partition_of(folder) in partitions
 

@@ -27,15 +27,23 @@ def read(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, source: Source, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A table's one Parquet file, or those that arrive anywhere below its folder, as a stream."""
+    """A source table as a stream with exactly its declared columns and types.
+
+    From a folder it takes the table's one Parquet file, or those that arrive anywhere below the
+    table's folder. A ready DataFrame may stream from anywhere, such as a message queue.
+    """
+    if isinstance(source, Mapping):
+        if not source[table].isStreaming:
+            raise ValueError(f"{table} must be given as a folder or as a streaming DataFrame")
+        return read(spark, source, table)
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", True)
         # Spark streams a single file only if the path is a pattern.
-        .parquet(table_path(folder, "{" + table + "}"))
+        .parquet(table_path(source, "{" + table + "}"))
     )
 
 

@@ -1,9 +1,12 @@
-"""Tables that follow the source files as they arrive.
+"""Tables that follow their sources as rows arrive.
 
-Each job takes the files below ``<inbox>/<table>.parquet`` that it has not seen yet, brings its
-table in ``target`` up to date batch by batch, and returns it. Rows may be late by any amount, so
-there are no watermarks. Small state lives in Spark's state store; state that grows with the rows
-lives in partitioned tables, of which a batch reads only the part that it concerns.
+Each job takes the rows that it has not seen yet, from the files below ``<source>/<table>.parquet``
+or from streaming DataFrames, brings its table in ``target`` up to date batch by batch, and returns
+it. With ``poll_seconds`` it keeps running and looks for new rows that often.
+
+Rows may be late by any amount, so there are no watermarks. Small state lives in Spark's state
+store. State that grows with the rows lives in partitioned tables, of which a batch reads only the
+part that it concerns; unlike the state store, they let a batch be reduced before its shuffle.
 """
 
 from lodgemart.streaming.chats import stream_chat_join

@@ -3,42 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.entities.chats import product_conversations, with_start_times
+from lodgemart.entities.chats import product_conversations
+from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import union_all
 from lodgemart.sinks.layouts import by_id_block
-from lodgemart.sinks.merge import append_new, cached, compact
+from lodgemart.sinks.merge import cached, compact, stored_for
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read, read_stream
-from lodgemart.streaming.runner import catch_up
+from lodgemart.streaming.runner import follow
+
+# An attendance has no company and channel, and a conversation has no time until it is matched.
+_RECORD = ["attendance_id", "company_id", "channel", "created_at"]
 
 
 def stream_chat_join(
-    spark: SparkSession, inbox: str, target: str, lookups: Source | None = None
+    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
 ) -> DataFrame:
     """Match the web-chat and WhatsApp conversations with their attendances as both arrive.
 
-    Either side may come first, by any distance, so both are kept in ``chat_arrivals``. The code
-    lists come from ``lookups``, or else from the inbox.
+    Either side may come first, by any distance, so both are kept in ``chat_arrivals``. A match is
+    appended to ``product_chats`` by the batch that first brings its second side.
     """
     layout = by_id_block("attendance_id")
     arrivals = Table(spark, f"{target}/chat_arrivals", layout)
     table = Table(spark, f"{target}/product_chats", layout)
 
-    def match(both_sides: DataFrame, batch: int) -> None:
-        with cached(both_sides.distinct()) as news:
-            if not arrivals.has_batch(batch):
-                arrivals.append(news, batch)
-            stored = arrivals.read(arrivals.partitions_of(news))
-            related = stored.join(news.select("attendance_id"), "attendance_id", "semi")
-            is_attendance = F.col("channel").isNull()
-            conversations = related.where(~is_attendance).drop("created_at")
-            chats = with_start_times(conversations, related.where(is_attendance))
-            append_new(table, "attendance_id", chats, batch)
+    def match(news: DataFrame, batch: int) -> None:
+        if not arrivals.has_batch(batch):
+            arrivals.append(news.distinct().withColumn("batch", F.lit(batch)), batch)
+        if not table.has_batch(batch):
+            related = stored_for(arrivals, "attendance_id", news)
+            with cached(related.groupBy(_RECORD).agg(F.min("batch").alias("batch"))) as firsts:
+                table.append(_completed_in(firsts, batch), batch)
         compact(arrivals)
+        compact(table)
 
-    code_lists = read(spark, lookups or inbox, "code_lists")
+    conversations = read_stream(spark, source, "attendance_conversations")
     sides = [
-        product_conversations(read_stream(spark, inbox, "attendance_conversations"), code_lists),
-        read_stream(spark, inbox, "attendances"),
+        product_conversations(conversations, read(spark, source, "code_lists")),
+        read_stream(spark, source, "attendances"),
     ]
-    return catch_up(union_all(sides), table, match)
+    return follow(union_all(sides), table, match, poll_seconds)
+
+
+def _completed_in(firsts: DataFrame, batch: int) -> DataFrame:
+    """The matches whose later side came in this batch, from the first arrival of every record."""
+    is_attendance = F.col("channel").isNull()
+    conversations = firsts.where(~is_attendance).drop("created_at")
+    attendances = firsts.where(is_attendance).select(
+        "attendance_id", "created_at", F.col("batch").alias("attendance_batch")
+    )
+    return (
+        lookup_join(conversations, attendances, ["attendance_id"])
+        .where(F.greatest("batch", "attendance_batch") == batch)
+        .select(_RECORD)
+    )

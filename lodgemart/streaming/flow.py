@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.entities.flow import is_finished_run, is_sent_message, product_use, widest_use
+from lodgemart.functions.dates import month_of
 from lodgemart.operators.sessions import session_fragments, unite_sessions
 from lodgemart.sinks.layouts import by_month
-from lodgemart.sinks.merge import cached, merge, replace_keys
+from lodgemart.sinks.merge import merge
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read, read_stream
-from lodgemart.streaming.runner import catch_up
+from lodgemart.streaming.runner import follow
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -19,30 +20,32 @@ _ORGANIZATION = ["id_organization"]
 
 
 def stream_flow_activation(
-    spark: SparkSession, inbox: str, target: str, lookups: Source | None = None
+    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each company's first and latest finished workflow and sent message current.
 
-    The organizations come from ``lookups``, or else from the inbox. An event counts for the
-    companies that its organization serves when the event is processed.
+    An event counts for the companies that its organization served when the job was started.
     """
     table = Table(spark, f"{target}/flow_activations")
-    organizations = read(spark, lookups or inbox, "organizations")
+    organizations = read(spark, source, "organizations")
 
     def widen(events: DataFrame, batch: int) -> None:
         uses = product_use(events, organizations).where(F.col("company_id").isNotNull())
         merge(table, uses, widest_use, batch)
 
-    events = read_stream(spark, inbox, "flow_events").where(F.col("created_at").isNotNull())
-    return catch_up(events, table, widen)
+    events = read_stream(spark, source, "flow_events").where(F.col("created_at").isNotNull())
+    return follow(events, table, widen, poll_seconds)
 
 
-def stream_flow_sessions(spark: SparkSession, inbox: str, target: str) -> DataFrame:
+def stream_flow_sessions(
+    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
+) -> DataFrame:
     """Group each organization's events into sessions that end after 30 quiet minutes.
 
-    Open sessions are stored too. A late event may extend a session or unite two.
+    Open sessions are stored too. A late event may extend a session or unite two. Sessions are
+    stored by the month of their end, and a batch rewrites only the months that it can reach.
     """
-    table = Table(spark, f"{target}/flow_sessions", by_month("session_start"))
+    table = Table(spark, f"{target}/flow_sessions", by_month("session_end"))
     counts = [
         F.count("*").alias("events"),
         F.count_if(is_finished_run()).alias("finished_runs"),
@@ -53,24 +56,26 @@ def stream_flow_sessions(spark: SparkSession, inbox: str, target: str) -> DataFr
         fragments = session_fragments(events, _ORGANIZATION, "created_at", SESSION_GAP, counts)
         if not table.exists():
             table.replace(unite_sessions(fragments, _ORGANIZATION, SESSION_GAP), batch)
-            return
-        with cached(fragments):
-            parts = fragments.unionByName(_sessions_near(table.read(), fragments))
-            united = unite_sessions(parts, _ORGANIZATION, SESSION_GAP)
-            replace_keys(table, [*_ORGANIZATION, "session_start"], parts, united, batch)
-
-    return catch_up(read_stream(spark, inbox, "flow_events"), table, extend)
-
-
-def _sessions_near(sessions: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The stored sessions within reach of the time that their organization's fragments span."""
-    reach = fragments.groupBy(_ORGANIZATION).agg(
-        (F.min("session_start") - F.lit(SESSION_GAP)).alias("earliest"),
-        (F.max("session_end") + F.lit(SESSION_GAP)).alias("latest"),
-    )
-    return (
-        sessions.join(reach, _ORGANIZATION)
-        .where(F.col("session_end") >= F.col("earliest"))
-        .where(F.col("session_start") <= F.col("latest"))
-        .select(sessions.columns)
+        elif not table.has_batch(batch):
+            months = _months_in_reach(table, events)
+            parts = table.read(months).unionByName(fragments)
+            sessions = unite_sessions(parts, _ORGANIZATION, SESSION_GAP)
+            table.replace_partitions(sessions, months, batch)
+
+    events = read_stream(spark, source, "flow_events").dropna(subset=[*_ORGANIZATION, "created_at"])
+    return follow(events, table, extend, poll_seconds)
+
+
+def _months_in_reach(sessions: Table, events: DataFrame) -> set[str]:
+    """The months within a gap of the events, and those that end a session begun by then."""
+    time, gap = F.col("created_at"), F.lit(SESSION_GAP)
+    reach = events.select(F.explode(F.array(time - gap, time + gap)).alias("session_end"))
+    months = sessions.partitions_of(reach)
+    later = {month for month in sessions.partitions() - months if months and month > min(months)}
+    if not later:
+        return months
+    spans_one = F.exists(
+        F.lit(sorted(months)).cast("array<date>"),
+        lambda month: month.between(month_of("session_start"), month_of("session_end")),
     )
+    return months | sessions.partitions_of(sessions.read(later).where(spans_one))

@@ -11,13 +11,15 @@ from lodgemart.operators.rows import sums_by, top_per_key
 from lodgemart.sinks.layouts import by_id_block, by_month
 from lodgemart.sinks.merge import append_new, merge
 from lodgemart.sinks.table import Table
-from lodgemart.sources import read_stream
-from lodgemart.streaming.runner import catch_up
+from lodgemart.sources import Source, read_stream
+from lodgemart.streaming.runner import follow
 
 COVERAGE_DAYS = 7
 
 
-def stream_daily_sales(spark: SparkSession, inbox: str, target: str) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep each company's reservations and human and bot revenue per booking day current.
 
     A batch is added to the stored totals of the months that it touches. No price limit applies.
@@ -37,10 +39,13 @@ def stream_daily_sales(spark: SparkSession, inbox: str, target: str) -> DataFram
         merge(table, totals, lambda rows: sums_by(rows, "company_id", "day"), batch)
 
     needed = ["company_id", "reservation_date", "user_id", "total_price_brl"]
-    return catch_up(read_stream(spark, inbox, "reservations").select(needed), table, add)
+    stream = read_stream(spark, source, "reservations").select(needed)
+    return follow(stream, table, add, poll_seconds)
 
 
-def stream_reservation_dedup(spark: SparkSession, inbox: str, target: str) -> DataFrame:
+def stream_reservation_dedup(
+    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
+) -> DataFrame:
     """Land the reservations without the rows that were delivered before, however long ago.
 
     Only exact copies are removed. Versions of a reservation that differ anywhere all stay.
@@ -50,10 +55,12 @@ def stream_reservation_dedup(spark: SparkSession, inbox: str, target: str) -> Da
     def land(reservations: DataFrame, batch: int) -> None:
         append_new(table, "reservation_id", reservations, batch)
 
-    return catch_up(read_stream(spark, inbox, "reservations"), table, land)
+    return follow(read_stream(spark, source, "reservations"), table, land, poll_seconds)
 
 
-def stream_latest_booking_engine(spark: SparkSession, inbox: str, target: str) -> DataFrame:
+def stream_latest_booking_engine(
+    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep each company's latest booking engine, pixel use and number of sales current.
 
     The booking time decides which sale is the latest, not the order of arrival.
@@ -61,7 +68,7 @@ def stream_latest_booking_engine(spark: SparkSession, inbox: str, target: str) -
     table = Table(spark, f"{target}/current_booking_engines")
     latest = F.max(F.struct("reservation_date", "reservation_id", "booking_engine"))
     companies = (
-        sales(read_stream(spark, inbox, "reservations").where(F.col("company_id").isNotNull()))
+        sales(read_stream(spark, source, "reservations").where(F.col("company_id").isNotNull()))
         .groupBy("company_id")
         .agg(
             latest["booking_engine"].alias("booking_engine"),
@@ -79,17 +86,19 @@ def stream_latest_booking_engine(spark: SparkSession, inbox: str, target: str) -
     def upsert(changed: DataFrame, _batch: int) -> None:
         merge(table, changed, newest)
 
-    return catch_up(companies, table, upsert, mode="update")
+    return follow(companies, table, upsert, poll_seconds, mode="update")
 
 
-def stream_pixel_coverage(spark: SparkSession, inbox: str, target: str) -> DataFrame:
+def stream_pixel_coverage(
+    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep each engine's share of tracked reservations current, over sliding seven-day windows.
 
     The state is one row per engine and day of recording; the windows are put together from it.
     """
     table = Table(spark, f"{target}/pixel_coverage")
     days = (
-        read_stream(spark, inbox, "reservations")
+        read_stream(spark, source, "reservations")
         .where(is_main_account() & F.col("created_at").isNotNull())
         .groupBy("booking_engine", day_of("created_at").alias("day"))
         .agg(F.count("*").alias("reservations"), F.count_if(is_tracked()).alias("tracked"))
@@ -101,4 +110,4 @@ def stream_pixel_coverage(spark: SparkSession, inbox: str, target: str) -> DataF
         windows = sums_by(in_windows, "booking_engine", "window_start")
         table.replace(windows.withColumn("coverage", F.col("tracked") / F.col("reservations")))
 
-    return catch_up(days, table, store, mode="complete")
+    return follow(days, table, store, poll_seconds, mode="complete")

@@ -7,21 +7,28 @@ from pyspark.sql import DataFrame
 from lodgemart.sinks.table import Table
 
 
-def catch_up(
-    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], mode: str = "append"
+def follow(
+    stream: DataFrame,
+    table: Table,
+    apply: Callable[[DataFrame, int], None],
+    poll_seconds: int | None,
+    mode: str = "append",
 ) -> DataFrame:
-    """Pass each waiting batch and its number to ``apply``, then return the table's rows.
+    """Pass each batch and its number to ``apply``, and return the table's rows at the end.
 
-    The stream's progress is kept inside the table's folder. After a stop, the unfinished batch
-    comes again with the same rows and number, so ``apply`` must be safe to repeat.
+    Without ``poll_seconds`` the stream ends once the waiting rows are in; with it, only when its
+    query is stopped. Progress is kept inside the table's folder. After a stop, the unfinished
+    batch comes again with the same rows and number, so ``apply`` must be safe to repeat.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(apply)
         .option("checkpointLocation", f"{table.path}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
+    if poll_seconds is None:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
     try:
         query.awaitTermination()
     finally:

@@ -13,14 +13,18 @@ from lodgemart.entities.usage import (
 from lodgemart.sinks.layouts import by_hash
 from lodgemart.sinks.merge import cached, compact, replace_keys
 from lodgemart.sinks.table import Table
-from lodgemart.sources import read_stream
-from lodgemart.streaming.runner import catch_up
+from lodgemart.sources import Source, read_stream
+from lodgemart.streaming.runner import follow
 
 _KEY = ["company_id", "channel"]
 
 
 def stream_channel_activation(
-    spark: SparkSession, inbox: str, target: str, buckets: int = 16
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    poll_seconds: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep the day of each company's seventh web, WhatsApp and voice conversation current.
 
@@ -41,8 +45,8 @@ def stream_channel_activation(
         compact(counts)
 
     needed = ["company_id", "grouped_date", *map(counter, ACTIVATION_CHANNELS)]
-    stream = dated_rows(read_stream(spark, inbox, "daily_indicators")).select(needed)
-    return catch_up(stream, table, revise)
+    stream = dated_rows(read_stream(spark, source, "daily_indicators")).select(needed)
+    return follow(stream, table, revise, poll_seconds)
 
 
 def _channel_counts(daily: DataFrame) -> DataFrame:

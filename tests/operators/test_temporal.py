@@ -80,12 +80,28 @@ def test_a_huge_amount_outside_a_span_does_not_blur_it(spark):
 def test_an_events_own_day_counts_unless_it_is_at_midnight(spark):
     events = [("a", at("2025-01-10 00:00")), ("a", at("2025-01-10 00:01")), ("b", None)]
     frame = spark.createDataFrame(events, "key string, time timestamp_ntz")
+    every_day = [(key, day("2025-01-01") + timedelta(days=n)) for key in "ab" for n in range(20)]
+    counts = spark.createDataFrame(every_day, "key string, day date")
     assert_rows(
-        days_before_events(frame, "key", "time", days=2),
+        days_before_events(counts, frame, "key", "day", "time", days=2),
         [("a", day("2025-01-08"), 1), ("a", day("2025-01-09"), 2), ("a", day("2025-01-10"), 1)],
     )
 
 
+def test_days_between_two_windows_and_days_without_rows_are_left_out(spark):
+    events = [("a", at("2025-01-10")), ("a", at("2025-01-10")), ("a", at("2025-01-20"))]
+    rows = [("a", day(f"2025-01-{number:02}"), 5) for number in (9, 9, 10, 15, 18)]
+    found = days_before_events(
+        spark.createDataFrame([*rows, ("a", None, 5)], "key string, day date, amount long"),
+        spark.createDataFrame(events, "key string, time timestamp_ntz"),
+        "key",
+        "day",
+        "time",
+        days=2,
+    )
+    assert_rows(found, [("a", day("2025-01-09"), 10, 2), ("a", day("2025-01-18"), 5, 1)])
+
+
 def test_sessions_equal_a_walk_through_the_events(spark):
     events = moments(5, 400, quarters=400)
     ends, sizes, current = {}, Counter(), None
