@@ -66,6 +66,11 @@ def is_finished_run() -> Column:
     return is_run() & (F.col("status") == "finished")
 
 
+def is_failed_run() -> Column:
+    """Whether the event is a workflow run that ended in an error."""
+    return is_run() & (F.col("status") == "failed")
+
+
 def is_sent_message() -> Column:
     """Whether the event records a message sent by a workflow."""
     return (F.col("kind") == "app_event") & (F.col("id_app_event") == MESSAGE_SENT)

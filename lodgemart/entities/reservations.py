@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.columns import ColumnOrName
 from lodgemart.functions.dates import day_of, end_of, month_of, start_of
 from lodgemart.functions.numbers import parse_price, round_cents
-from lodgemart.operators.rows import with_computed
+from lodgemart.operators.rows import top_per_key, with_computed
 
 # The price in the hotel's own currency, and in BRL.
 PRICE_COLUMNS = ("total_price", "total_price_brl")
@@ -16,6 +16,8 @@ PRICE_COLUMNS = ("total_price", "total_price_brl")
 PRICE_LIMIT = 100_000
 # Lengths in days of the trailing spans that sales figures are given for.
 HORIZONS = (30, 90)
+# Of a reservation's versions the one recorded last is current. The other columns settle ties.
+VERSION_ORDER = ("created_at", "total_price_brl", "reservation_date", "company_id")
 
 
 def sold_by_bot() -> Column:
@@ -38,6 +40,11 @@ def booked_since(run_date: date, days: int) -> Column:
     return F.col("reservation_date") >= start_of(run_date - timedelta(days=days))
 
 
+def booked_since_months(run_date: date, months: int) -> Column:
+    """Like ``booked_since`` in calendar months; a day that the month lacks becomes its last."""
+    return F.col("reservation_date") >= F.add_months(F.lit(run_date), -months).cast("timestamp_ntz")
+
+
 def recorded_by(day: date) -> Column:
     """Whether the row was known at the end of a day. Rows without a recording time always were."""
     return F.col("created_at").isNull() | (F.col("created_at") < end_of(day))
@@ -50,6 +57,13 @@ def attributable(reservations: DataFrame) -> DataFrame:
     )
 
 
+def current_versions(reservations: DataFrame) -> DataFrame:
+    """One row per ``reservation_id``, with the company, times and BRL price that hold now."""
+    return top_per_key(reservations, ["reservation_id"], VERSION_ORDER).select(
+        "reservation_id", "company_id", "reservation_date", "created_at", "total_price_brl"
+    )
+
+
 def priced(reservations: DataFrame) -> DataFrame:
     """Add ``price``: the BRL price as a number, null if it is unreadable."""
     return with_computed(reservations, "price", parse_price("total_price_brl"))

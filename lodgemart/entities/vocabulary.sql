@@ -104,6 +104,32 @@ flow_use AS (
         USING (id_organization)
     WHERE (kind = 'schedule' AND status = 'finished') OR (kind = 'app_event' AND id_app_event = 5)
 ),
+-- The first day of each company on each product.
+first_use AS (
+    WITH account AS (
+        SELECT id_account,
+            json_extract(try_cast(external_ids AS JSON), '/0') AS node,
+            if(json_type(node) IN ('OBJECT', 'ARRAY'), NULL, json_extract_string(node, '$'))
+                AS company_id
+        FROM credit_accounts
+    ),
+    product_use(company_id, product, used_at) AS (
+        SELECT company_id, if(channel = 'chat_web', 'bot', 'WhatsApp'), created_at
+        FROM chat
+        WHERE channel IN ('chat_web', 'whatsapp')
+        QUALIFY channel = 'whatsapp' OR count(*) OVER (PARTITION BY company_id, channel) >= 2
+        UNION ALL
+        SELECT company_id, 'Voip', day FROM counter WHERE channel = 'voice' AND n > 0
+        UNION ALL
+        FROM flow_use
+        UNION ALL
+        SELECT company_id, 'WhatsApp Credits', created_at
+        FROM wallets JOIN account USING (id_account)
+        WHERE id_wallet_type = 2 AND status = 'active'
+    )
+    SELECT company_id, product, min(used_at)::DATE AS day FROM product_use GROUP BY ALL
+),
+-- Each company's main booking engine of each month.
 monthly_engine AS (
     SELECT company_id, month, booking_engine
     FROM priced

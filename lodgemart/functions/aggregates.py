@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodgemart.functions.columns import ColumnOrName, as_column
+from lodgemart.functions.columns import ColumnOrName, as_column, quoted
 
 
 def sum_if(condition: Column, value: ColumnOrName) -> Column:
@@ -42,3 +42,11 @@ def distinct_sketch(value: ColumnOrName) -> Column:
     The values are hashed first because the sketch would skip empty text.
     """
     return F.hll_sketch_agg(F.when(as_column(value).isNotNull(), F.xxhash64(value)), lgConfigK=14)
+
+
+def days_percentile(days: str, fraction: float) -> Column:
+    """The least number of days that this fraction of the values does not exceed; null if none.
+
+    An exact percentile keeps one counter per distinct value, and the calendar bounds those.
+    """
+    return F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY {quoted(days)})").cast("int")

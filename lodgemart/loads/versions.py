@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgemart.operators.rows import top_per_key
+from lodgemart.entities.reservations import VERSION_ORDER, current_versions
 from lodgemart.sinks.layouts import by_id_block
 from lodgemart.sinks.merge import merge
 from lodgemart.sinks.scratch import target_or_scratch
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read
 
-# The version that was recorded last wins. The other columns only settle ties.
-PRECEDENCE = ("created_at", "total_price_brl", "reservation_date", "company_id")
-COLUMNS = ("reservation_id", "company_id", "reservation_date", "created_at", "total_price_brl")
-
 
 def current_reservations(
     spark: SparkSession, source: Source, target: str | None = None
@@ -24,9 +20,6 @@ def current_reservations(
     """
     path = f"{target_or_scratch(spark, target)}/current_reservations"
     table = Table(spark, path, by_id_block("reservation_id"))
-    merge(table, _winners(read(spark, source, "reservations")), _winners)
+    delivery = read(spark, source, "reservations").select("reservation_id", *VERSION_ORDER)
+    merge(table, delivery, current_versions)
     return table.read()
-
-
-def _winners(versions: DataFrame) -> DataFrame:
-    return top_per_key(versions, ["reservation_id"], PRECEDENCE).select(*COLUMNS)

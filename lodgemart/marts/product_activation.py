@@ -5,24 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.entities.chats import chat_product, first_chat_days
 from lodgemart.entities.codes import countries
 from lodgemart.entities.companies import first_contract_ref
-from lodgemart.entities.flow import product_use
-from lodgemart.entities.usage import first_call_days
-from lodgemart.functions.dates import day_of
-from lodgemart.functions.json import first_entry, scalar
+from lodgemart.entities.products import first_product_days
 from lodgemart.functions.numbers import parse_integer
 from lodgemart.marts.mart import DESCENDING, Mart
 from lodgemart.operators.joins import fan_out_join, lookup_join
-from lodgemart.operators.rows import union_all
 from lodgemart.sources import Source, read
 
-VOICE_PRODUCT = "Voip"
-CREDITS_PRODUCT = "WhatsApp Credits"
-# The wallet type that holds prepaid message credits.
-MESSAGE_CREDITS = 2
-
 
 def product_first_activation(
     spark: SparkSession, source: Source, target: str | None = None
@@ -44,34 +34,6 @@ def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
     return fan_out_join(activations, _first_contracts(spark, source), ["company_id"], "left")
 
 
-def first_product_days(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per ``company_id`` and ``product`` in use, with its ``first_day`` if it is dated."""
-    calls = first_call_days(read(spark, source, "daily_indicators"))
-    flow = product_use(read(spark, source, "flow_events"), read(spark, source, "organizations"))
-    products = [
-        first_chat_days(spark, source).withColumn("product", chat_product()),
-        calls.withColumn("product", F.lit(VOICE_PRODUCT)),
-        flow.withColumn("first_day", day_of("activated_at")),
-        _first_credit_days(spark, source).withColumn("product", F.lit(CREDITS_PRODUCT)),
-    ]
-    return union_all(product.select("company_id", "product", "first_day") for product in products)
-
-
-def _first_credit_days(spark: SparkSession, source: Source) -> DataFrame:
-    opened = (
-        read(spark, source, "wallets")
-        .where((F.col("id_wallet_type") == MESSAGE_CREDITS) & (F.col("status") == "active"))
-        .groupBy("id_account")
-        .agg(F.min("created_at").alias("opened_at"))
-    )
-    return (
-        opened.join(read(spark, source, "credit_accounts"), "id_account")
-        .withColumn("company_id", scalar(first_entry("external_ids")))
-        .groupBy("company_id")
-        .agg(day_of(F.min("opened_at")).alias("first_day"))
-    )
-
-
 def _first_contracts(spark: SparkSession, source: Source) -> DataFrame:
     named = (
         read(spark, source, "companies")

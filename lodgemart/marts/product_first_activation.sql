@@ -1,30 +1,5 @@
-WITH account AS (
-    SELECT id_account,
-        json_extract(try_cast(external_ids AS JSON), '/0') AS node,
-        if(json_type(node) IN ('OBJECT', 'ARRAY'), NULL, json_extract_string(node, '$'))
-            AS company_id
-    FROM credit_accounts
-),
-product_use AS (
-    SELECT company_id, if(channel = 'chat_web', 'bot', 'WhatsApp') AS product, created_at AS used_at
-    FROM chat
-    WHERE channel IN ('chat_web', 'whatsapp')
-    QUALIFY channel = 'whatsapp' OR count(*) OVER (PARTITION BY company_id, channel) >= 2
-    UNION ALL
-    SELECT company_id, 'Voip', day FROM counter WHERE channel = 'voice' AND n > 0
-    UNION ALL
-    FROM flow_use
-    UNION ALL
-    SELECT company_id, 'WhatsApp Credits', created_at
-    FROM wallets JOIN account USING (id_account)
-    WHERE id_wallet_type = 2 AND status = 'active'
-),
-first_use AS (
-    SELECT company_id, product, strftime(min(used_at), '%Y-%m-%d') AS activation_dt
-    FROM product_use
-    GROUP BY ALL
-)
-SELECT first_use.*, contract_ref AS contract_id, business_name, company_name, cnpj,
+SELECT first_use.company_id, product, strftime(day, '%Y-%m-%d') AS activation_dt,
+    contract_ref AS contract_id, business_name, company_name, cnpj,
     name AS country_name, initials AS country_initials
 FROM first_use
 LEFT JOIN company ON company.company_id = first_use.company_id

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.defaults import RUN_DATE
-from lodgemart.entities.reservations import priced, sold_by_bot
+from lodgemart.entities.reservations import booked_since_months, priced, sold_by_bot
 from lodgemart.functions.aggregates import sum_if
 from lodgemart.marts.mart import DESCENDING, Mart
 from lodgemart.sources import Source, read
@@ -32,9 +32,8 @@ def build(spark: SparkSession, source: Source, run_date: date) -> DataFrame:
 
 def recent_totals(reservations: DataFrame, run_date: date) -> DataFrame:
     """Unrounded totals per company id, null included, since three months before the run date."""
-    since = F.add_months(F.lit(run_date), -MONTHS).cast("timestamp_ntz")
     return (
-        priced(reservations.where(F.col("reservation_date") >= since))
+        priced(reservations.where(booked_since_months(run_date, MONTHS)))
         .groupBy("company_id")
         .agg(
             F.count("*").alias("count_reservations"),

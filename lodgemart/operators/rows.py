@@ -1,9 +1,10 @@
 """Stack, add up, pick and repeat rows."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.numbers import divide_up
@@ -15,6 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One row per ``day`` from ``first`` through ``last``, to give quiet days a row."""
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

@@ -30,6 +30,10 @@ def with_running(
     slice and a hot key in many. Each slice of a key then runs on its own, starting from an extra
     first row that carries the aggregate of the slices before it.
     """
+    if not keys:
+        as_one_key = rows.withColumn("_all", F.lit(True))
+        return with_running(as_one_key, ["_all"], order, **aggregates).drop("_all")
+
     values = {name: F.lit(as_column(value)) for name, (_, value) in aggregates.items()}
     folds = {name: fold for name, (fold, _) in aggregates.items()}
     # Range boundaries come from a sample, so the slices are written down before they are used.

@@ -1,12 +1,12 @@
 """Bookings and customers that were probably recorded twice."""
 
 from datetime import timedelta
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.entities.reservations import attributable, priced
+from lodgemart.functions.text import plain_spelling
 from lodgemart.operators.proximity import close_predecessors
 from lodgemart.operators.rows import with_computed
 from lodgemart.operators.spelling import one_edit_pairs
@@ -37,10 +37,8 @@ def contract_name_matches(spark: SparkSession, source: Source) -> DataFrame:
 
     Spacing and the case of the letters A to Z are ignored; accents are not.
     """
-    lowered = F.translate("business_name", ascii_uppercase, ascii_lowercase)
-    cleaned = F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
     names = (
-        with_computed(read(spark, source, "contracts"), "name", cleaned)
+        with_computed(read(spark, source, "contracts"), "name", plain_spelling("business_name"))
         .where(F.col("name") != "")
         .groupBy("name")
         .agg(F.count("*").alias("contracts"))

@@ -1,5 +1,6 @@
-"""What comes before a cancellation, and who is close to one."""
+"""What comes before and after a cancellation, and who is close to one."""
 
+from lodgemart.reports.churn.aftermath import usage_after_churn
 from lodgemart.reports.churn.exposure import churn_exposure_hops
 from lodgemart.reports.churn.lead_up import churn_lead_up_curve, pre_churn_sales_per_contract
 from lodgemart.reports.churn.rates import churn_by_channel_use
@@ -9,4 +10,5 @@ __all__ = [
     "churn_exposure_hops",
     "churn_lead_up_curve",
     "pre_churn_sales_per_contract",
+    "usage_after_churn",
 ]

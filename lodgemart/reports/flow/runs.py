@@ -1,21 +1,22 @@
-"""Workflow runs: how soon they start, who has them, and how many finish."""
+"""Workflow runs: how soon they start, and how many finish."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgemart.defaults import RUN_DATE
-from lodgemart.entities.contracts import live_flow
-from lodgemart.entities.flow import for_served_companies, is_finished_run, is_run, is_sent_message
-from lodgemart.functions.aggregates import min_if, total
-from lodgemart.functions.dates import day_of, month_of, within_days
+from lodgemart.entities.flow import (
+    for_served_companies,
+    is_failed_run,
+    is_finished_run,
+    is_run,
+    is_sent_message,
+)
+from lodgemart.functions.aggregates import days_percentile, min_if, sum_if
+from lodgemart.functions.dates import day_of, month_of
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import union_all
+from lodgemart.operators.running import with_running
 from lodgemart.sources import Source, read
 
-RECENT = timedelta(days=90)
-
 
 def flow_time_to_first_run(spark: SparkSession, source: Source) -> DataFrame:
     """Measure, per plan, the days from a subscription's approval to the next finished run.
@@ -41,41 +42,12 @@ def flow_time_to_first_run(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("contracts"),
             F.count("wait").alias("started"),
-            _wait_at(0.5).alias("median_days"),
-            _wait_at(0.9).alias("p90_days"),
+            days_percentile("wait", 0.5).alias("median_days"),
+            days_percentile("wait", 0.9).alias("p90_days"),
         )
     )
 
 
-def flow_entitlement_audit(
-    spark: SparkSession, source: Source, run_date: date = RUN_DATE
-) -> DataFrame:
-    """Set each company's live Flow contracts against its finished runs of the last 90 days.
-
-    ``state`` is ``in_use`` with both, ``unused`` without runs and ``unpaid`` without contracts.
-    """
-    live = live_flow(read(spark, source, "contracts"), read(spark, source, "flow_contracts"))
-    per_organization = (
-        read(spark, source, "flow_events")
-        .where(is_finished_run() & within_days("created_at", run_date - RECENT, run_date))
-        .groupBy("id_organization")
-        .agg(F.count("*").alias("runs"))
-    )
-    runs = for_served_companies(per_organization, read(spark, source, "organizations"))
-    state = (
-        F.when(F.col("runs_90d") == 0, "unused")
-        .when(F.col("live_contracts") == 0, "unpaid")
-        .otherwise("in_use")
-    )
-    return (
-        union_all([live, runs])
-        .where(F.col("company_id").isNotNull())
-        .groupBy("company_id")
-        .agg(F.count("flow_contract_id").alias("live_contracts"), total("runs").alias("runs_90d"))
-        .withColumn("state", state)
-    )
-
-
 def workflow_monthly_health(spark: SparkSession, source: Source) -> DataFrame:
     """Track each organization's runs, finish rate and sent messages from month to month."""
     by_month = Window.partitionBy("id_organization").orderBy("month")
@@ -94,6 +66,39 @@ def workflow_monthly_health(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def workflow_failure_streaks(
+    spark: SparkSession, source: Source, min_failures: int = 3
+) -> DataFrame:
+    """Find the stretches in which an organization's workflows kept failing and none finished.
+
+    ``recovered_at`` is the next finished run, and null while the streak lasts. Runs in other
+    states neither extend nor end it. A failure at the very time of a finished run is in no streak.
+    """
+    instants = (
+        read(spark, source, "flow_events")
+        .dropna(subset=["id_organization", "created_at"])
+        .where(is_failed_run() | is_finished_run())
+        .groupBy("id_organization", "created_at")
+        .agg(F.count("*").alias("runs"), F.bool_or(is_finished_run()).alias("finished"))
+    )
+    time, finished = F.col("created_at"), F.col("finished")
+    recoveries = (F.sum, finished.cast("int"))
+    # A streak and the run that ends it have the same number of finished instants before them.
+    streak = F.col("recoveries") - finished.cast("int")
+    return (
+        with_running(instants, ["id_organization"], ["created_at"], recoveries=recoveries)
+        .groupBy("id_organization", streak.alias("streak"))
+        .agg(
+            min_if(~finished, time).alias("first_failure_at"),
+            F.max(F.when(~finished, time)).alias("last_failure_at"),
+            sum_if(~finished, "runs").alias("failures"),
+            min_if(finished, time).alias("recovered_at"),
+        )
+        .where(F.col("failures") >= min_failures)
+        .drop("streak")
+    )
+
+
 def _run_days(spark: SparkSession, source: Source) -> DataFrame:
     """The ``last_run_at`` of each organization's days, for every company that it serves."""
     per_organization = (
@@ -120,8 +125,3 @@ def _outlook(approval_days: DataFrame, run_days: DataFrame) -> DataFrame:
         .withColumn("next_run_day", min_if(has_run, "day").over(later_days))
         .where("has_approval")
     )
-
-
-def _wait_at(fraction: float) -> Column:
-    """An exact percentile keeps one counter per distinct wait, and the calendar bounds those."""
-    return F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY wait)").cast("int")

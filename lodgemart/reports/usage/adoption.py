@@ -15,6 +15,7 @@ from lodgemart.entities.usage import (
     is_used,
 )
 from lodgemart.operators.distinct import trailing_distinct_counts
+from lodgemart.operators.rows import calendar
 from lodgemart.sources import Source, read
 
 TRAILING_DAYS = (30, 90)
@@ -75,13 +76,9 @@ def approx_trailing_active_companies(
         .unpivot(["company_id", F.col("grouped_date").alias("day")], CHANNELS, "channel", "used")
         .where("used")
     )
-    calendar = (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.sequence(F.lit(0), F.lit((run_date - earliest).days))).alias("offset"))
-        .select(F.date_add(F.lit(earliest), "offset").alias("day"), each_channel())
-    )
+    every_day = calendar(spark, earliest, run_date).select("day", each_channel())
     spans = {f"companies_{days}d": days for days in TRAILING_DAYS}
-    counts = trailing_distinct_counts(activity, calendar, "channel", "day", "company_id", spans)
+    counts = trailing_distinct_counts(activity, every_day, "channel", "day", "company_id", spans)
     return counts.where(F.col("day").between(first_day, run_date)).select("day", "channel", *spans)
 
 
