@@ -8,6 +8,7 @@ from lodgemart.defaults import RUN_DATE
 from lodgemart.loads import change_feed
 from lodgemart.loads.chat_activations import BACKFILL
 from lodgemart.loads.daily_sales import LOADS
+from lodgemart.loads.periods import OverlapError, Period
 from lodgemart.sinks.table import Table
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.messy import messy_tables
@@ -50,6 +51,14 @@ def test_a_chat_backfill_resumes_and_can_be_repeated(spark, messy_source, tmp_pa
     assert_matches_statement(stored, loads.chat_activation_merge, messy_source)
 
 
+def test_a_run_may_name_only_its_new_period_but_none_that_overlaps(spark, messy_source, tmp_path):
+    for period in BACKFILL:
+        stored = loads.chat_activation_merge(spark, messy_source, tmp_path, [period])
+    assert_matches_statement(stored, loads.chat_activation_merge, messy_source)
+    with pytest.raises(OverlapError, match="2025-02-01.. overlaps 2025-01-01.."):
+        loads.chat_activation_merge(spark, messy_source, tmp_path, [Period.parse("2025-02-01..")])
+
+
 def test_a_late_sale_rewrites_its_day_alone_and_only_once(spark, tmp_path):
     reservations = [
         booking("a", "2025-04-01", "1"),

@@ -25,6 +25,16 @@ def test_a_refresh_publishes_every_mart_in_place_of_what_was_there(
         assert_matches_statement(rows, JOBS[name], messy_source)
 
 
+def test_sql_clients_see_each_new_publication_through_a_view(
+    spark, empty_source, messy_source, tmp_path
+):
+    spark.sql("CREATE DATABASE published")
+    for source in (empty_source, messy_source):
+        refresh(spark, source, tmp_path, RUN_DATE, MARTS[:1], database="published")
+        rows = spark.sql("SELECT * FROM published.contact_directory")
+        assert_matches_statement(rows, JOBS["contact_directory"], source)
+
+
 def test_a_failure_spares_later_marts_and_a_restart_completes_the_run(
     spark, empty_source, messy_source, tmp_path
 ):

@@ -1,15 +1,20 @@
 """Streams end up with their statement's rows, whatever the arrival order and wherever they stop."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodgemart import streaming
 from lodgemart.sinks.folder import Folder
+from lodgemart.sinks.table import Table
+from lodgemart.sources import read_stream
+from lodgemart.streaming.flow import SESSION_GAP
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.messy import messy_tables
-from tests.support.sources import at, day, deliver, records
+from tests.support.sources import at, booking, day, deliver, frame, records
 
 FOLLOWED_TABLES = {
     streaming.stream_daily_sales: ["reservations"],
@@ -90,3 +95,43 @@ def test_a_late_event_unites_sessions_across_the_turn_of_a_month(inbox, run):
     assert_rows(after(), [])
     assert_rows(after(early, late), [(at(early), at(early), 1), (at(late), at(late), 1)])
     assert_rows(after("2025-02-01 00:00"), [(at(early), at(late), 3)])
+
+
+def test_a_late_event_finds_a_session_that_ends_months_later_and_spares_other_months(
+    spark, inbox, run, tmp_path
+):
+    def after(*events):
+        rows = [(organization, "schedule", time) for organization, time in events]
+        deliver(inbox, "flow_events", records("id_organization kind created_at", *rows))
+        return run(streaming.stream_flow_sessions).select("id_organization", "events")
+
+    unbroken = [(1, at("2025-01-20") + step * SESSION_GAP) for step in range(2400)]
+    after(*unbroken, (2, at("2025-05-01")))
+    table = Table(spark, tmp_path / "target" / "flow_sessions")
+    may_files = table.read({"2025-05-01"}).inputFiles()
+    assert_rows(after((1, at("2025-02-10 00:10"))), [(1, 2401), (2, 1)])
+    assert may_files and table.read({"2025-05-01"}).inputFiles() == may_files
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, inbox, tmp_path):
+    deliver(inbox, "reservations", [booking("a", "2025-01-01", "1")])
+    source = {"reservations": read_stream(spark, str(inbox), "reservations")}
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streaming.stream_daily_sales, spark, source, tmp_path, poll_seconds=1)
+        while not spark.streams.active and not job.done():
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(inbox, "reservations", [booking("a", "2025-01-01", "2")])
+            while not Table(spark, tmp_path / "daily_reservations").has_batch(1):
+                assert not query.awaitTermination(1)
+        finally:
+            query.stop()
+    assert_rows(job.result(), [("a", day("2025-01-01"), 2, None, 3.0)])
+
+
+def test_a_table_that_does_not_stream_is_refused(spark, tmp_path):
+    source = {"reservations": frame(spark, "reservations", [])}
+    with pytest.raises(ValueError, match="streaming DataFrame"):
+        streaming.stream_daily_sales(spark, source, tmp_path)

@@ -87,6 +87,16 @@ def test_a_batch_cannot_be_left_out(spark, tmp_path):
         table.has_batch(2)
 
 
+def test_a_table_follows_what_others_write_to_it(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(dated(spark, (JANUARY, 1)), batch="first")
+    for name in ("second", "third"):
+        Table(spark, tmp_path).append(dated(spark, (FEBRUARY, 2)), batch=name)
+    assert table.batch_names() == ["first", "second", "third"]
+    assert table.has_batch("second") and not table.has_batch("fourth")
+    assert table.read().count() == 3
+
+
 def test_publishing_rounds_every_double_and_counts_the_rows(spark, tmp_path):
     schema = "`a.b` double, `c``d` double, text string, single float"
     rows = spark.createDataFrame([(0.125, None, "0.125", 0.125)] * 2, schema)

@@ -43,7 +43,9 @@ def write_source(folder: Path, **tables) -> str:
 
 
 def deliver(inbox: Path, table, rows) -> None:
-    """Add one file to the folder that a stream watches."""
+    """Add one file to the folder that a stream watches. It gets its name once it is complete."""
     folder = inbox / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid4().hex}.parquet")
+    hidden = folder / "_incoming"
+    pq.write_table(arrow_table(table, rows), hidden)
+    hidden.rename(folder / f"{uuid4().hex}.parquet")
