@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.json import json_array, json_scalar, scalar
+from lodgemart.operators.joins import lookup_join
 
 # Members of an organization's name, in order of preference.
 NAME_LANGUAGES = ("pt-br", "en-us", "es-es", "text")
@@ -48,12 +49,9 @@ def served_companies(organizations: DataFrame) -> DataFrame:
 def for_served_companies(figures: DataFrame, organizations: DataFrame) -> DataFrame:
     """Repeat the figures of each monitored organization for every ``company_id`` that it serves.
 
-    ``figures`` is already reduced to a few rows per ``id_organization``; the lists are unfolded
-    only after the join, so neither side has a hot key.
+    ``figures`` is already reduced to a bounded number of rows per ``id_organization``.
     """
-    lists = monitored(organizations).select("id_organization", "ids_external_partner")
-    company_id = F.explode(F.array_distinct(linked_ids())).alias("company_id")
-    return figures.join(lists, "id_organization").select(*figures.columns, company_id)
+    return lookup_join(served_companies(monitored(organizations)), figures, ["id_organization"])
 
 
 def is_run() -> Column:

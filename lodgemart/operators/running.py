@@ -67,6 +67,8 @@ def with_running(
     results |= {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in folds}
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
+        # Each slice was written as one file and gets one task; hashing would pile some up.
+        .repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
         .withColumns(results)
         .where(F.col("_carried").isNull())
         .drop("_slice", "_carried")

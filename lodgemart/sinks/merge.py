@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from lodgemart.operators.joins import without_keys
+from lodgemart.operators.joins import lookup_join, without_keys
 from lodgemart.sinks.table import Batch, Table, partition_of
 
 # A partition that appends have scattered over more folders than this is rewritten as one.
@@ -81,7 +81,8 @@ def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) ->
 
 def stored_for(table: Table, key: str, rows: DataFrame) -> DataFrame:
     """The stored rows whose ``key`` occurs in ``rows``, read from their partitions alone."""
-    return table.read(table.partitions_of(rows)).join(rows.select(key).distinct(), key, "semi")
+    nearby = table.read(table.partitions_of(rows))
+    return lookup_join(nearby, rows.select(key).distinct(), [key], "semi")
 
 
 def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
