@@ -46,4 +46,5 @@ def divide_up(dividend: Column, divisor: int) -> Column:
 
 def divide_down(dividend: Column, divisor: int) -> Column:
     """Divide an integer of either sign and round down, without passing through floating point."""
-    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+    towards_zero = F.call_function("div", dividend, F.lit(divisor))
+    return towards_zero - (dividend % divisor < 0).cast("int")

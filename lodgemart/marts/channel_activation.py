@@ -28,7 +28,9 @@ def channel_activation_dates(
 
 def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
     """The mart's rows."""
-    return activation_days(read(spark, source, "daily_indicators")).withColumnsRenamed(COLUMNS)
+    days = activation_days(read(spark, source, "daily_indicators")).withColumnsRenamed(COLUMNS)
+    # Sorting samples its input first. Without this small shuffle, that would run the window twice.
+    return days.hint("rebalance", "company_id")
 
 
 MART = Mart("channel_activation_dates", build, {"company_id": ASCENDING})

@@ -29,8 +29,9 @@ def channel_mix_segments(
     candidates = [mixes.withColumn("segment", place.cast("int"))]
     if common:
         vectors = mixes.withColumn("features", array_to_vector(F.array(*CHANNELS)))
-        learned = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(vectors)
-        candidates.append(learned.transform(vectors))
+        # The block solver fails when there are fewer different mixes than segments.
+        k_means = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3, solver="row")
+        candidates.append(k_means.fit(vectors).transform(vectors))
     assigned = min(candidates, key=_spread)
 
     profiles = segment_profiles(assigned)

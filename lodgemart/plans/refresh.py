@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgemart.defaults import RUN_DATE
 from lodgemart.marts import (
@@ -20,11 +21,13 @@ from lodgemart.marts import (
     recent_reservations,
 )
 from lodgemart.marts.mart import Mart
+from lodgemart.operators.rows import union_all
 from lodgemart.quality.values import source_value_validation
 from lodgemart.sinks.catalog import point_view
 from lodgemart.sinks.publish import Draft
 from lodgemart.sinks.scratch import target_or_scratch
-from lodgemart.sources import Source
+from lodgemart.sources import SCHEMAS, Source
+from lodgemart.sources.reader import check_schemas
 
 MARTS = (
     contacts.MART,
@@ -54,19 +57,46 @@ def refresh_all_marts(
     run_date: date = RUN_DATE,
     strict: bool = False,
     database: str | None = None,
+    start_at: str | None = None,
 ) -> DataFrame:
     """Build and publish all eight marts in order, and report the row count of each.
 
-    With ``strict``, nothing is published unless all source values pass validation. With a
-    ``database``, each mart is also a view of its name there. Raises ``RefreshError`` at the first
-    mart that fails; running again needs no cleanup.
+    Nothing is published if a source lacks a column or, with ``strict``, holds any value that
+    fails validation. With a ``database``, each mart is also a view of its name there.
+
+    Raises ``RefreshError`` at the first mart that fails. Running again needs no cleanup, and
+    naming that mart as ``start_at`` keeps the ones before it instead of rebuilding them.
     """
+    names = [mart.name for mart in MARTS]
+    if start_at not in (None, *names):
+        raise ValueError(f"{start_at} is none of the marts {', '.join(names)}")
+    remaining = MARTS[names.index(start_at) :] if start_at else MARTS
+
     target = target_or_scratch(spark, target)
+    check_schemas(spark, source, list(SCHEMAS), exact_types=False)
     if strict:
         source_value_validation(spark, source, target, strict=True)
-    counts = refresh(spark, source, target, run_date, database=database)
-    report = [(position, *published) for position, published in enumerate(counts.items(), start=1)]
-    return spark.createDataFrame(report, "position int, mart string, row_count bigint")
+    refresh(spark, source, target, run_date, remaining, database=database)
+    return publication_status(spark, target).drop("published")
+
+
+def publication_status(spark: SparkSession, target: str) -> DataFrame:
+    """Per mart, whether readers find it ``published`` in the target now, and its ``row_count``."""
+    found = []
+    for position, mart in enumerate(MARTS, start=1):
+        table = mart.table(spark, target)
+        label = [F.lit(position).alias("position"), F.lit(mart.name).alias("mart")]
+        # This row keeps a mart in the report that is empty or missing.
+        state = F.lit(table.exists()).alias("published")
+        found.append(spark.range(1, numPartitions=1).select(*label, state, F.lit(0).alias("rows")))
+        if table.exists():
+            found.append(table.read().select(*label, state, F.lit(1).alias("rows")))
+    return (
+        union_all(found)
+        .groupBy("position", "mart", "published")
+        .agg(F.when(F.col("published"), F.sum("rows")).alias("row_count"))
+        .orderBy("position")
+    )
 
 
 def refresh(

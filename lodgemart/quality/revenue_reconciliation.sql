@@ -1,8 +1,9 @@
 WITH amount AS (
     SELECT company_id,
-        sum(price) AS in_three_months,
-        sum(if(day >= '2025-03-02', price, 0)) AS in_90_days,
-        sum(if(day >= '2025-03-02' AND price < 100000, price, 0)) AS below_limit
+        sum(price) AS three_month_revenue,
+        sum(if(day < '2025-03-02', -price, 0)) AS span_effect,
+        sum(if(day >= '2025-03-02' AND price >= 100000, -price, 0)) AS limit_effect,
+        sum(if(day >= '2025-03-02' AND price < 100000, price, 0)) AS once
     FROM priced
     WHERE price IS NOT NULL AND day >= '2025-02-28'
     GROUP BY company_id
@@ -11,10 +12,7 @@ listed AS (
     SELECT *, (SELECT count(*) FROM companies WHERE company_id = amount.company_id) AS listings
     FROM amount
 )
-SELECT company_id,
-    in_three_months AS three_month_revenue,
-    in_90_days - in_three_months AS span_effect,
-    below_limit - in_90_days AS limit_effect,
-    listings * below_limit - below_limit AS listing_effect,
-    listings * below_limit AS report_revenue
+SELECT * EXCLUDE (once, listings),
+    listings * once - once AS listing_effect,
+    listings * once AS report_revenue
 FROM listed

@@ -5,28 +5,19 @@ often it is delivered. The table's layout must depend on its key columns alone.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup_join, without_keys
+from lodgemart.operators.rows import union_all
 from lodgemart.sinks.table import Batch, Table, partition_of
 
 # A partition that appends have scattered over more folders than this is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch on the executors while several actions use it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def merge(
     table: Table,
     changes: DataFrame,
@@ -74,8 +65,10 @@ def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) ->
     if not table.exists():
         table.replace(rows.distinct(), batch)
         return
-    with cached(rows.distinct()) as news:
-        table.append(without_keys(news, stored_for(table, key, news), news.columns), batch)
+    # One grouping removes both the copies within the batch and those of stored rows.
+    similar = stored_for(table, key, rows).withColumn("_stored", F.lit(True))
+    seen = union_all([rows, similar]).groupBy(rows.columns).agg(F.count("_stored").alias("_stored"))
+    table.append(seen.where(F.col("_stored") == 0).drop("_stored"), batch)
     compact(table)
 
 

@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     on recomputation. Unlike ``checkpoint()`` it tells the optimizer the true size of the rows and
     lets later steps read single columns.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, so that a stream's batches do not pile up."""
+    folder = OwnFolder(rows.sparkSession, _shared_root(rows.sparkSession), "batch-")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -39,6 +49,11 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return materialize(rows.observe(seen, counted.alias("rows"))), seen.get["rows"]
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -55,17 +55,20 @@ def catalog_source(spark: SparkSession, database: str) -> Source:
     }
 
 
-def check_schemas(spark: SparkSession, source: Source, tables: list[str]) -> None:
+def check_schemas(
+    spark: SparkSession, source: Source, tables: list[str], exact_types: bool = True
+) -> None:
     """Raise ``SchemaMismatchError`` naming each declared column that is absent or mistyped.
 
-    Reading alone does not notice a dropped column: Spark fills it with nulls.
+    Reading alone does not notice a dropped column: Spark fills it with nulls. It does refuse a
+    type that it cannot convert, so ``exact_types`` may be turned off.
     """
     problems = []
     for table in tables:
         stored = _stored_types(spark, source, table)
         for field in SCHEMAS[table]:
             declared, found = field.dataType.simpleString(), stored.get(field.name, "no column")
-            if found != declared:
+            if field.name not in stored or (exact_types and found != declared):
                 problems.append(f"{table}.{field.name}: expected {declared}, found {found}")
     if problems:
         raise SchemaMismatchError("; ".join(problems))

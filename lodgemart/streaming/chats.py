@@ -7,7 +7,8 @@ from lodgemart.entities.chats import product_conversations
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import union_all
 from lodgemart.sinks.layouts import by_id_block
-from lodgemart.sinks.merge import cached, compact, stored_for
+from lodgemart.sinks.merge import compact, stored_for
+from lodgemart.sinks.scratch import materialized
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read, read_stream
 from lodgemart.streaming.runner import follow
@@ -33,7 +34,8 @@ def stream_chat_join(
             arrivals.append(news.distinct().withColumn("batch", F.lit(batch)), batch)
         if not table.has_batch(batch):
             related = stored_for(arrivals, "attendance_id", news)
-            with cached(related.groupBy(_RECORD).agg(F.min("batch").alias("batch"))) as firsts:
+            first_batch = F.min("batch").alias("batch")
+            with materialized(related.groupBy(_RECORD).agg(first_batch)) as firsts:
                 table.append(_completed_in(firsts, batch), batch)
         compact(arrivals)
         compact(table)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from lodgemart.entities.usage import (
     ACTIVATION_CHANNELS,
     ACTIVATION_CONVERSATIONS,
-    channel_totals,
     counter,
     dated_rows,
 )
+from lodgemart.operators.rows import sums_by
 from lodgemart.sinks.layouts import by_hash
-from lodgemart.sinks.merge import cached, compact, replace_keys
+from lodgemart.sinks.merge import compact, replace_keys
+from lodgemart.sinks.scratch import materialized
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read_stream
 from lodgemart.streaming.runner import follow
@@ -36,12 +37,12 @@ def stream_channel_activation(
     table = Table(spark, f"{target}/channel_activations")
 
     def revise(daily: DataFrame, batch: int) -> None:
-        with cached(_channel_counts(daily)) as news:
-            if not counts.has_batch(batch):
-                counts.append(news, batch)
-            with cached(_affected(news, table)) as affected:
-                history = counts.read(counts.partitions_of(affected)).join(affected, _KEY)
-                replace_keys(table, _KEY, affected, _activations(history), batch)
+        news = _channel_counts(daily)
+        if not counts.has_batch(batch):
+            counts.append(sums_by(news, *_KEY, "grouped_date"), batch)
+        with materialized(_affected(news, table)) as affected:
+            history = counts.read(counts.partitions_of(affected)).join(affected, _KEY)
+            replace_keys(table, _KEY, affected, _activations(history), batch)
         compact(counts)
 
     needed = ["company_id", "grouped_date", *map(counter, ACTIVATION_CHANNELS)]
@@ -50,10 +51,9 @@ def stream_channel_activation(
 
 
 def _channel_counts(daily: DataFrame) -> DataFrame:
-    day = ["company_id", "grouped_date"]
     return (
-        channel_totals(daily, day, ACTIVATION_CHANNELS)
-        .unpivot(day, ACTIVATION_CHANNELS, "channel", "conversations")
+        daily.withColumnsRenamed({counter(channel): channel for channel in ACTIVATION_CHANNELS})
+        .unpivot(["company_id", "grouped_date"], ACTIVATION_CHANNELS, "channel", "conversations")
         .where(F.col("conversations") != 0)
     )
 

@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "lodgemart-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it does on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

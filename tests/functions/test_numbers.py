@@ -45,7 +45,7 @@ def test_cents_round_as_in_numpy(spark):
 
 def test_integer_division_is_exact_beyond_double_precision(spark):
     numbers = [0, 1, 7, 8, 2**62 + 1]
-    signed = numbers + [-number for number in numbers]
+    signed = numbers + [-number for number in numbers] + [-(2**63)]
     up = evaluate(spark, divide_up(F.col("value"), 7), numbers, "long")
     down = evaluate(spark, divide_down(F.col("value"), 7), signed, "long")
     assert up == [-(-number // 7) for number in numbers]

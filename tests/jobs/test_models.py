@@ -146,6 +146,15 @@ def test_segments_are_tighter_than_main_channels(spark, request, tables):
     assert distances(segments).sum() <= distances(plain).sum()
 
 
+def test_there_may_be_fewer_mixes_than_segments(spark, tmp_path):
+    daily = records("company_id count_site count_email", ("a", 7, 0), ("b", 70, 0), ("c", 1, 9))
+    found = models.channel_mix_segments(spark, write_source(tmp_path, daily_indicators=daily))
+    assert_rows(
+        found.drop("segment"),
+        [("a", 7, "site", 0.0), ("b", 70, "site", 0.0), ("c", 10, "email", 0.0)],
+    )
+
+
 def test_planted_anomalies_are_flagged_and_weekends_and_seasons_are_not(spark, tmp_path):
     dice, offsets = np.random.default_rng(1), np.arange(400)
     season = 1 + 0.5 * np.sin(offsets / 58)

@@ -4,7 +4,8 @@ import pytest
 
 from lodgemart.defaults import RUN_DATE
 from lodgemart.jobs import JOBS
-from lodgemart.plans.refresh import MARTS, RefreshError, refresh, refresh_all_marts
+from lodgemart.plans import refresh_all_marts
+from lodgemart.plans.refresh import MARTS, RefreshError, publication_status, refresh
 from lodgemart.quality.values import BadValuesError, source_value_validation
 from lodgemart.sinks.table import Table
 from lodgemart.sources import SCHEMAS, read
@@ -55,6 +56,24 @@ def test_a_failure_spares_later_marts_and_a_restart_completes_the_run(
     assert all(counts) and sizes() == counts
 
 
+def test_a_restart_at_a_mart_keeps_those_before_it(spark, empty_source, messy_source, tmp_path):
+    kept = refresh(spark, messy_source, tmp_path, RUN_DATE, MARTS[:1])
+    report = refresh_all_marts(spark, empty_source, tmp_path, start_at="sales_by_company")
+    assert [row.row_count for row in report.collect()] == [*kept.values(), *[None] * 5, 0, 0]
+    with pytest.raises(ValueError, match="none of the marts"):
+        refresh_all_marts(spark, empty_source, tmp_path, start_at="sales")
+
+
+def test_a_source_that_lost_a_column_stops_the_refresh_before_any_mart(
+    spark, empty_source, tmp_path
+):
+    source = {table: read(spark, empty_source, table) for table in SCHEMAS}
+    source["wallets"] = source["wallets"].drop("status")
+    with pytest.raises(SchemaMismatchError, match="wallets.status"):
+        refresh_all_marts(spark, source, tmp_path)
+    assert not any(row.published for row in publication_status(spark, tmp_path).collect())
+
+
 def test_a_strict_refresh_lists_the_bad_values_and_publishes_nothing(spark, tmp_path):
     # Both values are made up to be unreadable.
     source = write_source(

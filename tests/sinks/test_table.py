@@ -1,5 +1,7 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from lodgemart.sinks.layouts import by_hash, by_month, by_value
 from lodgemart.sinks.publish import publish
@@ -105,3 +107,16 @@ def test_publishing_rounds_every_double_and_counts_the_rows(spark, tmp_path):
     assert_rows(table.read(), [(0.12, None, "0.125", 0.125)] * 2)
     assert publish(rows.limit(0), table) == 0
     assert table.read().dtypes == rows.dtypes
+
+
+def test_tasks_that_are_lost_halfway_neither_double_rows_nor_their_count(spark, tmp_path):
+    @F.udf("long")
+    def flaky(number):
+        if number % 1000 == 999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("planted loss of a task")
+        return number
+
+    rows = spark.range(4000, numPartitions=4).select(flaky("id").alias("id"))
+    table = Table(spark, tmp_path)
+    assert publish(rows, table) == 4000
+    assert_rows(table.read(), [(number,) for number in range(4000)])
