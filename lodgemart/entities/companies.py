@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.json import first_entry, json_object, member_scalar, nested_object
-from lodgemart.functions.numbers import parse_integer
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import with_computed
 
@@ -31,24 +30,17 @@ def first_contract_ref() -> Column:
     return contract_ref(first_entry("company_contracts"))
 
 
-def settings(companies: DataFrame) -> DataFrame:
-    """Each companies row with its JSON documents as plain columns.
+def with_settings(companies: DataFrame) -> DataFrame:
+    """Add the ``SETTINGS`` of each row's JSON document as plain columns, and ``enabled``.
 
-    A company is ``enabled`` unless its ``disabled`` setting is a scalar other than ``false``.
+    A company is enabled unless its ``disabled`` setting is a scalar other than ``false``.
     """
-    parsed = with_computed(companies, "settings", json_object("json")).select(
-        "company_id",
-        *(member_scalar(F.col("settings"), key).alias(name) for name, key in SETTINGS.items()),
-        first_contract_ref().alias("contract_ref"),
-    )
-    return parsed.select(
-        "company_id",
-        "disabled",
-        (F.coalesce("disabled", F.lit("false")) == "false").alias("enabled"),
-        "whatsapp_number",
-        "voip_number",
-        "contract_ref",
-        parse_integer("contract_ref").alias("contract_id"),
+    members = F.col("_members")
+    return (
+        with_computed(companies, "_members", json_object("json"))
+        .withColumns({name: member_scalar(members, key) for name, key in SETTINGS.items()})
+        .withColumn("enabled", F.coalesce("disabled", F.lit("false")) == "false")
+        .drop("_members")
     )
 
 
@@ -67,7 +59,7 @@ def with_known(rows: DataFrame, companies: DataFrame) -> DataFrame:
 def company_states(companies: DataFrame) -> DataFrame:
     """One row per company id: how many ``listings`` it has, and whether any is ``enabled``."""
     return (
-        settings(companies)
+        with_settings(companies)
         .groupBy("company_id")
         .agg(F.count("*").alias("listings"), F.bool_or("enabled").alias("enabled"))
     )

@@ -14,6 +14,7 @@ from lodgemart.entities.chats import (
 )
 from lodgemart.functions.dates import day_of
 from lodgemart.loads.periods import Period, pending
+from lodgemart.operators.joins import within_range_of
 from lodgemart.sinks.merge import merge
 from lodgemart.sinks.scratch import target_or_scratch
 from lodgemart.sinks.table import Batch, Table
@@ -54,7 +55,7 @@ def merge_attendances(
 ) -> None:
     """Add a batch of attendances that no other batch holds, without reading those."""
     news = (
-        with_start_times(conversations, attendances)
+        with_start_times(within_range_of(conversations, attendances, "attendance_id"), attendances)
         .groupBy("company_id", chat_product().alias("product"))
         .agg(
             day_of(F.min("created_at")).alias("activation_date"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.entities.companies import settings
+from lodgemart.entities.companies import with_settings
 from lodgemart.entities.flow import listed_ids, organization_name
 from lodgemart.marts.mart import ASCENDING, Mart
 from lodgemart.operators.joins import fan_out_join
@@ -24,7 +24,7 @@ def contact_directory(spark: SparkSession, source: Source, target: str | None =
 def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:
     """The mart's rows."""
     numbers = (
-        settings(read(spark, source, "companies"))
+        with_settings(read(spark, source, "companies"))
         .where("enabled")
         .select(
             "company_id",

@@ -75,6 +75,16 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others, same, "anti")
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the least and the greatest key of ``others``.
+
+    Before an inner join this loses no match. Where ids grow with time, it lets the scan of an
+    undated table skip the files that a recent batch cannot concern.
+    """
+    least, greatest = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution coalesces them."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

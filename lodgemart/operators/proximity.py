@@ -2,7 +2,8 @@
 
 Listing the matching pairs is cheap while few rows are close to each other, but a client that
 sends one record a million times under new ids would make half a trillion of them. In such a
-*crowd* the matches are counted without being listed.
+*crowd* the matches are counted without being listed. The one exception is a match between two ids
+that both have several versions: it could be counted more than once, so it is listed.
 """
 
 from datetime import timedelta

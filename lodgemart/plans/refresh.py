@@ -1,9 +1,8 @@
 """The daily run: build all marts and replace their tables in a fixed order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -113,35 +112,32 @@ def refresh(
     Up to ``concurrency`` marts are written at a time, so that the cluster does not idle through
     each one's last tasks. Readers see none of that: tables are replaced strictly in order.
     """
-    tag = f"refresh-{uuid4().hex}"
 
-    def writer(mart: Mart) -> Callable[[], Draft]:
-        @inheritable_thread_target(spark)
-        def write() -> Draft:
-            spark.sparkContext.addJobTag(tag)
-            spark.sparkContext.setJobDescription(mart.name)
-            return mart.draft(spark, source, target, run_date)
-
-        return write
+    def write(mart: Mart) -> Draft:
+        spark.sparkContext.setJobDescription(mart.name)
+        return mart.draft(spark, source, target, run_date)
 
     published: dict[str, int] = {}
     with ThreadPoolExecutor(concurrency) as pool:
-        drafts = [pool.submit(writer(mart)) for mart in marts]
+        # Each thread needs its own copy of the caller's job properties.
+        drafts = [pool.submit(inheritable_thread_target(spark)(write), mart) for mart in marts]
         for position, mart in enumerate(marts):
             try:
                 published[mart.name] = drafts[position].result().release()
                 if database:
                     point_view(f"{database}.{mart.name}", mart.table(spark, target))
             except Exception as error:
-                _abandon(spark, tag, drafts[position + 1 :])
+                _abandon(drafts[position + 1 :])
                 raise RefreshError(mart.name, published, error) from error
     return published
 
 
-def _abandon(spark: SparkSession, tag: str, drafts: Sequence[Future]) -> None:
-    """Stop the writes that will never be published, and discard those that are complete."""
+def _abandon(drafts: Sequence[Future]) -> None:
+    """Call off the writes that have not begun, and discard the others once they end.
+
+    Killing them would be quicker, but a killed task may still write after its folder is removed.
+    """
     started = [draft for draft in drafts if not draft.cancel()]
-    spark.sparkContext.cancelJobsWithTag(tag)
     for draft in started:
         if draft.exception() is None:
             draft.result().discard()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.entities.companies import contract_ref, first_contract_ref, settings, with_known
+from lodgemart.entities.companies import contract_ref, first_contract_ref, with_known, with_settings
 from lodgemart.entities.flow import linked_ids, organization_name
 from lodgemart.functions.json import entries
 from lodgemart.functions.numbers import parse_integer
@@ -13,7 +13,18 @@ from lodgemart.sources import Source, read
 
 def company_settings_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """Give every companies row its state, phone numbers and first contract as plain columns."""
-    return settings(read(spark, source, "companies"))
+    return (
+        with_settings(read(spark, source, "companies"))
+        .select(
+            "company_id",
+            "disabled",
+            "enabled",
+            "whatsapp_number",
+            "voip_number",
+            first_contract_ref().alias("contract_ref"),
+        )
+        .withColumn("contract_id", parse_integer("contract_ref"))
+    )
 
 
 def organization_company_links(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from lodgemart.entities.companies import company_states
 from lodgemart.entities.reservations import sales_by
 from lodgemart.entities.usage import dated_rows, usage
 from lodgemart.functions.dates import within_days
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import lookup_join, within_range_of
 from lodgemart.sources import Source, read
 
 RECENT = timedelta(days=90)
@@ -56,7 +56,7 @@ def _attendances(spark: SparkSession, source: Source, first: date, last: date) -
     recent_ids = started.select("attendance_id").distinct()
     held = read(spark, source, "attendance_conversations").select("attendance_id", "company_id")
     return (
-        lookup_join(held, recent_ids, ["attendance_id"])
+        lookup_join(within_range_of(held, started, "attendance_id"), recent_ids, ["attendance_id"])
         .groupBy("company_id")
         .agg(F.count_distinct("attendance_id").alias("attendances"))
     )

@@ -1,4 +1,4 @@
-WITH first_use AS (
+WITH first_contact AS (
     SELECT company_id, replace(channel, 'chat_web', 'site') AS channel,
         min(created_at)::DATE AS first_use_date
     FROM chat
@@ -10,5 +10,5 @@ WITH first_use AS (
 SELECT company_id, channel, day AS threshold_date, first_use_date,
     (day - first_use_date)::INTEGER AS lag_days
 FROM seventh_conversation
-FULL JOIN first_use USING (company_id, channel)
+FULL JOIN first_contact USING (company_id, channel)
 WHERE company_id IS NOT NULL AND coalesce(day, first_use_date) IS NOT NULL

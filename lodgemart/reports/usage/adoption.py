@@ -38,6 +38,7 @@ def channel_bundles(
         .groupBy("used")
         .count()
     )
+    # A single row with a map of at most 512 entries: the users of every set of channels.
     users_by_set = (
         exact_sets.withColumn("set", F.explode(F.sequence(F.lit(0), "used")))
         .where(F.col("set").bitwiseAND(F.col("used")) == F.col("set"))

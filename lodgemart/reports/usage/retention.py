@@ -31,6 +31,7 @@ def usage_cohort_retention(
         .groupBy("cohort_month", months_apart("cohort_month", "period").alias("months_since"))
         .count()
     )
+    # One entry per month of the calendar; looking ages up in it gives quiet months a row.
     by_age = F.map_from_entries(F.collect_list(F.struct("months_since", "count")))
     ages = F.sequence(F.lit(0), months_apart("cohort_month", F.lit(run_date)))
     return (

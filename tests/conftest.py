@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
             # A failed task gets a second attempt, as it does on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time shows any dependence on the session's zone.

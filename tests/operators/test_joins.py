@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.operators.frequent import heavy_values
-from lodgemart.operators.joins import fan_out_join, lookup_join, without_keys
+from lodgemart.operators.joins import fan_out_join, lookup_join, within_range_of, without_keys
 from tests.support.compare import assert_rows
+from tests.support.session import plan_of
 
 
 def skewed(spark, size, name, hot=0):
@@ -48,6 +49,15 @@ def test_without_keys_takes_nulls_for_equal(spark):
     assert_rows(without_keys(rows, others, ["name", "number"]), [(None, 2)])
 
 
+def test_the_range_of_a_batch_reaches_the_scan(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "ids"))
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    narrowed = within_range_of(stored, spark.range(40, 43, step=2), "id")
+    assert_rows(narrowed, [(40,), (41,), (42,)])
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in plan_of(narrowed)
+    assert_rows(within_range_of(stored, spark.range(0), "id"), [])
+
+
 def test_heavy_values_stay_within_their_error_among_many_rare_ones(spark):
     number = F.col("id")
     value = F.when(number % 100 == 0, -1).when(number % 250 == 1, -2).otherwise(number)
