@@ -1,5 +1,6 @@
 """Stretches of time by which a source is loaded in steps."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from lodgemart.functions.dates import start_of
 from lodgemart.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class OverlapError(ValueError):
     """Two periods share a day, so loading both would count its rows twice."""
@@ -50,10 +53,13 @@ class Period:
 def pending(table: Table, periods: Sequence[Period]) -> list[Period]:
     """The periods that the table has not recorded as batches yet.
 
-    Raises ``OverlapError`` if one of them overlaps another or a recorded one.
+    Raises ``OverlapError`` if one of them overlaps another or a recorded one. A period is loaded
+    only once, so a table that is to keep growing needs periods that have ended.
     """
     loaded = [Period.parse(name) for name in table.batch_names()]
     missing = [period for period in dict.fromkeys(periods) if period not in loaded]
+    if skipped := [period for period in periods if period in loaded]:
+        log.warning("Skipping %s, which %s has already", skipped, table.path)
     for position, period in enumerate(missing):
         for other in loaded + missing[:position]:
             if period.overlaps(other):

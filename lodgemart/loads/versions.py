@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.entities.reservations import VERSION_ORDER, current_versions
-from lodgemart.sinks.layouts import by_id_block
+from lodgemart.sinks.layouts import ID_BLOCK, by_id_block
 from lodgemart.sinks.merge import merge
 from lodgemart.sinks.scratch import target_or_scratch
 from lodgemart.sinks.table import Table
@@ -11,15 +11,15 @@ from lodgemart.sources import Source, read
 
 
 def current_reservations(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, id_block: int = ID_BLOCK
 ) -> DataFrame:
     """Merge a delivery of reservations into the table of each reservation's current version.
 
     An older version never replaces a newer one, so deliveries may overlap, come in any order and
-    come twice. Only the partitions that hold the delivered ids are rewritten.
+    come twice. Only the blocks of ``id_block`` ids that the delivery touches are rewritten.
     """
     path = f"{target_or_scratch(spark, target)}/current_reservations"
-    table = Table(spark, path, by_id_block("reservation_id"))
+    table = Table(spark, path, by_id_block("reservation_id", id_block))
     delivery = read(spark, source, "reservations").select("reservation_id", *VERSION_ORDER)
     merge(table, delivery, current_versions)
     return table.read()

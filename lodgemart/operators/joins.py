@@ -48,7 +48,8 @@ def fan_out_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A fan-out cannot be a {how} join")
     if _is_small(left) and _is_small(right):
-        return left.join(right, list(keys), how)
+        # Even small sides can have more matches than one task should produce.
+        return left.repartition(shuffle_partitions(left.sparkSession)).join(right, list(keys), how)
 
     left, right = materialize(left), materialize(right)
     hot_on_right = _hot_keys(right, keys)

@@ -85,8 +85,8 @@ def publication_status(spark: SparkSession, target: str) -> DataFrame:
     for position, mart in enumerate(MARTS, start=1):
         table = mart.table(spark, target)
         label = [F.lit(position).alias("position"), F.lit(mart.name).alias("mart")]
-        # This row keeps a mart in the report that is empty or missing.
         state = F.lit(table.exists()).alias("published")
+        # This row keeps an empty or missing mart in the report.
         found.append(spark.range(1, numPartitions=1).select(*label, state, F.lit(0).alias("rows")))
         if table.exists():
             found.append(table.read().select(*label, state, F.lit(1).alias("rows")))

@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 from lodgemart.functions.dates import month_of
 from lodgemart.functions.numbers import divide_down
 
+# Consecutive ids that share a partition. A block should hold at least a week's new ids.
+ID_BLOCK = 100_000_000
+# A batch of recent ids falls into a block or two, so each block is dealt out to this many writers.
+_WRITERS_PER_BLOCK = 32
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column and how to compute it. Readers see it only if the rows had it."""
+    """A partition column and how to compute it. Readers see it only if the rows had it.
+
+    Rows of a partition that differ in ``writer`` may be written by different tasks.
+    """
 
     name: str
     value: Callable[[], Column]
+    writer: Callable[[], Column] = lambda: F.lit(0)
 
 
 def by_value(column: str) -> Layout:
@@ -37,9 +46,10 @@ def by_hash(column: str, buckets: int) -> Layout:
     return Layout(f"{column}_hash_{buckets}", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)))
 
 
-def by_id_block(column: str, block: int = 10_000_000, buckets: int = 1024) -> Layout:
+def by_id_block(column: str, block: int = ID_BLOCK, buckets: int = 1024) -> Layout:
     """Blocks of consecutive ids, dealt out in turn, so that recent ids share few partitions."""
     return Layout(
         f"{column}_block_{block}_{buckets}",
         lambda: F.pmod(divide_down(F.col(column), block), F.lit(buckets)),
+        lambda: F.pmod(F.xxhash64(column), F.lit(_WRITERS_PER_BLOCK)),
     )

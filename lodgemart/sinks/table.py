@@ -138,8 +138,8 @@ class Table:
                 writer = rows.write
             else:
                 # Rebalancing gives a small partition one file and spreads a large one over tasks.
-                placed = rows.withColumn(self.layout.name, self.layout.value())
-                balanced = placed.hint("rebalance", self.layout.name)
+                place = {self.layout.name: self.layout.value(), "_writer": self.layout.writer()}
+                balanced = rows.withColumns(place).hint("rebalance", *place).drop("_writer")
                 writer = balanced.write.partitionBy(self.layout.name)
             writer.mode("append").parquet(load.folder.path)
         except Exception:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgemart.entities.chats import product_conversations
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import union_all
-from lodgemart.sinks.layouts import by_id_block
+from lodgemart.sinks.layouts import ID_BLOCK, by_id_block
 from lodgemart.sinks.merge import compact, stored_for
 from lodgemart.sinks.scratch import materialized
 from lodgemart.sinks.table import Table
@@ -18,14 +18,19 @@ _RECORD = ["attendance_id", "company_id", "channel", "created_at"]
 
 
 def stream_chat_join(
-    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    poll_seconds: int | None = None,
+    id_block: int = ID_BLOCK,
 ) -> DataFrame:
     """Match the web-chat and WhatsApp conversations with their attendances as both arrive.
 
     Either side may come first, by any distance, so both are kept in ``chat_arrivals``. A match is
-    appended to ``product_chats`` by the batch that first brings its second side.
+    appended to ``product_chats`` by the batch that first brings its second side. Both tables are
+    stored in blocks of ``id_block`` attendance ids.
     """
-    layout = by_id_block("attendance_id")
+    layout = by_id_block("attendance_id", id_block)
     arrivals = Table(spark, f"{target}/chat_arrivals", layout)
     table = Table(spark, f"{target}/product_chats", layout)
 

@@ -8,7 +8,7 @@ from lodgemart.entities.reservations import is_tracked, priced, sales, sold_by_b
 from lodgemart.functions.aggregates import sum_if
 from lodgemart.functions.dates import day_of
 from lodgemart.operators.rows import sums_by, top_per_key
-from lodgemart.sinks.layouts import by_id_block, by_month
+from lodgemart.sinks.layouts import ID_BLOCK, by_id_block, by_month
 from lodgemart.sinks.merge import append_new, merge
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read_stream
@@ -44,13 +44,18 @@ def stream_daily_sales(
 
 
 def stream_reservation_dedup(
-    spark: SparkSession, source: Source, target: str, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    poll_seconds: int | None = None,
+    id_block: int = ID_BLOCK,
 ) -> DataFrame:
     """Land the reservations without the rows that were delivered before, however long ago.
 
     Only exact copies are removed. Versions of a reservation that differ anywhere all stay.
+    The table is stored in blocks of ``id_block`` ids, and a batch is compared with its own alone.
     """
-    table = Table(spark, f"{target}/landed_reservations", by_id_block("reservation_id"))
+    table = Table(spark, f"{target}/landed_reservations", by_id_block("reservation_id", id_block))
 
     def land(reservations: DataFrame, batch: int) -> None:
         append_new(table, "reservation_id", reservations, batch)

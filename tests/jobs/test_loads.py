@@ -45,6 +45,19 @@ def test_overlapping_deliveries_give_the_same_current_versions(spark, messy_sour
     assert_matches_statement(stored, loads.current_reservations, messy_source)
 
 
+def test_a_correction_rewrites_only_its_block_of_ids(spark, tmp_path):
+    def after(*rows):
+        source = {"reservations": frame(spark, "reservations", rows)}
+        return loads.current_reservations(spark, source, tmp_path, id_block=10)
+
+    after(booking("a", None, "1"), booking("a", None, "2", reservation_id=11))
+    table = Table(spark, tmp_path / "current_reservations")
+    untouched = table.read({"1"}).inputFiles()
+    corrected = after(booking("a", None, "0.5", created_at=at("2025-01-01")))
+    assert_rows(corrected.select("reservation_id", "total_price_brl"), [(1, "0.5"), (11, "2")])
+    assert untouched and table.read({"1"}).inputFiles() == untouched
+
+
 def test_a_chat_backfill_resumes_and_can_be_repeated(spark, messy_source, tmp_path):
     for periods in (BACKFILL[:1], BACKFILL, BACKFILL):
         stored = loads.chat_activation_merge(spark, messy_source, tmp_path, periods)

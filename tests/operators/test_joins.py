@@ -35,6 +35,12 @@ def test_no_task_gets_a_whole_hot_key(spark, no_broadcast, many_partitions):
     assert max(rows for _, rows, _ in per_task.collect()) < 6000
 
 
+def test_the_matches_of_two_small_sides_are_spread_over_tasks(spark):
+    left, right = (skewed(spark, 900, name).coalesce(1) for name in ("ours", "theirs"))
+    per_task = fan_out_join(left, right, ["key"], "left").groupBy(F.spark_partition_id()).count()
+    assert max(rows for _, rows in per_task.collect()) < 300 * 300 / 4
+
+
 def test_joins_that_salting_would_break_are_refused(spark, no_broadcast):
     rows = skewed(spark, 300, "fact")
     with pytest.raises(ValueError, match="full"):
