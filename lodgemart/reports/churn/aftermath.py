@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.defaults import RUN_DATE
 from lodgemart.entities.usage import dated_rows, usage
+from lodgemart.functions.aggregates import total_if
 from lodgemart.functions.dates import day_of
 from lodgemart.operators.joins import lookup_join
 from lodgemart.sources import Source, read
@@ -17,8 +18,8 @@ def usage_after_churn(
 ) -> DataFrame:
     """List the companies that cancelled all their contracts and still had conversations later.
 
-    Only active days more than ``notice_days`` after the last cancellation count. Such a company
-    is either served for free or has a contract that was never recorded.
+    The figures cover the active days after the last cancellation. A company with conversations
+    more than ``notice_days`` later is served for free or has a contract that was never recorded.
     """
     gone = (
         read(spark, source, "contracts")
@@ -32,9 +33,10 @@ def usage_after_churn(
     daily = dated_rows(read(spark, source, "daily_indicators"), last=run_date).select(
         "company_id", "grouped_date", usage().alias("usage")
     )
+    days_since = F.date_diff("grouped_date", "last_churn_day")
     return (
         lookup_join(daily, gone, ["company_id"])
-        .where(F.date_diff("grouped_date", "last_churn_day") > notice_days)
+        .where(days_since > 0)
         .groupBy("company_id", "last_churn_day", "grouped_date")
         .agg(F.sum("usage").alias("usage"))
         .where(F.col("usage") > 0)
@@ -42,6 +44,7 @@ def usage_after_churn(
         .agg(
             F.count("*").alias("active_days"),
             F.sum("usage").alias("conversations"),
+            total_if(days_since > notice_days, "usage").alias("conversations_after_notice"),
             F.max("grouped_date").alias("last_active_day"),
         )
     )

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark records only average block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Sketches are kept per day and channel; past the default of 128 groups a task sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streams accept rows of any age, so their state belongs on disk rather than on the heap.

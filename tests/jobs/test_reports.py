@@ -20,13 +20,13 @@ def test_only_a_finished_run_ends_a_streak_of_failures(spark, tmp_path):
     )
 
 
-def test_use_counts_after_the_notice_and_only_without_an_open_contract(spark, tmp_path):
+def test_use_after_churn_is_split_at_the_notice_and_needs_all_contracts_ended(spark, tmp_path):
     churned_at = at("2025-01-01 12:00")
     contracts = [(1, "gone", churned_at), (2, "renewed", churned_at), (3, "renewed", None)]
     daily = [
         (company, day(date), 5)
         for company in ("gone", "renewed")
-        for date in ("2025-01-31", "2025-02-01")
+        for date in ("2025-01-01", "2025-01-31", "2025-02-01")
     ]
     source = write_source(
         tmp_path,
@@ -35,7 +35,7 @@ def test_use_counts_after_the_notice_and_only_without_an_open_contract(spark, tm
     )
     assert_rows(
         churn.usage_after_churn(spark, source),
-        [("gone", day("2025-01-01"), 1, 5, day("2025-02-01"))],
+        [("gone", day("2025-01-01"), 2, 10, 5, day("2025-02-01"))],
     )
 
 
