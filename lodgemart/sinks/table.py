@@ -7,7 +7,8 @@ load to a folder of its own, and one small file then lists the folders that make
     <table>/data/load=<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/0000000007.json
 
-Readers follow the highest version. A table takes one writer at a time.
+Readers follow the highest version. A table takes one writer at a time; a write that another one
+overtakes is refused.
 """
 
 import json
@@ -30,12 +31,17 @@ Batch = int | str | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class WriteConflictError(RuntimeError):
+    """The table changed while a load was being written, so the load may be out of date."""
+
+
 @dataclass(frozen=True)
 class Load:
-    """Rows that are written but not yet visible."""
+    """Rows that are written but not yet visible, and the version that they are to follow."""
 
     folder: OwnFolder
     schema: StructType
+    follows: int
 
 
 @dataclass(frozen=True)
@@ -132,7 +138,8 @@ class Table:
     def stage(self, rows: DataFrame) -> Load:
         """Write rows without showing them to readers. A failed write leaves nothing behind."""
         # The letter keeps Spark from reading an id that happens to look like a number as one.
-        load = Load(OwnFolder(self.spark, self._data, "load=x"), rows.schema.toNullable())
+        folder = OwnFolder(self.spark, self._data, "load=x")
+        load = Load(folder, rows.schema.toNullable(), follows=self._current().number)
         try:
             if self.layout is None:
                 writer = rows.write
@@ -153,6 +160,9 @@ class Table:
 
     def _commit(self, load: Load, batch: Batch, keeps: Callable[[str], bool]) -> None:
         current = self._current()
+        if current.number != load.follows:
+            load.folder.remove()
+            raise WriteConflictError(f"Another run has written to {self.path}; run this one again")
         kept = list(filter(keeps, current.folders))
         layout = self.layout.name if self.layout else None
         if kept and (layout != current.layout or not _same_columns(load.schema, current.schema)):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.sinks.layouts import by_hash, by_month, by_value
 from lodgemart.sinks.publish import publish
-from lodgemart.sinks.table import Table, replace_together
+from lodgemart.sinks.table import Table, WriteConflictError, replace_together
 from tests.support.compare import assert_rows
 from tests.support.session import failing
 from tests.support.sources import day
@@ -99,6 +99,16 @@ def test_a_table_follows_what_others_write_to_it(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_a_write_that_another_has_overtaken_is_refused(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    slow = table.stage(dated(spark, (JANUARY, 1)))
+    Table(spark, tmp_path).replace(dated(spark, (FEBRUARY, 2)))
+    with pytest.raises(WriteConflictError):
+        table.commit(slow)
+    assert_rows(table.read(), [(FEBRUARY, 2)])
+    assert table.unused_locations() == []
+
+
 def test_publishing_rounds_every_double_and_counts_the_rows(spark, tmp_path):
     schema = "`a.b` double, `c``d` double, text string, single float"
     rows = spark.createDataFrame([(0.125, None, "0.125", 0.125)] * 2, schema)
