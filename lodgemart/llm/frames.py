@@ -1,6 +1,6 @@
 """Read the corpus tables, and size and name the work that is done on them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +35,20 @@ def input_bytes(rows: DataFrame) -> int:
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has, in any case."""
     taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    while name.lower() in taken:
         name += "_"
     return name
 
 
+def shielding(
+    rows: DataFrame, names: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step that works with columns of these names, and restore the rows' own columns."""
+    aside = {own: unused_name(rows, f"_{own}") for own in rows.columns if own.lower() in names}
+    stepped = step(rows.withColumnsRenamed(aside)).drop(*names)
+    return stepped.withColumnsRenamed({held: own for own, held in aside.items()})
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle space of each write in the block as soon as it has ended."""

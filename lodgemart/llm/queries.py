@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.batches import text_bytes
 from lodgemart.llm.frames import read_documents, read_table
+from lodgemart.llm.language import identify_language, train_language_model
 from lodgemart.llm.mixing import mix_sources
+from lodgemart.llm.quality import judge_quality, train_quality
 from lodgemart.llm.repeats import remove_repeats
 from lodgemart.llm.search import top_inner_products
 from lodgemart.llm.secret_scan import PATTERN_KINDS, find_secrets
 from lodgemart.llm.simhash import simhash_groups
+from lodgemart.llm.tokenization import Tokenizer
+from lodgemart.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from lodgemart.llm.training import in_fold
 
 # Sources weigh 5, 2, 1 in turn and share one and a half corpora; none is read more than twice.
 MIX_RECIPE = {"weights": (5, 2, 1), "budget": 1.5, "max_passes": 2}
+# A text that scores this much or more counts as toxic.
+TOXIC_SCORE = 0.3
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +40,31 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for abuse, and mark the quarter whose labels the model has not seen."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return score_toxicity(docs, toxicity_model(docs, folder)).select(
+        "doc_id",
+        _tests_toxicity().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("hits").alias("n_hits"),
+    )
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
+    """A model fitted to these documents and to the folder's labels outside the held-out quarter."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return train_toxicity(docs, labels.where(~_tests_toxicity()))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, and mark the fifth that the model has not seen."""
+    docs, held_out = read_documents(spark, folder), in_fold(0, 5)
+    predicted = identify_language(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's secrets, with counts and a digest of those that patterns find."""
 
@@ -51,6 +83,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode every document, and tell whether decoding its ids gives the text back."""
+    tokenizer = Tokenizer(model)
+    encoded = tokenizer.encode(read_documents(spark, folder).select("doc_id", "text"))
+    digested = encoded.select("doc_id", "token_ids", F.sha2("text", 256).alias("digest"))
+    return tokenizer.decode(digested).select(
+        "doc_id",
+        "token_ids",
+        F.array_size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("text", 256).eqNullSafe(F.col("digest")).alias("round_trip"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose fingerprints of three-word shingles lie within three bits."""
     return simhash_groups(read_documents(spark, folder), shingle=3, radius=3).select(
@@ -58,7 +103,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document's word, symbol and repeat counts, and whether it is good enough."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    judged = judge_quality(docs, train_quality(docs, read_table(spark, folder, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many words the training mix takes from each document."""
     docs = read_documents(spark, folder).select("doc_id", "source", "text")
     return mix_sources(docs, **MIX_RECIPE).usage()
+
+
+def _tests_toxicity() -> Column:
+    return in_fold(2, 4)

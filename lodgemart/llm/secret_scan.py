@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.arrays import let, located_matches
-from lodgemart.llm.frames import unused_name
+from lodgemart.llm.frames import shielding
 from lodgemart.llm.randomness import discovery_threshold, written_p_value
 from lodgemart.operators.rows import with_computed
 
@@ -56,8 +56,6 @@ def mask_secrets(
 
     Null texts stay null, and all rows and all other columns stay as they are.
     """
-    held = unused_name(docs, "_secrets")
-    found = find_secrets(docs.withColumnRenamed("secrets", held), false_discovery_rate)
     # Sorted separately, the n-th end lies before the next start exactly where nothing is covered.
     ends = F.array_prepend(F.sort_array("secrets.end"), 0)
     starts = F.array_append(F.sort_array("secrets.start"), F.length("text"))
@@ -71,12 +69,12 @@ def mask_secrets(
             gaps, lambda gap: F.array_join(F.slice(letters, gap[0] + 1, gap[1] - gap[0]), "")
         )
 
-    masked = F.array_join(let(F.split("text", ""), between), mask)
-    return (
-        found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
-        .drop("secrets")
-        .withColumnRenamed(held, "secrets")
-    )
+    def replace(rows: DataFrame) -> DataFrame:
+        masked = F.array_join(let(F.split("text", ""), between), mask)
+        text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+        return find_secrets(rows, false_discovery_rate).withColumn("text", text)
+
+    return shielding(docs, ["secrets"], replace)
 
 
 def _random_tokens(text: Column, rate: float) -> Column:
