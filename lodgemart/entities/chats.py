@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgemart.entities.codes import channels
 from lodgemart.functions.aggregates import has_several
 from lodgemart.functions.dates import day_of
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import adaptive_join
 from lodgemart.sources import Source, read
 
 WEB_CHAT = "chat_web"
@@ -42,7 +42,7 @@ def with_start_times(conversations: DataFrame, attendances: DataFrame) -> DataFr
     Copies of an attendance multiply nothing.
     """
     starts = attendances.groupBy("attendance_id").agg(F.min("created_at").alias("created_at"))
-    return lookup_join(conversations, starts, ["attendance_id"])
+    return adaptive_join(conversations, starts, "attendance_id")
 
 
 def dated_chats(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,13 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most
-joins here have a side that was just aggregated on the join key, which rules that out, so they
-salt their hot keys themselves. When a side is below Spark's broadcast threshold they are plain
-joins. Otherwise building them runs one extra pass over the key columns to find the hot keys.
+joins here have a side that was just aggregated on the join key, which rules that out.
+``adaptive_join`` restores it with a second shuffle of that side. The others salt their hot keys
+themselves, after one extra pass over the key columns, unless a side is small enough to broadcast.
 """
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,16 @@ _LEAST_HOT_SHARE = 0.001
 _PARTS_PER_PARTITION = 4
 
 
+def adaptive_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a source table to a lookup in one pass, and leave its hot keys to adaptive execution.
+
+    Spark does not trace a key through a generator. So it shuffles the lookup anew, and later steps
+    do not count on finding a key's rows together, which would keep it from splitting them.
+    """
+    untraced = F.explode(F.array(key))
+    return rows.join(lookup.withColumn(key, untraced), key, how).withColumn(key, untraced)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -33,7 +45,8 @@ def lookup_join(
         raise ValueError(f"A lookup cannot be a {how} join")
     if _is_small(lookup) or _is_small(rows):
         return rows.join(lookup, list(keys), how)
-    rows, lookup, salt = _salt(rows, lookup, keys, _hot_keys(rows, keys), "_salt")
+    key_hash = _key_hash(rows, lookup, keys)
+    rows, lookup, salt = _salt(rows, lookup, key_hash, _hot_keys(rows, key_hash), "_salt")
     return rows.join(lookup, [*keys, *salt], how).drop(*salt)
 
 
@@ -52,13 +65,14 @@ def fan_out_join(
         return left.repartition(shuffle_partitions(left.sparkSession)).join(right, list(keys), how)
 
     left, right = materialize(left), materialize(right)
-    hot_on_right = _hot_keys(right, keys)
+    key_hash = _key_hash(left, right, keys)
+    hot_on_right = _hot_keys(right, key_hash)
     if not hot_on_right:
         return lookup_join(left, right, keys, how)
 
-    hot_on_left = _hot_keys(left, keys)
-    ours, theirs, left_salt = _salt(left, right, keys, hot_on_left, "_left_salt")
-    theirs, ours, right_salt = _salt(theirs, ours, keys, hot_on_right, "_right_salt")
+    hot_on_left = _hot_keys(left, key_hash)
+    ours, theirs, left_salt = _salt(left, right, key_hash, hot_on_left, "_left_salt")
+    theirs, ours, right_salt = _salt(theirs, ours, key_hash, hot_on_right, "_right_salt")
     matched = ours.join(theirs, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
     if how == "inner":
         return matched
@@ -76,14 +90,21 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others, same, "anti")
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest key of ``others``.
+def within_range_of(rows: DataFrame, others: DataFrame, key: str, ranges: int = 1) -> DataFrame:
+    """The rows whose key lies in one of at most so many ranges that cover the keys of ``others``.
 
-    Before an inner join this loses no match. Where ids grow with time, it lets the scan of an
-    undated table skip the files that a recent batch cannot concern.
+    Null is a range of its own, so no match is lost. Where rows are stored in the order of the key,
+    this lets the scan skip the files and pages that a small batch cannot concern.
     """
-    least, greatest = others.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    keys = others.select(key)
+    if ranges > 1:
+        keys = keys.distinct().repartitionByRange(ranges, key)
+    bounds = keys.groupBy(F.spark_partition_id() % ranges, F.isnull(key)).agg(F.min(key), F.max(key))
+    covered = (
+        F.isnull(key) if is_null else F.col(key).between(least, greatest)
+        for _, is_null, least, greatest in bounds.collect()
+    )
+    return rows.where(reduce(operator.or_, covered, F.lit(False)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -103,25 +124,29 @@ def _is_small(rows: DataFrame) -> bool:
     return min(input_bytes, plan.stats().sizeInBytes()) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that the two sides have in common."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For each key that would fill half a partition alone: its hash and its number of parts."""
     partitions = shuffle_partitions(rows.sparkSession)
     share = max(0.5 / partitions, _LEAST_HOT_SHARE)
     return {
-        key_hash: math.ceil(_PARTS_PER_PARTITION * partitions * count / total)
-        for key_hash, count, total in heavy_values(rows, F.xxhash64(*keys), share).collect()
+        value: math.ceil(_PARTS_PER_PARTITION * partitions * count / total)
+        for value, count, total in heavy_values(rows, key_hash, share).collect()
     }
 
 
 def _salt(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str
+    split: DataFrame, copied: DataFrame, key_hash: Column, hot: dict[int, int], name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal one side's rows of each hot key into parts, and copy the other side's to every part."""
     if not hot:
         return split, copied, []
-    if split.select(*keys).dtypes != copied.select(*keys).dtypes:
-        raise TypeError(f"Both sides need the same types for {list(keys)}")
-    parts = _parts(keys, hot)
+    parts = _parts(key_hash, hot)
     # The partition id separates exact copies and, unlike a random number, is the same on a retry.
     part = F.pmod(F.xxhash64(F.spark_partition_id(), *split.columns), parts)
     return (
@@ -131,6 +156,6 @@ def _salt(
     )
 
 
-def _parts(keys: Sequence[str], hot: dict[int, int]) -> Column:
+def _parts(key_hash: Column, hot: dict[int, int]) -> Column:
     by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    return F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
+    return F.coalesce(by_hash[key_hash], F.lit(1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.aggregates import total
 from lodgemart.functions.dates import MICROSECOND, day_of, epoch_micros, time_slot
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import adaptive_join
 from lodgemart.operators.rows import sums_by, union_all
 from lodgemart.operators.running import with_running
 
@@ -25,7 +25,7 @@ def near_events(
     )
     time = F.col(row_time).cast("timestamp_ntz")
     return (
-        lookup_join(rows, reach, [key])
+        adaptive_join(rows, reach, key)
         .where((time >= F.col("_earliest")) & (time < F.col("_latest")))
         .select(rows.columns)
     )

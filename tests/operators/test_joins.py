@@ -2,9 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.operators.frequent import heavy_values
-from lodgemart.operators.joins import fan_out_join, lookup_join, within_range_of, without_keys
+from lodgemart.operators.joins import (
+    adaptive_join,
+    fan_out_join,
+    lookup_join,
+    within_range_of,
+    without_keys,
+)
 from tests.support.compare import assert_rows
-from tests.support.session import plan_of
+from tests.support.session import configured, plan_of
 
 
 def skewed(spark, size, name, hot=0):
@@ -35,6 +41,17 @@ def test_no_task_gets_a_whole_hot_key(spark, no_broadcast, many_partitions):
     assert max(rows for _, rows, _ in per_task.collect()) < 6000
 
 
+def test_spark_splits_a_hot_key_between_two_aggregates_on_it(spark, no_broadcast, many_partitions):
+    rows = skewed(spark, 60_000, "fact")
+    lookup = spark.range(200).groupBy(F.col("id").alias("key")).count()
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with configured(spark, {f"spark.sql.adaptive.{limit}": "1k" for limit in limits}):
+        totals = adaptive_join(rows, lookup, "key", "left").groupBy("key").sum("fact", "count")
+        plain = rows.join(lookup, "key", "left").groupBy("key").sum("fact", "count")
+        assert_rows(totals, plain.collect())
+        assert "skew=true" in plan_of(totals) and "skew=true" not in plan_of(plain)
+
+
 def test_the_matches_of_two_small_sides_are_spread_over_tasks(spark):
     left, right = (skewed(spark, 900, name).coalesce(1) for name in ("ours", "theirs"))
     per_task = fan_out_join(left, right, ["key"], "left").groupBy(F.spark_partition_id()).count()
@@ -45,8 +62,13 @@ def test_joins_that_salting_would_break_are_refused(spark, no_broadcast):
     rows = skewed(spark, 300, "fact")
     with pytest.raises(ValueError, match="full"):
         lookup_join(rows, rows, ["key"], "full")
-    with pytest.raises(TypeError, match="same types"):
-        lookup_join(rows, rows.select(F.col("key").cast("int")), ["key"])
+
+
+@pytest.mark.parametrize("kind", ["int", "double", "string"])
+def test_keys_of_another_type_join_as_they_do_without_salting(spark, no_broadcast, kind):
+    rows, lookup = skewed(spark, 3000, "fact"), spark.range(200).select(F.col("id").cast(kind))
+    lookup = lookup.toDF("key")
+    assert_rows(lookup_join(rows, lookup, ["key"]), rows.join(lookup, "key").collect())
 
 
 def test_without_keys_takes_nulls_for_equal(spark):
