@@ -4,10 +4,7 @@ The graph is given as memberships, rows of ``node`` and ``hub``. A hub is never
 pairs of its members, so it may hold any share of them. Each step is written to scratch space.
 """
 
-from itertools import count
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup_join
@@ -30,30 +27,45 @@ def component_roots(memberships: DataFrame) -> DataFrame:
     return links.select("node", "root")
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, patience: int = 10, task_limit: int = 200_000
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one of ``sources``: the least ``hops``, and the ``source``.
 
-    Among equally near sources the least wins. The search advances one hop per step. A long chain
-    would take as many steps as it has links, so after every ``patience`` steps those components
-    of the unexplored graph with at most ``task_limit`` memberships are each finished in a task.
+    Among equally near sources the least wins. Nodes and hubs are both vertices here. Pointer
+    jumping first turns every chain into one weighted arc, in rounds logarithmic in its length.
+    Distances then spread between the junctions alone, and all other nodes read theirs off the
+    ends of their chains.
     """
-    memberships = materialize(memberships.distinct())
-    start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    frontier, size = materialize_counting(start)
-    levels, finished = [frontier], []
-    for hops in count(1):
-        if not size:
-            return union_all(levels + finished)
-        if hops % patience == 0:
-            ahead = lookup_join(memberships, union_all(levels[:-1]), ["node"], "anti")
-            small, memberships = _split_by_size(materialize(ahead), task_limit)
-            finished.append(_search_each_component(small, levels[-1]))
-        # The neighbours of one level lie in that level, the one before it or the next.
-        reached = _neighbours(memberships, levels[-1]).join(union_all(levels[-2:]), "node", "anti")
-        frontier, size = materialize_counting(reached.withColumn("hops", F.lit(hops)))
-        levels.append(frontier)
+    kinds = dict(memberships.dtypes)
+
+    def vertex(side: str) -> Column:
+        values = {name: F.col(name) if name == side else F.lit(None) for name in ("node", "hub")}
+        return F.struct(*(value.cast(kinds[name]).alias(name) for name, value in values.items()))
+
+    start = F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source"))
+    starts = materialize(sources.distinct().select(vertex("node").alias("head"), start.alias("best")))
+    links = materialize(memberships.select(vertex("node"), vertex("hub")).toDF("a", "b").distinct())
+    arcs = links.union(links.select("b", "a")).toDF("tail", "head")
+    # Twice: for hubs with a single member, and for the nodes that are left with a single hub.
+    for _ in range(2):
+        arcs = materialize(_without_dead_ends(arcs, starts))
+    arcs = _across_chains(arcs, starts)
+
+    trunk = materialize(arcs.where(~F.col("from_chain")))
+    known, improved = starts.withColumn("improved", F.lit(True)), True
+    while improved:
+        offers = _offers(trunk, known.where("improved")).withColumn("improved", F.lit(True))
+        least = F.min(F.struct("best", "improved")).alias("least")
+        merged = known.withColumn("improved", F.lit(False)).unionByName(offers).groupBy("head")
+        known, improved = materialize_counting(
+            merged.agg(least).select("head", "least.*"), F.col("improved")
+        )
+    return (
+        union_all([known, _offers(arcs.where("from_chain"), known)])
+        .where(F.col("head.node").isNotNull())
+        .groupBy(F.col("head.node").alias("node"))
+        .agg(F.min("best").alias("best"))
+        .select("node", (F.col("best.distance") / 2).cast("int").alias("hops"), "best.source")
+    )
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
@@ -85,46 +97,44 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    least = F.min("source").alias("source")
-    hubs = lookup_join(memberships, frontier, ["node"]).groupBy("hub").agg(least)
-    return lookup_join(memberships, hubs, ["hub"]).groupBy("node").agg(least)
+def _without_dead_ends(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Drop the arcs to a vertex that is no source and leads nowhere but back."""
+    ways_on = arcs.groupBy("tail").agg(F.min("head").alias("head"), F.count("*").alias("ways"))
+    dead = ways_on.where(F.col("ways") == 1).select("head", "tail").toDF("tail", "head")
+    return arcs.join(dead.join(starts, "head", "anti"), ["tail", "head"], "anti")
 
 
-def _split_by_size(memberships: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The memberships of components within the limit, with their ``root``, and all others."""
-    rooted = lookup_join(memberships, component_roots(memberships), ["node"], "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
-    large = rooted.groupBy("root").count().where(F.col("count") > limit)
-    return (
-        lookup_join(rooted, large, ["root"], "anti"),
-        materialize(lookup_join(rooted, large, ["root"], "semi").drop("root")),
+def _across_chains(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Extend each arc to the next junction or source, with its ``length``.
+
+    An arc remembers its ``first`` vertex after the tail and its ``last`` before the head, so that
+    it never turns back. Arcs that run out or go round a ring without a source disappear.
+    """
+    inner = arcs.groupBy(F.col("tail").alias("head")).count().where(F.col("count") <= 2)
+    inner, inner_vertices = materialize_counting(
+        inner.join(starts, "head", "anti").select("head", F.lit(True).alias("open"))
     )
+    flagged = lookup_join(arcs, inner, ["head"], "left")
+    flagged = lookup_join(materialize(flagged), inner.toDF("tail", "from_chain"), ["tail"], "left")
+    ends = {"first": F.col("head"), "last": F.col("tail"), "length": F.lit(1).cast("long")}
+    arcs, unfinished = materialize_counting(flagged.fillna(False).withColumns(ends), F.col("open"))
+
+    for _ in range(inner_vertices.bit_length()):
+        if not unfinished:
+            break
+        onward = arcs.where("from_chain").select(F.col("tail").alias("head"), F.struct("*").alias("on"))
+        doubled = (
+            lookup_join(arcs.where("open"), onward, ["head"])
+            .where(F.col("on.first") != F.col("last"))
+            .withColumn("length", F.col("length") + F.col("on.length"))
+            .select("tail", "first", "from_chain", "length", "on.last", "on.head", "on.open")
+        )
+        extended = arcs.where(~F.col("open")).unionByName(doubled).hint("rebalance")
+        arcs, unfinished = materialize_counting(extended, F.col("open"))
+    return arcs.where(~F.col("open")).select("tail", "head", "length", "from_chain")
 
 
-def _search_each_component(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Continue the search from the frontier to the end of each component that it touches."""
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, members_of = {}, {}
-        for node, hub in zip(component["node"], component["hub"]):
-            hubs_of.setdefault(node, []).append(hub)
-            members_of.setdefault(hub, []).append(node)
-        # The queue stays ordered by hops and source, so the first visit to a node is the best.
-        columns = ["node", "hops", "source"]
-        start = component.loc[component["hops"] >= 0, columns].drop_duplicates()
-        queue = list(start.sort_values("source").itertuples(index=False, name=None))
-        seen = set(start["node"])
-        for node, hops, source in queue:
-            for hub in hubs_of[node]:
-                fresh = [member for member in members_of.pop(hub, ()) if member not in seen]
-                seen.update(fresh)
-                queue.extend((member, hops + 1, source) for member in fresh)
-        return pd.DataFrame(queue[len(start) :], columns=columns)
-
-    labelled = lookup_join(memberships, frontier, ["node"], "left")
-    touched = labelled.where(F.col("hops").isNotNull()).select("root").distinct()
-    # Without nulls, pandas keeps integer columns as integers.
-    filled = labelled.fillna({"hops": -1}).withColumn("source", F.coalesce("source", "node"))
-    schema = frontier.select("node", "hops", "source").schema
-    return filled.join(touched, "root").groupBy("root").applyInPandas(search, schema)
+def _offers(arcs: DataFrame, known: DataFrame) -> DataFrame:
+    """What each arc's tail can learn from its head, in the columns of ``known``."""
+    farther = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
+    return lookup_join(arcs, known, ["head"]).select("tail", farther).toDF("head", "best")

@@ -1,7 +1,7 @@
 import random
+from unittest.mock import Mock
 
-import pytest
-
+from lodgemart.operators import graph
 from lodgemart.operators.graph import component_roots, nearest_sources
 from tests.support.compare import assert_rows
 
@@ -59,10 +59,23 @@ def test_nearest_sources_in_a_tangle(spark):
     assert_rows(found, nearest_by_brute_force(memberships, sources))
 
 
-@pytest.mark.parametrize(("length", "task_limit"), [(200, 1000), (7, 8)])
-def test_chains_are_followed_to_their_end_whether_or_not_they_fit_a_task(spark, length, task_limit):
-    one_sided, two_sided, short = chain("c", length), chain("d", 7), chain("e", 4)
-    memberships = one_sided + two_sided + short + chain("unreached", 3)
-    sources = [one_sided[0][0], two_sided[0][0], two_sided[-1][0], short[0][0]]
-    found = nearest_sources(*frames(spark, memberships, sources), patience=2, task_limit=task_limit)
+def test_chains_rings_and_side_branches_are_followed_to_their_ends(spark):
+    one_sided, two_sided, ring = chain("c", 40), chain("d", 7), chain("e", 6)
+    memberships = one_sided + two_sided + ring + chain("lost", 3) + chain("round", 4)
+    memberships += [(ring[0][0], ring[-1][1]), ("round000", "round link 0"), ("round000", "round link 4")]
+    memberships += [(f"leaf {n}", f"c link {n}") for n in range(40)]
+    memberships += [(node, "second link") for node, hub in one_sided if hub == "c link 9"]
+    sources = [one_sided[0][0], two_sided[0][0], two_sided[-1][0], ring[4][0]]
+    found = nearest_sources(*frames(spark, memberships, sources))
     assert_rows(found, nearest_by_brute_force(memberships, sources))
+
+
+def test_a_long_chain_takes_logarithmic_rounds(spark, monkeypatch):
+    step = Mock(wraps=graph.materialize_counting)
+    monkeypatch.setattr(graph, "materialize_counting", step)
+    memberships = chain("c", 5000)
+    nodes = [node for node, _ in memberships[::2]]
+    found = nearest_sources(*frames(spark, memberships, [nodes[0], nodes[-1]]))
+    expected = [(node, *min((n, nodes[0]), (4999 - n, nodes[-1]))) for n, node in enumerate(nodes)]
+    assert_rows(found, expected)
+    assert step.call_count <= 18
