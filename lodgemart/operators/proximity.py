@@ -1,9 +1,10 @@
 """Count, for each id, the smaller ids that had the same value at nearly the same time.
 
-Listing the matching pairs is cheap while few rows are close to each other, but a client that
-sends one record a million times under new ids would make half a trillion of them. In such a
-*crowd* the matches are counted without being listed. The one exception is a match between two ids
-that both have several versions: it could be counted more than once, so it is listed.
+A client that sends one record a million times under new ids makes half a trillion matches, so
+matches are listed only within time slots of a few rows. In a *crowd* they are counted. There the
+versions of an id that follow each other closely form one *span*, and running sums count the
+overlaps of spans. An id with several spans is *scattered*. It could overlap another id twice,
+unless that is a single instant, so those overlaps are united as bitmaps by ``tiled_matches``.
 """
 
 from datetime import timedelta
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.aggregates import has_several, min_if
 from lodgemart.functions.dates import MICROSECOND, time_slot
-from lodgemart.operators.joins import fan_out_join, lookup_join
-from lodgemart.operators.rows import union_all
+from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.running import with_running
 from lodgemart.operators.sessions import session_fragments, unite_sessions
+from lodgemart.operators.tiles import tiled_matches
 from lodgemart.sinks.scratch import materialize, materialize_counting
 
+_ID = ["key", "id"]
 _GROUP = ["key", "value"]
 _CELL = [*_GROUP, "slot"]
 # Slots are this many tolerances long, so that few rows reach into a second one.
@@ -30,33 +32,39 @@ def close_predecessors(rows: DataFrame, tolerance: timedelta, crowd: int = 100)
 
     Two rows match if they agree in ``key`` and ``value`` and their ``time`` is at most
     ``tolerance`` apart. An id may have several rows, its versions; a smaller id counts once
-    however many of them it matches. No column may be null. ``crowd`` is the number of rows in one
-    time slot above which they are counted instead of paired. It does not affect the result.
+    however many of them it matches. No column may be null. ``crowd`` is the most rows of one time
+    slot that are ever paired. It does not affect the result.
     """
-    slotted = _in_slots(rows, tolerance)
+    slotted = _in_slots(materialize(rows), tolerance)
     shared = (
         slotted.groupBy(*_CELL)
         .agg(has_several("id").alias("shared"), (F.count("*") > crowd).alias("crowded"))
         .where("shared")
     )
     shared, crowds = materialize_counting(shared, F.col("crowded"))
-    candidates = materialize(
-        lookup_join(slotted, shared, _CELL)
-        .groupBy(*_GROUP, "id", "time")
-        .agg(F.bool_or("crowded").alias("crowded"))
-    )
+    placed = materialize(lookup_join(slotted, shared, _CELL).distinct())
+    ids = placed.groupBy(*_ID).agg(F.bool_or("crowded").alias("in_crowd"))
+    placed = materialize(lookup_join(placed, ids, _ID))
+    listed = _match_by_pairs(placed.where(~F.col("crowded")), tolerance)
     if not crowds:
-        return _match_by_pairs(candidates, tolerance)
-
-    # Counts add up only if no pair is counted twice, so one of the two ids must have one version.
-    versions = candidates.groupBy("key", "id").count()
-    countable = F.col("crowded") & (F.col("count") == 1)
-    flagged = lookup_join(candidates, versions, ["key", "id"]).withColumn("countable", countable)
-    flagged = materialize(flagged)
+        return listed
+
+    owner, gap = [*_GROUP, "id"], 2 * tolerance
+    fragments = materialize(session_fragments(placed.where("in_crowd"), owner, "time", gap))
+    spans = materialize(unite_sessions(fragments, owner, gap))
+    scattered = F.count("*") > 1
+    instant = ~scattered & (F.min("session_start") == F.max("session_end"))
+    shapes = spans.groupBy(*_ID).agg(scattered.alias("scattered"), instant.alias("instant"))
+    shapes = materialize(shapes)
+
+    counted = _match_by_counting(_ranked_spans(lookup_join(spans, shapes, _ID), tolerance))
+    # The two ends of a fragment match all that the versions between them do.
+    ends = F.explode(F.array_distinct(F.array("session_start", "session_end"))).alias("time")
+    tiled = tiled_matches(fragments.select(*owner, ends), shapes.where(~F.col("instant")), tolerance)
     return (
-        _match_by_pairs(flagged.where(~F.col("countable")), tolerance)
-        .unionByName(_match_by_counting(_ranked_spans(flagged, tolerance)))
-        .groupBy("key", "id")
+        listed.unionByName(counted)
+        .unionByName(tiled)
+        .groupBy(*_ID)
         .agg(F.min("first_id").alias("first_id"), F.sum("matches").alias("matches"))
     )
 
@@ -69,84 +77,69 @@ def _in_slots(rows: DataFrame, tolerance: timedelta) -> DataFrame:
 
 
 def _match_by_pairs(rows: DataFrame, tolerance: timedelta) -> DataFrame:
-    later = rows.select(
-        *_GROUP,
-        time_slot("time", tolerance * _SLOT_LENGTH).alias("slot"),
-        F.col("id").alias("later_id"),
-        F.col("time").alias("later_time"),
-    )
-    close = F.col("later_time").between(F.col("time"), F.col("time") + F.lit(tolerance))
-    smaller, larger = F.least("id", "later_id"), F.greatest("id", "later_id")
+    """The matches in which at least one of the two ids is in no crowd."""
+    others = rows.select(*_CELL, F.struct("id", "time", "in_crowd").alias("other"))
+    is_close = F.abs(F.col("time") - F.col("other.time")) <= F.lit(tolerance)
     return (
-        fan_out_join(_in_slots(rows, tolerance), later, _CELL)
-        .where(close & (smaller < larger))
-        .select("key", larger.alias("id"), smaller.alias("smaller"))
-        .groupBy("key", "id")
-        .agg(F.min("smaller").alias("first_id"), F.count_distinct("smaller").alias("matches"))
+        rows.join(others, _CELL)
+        .where(is_close & (F.col("other.id") < F.col("id")))
+        .where(~(F.col("in_crowd") & F.col("other.in_crowd")))
+        .groupBy(*_ID)
+        .agg(F.min("other.id").alias("first_id"), F.count_distinct("other.id").alias("matches"))
     )
 
 
-def _ranked_spans(rows: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The separate spans of time that each id matches, as ranks among the countable instants.
+def _ranked_spans(spans: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Number the ``starts`` of unscattered ids, and give each span the ranks that it must meet.
 
-    A span covers the ranks from ``low`` up to but without ``high``, out of ``instants``. For a
-    countable id, ``own`` is the rank of its time.
+    They run from ``low`` up to but without ``high``. Of two unscattered ids, the one that starts
+    first meets the other, so there ``low`` follows the id's ``own`` rank.
     """
-    owner = [*_GROUP, "id", "countable"]
-    gap = 2 * tolerance
-    spans = unite_sessions(session_fragments(rows, owner, "time", gap), owner, gap)
+    span = [*_GROUP, "id", "scattered", "instant", "session_start"]
+    scattered, start = F.col("scattered"), F.col("session_start")
     edges = {
-        "low": F.col("session_start") - F.lit(tolerance),
-        "own": F.col("session_start"),
+        "low": F.when(scattered, start - F.lit(tolerance)).otherwise(start),
         "high": F.col("session_end") + F.lit(tolerance + MICROSECOND),
     }
-    probes = spans.withColumns(edges).unpivot([*owner, "session_start"], [*edges], "edge", "time")
-    instants = rows.where("countable").select(*_GROUP, "time").distinct()
-    is_instant = F.col("edge").isNull()
-    ranked = with_running(
-        union_all([probes, instants]),
-        _GROUP,
-        ["time", is_instant, "id"],
-        rank=(F.sum, is_instant.cast("long")),
-    )
+    probes = spans.withColumns(edges).unpivot(span, [*edges], "edge", "time")
+    is_start = ~scattered & (F.col("edge") == "low")
     return (
-        ranked.where(~is_instant)
-        .groupBy(*owner, "session_start")
+        with_running(probes, _GROUP, ["time", is_start, "id"], rank=(F.sum, is_start.cast("long")))
+        .groupBy(*span)
         .agg(
-            F.max("rank_overall").alias("instants"),
+            F.max("rank_overall").alias("starts"),
             *(min_if(F.col("edge") == edge, "rank").alias(edge) for edge in edges),
         )
-        .where(F.col("low") < F.col("high"))
+        .withColumn("own", F.when(~scattered, F.col("low") - 1))
     )
 
 
 def _match_by_counting(spans: DataFrame) -> DataFrame:
-    """Parts of the matches in which at least one of the two ids is countable.
+    """Parts of the matches between two unscattered ids, or a scattered id and an instant.
 
-    The ranks are the leaves of a segment tree. A countable id is a point in every node above its
-    rank, and a span is cut into at most two nodes per level. A point and a span around it then
-    meet in exactly one node, where a running count in the order of the ids finds the smaller ones.
+    For each of the two cases the ranks are the leaves of a segment tree. A start is a point in
+    every node above its rank, and a span is cut into at most two nodes per level. A point and a
+    span around it then meet in exactly one node, where a running count in the order of the ids
+    finds the smaller ones.
     """
-    levels = F.sequence(F.lit(0), F.length(F.bin("instants")) - 1)
+    levels = F.sequence(F.lit(0), F.length(F.bin("starts")) - 1)
     entries = (
         spans.withColumn("level", F.explode(levels))
-        .select(*_GROUP, "id", "countable", "level", F.inline(_tree_nodes()))
+        .select(*_GROUP, "id", "level", F.inline(_tree_nodes()))
         .where(F.col("node").isNotNull())
     )
     is_point = F.col("is_point")
-    is_other_span = ~F.col("countable")
     counted = with_running(
         entries,
-        [*_GROUP, "level", "node"],
+        [*_GROUP, "tree", "level", "node"],
         ["id", "is_point"],
         points=(F.sum, is_point.cast("long")),
         first_point=(F.min, F.when(is_point, F.col("id"))),
-        spans=(F.sum, is_other_span.cast("long")),
-        first_span=(F.min, F.when(is_other_span, F.col("id"))),
+        spans=(F.sum, (~is_point).cast("long")),
+        first_span=(F.min, F.when(~is_point, F.col("id"))),
     )
     return counted.select(
-        "key",
-        "id",
+        *_ID,
         F.when(is_point, F.col("first_span")).otherwise(F.col("first_point")).alias("first_id"),
         F.when(is_point, F.col("spans")).otherwise(F.col("points")).alias("matches"),
     ).where(F.col("matches") > 0)
@@ -158,12 +151,15 @@ def _tree_nodes() -> Column:
     def on_level(rank: Column) -> Column:
         return F.call_function("shiftright", rank, F.col("level"))
 
-    def entry(node: Column, applies: Column, is_point: bool) -> Column:
-        return F.struct(F.when(applies, node).alias("node"), F.lit(is_point).alias("is_point"))
+    def entry(tree: Column, node: Column, applies: Column, is_point: bool) -> Column:
+        values = {"tree": tree, "node": F.when(applies, node), "is_point": F.lit(is_point)}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
 
+    scattered, own = F.col("scattered"), on_level(F.col("own"))
     first, end = on_level(F.col("low") - 1) + 1, on_level(F.col("high"))
     return F.array(
-        entry(first, (first < end) & (first % 2 == 1), is_point=False),
-        entry(end - 1, (first < end) & (end % 2 == 1), is_point=False),
-        entry(on_level(F.col("own")), F.col("countable"), is_point=True),
+        entry(scattered, first, (first < end) & (first % 2 == 1), is_point=False),
+        entry(scattered, end - 1, (first < end) & (end % 2 == 1), is_point=False),
+        entry(F.lit(False), own, ~scattered, is_point=True),
+        entry(F.lit(True), own, F.col("instant"), is_point=True),
     )

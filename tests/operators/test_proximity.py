@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import MICROSECOND, start_of
+from lodgemart.operators import tiles
 from lodgemart.operators.proximity import close_predecessors
 from tests.support.compare import assert_rows
 from tests.support.sources import at, day
@@ -28,7 +29,8 @@ def bookings(seed):
 
 
 @pytest.mark.parametrize("crowd", [1, 30, 10_000])
-def test_counting_and_pairing_both_equal_brute_force(spark, crowd):
+def test_counting_and_pairing_both_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(tiles, "IDS_PER_TILE", 90)
     rows = bookings(crowd)
     matched = {}
     for key, value, number, time in rows:
@@ -54,3 +56,17 @@ def test_a_crowd_with_a_billion_pairs_is_counted(spark, no_broadcast):
         F.col("matches") == F.col("id") - first_in_reach
     )
     assert_rows(close_predecessors(rows, TOLERANCE).groupBy(is_right).count(), [(True, 64_999)])
+
+
+@pytest.mark.parametrize(("retry_seconds", "reach"), [(30, 630), (86_400, 600)])
+def test_a_crowd_whose_ids_all_have_two_versions_is_counted(spark, retry_seconds, reach):
+    # Fifty ids a second, each sent once more: over a billion pairs of ids.
+    second = F.floor(F.col("id") / 50)
+    time = start_of(day("2025-01-01")) + F.make_dt_interval(secs=second + F.col("delay"))
+    rows = spark.range(50_000).withColumn("delay", F.explode(F.lit([0, retry_seconds])))
+    rows = rows.withColumns({"key": F.lit("a"), "value": F.lit(1.0), "time": time})
+    first_in_reach = F.greatest((second - reach) * 50, F.lit(0))
+    is_right = (F.col("first_id") == first_in_reach) & (
+        F.col("matches") == F.col("id") - first_in_reach
+    )
+    assert_rows(close_predecessors(rows, TOLERANCE).groupBy(is_right).count(), [(True, 49_999)])
