@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.entities.reservations import VERSION_ORDER, current_versions
 from lodgemart.sinks.layouts import ID_BLOCK, by_id_block
-from lodgemart.sinks.merge import merge
+from lodgemart.sinks.merge import compact, upsert
 from lodgemart.sinks.scratch import target_or_scratch
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read
@@ -16,10 +16,12 @@ def current_reservations(
     """Merge a delivery of reservations into the table of each reservation's current version.
 
     An older version never replaces a newer one, so deliveries may overlap, come in any order and
-    come twice. Only the blocks of ``id_block`` ids that the delivery touches are rewritten.
+    come twice. The table is sorted in blocks of ``id_block`` ids. A delivery reads the pages of its
+    own ids and writes the rows that it changes.
     """
     path = f"{target_or_scratch(spark, target)}/current_reservations"
-    table = Table(spark, path, by_id_block("reservation_id", id_block))
+    table = Table(spark, path, by_id_block("reservation_id", id_block), keys=["reservation_id"])
     delivery = read(spark, source, "reservations").select("reservation_id", *VERSION_ORDER)
-    merge(table, delivery, current_versions)
+    upsert(table, delivery, current_versions)
+    compact(table)
     return table.read()

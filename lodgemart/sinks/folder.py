@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -35,7 +39,11 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file that appears whole or not at all, and never replaces one."""
+        """Add a small UTF-8 file that appears whole or not at all, and never replaces one.
+
+        Only a file system whose rename refuses a taken name, such as HDFS, can keep apart two
+        writers that add the same name at the same instant. Object stores cannot.
+        """
         draft, final = self._child(f"_{uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
@@ -61,6 +69,12 @@ class OwnFolder(Folder):
         """Remove the folder with everything in it."""
         self._files.delete(self._location, True)
 
+    def remove_part(self, name: str) -> None:
+        """Remove one subfolder, and the folder itself with its last one."""
+        self._files.delete(self._child(name), True)
+        if not self.names():
+            self.remove()
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the Spark application ends."""
         self._files.deleteOnExit(self._location)

@@ -13,22 +13,26 @@ from pyspark.sql import functions as F
 from lodgemart.functions.dates import month_of
 from lodgemart.functions.numbers import divide_down
 
-# Consecutive ids that share a partition. A block should hold at least a week's new ids.
-ID_BLOCK = 100_000_000
-# A batch of recent ids falls into a block or two, so each block is dealt out to this many writers.
-_WRITERS_PER_BLOCK = 32
+# Consecutive ids that share a partition.
+ID_BLOCK = 1_000_000
+# Partitions of the tables that are kept by company.
+COMPANY_BUCKETS = 16
+# A batch of recent ids falls into few blocks, so each block is cut up among this many writers.
+_WRITERS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
 class Layout:
     """A partition column and how to compute it. Readers see it only if the rows had it.
 
-    Rows of a partition that differ in ``writer`` may be written by different tasks.
+    Rows of a partition that differ in ``writer`` may be written by different tasks. Each file is
+    sorted by the column ``order``, so that looking up a few of its values reads a few pages.
     """
 
     name: str
     value: Callable[[], Column]
     writer: Callable[[], Column] = lambda: F.lit(0)
+    order: str | None = None
 
 
 def by_value(column: str) -> Layout:
@@ -43,7 +47,8 @@ def by_month(column: str) -> Layout:
 
 def by_hash(column: str, buckets: int) -> Layout:
     """A fixed number of partitions, for keys without a useful order."""
-    return Layout(f"{column}_hash_{buckets}", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)))
+    name = f"{column}_hash_{buckets}"
+    return Layout(name, lambda: F.pmod(F.xxhash64(column), F.lit(buckets)), order=column)
 
 
 def by_id_block(column: str, block: int = ID_BLOCK, buckets: int = 1024) -> Layout:
@@ -51,5 +56,6 @@ def by_id_block(column: str, block: int = ID_BLOCK, buckets: int = 1024) -> Layo
     return Layout(
         f"{column}_block_{block}_{buckets}",
         lambda: F.pmod(divide_down(F.col(column), block), F.lit(buckets)),
-        lambda: F.pmod(F.xxhash64(column), F.lit(_WRITERS_PER_BLOCK)),
+        lambda: divide_down(F.col(column), max(block // _WRITERS_PER_BLOCK, 1)),
+        order=column,
     )

@@ -1,40 +1,55 @@
-"""Fold a batch of changes into a table, rewriting only the partitions that it touches.
+"""Fold a batch of changes into a table, at a cost that follows the batch rather than the table.
 
-Each change is applied wholly or not at all. With a ``batch`` it is applied only once, however
-often it is delivered. The table's layout must depend on its key columns alone.
+Each change is applied wholly or not at all, to the version of the table that it began with. With
+a ``batch`` it is applied only once, however often it is delivered. The table's layout must depend
+on its key columns alone.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import lookup_join, without_keys
+from lodgemart.operators.joins import lookup_join, within_range_of, without_keys
 from lodgemart.operators.rows import union_all
+from lodgemart.sinks.folder import Folder
 from lodgemart.sinks.table import Batch, Table, partition_of
 
-# A partition that appends have scattered over more folders than this is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 64
+# A partition that appends have scattered over more folders than this is compacted.
+MAX_FOLDERS_PER_PARTITION = 16
+# The keys of a batch reach the scan of a stored table as at most this many ranges.
+_LOOKUP_RANGES = 64
 
+# Turns any number of rows per key into one.
+Reduce = Callable[[DataFrame], DataFrame]
 
-def merge(
-    table: Table,
-    changes: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    batch: Batch = None,
-) -> None:
-    """Combine changes with the stored rows of the same keys.
 
-    ``changes`` has the table's columns, and ``reduce`` turns any number of rows per key into one.
+def merge(table: Table, changes: DataFrame, reduce: Reduce, batch: Batch = None) -> None:
+    """Combine changes with the stored rows of the same keys, and rewrite their partitions.
+
+    This suits tables that are divided by time, where a batch touches a few recent partitions.
     """
-    if table.has_batch(batch):
-        return
-    if not table.exists():
-        table.replace(reduce(changes), batch)
-        return
-    touched = table.partitions_of(changes)
-    table.replace_partitions(reduce(table.read(touched).unionByName(changes)), touched, batch)
+    with table.pinned():
+        if table.has_batch(batch):
+            return
+        if not table.exists():
+            table.replace(reduce(changes), batch)
+            return
+        touched = table.partitions_of(changes)
+        table.replace_partitions(reduce(table.read(touched).unionByName(changes)), touched, batch)
+
+
+def upsert(table: Table, changes: DataFrame, reduce: Reduce, batch: Batch = None) -> None:
+    """Like ``merge`` for a table with keys: only the rows that come out changed are written."""
+    with table.pinned():
+        if table.has_batch(batch):
+            return
+        if not table.exists():
+            table.revise(reduce(changes), batch)
+            return
+        stored = stored_for(table, table.keys[0], changes)
+        table.revise(reduce(stored.unionByName(changes)).subtract(stored), batch)
 
 
 def replace_keys(
@@ -45,42 +60,57 @@ def replace_keys(
     ``stale`` covers the keys of ``rows``; a key that it alone has is deleted. Null keys match each
     other.
     """
-    if table.has_batch(batch):
-        return
-    if not table.exists():
-        table.replace(rows, batch)
-        return
-    touched = table.partitions_of(stale)
-    kept = without_keys(table.read(touched), stale, keys)
-    table.replace_partitions(kept.unionByName(rows), touched, batch)
+    with table.pinned():
+        if table.has_batch(batch):
+            return
+        if not table.exists():
+            table.replace(rows, batch)
+            return
+        touched = table.partitions_of(stale)
+        kept = without_keys(table.read(touched), stale, keys)
+        table.replace_partitions(kept.unionByName(rows), touched, batch)
 
 
 def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) -> None:
     """Append the distinct rows that the table does not hold yet. Null equals null.
 
-    Only stored rows with the same non-null ``key`` are compared.
+    Only stored rows with the same ``key`` are compared.
     """
-    if table.has_batch(batch):
-        return
-    if not table.exists():
-        table.replace(rows.distinct(), batch)
-        return
-    # One grouping removes both the copies within the batch and those of stored rows.
-    similar = stored_for(table, key, rows).withColumn("_stored", F.lit(True))
-    seen = union_all([rows, similar]).groupBy(rows.columns).agg(F.count("_stored").alias("_stored"))
-    table.append(seen.where(F.col("_stored") == 0).drop("_stored"), batch)
-    compact(table)
+    with table.pinned():
+        if table.has_batch(batch):
+            return
+        if not table.exists():
+            table.replace(rows.distinct(), batch)
+            return
+        # One grouping removes both the copies within the batch and those of stored rows.
+        similar = stored_for(table, key, rows).withColumn("_stored", F.lit(True))
+        seen = union_all([rows, similar]).groupBy(rows.columns).agg(F.count("_stored").alias("_seen"))
+        table.append(seen.where(F.col("_seen") == 0).drop("_seen"), batch)
 
 
 def stored_for(table: Table, key: str, rows: DataFrame) -> DataFrame:
-    """The stored rows whose ``key`` occurs in ``rows``, read from their partitions alone."""
-    nearby = table.read(table.partitions_of(rows))
-    return lookup_join(nearby, rows.select(key).distinct(), [key], "semi")
+    """The stored rows whose ``key``, null too, occurs in ``rows``. Only their pages are read."""
+    nearby = within_range_of(table.read(table.partitions_of(rows)), rows, key, _LOOKUP_RANGES)
+    # Inside a struct, null equals null.
+    wrapped = F.struct(key).alias("_key")
+    wanted = rows.select(wrapped).distinct()
+    return lookup_join(nearby.select("*", wrapped), wanted, ["_key"], "semi").drop("_key")
 
 
 def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-    """Rewrite those partitions of a partitioned table that lie in too many folders."""
-    folders = Counter(map(partition_of, table.locations()))
-    scattered = {partition for partition, count in folders.items() if count > max_folders}
-    if scattered:
-        table.replace_partitions(table.read(scattered), scattered)
+    """Unite the smaller folders of those partitions that lie in too many.
+
+    A folder stays as it is while it outweighs all smaller ones together. So a row is rewritten
+    only when its folder at least doubles, a logarithmic number of times.
+    """
+    by_partition, chosen = defaultdict(list), []
+    for location in table.locations():
+        by_partition[partition_of(location)].append(location)
+    for locations in by_partition.values():
+        if len(locations) > max_folders:
+            sized = sorted((Folder(table.spark, path).size(), path) for path in locations)
+            while sized and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                sized.pop()
+            chosen += [path for _, path in sized]
+    if chosen:
+        table.unite(chosen)

@@ -12,13 +12,18 @@ overtakes is refused.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from contextlib import ExitStack
+import time
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgemart.operators.rows import top_per_key
 from lodgemart.sinks.folder import Folder, OwnFolder
 from lodgemart.sinks.layouts import Layout
 
@@ -29,6 +34,10 @@ Batch = int | str | None
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A lookup in a sorted file reads whole pages.
+_ROWS_PER_SORTED_PAGE = 1024
+# What a table with keys stores beside each row.
+_REVISION, REMOVED = "_revision", "_removed"
 
 
 class WriteConflictError(RuntimeError):
@@ -52,22 +61,49 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     next_batch: int = 0
     batch_names: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+
+@dataclass
+class _Written:
+    """A folder that this run wrote, and the time at which it was found replaced."""
+
+    load: OwnFolder
+    replaced_at: float | None = None
+
+
+# By table and folder. Nothing else is ever expired.
+_WRITTEN_IN_THIS_RUN: dict[str, dict[str, _Written]] = defaultdict(dict)
 
 
 class Table:
-    """A stored table. Only writers need to name its ``layout``.
+    """A stored table. Only writers need to name its ``layout`` and ``keys``.
 
     A write records its ``batch`` together with its rows, which lets a caller apply each batch
-    exactly once (see ``has_batch``).
+    exactly once (see ``has_batch``). A table with keys is changed through ``revise``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout | None = None, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
+        self.keys = list(keys)
         self._data = f"{self.path}/data"
         self._versions = Folder(spark, f"{self.path}/versions")
         self._last_seen = _Version()
+        self._pinned = False
+
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Make all checks and reads in a block see one version, and refuse writes that miss it."""
+        self._current()
+        before, self._pinned = self._pinned, True
+        try:
+            yield
+        finally:
+            self._pinned = before
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -78,10 +114,8 @@ class Table:
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [f"{self._data}/{name}" for name in version.folders if _is_in(name, partitions)]
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*paths).to(schema)
+        rows = self._read(version, [name for name in version.folders if _is_in(name, partitions)])
+        return rows.where(~F.col(REMOVED)).drop(_REVISION, REMOVED) if version.keys else rows
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools that read plain Parquet."""
@@ -93,6 +127,23 @@ class Table:
         loads = Folder(self.spark, self._data).names()
         return [f"{self._data}/{load}" for load in loads if load not in used]
 
+    def expire(self, grace: timedelta) -> None:
+        """Remove the folders that this run wrote itself, once they have been replaced for a time.
+
+        The time counts from the first call that finds them replaced, and lets readers finish.
+        """
+        used, now = set(self._current().folders), time.monotonic()
+        own = _WRITTEN_IN_THIS_RUN[self.path]
+        for name in own.keys() - used:
+            if own[name].replaced_at is None:
+                own[name].replaced_at = now
+            if now - own[name].replaced_at >= grace.total_seconds():
+                load, partition = own.pop(name).load, name.partition("/")[2]
+                if partition:
+                    load.remove_part(partition)
+                else:
+                    load.remove()
+
     def partitions(self) -> set[str]:
         """The partitions of a partitioned table that hold rows."""
         return set(map(partition_of, self._current().folders))
@@ -135,20 +186,30 @@ class Table:
         """Add ``rows`` to the table."""
         self._commit(self.stage(rows), batch, keeps=lambda folder: True)
 
+    def revise(self, rows: DataFrame, batch: Batch = None) -> None:
+        """Give some keys a new row each, or none where an optional column ``REMOVED`` is true.
+
+        The rows are appended, and readers take each key's newest, so no stored file is touched.
+        """
+        with self.pinned():
+            marks = {_REVISION: F.lit(self._current().number).cast("long")}
+            marks[REMOVED] = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+            self.append(rows.withColumns(marks).select(*rows.drop(REMOVED).columns, *marks), batch)
+
+    def unite(self, locations: Collection[str]) -> None:
+        """Write the rows of some of the ``locations`` as one load. Readers see no change."""
+        with self.pinned():
+            folders = {location.removeprefix(f"{self._data}/") for location in locations}
+            load = self.stage(self._read(self._current(), sorted(folders)))
+            self._commit(load, None, keeps=lambda folder: folder not in folders)
+
     def stage(self, rows: DataFrame) -> Load:
         """Write rows without showing them to readers. A failed write leaves nothing behind."""
         # The letter keeps Spark from reading an id that happens to look like a number as one.
         folder = OwnFolder(self.spark, self._data, "load=x")
         load = Load(folder, rows.schema.toNullable(), follows=self._current().number)
         try:
-            if self.layout is None:
-                writer = rows.write
-            else:
-                # Rebalancing gives a small partition one file and spreads a large one over tasks.
-                place = {self.layout.name: self.layout.value(), "_writer": self.layout.writer()}
-                balanced = rows.withColumns(place).hint("rebalance", *place).drop("_writer")
-                writer = balanced.write.partitionBy(self.layout.name)
-            writer.mode("append").parquet(load.folder.path)
+            _writer(rows, self.layout).mode("append").parquet(load.folder.path)
         except Exception:
             load.folder.remove()
             raise
@@ -158,9 +219,18 @@ class Table:
         """Make a staged load the whole content of the table."""
         self._commit(load, batch, keeps=lambda folder: False)
 
+    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{name}" for name in folders)).to(schema)
+        if version.keys and len(set(map(partition_of, folders))) < len(folders):
+            values = [name for name in rows.columns if name not in (*version.keys, _REVISION)]
+            return top_per_key(rows, version.keys, [_REVISION, *values]).select(rows.columns)
+        return rows
+
     def _commit(self, load: Load, batch: Batch, keeps: Callable[[str], bool]) -> None:
-        current = self._current()
-        if current.number != load.follows:
+        current = self._latest()
+        if current.number != load.follows or self.has_batch(batch):
             load.folder.remove()
             raise WriteConflictError(f"Another run has written to {self.path}; run this one again")
         kept = list(filter(keeps, current.folders))
@@ -177,11 +247,18 @@ class Table:
             folders=kept + added,
             next_batch=batch + 1 if isinstance(batch, int) else current.next_batch,
             batch_names=current.batch_names + ([batch] if isinstance(batch, str) else []),
+            keys=self.keys,
         )
         self._versions.add_text(_version_file(version.number), json.dumps(asdict(version)))
         self._last_seen = version
+        _WRITTEN_IN_THIS_RUN[self.path].update({folder: _Written(load.folder) for folder in added})
+        if not added:
+            load.folder.remove()
 
     def _current(self) -> _Version:
+        return self._last_seen if self._pinned else self._latest()
+
+    def _latest(self) -> _Version:
         """The highest version. The folder is listed only if another writer has added to it."""
         seen = self._last_seen.number
         if not seen or self._versions.has(_version_file(seen + 1)):
@@ -208,6 +285,18 @@ def partition_of(location: str) -> str:
     return location.rpartition("=")[2]
 
 
+def _writer(rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
+    if layout is None:
+        return rows.write
+    # Rebalancing gives a small partition one file and spreads a large one over tasks.
+    place = {layout.name: layout.value(), "_writer": layout.writer()}
+    balanced = rows.withColumns(place).hint("rebalance", *place).drop("_writer")
+    if layout.order is None:
+        return balanced.write.partitionBy(layout.name)
+    writer = balanced.sortWithinPartitions(layout.name, layout.order).write.partitionBy(layout.name)
+    return writer.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE)
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -7,7 +7,7 @@ from lodgemart.entities.chats import product_conversations
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import union_all
 from lodgemart.sinks.layouts import ID_BLOCK, by_id_block
-from lodgemart.sinks.merge import compact, stored_for
+from lodgemart.sinks.merge import stored_for
 from lodgemart.sinks.scratch import materialized
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read, read_stream
@@ -42,15 +42,13 @@ def stream_chat_join(
             first_batch = F.min("batch").alias("batch")
             with materialized(related.groupBy(_RECORD).agg(first_batch)) as firsts:
                 table.append(_completed_in(firsts, batch), batch)
-        compact(arrivals)
-        compact(table)
 
     conversations = read_stream(spark, source, "attendance_conversations")
     sides = [
         product_conversations(conversations, read(spark, source, "code_lists")),
         read_stream(spark, source, "attendances"),
     ]
-    return follow(union_all(sides), table, match, poll_seconds)
+    return follow(union_all(sides), table, match, poll_seconds, state=[arrivals])
 
 
 def _completed_in(firsts: DataFrame, batch: int) -> DataFrame:

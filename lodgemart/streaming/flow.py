@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lodgemart.entities.flow import is_finished_run, is_sent_message, product_use, widest_use
 from lodgemart.functions.dates import month_of
 from lodgemart.operators.sessions import session_fragments, unite_sessions
-from lodgemart.sinks.layouts import by_month
-from lodgemart.sinks.merge import merge
+from lodgemart.sinks.layouts import COMPANY_BUCKETS, by_hash, by_month
+from lodgemart.sinks.merge import upsert
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read, read_stream
 from lodgemart.streaming.runner import follow
@@ -26,12 +26,13 @@ def stream_flow_activation(
 
     An event counts for the companies that its organization served when the job was started.
     """
-    table = Table(spark, f"{target}/flow_activations")
+    layout = by_hash("company_id", COMPANY_BUCKETS)
+    table = Table(spark, f"{target}/flow_activations", layout, keys=["company_id", "product"])
     organizations = read(spark, source, "organizations")
 
     def widen(events: DataFrame, batch: int) -> None:
         uses = product_use(events, organizations).where(F.col("company_id").isNotNull())
-        merge(table, uses, widest_use, batch)
+        upsert(table, uses, widest_use, batch)
 
     events = read_stream(spark, source, "flow_events").where(F.col("created_at").isNotNull())
     return follow(events, table, widen, poll_seconds)

@@ -7,8 +7,8 @@ from lodgemart.entities.companies import is_main_account
 from lodgemart.entities.reservations import is_tracked, priced, sales, sold_by_bot
 from lodgemart.functions.aggregates import sum_if
 from lodgemart.functions.dates import day_of
-from lodgemart.operators.rows import sums_by, top_per_key
-from lodgemart.sinks.layouts import ID_BLOCK, by_id_block, by_month
+from lodgemart.operators.rows import sums_by
+from lodgemart.sinks.layouts import COMPANY_BUCKETS, ID_BLOCK, by_hash, by_id_block, by_month
 from lodgemart.sinks.merge import append_new, merge
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read_stream
@@ -53,7 +53,7 @@ def stream_reservation_dedup(
     """Land the reservations without the rows that were delivered before, however long ago.
 
     Only exact copies are removed. Versions of a reservation that differ anywhere all stay.
-    The table is stored in blocks of ``id_block`` ids, and a batch is compared with its own alone.
+    The table is sorted in blocks of ``id_block`` ids, and a batch reads the pages of its own ids.
     """
     table = Table(spark, f"{target}/landed_reservations", by_id_block("reservation_id", id_block))
 
@@ -70,7 +70,8 @@ def stream_latest_booking_engine(
 
     The booking time decides which sale is the latest, not the order of arrival.
     """
-    table = Table(spark, f"{target}/current_booking_engines")
+    layout = by_hash("company_id", COMPANY_BUCKETS)
+    table = Table(spark, f"{target}/current_booking_engines", layout, keys=["company_id"])
     latest = F.max(F.struct("reservation_date", "reservation_id", "booking_engine"))
     companies = (
         sales(read_stream(spark, source, "reservations").where(F.col("company_id").isNotNull()))
@@ -83,15 +84,11 @@ def stream_latest_booking_engine(
         )
     )
 
-    def newest(versions: DataFrame) -> DataFrame:
-        # A company's number of sales only grows, so the version with the most is the current one.
-        order = ["sales", "has_pixel", "last_reservation_date", "booking_engine"]
-        return top_per_key(versions, ["company_id"], order).select(versions.columns)
+    def store(changed: DataFrame, _batch: int) -> None:
+        # A batch that comes again is written again: it has the same rows, and rebuilds the state.
+        table.revise(changed)
 
-    def upsert(changed: DataFrame, _batch: int) -> None:
-        merge(table, changed, newest)
-
-    return follow(companies, table, upsert, poll_seconds, mode="update")
+    return follow(companies, table, store, poll_seconds, mode="update")
 
 
 def stream_pixel_coverage(

@@ -1,11 +1,16 @@
 """Run a stream into a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from lodgemart.sinks.merge import compact
 from lodgemart.sinks.table import Table
 
+# How long a reader has to finish with files that a stream has replaced.
+GRACE_PERIOD = timedelta(hours=1)
+
 
 def follow(
     stream: DataFrame,
@@ -13,16 +18,34 @@ def follow(
     apply: Callable[[DataFrame, int], None],
     poll_seconds: int | None,
     mode: str = "append",
+    state: Sequence[Table] = (),
 ) -> DataFrame:
     """Pass each batch and its number to ``apply``, and return the table's rows at the end.
 
     Without ``poll_seconds`` the stream ends once the waiting rows are in; with it, only when its
     query is stopped. Progress is kept inside the table's folder. After a stop, the unfinished
     batch comes again with the same rows and number, so ``apply`` must be safe to repeat.
+
+    After each batch the table and those that hold its ``state`` are compacted where they need it,
+    and what the stream wrote and replaced over ``GRACE_PERIOD`` ago is removed.
     """
+
+    def take(rows: DataFrame, batch: int) -> None:
+        # Raw rows are read for their keys and for their values; finished aggregates only once.
+        if mode == "append":
+            rows.persist()
+        try:
+            with table.pinned():
+                apply(rows, batch)
+        finally:
+            rows.unpersist()
+        for stored in (*state, table):
+            compact(stored)
+            stored.expire(GRACE_PERIOD)
+
     writer = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(apply)
+        .foreachBatch(take)
         .option("checkpointLocation", f"{table.path}/checkpoint")
     )
     if poll_seconds is None:

@@ -10,10 +10,10 @@ from lodgemart.entities.usage import (
     dated_rows,
 )
 from lodgemart.operators.rows import sums_by
-from lodgemart.sinks.layouts import by_hash
-from lodgemart.sinks.merge import compact, replace_keys
+from lodgemart.sinks.layouts import COMPANY_BUCKETS, by_hash
+from lodgemart.sinks.merge import stored_for
 from lodgemart.sinks.scratch import materialized
-from lodgemart.sinks.table import Table
+from lodgemart.sinks.table import REMOVED, Table
 from lodgemart.sources import Source, read_stream
 from lodgemart.streaming.runner import follow
 
@@ -25,29 +25,33 @@ def stream_channel_activation(
     source: Source,
     target: str,
     poll_seconds: int | None = None,
-    buckets: int = 16,
+    buckets: int = COMPANY_BUCKETS,
 ) -> DataFrame:
     """Keep the day of each company's seventh web, WhatsApp and voice conversation current.
 
     A late row or a correction can move an activation either way or withdraw it, so all counts are
-    kept in ``channel_counts``, divided into ``buckets`` by company. A company's history is read
+    kept in ``channel_counts``, sorted by company in ``buckets``. A company's history is read
     again only if the channel is not activated yet or a new count is dated by its activation.
     """
-    counts = Table(spark, f"{target}/channel_counts", by_hash("company_id", buckets))
-    table = Table(spark, f"{target}/channel_activations")
+    layout = by_hash("company_id", buckets)
+    counts = Table(spark, f"{target}/channel_counts", layout)
+    table = Table(spark, f"{target}/channel_activations", layout, keys=_KEY)
 
     def revise(daily: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            return
         news = _channel_counts(daily)
         if not counts.has_batch(batch):
             counts.append(sums_by(news, *_KEY, "grouped_date"), batch)
         with materialized(_affected(news, table)) as affected:
-            history = counts.read(counts.partitions_of(affected)).join(affected, _KEY)
-            replace_keys(table, _KEY, affected, _activations(history), batch)
-        compact(counts)
+            history = stored_for(counts, "company_id", affected).join(affected, _KEY, "semi")
+            revised = affected.join(_activations(history), _KEY, "left")
+            revised = revised.withColumn(REMOVED, F.col("activation_date").isNull())
+            table.revise(revised.where(F.col("stored") | ~F.col(REMOVED)).drop("stored"), batch)
 
     needed = ["company_id", "grouped_date", *map(counter, ACTIVATION_CHANNELS)]
     stream = dated_rows(read_stream(spark, source, "daily_indicators")).select(needed)
-    return follow(stream, table, revise, poll_seconds)
+    return follow(stream, table, revise, poll_seconds, state=[counts])
 
 
 def _channel_counts(daily: DataFrame) -> DataFrame:
@@ -59,11 +63,16 @@ def _channel_counts(daily: DataFrame) -> DataFrame:
 
 
 def _affected(news: DataFrame, activations: Table) -> DataFrame:
+    """The keys whose activation the news may change, and whether they have a ``stored`` one."""
     earliest = news.groupBy(_KEY).agg(F.min("grouped_date").alias("earliest"))
     if not activations.exists():
-        return earliest.select(_KEY)
+        return earliest.select(*_KEY, F.lit(False).alias("stored"))
     settled = F.coalesce(F.col("activation_date") < F.col("earliest"), F.lit(False))
-    return earliest.join(activations.read(), _KEY, "left").where(~settled).select(_KEY)
+    return (
+        earliest.join(stored_for(activations, "company_id", news), _KEY, "left")
+        .where(~settled)
+        .select(*_KEY, F.col("activation_date").isNotNull().alias("stored"))
+    )
 
 
 def _activations(counts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams end up with their statement's rows, whatever the arrival order and wherever they stop."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
 from time import sleep
 
@@ -11,6 +12,7 @@ from lodgemart import streaming
 from lodgemart.sinks.folder import Folder
 from lodgemart.sinks.table import Table
 from lodgemart.sources import read_stream
+from lodgemart.streaming import runner
 from lodgemart.streaming.flow import SESSION_GAP
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.messy import messy_tables
@@ -113,7 +115,8 @@ def test_a_late_event_finds_a_session_that_ends_months_later_and_spares_other_mo
     assert may_files and table.read({"2025-05-01"}).inputFiles() == may_files
 
 
-def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, inbox, tmp_path):
+def test_a_polling_stream_takes_new_files_and_expires_its_own(spark, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "GRACE_PERIOD", timedelta(0))
     deliver(inbox, "reservations", [booking("a", "2025-01-01", "1")])
     source = {"reservations": read_stream(spark, str(inbox), "reservations")}
     with ThreadPoolExecutor(1) as pool:
@@ -130,6 +133,7 @@ def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, inbox, tmp_
         finally:
             query.stop()
     assert_rows(job.result(), [("a", day("2025-01-01"), 2, None, 3.0)])
+    assert Table(spark, tmp_path / "daily_reservations").unused_locations() == []
 
 
 def test_a_table_that_does_not_stream_is_refused(spark, tmp_path):

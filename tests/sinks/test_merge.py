@@ -1,9 +1,13 @@
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from lodgemart.operators.rows import sums_by
 from lodgemart.sinks.layouts import by_id_block
-from lodgemart.sinks.merge import append_new, compact, merge, replace_keys
-from lodgemart.sinks.table import Table
+from lodgemart.sinks.merge import append_new, compact, merge, replace_keys, upsert
+from lodgemart.sinks.table import REMOVED, Table, WriteConflictError
 from tests.support.compare import assert_rows
 
 
@@ -53,3 +57,52 @@ def test_compacting_keeps_the_rows_and_the_batch_number(spark, table):
     compact(table, max_folders=2)
     assert_rows(table.read(), before)
     assert len(table.locations()) == 3 and table.next_batch() == 3
+
+
+@pytest.mark.parametrize(
+    ("write", "expected"),
+    [
+        (lambda table, rows: merge(table, rows, added, 1), [(1, 11)]),
+        (lambda table, rows: merge(table, rows, added), [(1, 11)]),
+        (lambda table, rows: replace_keys(table, ["id"], rows, rows, 1), [(1, 10)]),
+        (lambda table, rows: append_new(table, "id", rows), [(1, 1), (1, 10)]),
+    ],
+)
+def test_a_write_that_is_overtaken_after_its_check_is_refused(spark, tmp_path, write, expected):
+    ours, theirs = (Table(spark, tmp_path, by_id_block("id")) for _ in range(2))
+    ours.replace(amounts(spark, (1, 1)), batch=0)
+
+    def overtaken(rows):
+        write(theirs, rows)
+        return theirs.partitions_of(rows)
+
+    ours.partitions_of = overtaken
+    with pytest.raises(WriteConflictError):
+        write(ours, amounts(spark, (1, 10)))
+    assert_rows(ours.read(), expected)
+
+
+def test_revisions_and_removals_outlast_compaction_which_spares_the_large_load(spark, tmp_path):
+    table = Table(spark, tmp_path, by_id_block("id"), keys=["id"])
+    upsert(table, spark.range(20_000).withColumn("amount", F.col("id")), added)
+    (large,) = table.locations()
+    for _ in range(2):
+        upsert(table, amounts(spark, (1, -5)), added)
+    table.revise(amounts(spark, (2, None)).withColumn(REMOVED, F.lit(True)))
+    for _ in range(2):
+        assert_rows(Table(spark, tmp_path).read().where("id < 4"), [(0, 0), (1, -9), (3, 3)])
+        compact(table, max_folders=2)
+    assert len(table.locations()) == 2 and large in table.locations()
+
+
+def test_only_what_this_run_wrote_and_replaced_expires_and_only_after_the_grace(spark, table):
+    foreign = Path(table.path, "data", "load=of-another-run")
+    foreign.mkdir()
+    before = set(table.locations())
+    merge(table, amounts(spark, (1, 5)), added)
+    (replaced,) = map(Path, before - set(table.locations()))
+    table.expire(timedelta(hours=1))
+    assert replaced.exists()
+    table.expire(timedelta(0))
+    assert not replaced.exists() and foreign.exists()
+    assert_rows(table.read(), [(1, 105), (2, None), (11, 300), (None, 400)])

@@ -25,6 +25,15 @@ def booking(company_id, time, price, **others):
     return {"reservation_id": 1, "company_id": company_id, **booked, **others}
 
 
+def chats(*rows):
+    """Both chat tables, from an attendance id, company, channel id and time per conversation."""
+    starts = [(number, time and at(time)) for number, *_, time in rows]
+    return {
+        "attendances": records("attendance_id created_at", *starts),
+        "attendance_conversations": records("attendance_id company_id contact_channel_id", *rows),
+    }
+
+
 def arrow_table(table, rows):
     return pa.Table.from_pylist(rows, schema=to_arrow_schema(SCHEMAS[table]))
 
