@@ -3,47 +3,76 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart.entities.contracts import CHURN_SPAN
 from lodgemart.jobs import JOBS
-from lodgemart.loads.periods import OverlapError, Period
+from lodgemart.loads.periods import Period
 from lodgemart.plans.refresh import RefreshError
 from lodgemart.quality.values import BadValuesError
 from lodgemart.session import build_session
-from lodgemart.sinks.table import Table
+from lodgemart.sinks.table import Table, WriteConflictError
 from lodgemart.sources import Source, catalog_source
 from lodgemart.sources.reader import SchemaMismatchError
 
 log = logging.getLogger(__name__)
 
+
+class _Names(argparse.Action):
+    """Reads ``NAME=DATABASE.NAME`` arguments into a mapping."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes arguments of the form {self.metavar}")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 _CATALOG_PREFIX = "catalog:"
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_NAMES = {"action": _Names, "nargs": "+", "metavar": "NAME=DATABASE.NAME"}
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date: _DAY,
+    date | None: _DAY,
     int | None: {"type": int},
     str | None: {},
     Sequence[Period]: {"type": Period.parse, "nargs": "+", "metavar": "[SINCE]..[BEFORE]"},
+    Mapping[str, str] | None: _NAMES,
+}
+# The cutoff that goes with a run date. Predictions start then, and studies of churn end then.
+CUTOFFS: dict[str, Callable[[date], date]] = {
+    "churn_risk_model": lambda run_date: run_date,
+    "next_channel_recommendation": lambda run_date: run_date,
+    "reservation_forecast": lambda run_date: run_date - timedelta(days=run_date.weekday()),
+    "churn_by_channel_use": lambda run_date: run_date - CHURN_SPAN,
+    "product_effect_on_churn": lambda run_date: run_date - CHURN_SPAN,
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, print its first rows and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    name, source = options.pop("job"), options.pop("source")
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    name, source, tables = (options.pop(option) for option in ("job", "source", "tables"))
+    if tables and not source.startswith(_CATALOG_PREFIX):
+        parser.error(f"--tables needs --source {_CATALOG_PREFIX}[DATABASE]")
+    if name in CUTOFFS:
+        usual_cutoff = CUTOFFS[name](options.pop("run_date"))
+        options["cutoff"] = options["cutoff"] or usual_cutoff
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lodgemart").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session(f"lodgemart {name}")
     if source.startswith(_CATALOG_PREFIX):
-        source = catalog_source(spark, source.removeprefix(_CATALOG_PREFIX))
+        source = catalog_source(spark, source.removeprefix(_CATALOG_PREFIX), tables)
     try:
         _run(spark, JOBS[name], source, **options).show(truncate=40)
-    except (RefreshError, BadValuesError, SchemaMismatchError, OverlapError) as error:
+    except (RefreshError, BadValuesError, SchemaMismatchError, WriteConflictError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -68,15 +97,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument(
-        "--source", required=True, help=f"folder of the source tables, or {_CATALOG_PREFIX}DATABASE"
-    )
-    command.add_argument("--target", required=True, help="folder for the resulting tables")
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name != "target" and parameter.annotation in _OPTION_KINDS:
-            command.add_argument(
+    add, parameters = command.add_argument, inspect.signature(job).parameters
+    add("--source", required=True, help=f"folder of the tables, or {_CATALOG_PREFIX}[DATABASE]")
+    add("--tables", help="catalog names of source tables that lie elsewhere", **_NAMES)
+    add("--target", required=True, help="folder for the resulting tables")
+    if "run_date" in parameters or "cutoff" in parameters:
+        add("--run-date", default=datetime.now(UTC).date(), help="default: today (UTC)", **_DAY)
+    if "cutoff" in parameters:
+        add("--cutoff", help="default: follows the run date", **_DAY)
+    for name, parameter in parameters.items():
+        if name not in ("target", "run_date", "cutoff") and parameter.annotation in _OPTION_KINDS:
+            add(
                 f"--{name.replace('_', '-')}",
-                default=datetime.now(UTC).date() if name == "run_date" else parameter.default,
+                default=parameter.default,
                 help="default: %(default)s",
                 **_OPTION_KINDS[parameter.annotation],
             )

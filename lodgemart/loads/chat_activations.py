@@ -13,11 +13,13 @@ from lodgemart.entities.chats import (
     with_start_times,
 )
 from lodgemart.functions.dates import day_of
-from lodgemart.loads.periods import Period, pending
+from lodgemart.loads.ledger import apply_unseen
+from lodgemart.loads.periods import Period
 from lodgemart.operators.joins import within_range_of
-from lodgemart.sinks.merge import merge
+from lodgemart.sinks.layouts import COMPANY_BUCKETS, by_hash
+from lodgemart.sinks.merge import compact, upsert
 from lodgemart.sinks.scratch import target_or_scratch
-from lodgemart.sinks.table import Batch, Table
+from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read
 
 # Newest first, so that the table knows the current customers before the history is complete.
@@ -36,33 +38,36 @@ def chat_activation_merge(
 ) -> DataFrame:
     """Build each company's chat activation days and chat counts, one period at a time.
 
-    Periods that the table has already are skipped, so a run that stopped is simply started again.
-    A later run needs to name only its new periods. Overlapping ones are refused.
+    The attendances that started in a period are one delivery. Every chat counts once, so
+    deliveries may overlap and come again, and a late chat of any age is taken when it appears.
     """
-    table = Table(spark, f"{target_or_scratch(spark, target)}/chat_activations")
+    path = f"{target_or_scratch(spark, target)}/chat_activations"
+    table = Table(spark, path, by_hash("company_id", COMPANY_BUCKETS), ["company_id", "product"])
     conversations = product_conversations(
         read(spark, source, "attendance_conversations"), read(spark, source, "code_lists")
     )
     attendances = read(spark, source, "attendances")
-    for period in pending(table, periods):
-        merge_attendances(table, period.select(attendances), conversations, str(period))
+    for period in periods:
+        merge_attendances(table, period.select(attendances), conversations)
+    compact(table)
     # A single web chat is stored, since a later batch may bring the second, but it is not shown.
     return table.read().where((F.col("product") != WEB_CHAT_PRODUCT) | (F.col("attendances") > 1))
 
 
-def merge_attendances(
-    table: Table, attendances: DataFrame, conversations: DataFrame, batch: Batch
-) -> None:
-    """Add a batch of attendances that no other batch holds, without reading those."""
-    news = (
+def merge_attendances(table: Table, attendances: DataFrame, conversations: DataFrame) -> None:
+    """Add the chats of a delivery that are new, without reading earlier deliveries."""
+
+    def add(news: DataFrame, batch: int) -> None:
+        counted = news.withColumnRenamed("copies", "attendances")
+        upsert(table, _combined(counted), _combined, batch)
+
+    chats = (
         with_start_times(within_range_of(conversations, attendances, "attendance_id"), attendances)
-        .groupBy("company_id", chat_product().alias("product"))
-        .agg(
-            day_of(F.min("created_at")).alias("activation_date"),
-            F.count_distinct("attendance_id").alias("attendances"),
-        )
+        .withColumns({"product": chat_product(), "activation_date": day_of("created_at")})
+        .select("attendance_id", "company_id", "product", "activation_date")
+        .distinct()
     )
-    merge(table, news, _combined, batch)
+    apply_unseen(table, chats.withColumn("copies", F.lit(1).cast("long")), "attendance_id", add)
 
 
 def _combined(activations: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.entities.reservations import sales_by
+from lodgemart.entities.reservations import sales
 from lodgemart.functions.dates import day_of
-from lodgemart.loads.periods import Period, pending
+from lodgemart.loads.ledger import apply_unseen
+from lodgemart.loads.periods import Period
 from lodgemart.operators.rows import sums_by
 from lodgemart.sinks.layouts import by_value
 from lodgemart.sinks.merge import merge
@@ -28,26 +29,34 @@ def daily_sales_late_refresh(
 ) -> DataFrame:
     """Bring the table ``daily_sales`` up to date, rewriting only the days that new sales touch.
 
-    Each period of recording time is one load. Those that the table has already are skipped, and
-    overlapping ones are refused. ``load_number`` names the last load that touched a day.
+    The rows recorded in a period are one delivery. Only sales that no earlier delivery held are
+    added, so deliveries may overlap and come again. Exact copies count as often as one delivery
+    holds them. ``load_number`` names the last load that brought a day something new.
     """
     table = Table(spark, f"{target_or_scratch(spark, target)}/daily_sales", by_value("day"))
     reservations = read(spark, source, "reservations")
-    for period in pending(table, periods):
-        add_sales(table, period.select(reservations), str(period))
+    for period in periods:
+        add_sales(table, period.select(reservations))
     return table.read()
 
 
-def add_sales(table: Table, reservations: DataFrame, batch: str) -> None:
-    """Add one load's sales to the stored totals of their days. Earlier loads are not read again."""
-    load_number = len(table.batch_names()) + 1
+def add_sales(table: Table, reservations: DataFrame) -> None:
+    """Add the sales of a delivery that are new to the stored totals of their days."""
 
-    def stamped(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("load_number", F.lit(load_number))
+    def add(news: DataFrame, batch: int) -> None:
+        def combined(totals: DataFrame) -> DataFrame:
+            sums = sums_by(totals.drop("load_number"), "day", "company_id")
+            return sums.withColumn("load_number", F.lit(batch + 1))
 
-    def combined(totals: DataFrame) -> DataFrame:
-        return stamped(sums_by(totals.drop("load_number"), "day", "company_id"))
+        amounts = news.select("day", "company_id", "copies", F.col("copies") * F.col("price"))
+        merge(table, combined(amounts.toDF("day", "company_id", "sales", "revenue")), combined, batch)
 
-    dated = reservations.where(F.col("reservation_date").isNotNull())
-    news = sales_by(dated, day_of("reservation_date").alias("day"), "company_id")
-    merge(table, stamped(news), combined, batch)
+    columns = reservations.columns
+    content = F.xxhash64(*columns, *map(F.isnull, columns)).alias("content")
+    delivery = (
+        sales(reservations.where(F.col("reservation_date").isNotNull()))
+        .withColumn("day", day_of("reservation_date"))
+        .groupBy("reservation_id", content, "day", "company_id", "price")
+        .agg(F.count("*").alias("copies"))
+    )
+    apply_unseen(table, delivery, "reservation_id", add)

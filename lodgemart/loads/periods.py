@@ -1,7 +1,5 @@
 """Stretches of time by which a source is loaded in steps."""
 
-import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -10,13 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import start_of
-from lodgemart.sinks.table import Table
-
-log = logging.getLogger(__name__)
-
-
-class OverlapError(ValueError):
-    """Two periods share a day, so loading both would count its rows twice."""
 
 
 @dataclass(frozen=True)
@@ -35,11 +26,6 @@ class Period:
     def __repr__(self) -> str:
         return f"{self.since or ''}..{self.before or ''}"
 
-    def overlaps(self, other: Self) -> bool:
-        """Whether the two periods share a day."""
-        later_start = max(self.since or date.min, other.since or date.min)
-        return later_start < min(self.before or date.max, other.before or date.max)
-
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``created_at`` lies in the period. A null time is older than any other."""
         created_at = F.col("created_at")
@@ -48,20 +34,3 @@ class Period:
         if self.before is not None:
             rows = rows.where(created_at.isNull() | (created_at < start_of(self.before)))
         return rows
-
-
-def pending(table: Table, periods: Sequence[Period]) -> list[Period]:
-    """The periods that the table has not recorded as batches yet.
-
-    Raises ``OverlapError`` if one of them overlaps another or a recorded one. A period is loaded
-    only once, so a table that is to keep growing needs periods that have ended.
-    """
-    loaded = [Period.parse(name) for name in table.batch_names()]
-    missing = [period for period in dict.fromkeys(periods) if period not in loaded]
-    if skipped := [period for period in periods if period in loaded]:
-        log.warning("Skipping %s, which %s has already", skipped, table.path)
-    for position, period in enumerate(missing):
-        for other in loaded + missing[:position]:
-            if period.overlaps(other):
-                raise OverlapError(f"The period {period} overlaps {other} in {table.path}")
-    return missing

@@ -17,13 +17,13 @@ COLUMNS = {
 
 
 def channel_activation_dates(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the day on which each company's web, WhatsApp and voice conversations reached seven.
 
     The first such day stands, even if a correction takes the total below seven again.
     """
-    return MART.publish(spark, source, target)
+    return MART.publish(spark, source, target, database=database)
 
 
 def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:

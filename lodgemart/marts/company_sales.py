@@ -13,14 +13,18 @@ from lodgemart.sources import Source, read
 
 
 def sales_by_company(
-    spark: SparkSession, source: Source, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish every company's total, 30-day and 90-day sales, pixel use and latest engine.
 
     Sales dated after the run date count as recent. A company without sales has zeros, but a null
     overall value. A company that is listed twice has its figures doubled.
     """
-    return MART.publish(spark, source, target, run_date)
+    return MART.publish(spark, source, target, run_date, database)
 
 
 def build(spark: SparkSession, source: Source, run_date: date) -> DataFrame:

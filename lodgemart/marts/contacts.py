@@ -12,13 +12,15 @@ from lodgemart.operators.joins import fan_out_join
 from lodgemart.sources import Source, read
 
 
-def contact_directory(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def contact_directory(
+    spark: SparkSession, source: Source, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the enabled companies with their phone numbers and Flow organization.
 
     A company has one row for every time an active organization lists it, and one without a name
     if none does.
     """
-    return MART.publish(spark, source, target)
+    return MART.publish(spark, source, target, database=database)
 
 
 def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:

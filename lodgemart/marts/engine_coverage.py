@@ -17,7 +17,7 @@ UNKNOWN_ENGINE = "Não identificado"
 
 
 def booking_engine_coverage(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish each engine's tracked reservations, the companies behind them and the amount sold.
 
@@ -25,7 +25,7 @@ def booking_engine_coverage(
     reservations twice. The row of an engine lists all its company ids; where that outgrows a
     single value, use ``booking_engine_companies``, which has a row for each.
     """
-    return MART.publish(spark, source, target)
+    return MART.publish(spark, source, target, database=database)
 
 
 def booking_engine_companies(spark: SparkSession, source: Source) -> DataFrame:

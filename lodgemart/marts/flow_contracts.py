@@ -12,13 +12,13 @@ from lodgemart.sources import Source, read
 
 
 def live_flow_contracts(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the paying contracts whose Flow subscription is running on a known plan.
 
     The flags decide what is running; a churn time alone excludes nothing.
     """
-    return MART.publish(spark, source, target)
+    return MART.publish(spark, source, target, database=database)
 
 
 def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:

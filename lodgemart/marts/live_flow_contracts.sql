@@ -3,4 +3,5 @@ SELECT company_id, name AS flow_plan_name, approved_at AS flow_approved_at, chur
 FROM contracts
 JOIN flow_contracts USING (flow_contract_id)
 JOIN code_lists ON code_id = pricing_plan_id AND kind = 'plan'
-WHERE [approved, churn, has_flow, ifnull(churned, 'false')] = ['true', 'false', 'true', 'false']
+WHERE approved = 'true' AND churn = 'false' AND has_flow = 'true'
+    AND ifnull(churned, 'false') = 'false'

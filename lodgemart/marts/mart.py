@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.defaults import RUN_DATE
-from lodgemart.sinks.publish import Draft, draft, round_doubles
+from lodgemart.sinks.catalog import point_view
+from lodgemart.sinks.publish import Draft, draft
 from lodgemart.sinks.scratch import target_or_scratch
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source
@@ -31,20 +32,27 @@ class Mart:
 
     def draft(self, spark: SparkSession, source: Source, target: str, run_date: date) -> Draft:
         """Build and write the mart, ready to replace its table."""
-        # Amounts are sorted as they are published, so that ties in cents fall to the next column.
-        rows = round_doubles(self.build(spark, source, run_date))
-        return draft(self._sorted(rows), self.table(spark, target))
+        return draft(self.build(spark, source, run_date), self.table(spark, target))
+
+    def view_in(self, database: str | None) -> str | None:
+        """The mart's name in a catalog database, if one is given."""
+        return database and f"{database}.{self.name}"
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
-        """The published rows in order; a scan alone takes the sorted files in any sequence."""
+        """The published rows in order. They are stored in none, since a scan would not keep it."""
         return self._sorted(self.table(spark, target).read())
 
     def publish(
-        self, spark: SparkSession, source: Source, target: str | None, run_date: date = RUN_DATE
+        self,
+        spark: SparkSession,
+        source: Source,
+        target: str | None,
+        run_date: date = RUN_DATE,
+        database: str | None = None,
     ) -> DataFrame:
-        """Replace the mart's table, log its row count and return its rows."""
+        """Replace the mart's table and its view in ``database``, and return its rows."""
         target = target_or_scratch(spark, target)
-        self.draft(spark, source, target, run_date).release()
+        release(self.draft(spark, source, target, run_date), self.view_in(database))
         return self.read(spark, target)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
@@ -53,3 +61,18 @@ class Mart:
         # The last term lets rows that tie in all sort columns be divided among tasks.
         order = [direction(column) for column, direction in self.order.items()]
         return rows.orderBy(*order, F.spark_partition_id())
+
+
+def release(written: Draft, view: str | None) -> int:
+    """Publish a written mart, point its catalog view at it, and return its number of rows.
+
+    Of this run's earlier publications under a view, only the last stays for readers to finish.
+    """
+    if view and written.table.exists():
+        # The view lags behind if the table was last published without it.
+        point_view(view, written.table)
+        written.table.expire(timedelta(0))
+    row_count = written.release()
+    if view:
+        point_view(view, written.table)
+    return row_count

@@ -29,14 +29,14 @@ FLAGS = {
 
 
 def pre_churn_channel_profile(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish, per churned contract, the channels and human service of the 90 days before it.
 
     The measures are the company's: with several churned contracts the windows are pooled, a day in
     two of them counts twice, and every contract shows the same. They are null without any rows.
     """
-    return MART.publish(spark, source, target)
+    return MART.publish(spark, source, target, database=database)
 
 
 def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:

@@ -10,8 +10,14 @@ profile AS (
         sum(count_site)::BIGINT AS count_chatweb,
         sum(count_whatsapp)::BIGINT AS count_whatsapp,
         ifnull(sum(count_site), 0) > 0 AS active_chatweb,
-        ifnull(sum(COLUMNS('count_(whatsapp|instagram|facebook|email)')), 0) > 0 AS "active_\1",
-        ifnull(sum(COLUMNS('count_(voice|booking|expedia|tiktok)')), 0) > 0 AS "active_\1",
+        ifnull(sum(count_whatsapp), 0) > 0 AS active_whatsapp,
+        ifnull(sum(count_instagram), 0) > 0 AS active_instagram,
+        ifnull(sum(count_facebook), 0) > 0 AS active_facebook,
+        ifnull(sum(count_email), 0) > 0 AS active_email,
+        ifnull(sum(count_voice), 0) > 0 AS active_voice,
+        ifnull(sum(count_booking), 0) > 0 AS active_booking,
+        ifnull(sum(count_expedia), 0) > 0 AS active_expedia,
+        ifnull(sum(count_tiktok), 0) > 0 AS active_tiktok,
         count(DISTINCT grouped_date) FILTER (served) AS has_human_attendance_days
     FROM pair
     GROUP BY company_id

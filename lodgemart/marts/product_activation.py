@@ -15,7 +15,7 @@ from lodgemart.sources import Source, read
 
 
 def product_first_activation(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish each company's first day on each of six products, with its contract and country.
 
@@ -23,7 +23,7 @@ def product_first_activation(
     The contract is the first one that the company names. Unknown and null company ids keep their
     rows, and a company that is listed twice has each row twice.
     """
-    return MART.publish(spark, source, target)
+    return MART.publish(spark, source, target, database=database)
 
 
 def build(spark: SparkSession, source: Source, _run_date: date) -> DataFrame:

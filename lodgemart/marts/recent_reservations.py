@@ -15,14 +15,18 @@ MONTHS = 3
 
 
 def reservations_last_3_months(
-    spark: SparkSession, source: Source, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish each company's reservations and human and bot revenue of the last three months.
 
     These are calendar months, although the published column names say 90 days, and bookings
     dated after the run date count. No price limit applies. A sum without any price is null.
     """
-    return MART.publish(spark, source, target, run_date)
+    return MART.publish(spark, source, target, run_date, database)
 
 
 def build(spark: SparkSession, source: Source, run_date: date) -> DataFrame:

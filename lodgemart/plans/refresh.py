@@ -1,6 +1,6 @@
 """The daily run: build all marts and replace their tables in a fixed order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 
@@ -19,13 +19,12 @@ from lodgemart.marts import (
     product_activation,
     recent_reservations,
 )
-from lodgemart.marts.mart import Mart
+from lodgemart.marts.mart import Mart, release
 from lodgemart.operators.rows import union_all
 from lodgemart.quality.values import source_value_validation
-from lodgemart.sinks.catalog import point_view
 from lodgemart.sinks.publish import Draft
 from lodgemart.sinks.scratch import target_or_scratch
-from lodgemart.sources import SCHEMAS, Source
+from lodgemart.sources import SCHEMAS, Source, catalog_source
 from lodgemart.sources.reader import check_schemas
 
 MARTS = (
@@ -57,28 +56,57 @@ def refresh_all_marts(
     strict: bool = False,
     database: str | None = None,
     start_at: str | None = None,
+    views: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Build and publish all eight marts in order, and report the row count of each.
 
     Nothing is published if a source lacks a column or, with ``strict``, holds any value that
-    fails validation. With a ``database``, each mart is also a view of its name there.
+    fails validation. With a ``database``, each mart is also a view of its name there. ``views``
+    gives single marts another database and name.
 
     Raises ``RefreshError`` at the first mart that fails. Running again needs no cleanup, and
     naming that mart as ``start_at`` keeps the ones before it instead of rebuilding them.
     """
     names = [mart.name for mart in MARTS]
-    if start_at not in (None, *names):
-        raise ValueError(f"{start_at} is none of the marts {', '.join(names)}")
+    for named in (start_at, *(views or ())):
+        if named not in (None, *names):
+            raise ValueError(f"{named} is none of the marts {', '.join(names)}")
     remaining = MARTS[names.index(start_at) :] if start_at else MARTS
 
     target = target_or_scratch(spark, target)
     check_schemas(spark, source, list(SCHEMAS), exact_types=False)
     if strict:
         source_value_validation(spark, source, target, strict=True)
-    refresh(spark, source, target, run_date, remaining, database=database)
+    refresh(spark, source, target, run_date, remaining, database=database, views=views)
     return publication_status(spark, target).drop("published")
 
 
+def refresh_named_marts(
+    spark: SparkSession,
+    tables: Mapping[str, str],
+    views: Mapping[str, str],
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Refresh from catalog tables to catalog views, which may all lie in different databases.
+
+    ``tables`` names each source as ``catalog_source`` takes it, and ``views`` names each mart.
+    Reports each mart's ``target_database`` and the ``row_count`` that readers of its name get.
+    """
+    if unnamed := [mart.name for mart in MARTS if mart.name not in views]:
+        raise ValueError(f"No view is named for {', '.join(unnamed)}")
+    refresh_all_marts(spark, catalog_source(spark, tables=tables), target, run_date, views=views)
+    return union_all(
+        spark.table(views[mart.name]).select(
+            F.lit(position).alias("position"),
+            F.lit(mart.name).alias("mart"),
+            F.lit(views[mart.name].rpartition(".")[0]).alias("target_database"),
+            F.count("*").alias("row_count"),
+        )
+        for position, mart in enumerate(MARTS, start=1)
+    )
+
+
 def publication_status(spark: SparkSession, target: str) -> DataFrame:
     """Per mart, whether readers find it ``published`` in the target now, and its ``row_count``."""
     found = []
@@ -106,6 +134,7 @@ def refresh(
     marts: Sequence[Mart] = MARTS,
     concurrency: int = 4,
     database: str | None = None,
+    views: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Publish marts in order and return their row counts by name.
 
@@ -123,9 +152,8 @@ def refresh(
         drafts = [pool.submit(inheritable_thread_target(spark)(write), mart) for mart in marts]
         for position, mart in enumerate(marts):
             try:
-                published[mart.name] = drafts[position].result().release()
-                if database:
-                    point_view(f"{database}.{mart.name}", mart.table(spark, target))
+                view = (views or {}).get(mart.name, mart.view_in(database))
+                published[mart.name] = release(drafts[position].result(), view)
             except Exception as error:
                 _abandon(drafts[position + 1 :])
                 raise RefreshError(mart.name, published, error) from error

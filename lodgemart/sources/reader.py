@@ -1,6 +1,7 @@
 """Read source tables from a folder, a catalog or ready DataFrames."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +48,21 @@ def read_stream(
     )
 
 
-def catalog_source(spark: SparkSession, database: str) -> Source:
-    """The source tables that a catalog database holds under their usual names."""
-    names = {table: f"{database}.{table}" for table in SCHEMAS}
+def catalog_source(
+    spark: SparkSession, database: str | None = None, tables: Mapping[str, str] | None = None
+) -> Source:
+    """The source tables by their catalog names in ``tables``, the others from ``database``.
+
+    Several names with commas between them are stacked, as for code lists that are kept apart.
+    """
+    usual = {table: f"{database}.{table}" for table in SCHEMAS if database}
+    names = {table: name for table, name in usual.items() if spark.catalog.tableExists(name)}
+    names |= tables or {}
+    if unknown := names.keys() - SCHEMAS.keys():
+        raise ValueError(f"There is no source table {', '.join(sorted(unknown))}")
     return {
-        table: spark.table(name) for table, name in names.items() if spark.catalog.tableExists(name)
+        table: reduce(DataFrame.unionByName, map(spark.table, name.split(",")))
+        for table, name in names.items()
     }
 
 

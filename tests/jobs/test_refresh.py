@@ -36,6 +36,16 @@ def test_sql_clients_see_each_new_publication_through_a_view(
         assert_matches_statement(rows, JOBS["contact_directory"], source)
 
 
+def test_a_mart_published_alone_moves_its_view_and_old_publications_do_not_pile_up(spark, tmp_path):
+    spark.sql("CREATE DATABASE alone")
+    name = "reservations_last_3_months"
+    for price in "123":
+        source = write_source(tmp_path / price, reservations=[booking("a", "2025-05-01", price)])
+        JOBS[name](spark, source, tmp_path, database="alone")
+        assert_rows(spark.table(f"alone.{name}").select("total_brl_90_days"), [(float(price),)])
+    assert len(Table(spark, tmp_path / name).unused_locations()) == 1
+
+
 def test_a_failure_spares_later_marts_and_a_restart_completes_the_run(
     spark, empty_source, messy_source, tmp_path
 ):

@@ -1,12 +1,14 @@
+from inspect import signature
+
 import pytest
 
-from lodgemart.cli import main
+from lodgemart.cli import CUTOFFS, main
 from lodgemart.jobs import JOBS
 from lodgemart.reports.flow import flow_contract_survival
 from lodgemart.sinks.table import Table
-from lodgemart.sources import read
+from lodgemart.sources import SCHEMAS, read
 from tests.support.compare import assert_matches_statement, assert_rows
-from tests.support.sources import at, booking, write_source
+from tests.support.sources import at, booking, day, write_source
 
 
 def run(job, source, target, *options):
@@ -49,3 +51,31 @@ def test_a_load_takes_only_the_given_periods(spark, tmp_path):
 def test_a_refused_refresh_ends_with_status_1(spark, messy_source, tmp_path, caplog):
     assert run("refresh_all_marts", messy_source, tmp_path, "--strict") == 1
     assert "bad source values" in caplog.text
+
+
+def test_each_source_and_mart_may_have_a_catalog_name_of_its_own(spark, messy_source, tmp_path):
+    for database in ("north", "south"):
+        spark.sql(f"CREATE DATABASE {database}")
+    for table in SCHEMAS:
+        spark.sql(f"CREATE VIEW north.{table} AS SELECT * FROM parquet.`{messy_source}/{table}.parquet`")
+    spark.sql("CREATE VIEW south.plans AS SELECT * FROM north.code_lists WHERE kind = 'plan'")
+    spark.sql("CREATE VIEW south.codes AS SELECT * FROM north.code_lists WHERE kind <> 'plan'")
+    spark.sql("CREATE VIEW south.hotels AS SELECT * FROM north.companies WHERE company_id = '007'")
+    tables = ["--tables", "companies=south.hotels", "code_lists=south.plans,south.codes"]
+    views = ["--database", "north", "--views", "sales_by_company=south.sales"]
+    assert run("refresh_all_marts", "catalog:north", tmp_path, *tables, *views) == 0
+    assert_rows(spark.table("south.sales").select("company_id"), [("007",)])
+    published = spark.table("north.live_flow_contracts")
+    assert_matches_statement(published, JOBS["live_flow_contracts"], messy_source)
+
+
+def test_the_cutoff_of_a_model_follows_the_run_date(spark, tmp_path):
+    reservations = [booking("a", "2030-01-01", "1", created_at=at("2030-01-01"))]
+    source = write_source(tmp_path / "source", reservations=reservations)
+    run("reservation_forecast", source, tmp_path, "--run-date", "2030-01-10")
+    weeks = Table(spark, tmp_path / "reservation_forecast").read()
+    assert min(row.week_start for row in weeks.collect()) == day("2030-01-07")
+
+
+def test_every_job_with_a_cutoff_has_a_rule_for_it():
+    assert {name for name, job in JOBS.items() if "cutoff" in signature(job).parameters} == {*CUTOFFS}
