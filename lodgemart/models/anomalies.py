@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgemart.defaults import FIRST_DAY, RUN_DATE
+from lodgemart.defaults import RUN_DATE
 from lodgemart.entities.usage import dated_rows, usage
 from lodgemart.operators.joins import shuffle_partitions
 from lodgemart.sources import Source, read
 
-# The seasonal level of a day is the median usage within this many days of it.
-SEASON_DAYS = 14
+# A day's level is the median usage of so many days before it, and its noise comes from so many.
+LEVEL_DAYS, NOISE_DAYS = 28, 56
+# A company needs this many days to have a level, and as many again before it is judged.
+WARM_UP_DAYS = 7
 # A weekday's factor starts out at 1, with the weight of this many conversations.
 WEEKDAY_PRIOR = 30
 # Nine in ten normally distributed errors lie within this many standard deviations.
@@ -21,46 +23,53 @@ NINE_IN_TEN = 1.645
 def usage_anomaly_model(
     spark: SparkSession,
     source: Source,
-    first_day: date = FIRST_DAY,
+    first_day: date | None = None,
     run_date: date = RUN_DATE,
     threshold: float = 4.0,
 ) -> DataFrame:
     """Flag the days whose usage is a ``spike`` or a ``drop`` for their company.
 
     ``expected`` is the company's seasonal level times its factor for the weekday. ``score`` is
-    the departure in units of the company's usual noise, which is at least that of counting. A
-    change that lasts over two weeks becomes the new level; ``inactivity_gaps`` lists long pauses.
+    the departure in units of the company's usual noise, which is at least that of counting.
+    Level and noise come from earlier days only, so a lasting change is flagged from its first day
+    until it has become usual. All history counts unless ``first_day`` is given, and days without
+    rows count as zero through the run date.
     """
     company = Window.partitionBy("company_id")
-    season = company.orderBy("day").rowsBetween(-SEASON_DAYS, SEASON_DAYS)
+    by_day = company.orderBy("day")
+    age = F.row_number().over(by_day)
     weekday = Window.partitionBy("company_id", F.dayofweek("day"))
     used, level = F.greatest("usage", F.lit(0)), F.col("level")
 
     # Capping keeps one spike from teaching the model that its weekday is a busy one.
-    seen = F.sum(F.least(used, 2 * level + 2)).over(weekday)
+    seen = F.sum(F.when(level.isNotNull(), F.least(used, 2 * level + 2))).over(weekday)
     factor = (seen + WEEKDAY_PRIOR) / (F.sum(level).over(weekday) + WEEKDAY_PRIOR)
-    noise = F.percentile(F.abs("error"), 0.9).over(company) / NINE_IN_TEN
+    median = F.percentile(used, 0.5).over(by_day.rowsBetween(-LEVEL_DAYS, -1))
+    usual_error = F.percentile(F.abs("error"), 0.9).over(by_day.rowsBetween(-NOISE_DAYS, -1))
+    noise = F.when(age > 2 * WARM_UP_DAYS, F.greatest(usual_error / NINE_IN_TEN, F.lit(1.0)))
+    daily = dated_rows(read(spark, source, "daily_indicators"), first_day, run_date)
     return (
-        _every_day(dated_rows(read(spark, source, "daily_indicators"), first_day, run_date))
-        .withColumn("level", F.percentile(used, 0.5).over(season))
+        _every_day(daily, run_date)
+        .withColumn("level", F.when(age > WARM_UP_DAYS, median))
         .withColumn("expected", level * factor)
         .withColumn("error", _stabilized(used) - _stabilized(F.col("expected")))
-        .withColumn("score", F.col("error") / F.greatest(noise, F.lit(1.0)))
+        .withColumn("score", F.col("error") / noise)
         .where(F.abs("score") >= threshold)
         .withColumn("direction", F.when(F.col("score") > 0, "spike").otherwise("drop"))
         .select("company_id", "day", "usage", "expected", "score", "direction")
     )
 
 
-def _every_day(daily: DataFrame) -> DataFrame:
-    """Each company's ``usage`` on every ``day`` from its first row to its last."""
+def _every_day(daily: DataFrame, last_day: date) -> DataFrame:
+    """Each company's ``usage`` on every ``day`` from its first row through the last day."""
     next_row = F.lead("grouped_date").over(Window.partitionBy("company_id").orderBy("grouped_date"))
+    silent_until = F.coalesce(F.date_sub(next_row, 1), F.lit(last_day))
     return (
         daily.groupBy("company_id", "grouped_date")
         .agg(F.sum(usage()).alias("usage"))
         # The work per row is far above what the size of this shuffle would suggest to Spark.
         .repartition(shuffle_partitions(daily.sparkSession), "company_id")
-        .withColumn("silent_days", F.zeroifnull(F.date_diff(next_row, "grouped_date") - 1))
+        .withColumn("silent_days", F.date_diff(silent_until, "grouped_date"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "silent_days")))
         .select(
             "company_id",

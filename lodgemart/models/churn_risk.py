@@ -13,20 +13,21 @@ from lodgemart.models.fitting import fit_chance, log_report, log_scale
 from lodgemart.sinks.scratch import materialize
 from lodgemart.sources import Source, read
 
-# The model learns from this many earlier cutoffs, each one churn span before the next.
-TRAINING_CUTOFFS = 3
 PENALTY = 10
 
 
-def churn_risk_model(spark: SparkSession, source: Source, cutoff: date = CHURN_CUTOFF) -> DataFrame:
+def churn_risk_model(
+    spark: SparkSession, source: Source, cutoff: date = CHURN_CUTOFF, training_cutoffs: int = 3
+) -> DataFrame:
     """Give each current company its ``risk`` of churning in the 90 days from the cutoff.
 
     A logistic regression learns from earlier cutoffs how the level, trend and breadth of usage
     went with churn. ``churned`` is what really happened; it serves only to judge the model.
+    ``training_cutoffs`` bounds the labelled examples to so many earlier cutoffs, 90 days apart.
     """
-    examples = materialize(
-        _examples(read(spark, source, "daily_indicators"), read(spark, source, "contracts"), cutoff)
-    )
+    first_day = cutoff - (training_cutoffs + 1) * CHURN_SPAN
+    daily = dated_rows(read(spark, source, "daily_indicators"), first_day)
+    examples = materialize(_examples(daily, read(spark, source, "contracts"), cutoff))
     is_current = F.col("cutoff") == cutoff
     risk = fit_chance(examples.where(~is_current), "churned", _features(), PENALTY)
     scored = examples.where(is_current).withColumn("risk", risk)
@@ -60,7 +61,7 @@ def _examples(daily: DataFrame, contracts: DataFrame, cutoff: date) -> DataFrame
     age = days_back % CHURN_SPAN_DAYS
     days_left = F.date_diff("churn_day", "cutoff")
     return (
-        dated_rows(daily, cutoff - (TRAINING_CUTOFFS + 1) * CHURN_SPAN, last_day)
+        dated_rows(daily, last=last_day)
         .withColumn("usage", usage())
         .groupBy("company_id", F.date_sub(F.lit(cutoff), days_back - age).alias("cutoff"))
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.defaults import FORECAST_CUTOFF
 from lodgemart.entities.reservations import attributable
+from lodgemart.functions.aggregates import min_if
 from lodgemart.functions.dates import day_of, start_of
 from lodgemart.functions.numbers import divide_down
 from lodgemart.models.fitting import log_report
@@ -18,9 +19,6 @@ log = logging.getLogger(__name__)
 
 WEEKS_AHEAD = 4
 BASELINE_WEEKS = 8
-SMOOTHED_WEEKS = 16
-# The weeks before the cutoff that are read: enough to forecast the last of them as a trial.
-HISTORY_WEEKS = SMOOTHED_WEEKS + WEEKS_AHEAD
 
 # The settings that are tried: how much a week weighs against the next, and the weekly growth.
 DECAYS = (0.5, 0.65, 0.8, 0.9)
@@ -34,7 +32,7 @@ def reservation_forecast(
 ) -> DataFrame:
     """Forecast each recently active company's reservations in the four weeks from the cutoff.
 
-    The weekly counts are smoothed exponentially and carried forward with a common growth rate,
+    All weekly counts are smoothed exponentially and carried forward with a common growth rate,
     using the setting that would have forecast the last four known weeks best. ``baseline`` is the
     mean of the last eight weeks. ``actual`` serves only to judge the two.
     """
@@ -43,7 +41,7 @@ def reservation_forecast(
     log.info("Forecasting with %s", setting)
     active = weekly.where(F.col("recent") > 0)
     active = active.withColumns({name: F.lit(value) for name, value in setting.items()})
-    forecasts = _forecasts(active, HISTORY_WEEKS).select(
+    forecasts = _forecasts(active, first_week=0).select(
         "company_id",
         F.date_add(F.lit(cutoff), 7 * F.col("ahead")).alias("week_start"),
         "actual",
@@ -61,44 +59,47 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _weekly_counts(reservations: DataFrame, cutoff: date) -> DataFrame:
-    """Per company, its distinct reservations in each of the ``weeks``, and in the baseline's.
+    """Per company, its distinct reservations in each of its ``weeks``, and in the baseline's.
 
-    Weeks before the cutoff count only what had been recorded by then.
+    Week 0 starts at the cutoff. Earlier weeks count only what had been recorded by then.
     """
-    first_day, weeks = cutoff - timedelta(weeks=HISTORY_WEEKS), HISTORY_WEEKS + WEEKS_AHEAD
     booked, known = F.col("reservation_date"), F.col("created_at") < start_of(cutoff)
-    week = divide_down(F.date_diff(day_of(booked), F.lit(first_day)), 7).cast("int")
-    # One bit per week lets a single shuffle of the ids serve all the distinct counts.
-    in_weeks = F.bit_or(F.call_function("shiftleft", F.lit(1), week)).alias("in_weeks")
-
-    def booked_in(start: int, end: int) -> Column:
-        return F.count_if(F.col("in_weeks").bitwiseAND((1 << end) - (1 << start)) != 0)
-
+    week = divide_down(F.date_diff(day_of(booked), F.lit(cutoff)), 7).cast("int")
+    # An id counts for the baseline in its first week there, so one shuffle of the ids serves both.
+    first_recent = min_if(week.between(-BASELINE_WEEKS, -1), week).alias("first_recent")
+    is_recent = F.col("week") == F.col("first_recent")
     return (
         attributable(reservations)
-        .where(booked >= start_of(first_day))
         .where(booked < start_of(cutoff + timedelta(weeks=WEEKS_AHEAD)))
         .where(known | (booked >= start_of(cutoff)))
         .groupBy("company_id", "reservation_id")
-        .agg(in_weeks)
+        .agg(F.collect_set(week).alias("weeks"), first_recent)
+        .withColumn("week", F.explode("weeks"))
+        .groupBy("company_id", "week")
+        .agg(F.count("*").alias("count"), F.count_if(is_recent).alias("recent"))
         .groupBy("company_id")
+        # The calendar bounds this list.
         .agg(
-            F.array(*(booked_in(index, index + 1) for index in range(weeks))).alias("weeks"),
-            booked_in(HISTORY_WEEKS - BASELINE_WEEKS, HISTORY_WEEKS).alias("recent"),
+            F.sort_array(F.collect_list(F.struct("week", "count"))).alias("weeks"),
+            F.sum("recent").alias("recent"),
         )
     )
 
 
-def _forecasts(weekly: DataFrame, known_weeks: int) -> DataFrame:
+def _forecasts(weekly: DataFrame, first_week: int) -> DataFrame:
     """The ``forecast`` and ``actual`` of each week ``ahead``, under each row's own setting."""
     decay = F.col("decay")
-    history = F.slice("weeks", known_weeks - SMOOTHED_WEEKS + 1, SMOOTHED_WEEKS)
-    weighted = F.aggregate(history, F.lit(0.0), lambda so_far, count: so_far * decay + count)
+    weighted = F.aggregate(
+        F.filter("weeks", lambda past: past["week"] < first_week),
+        F.lit(0.0),
+        lambda so_far, past: so_far + past["count"] * decay ** (first_week - 1 - past["week"]),
+    )
+    actual = F.map_from_entries("weeks")[F.col("ahead") + first_week]
     mean = F.col("level") * F.pow("growth", F.col("ahead") + 1)
     return (
-        weekly.withColumn("level", weighted * (1 - decay) / (1 - decay**SMOOTHED_WEEKS))
+        weekly.withColumn("level", weighted * (1 - decay))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_AHEAD - 1))))
-        .withColumn("actual", F.col("weeks")[F.col("ahead") + known_weeks])
+        .withColumn("actual", F.zeroifnull(actual))
         # Absolute error is least at the median, and this is about that of a Poisson count.
         .withColumn("forecast", F.floor(mean + 1 / 3).cast("double"))
     )
@@ -109,7 +110,7 @@ def _best_setting(weekly: DataFrame) -> dict[str, float]:
     trials = trials.withColumn("growth", F.explode(F.lit(list(GROWTHS))))
     unusual = (F.abs(F.col(name) - usual) for name, usual in USUAL_SETTING.items())
     best = (
-        _forecasts(trials, HISTORY_WEEKS - WEEKS_AHEAD)
+        _forecasts(trials, first_week=-WEEKS_AHEAD)
         .groupBy(*USUAL_SETTING)
         .agg(_error("forecast").alias("error"))
         .orderBy("error", *unusual, *USUAL_SETTING)

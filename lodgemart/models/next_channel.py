@@ -22,20 +22,23 @@ from lodgemart.sources import Source, read
 
 # History is counted in steps of 30 days from the cutoff: step -1 ends the day before it.
 STEP = timedelta(days=30)
-# The steps at which the model looks at companies, to learn what they adopted until the cutoff.
-TRAINING_STEPS = (-3, -6, -9)
+# The model looks at companies every so many steps, to learn what they adopted until the cutoff.
+STEPS_BETWEEN_LOOKS = 3
 PENALTY = 100
 
 
 def next_channel_recommendation(
-    spark: SparkSession, source: Source, cutoff: date = ADOPTION_CUTOFF
+    spark: SparkSession, source: Source, cutoff: date = ADOPTION_CUTOFF, training_cutoffs: int = 3
 ) -> DataFrame:
     """Score, for each company, the channels that it lacks at the cutoff.
 
     A logistic regression per channel learns how adoption went with the channels that a company
     had and with its usage. ``adopted`` is what really happened; it serves only to judge the model.
+    ``training_cutoffs`` bounds the labelled examples to so many earlier cutoffs, 90 days apart.
+    What a company had and used by a cutoff always covers its whole history.
     """
-    states = materialize(_states(read(spark, source, "daily_indicators"), cutoff))
+    looks = [-STEPS_BETWEEN_LOOKS * back for back in range(training_cutoffs + 1)]
+    states = materialize(_states(read(spark, source, "daily_indicators"), cutoff, looks))
     is_current = F.col("at_step") == 0
     # The traits take few values, so the model iterates over counts, not over companies.
     examples = (
@@ -79,13 +82,13 @@ def hit_rates(recommendations: DataFrame) -> DataFrame:
     )
 
 
-def _states(daily: DataFrame, cutoff: date) -> DataFrame:
-    """Each company's ``owned`` channels and usage at each step, and the channels it used ``later``.
+def _states(daily: DataFrame, cutoff: date, looks: list[int]) -> DataFrame:
+    """Each company's ``owned`` channels and usage at each look, and the channels it used ``later``.
 
     Seen from a training step, time ends at the cutoff.
     """
     steps = divide_down(F.date_diff("grouped_date", F.lit(cutoff)), STEP.days)
-    within_reach = F.least(F.greatest(steps, F.lit(min(TRAINING_STEPS) - 2)), F.lit(0))
+    within_reach = F.least(F.greatest(steps, F.lit(min(looks) - 2)), F.lit(0))
     step, at_step = F.col("step"), F.col("at_step")
     is_past, is_visible = step < at_step, (step < 0) | (at_step == 0)
 
@@ -97,7 +100,7 @@ def _states(daily: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("company_id", within_reach.alias("step"))
         .agg(F.bit_or(channel_set()).alias("used"), F.sum(usage()).alias("usage"))
         .repartition("company_id")
-        .withColumn("at_step", F.explode(F.lit([0, *TRAINING_STEPS])))
+        .withColumn("at_step", F.explode(F.lit(looks)))
         .groupBy("company_id", "at_step")
         .agg(
             used_if(is_past).alias("owned"),

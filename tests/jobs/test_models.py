@@ -11,11 +11,12 @@ from lodgemart import models
 from lodgemart.defaults import ADOPTION_CUTOFF, CHURN_CUTOFF, FIRST_DAY, FORECAST_CUTOFF
 from lodgemart.functions.dates import start_of
 from lodgemart.jobs import JOBS
+from lodgemart.models import forecast
 from lodgemart.models.churn_risk import ranking_quality
 from lodgemart.models.next_channel import hit_rates
 from lodgemart.sources import read
 from tests.support.compare import assert_rows, query
-from tests.support.sources import at, day, records, write_source
+from tests.support.sources import at, booking, day, records, write_source
 
 CUSTOMERS = """
     SELECT company_id, ifnull(min(churned_at) < '2025-05-30', false)
@@ -173,7 +174,8 @@ def test_planted_anomalies_are_flagged_and_weekends_and_seasons_are_not(spark, t
         if count
     ]
     daily = records("company_id grouped_date count_site", *rows, (None, None, 9999))
-    flagged = models.usage_anomaly_model(spark, write_source(tmp_path, daily_indicators=daily))
+    source = write_source(tmp_path, daily_indicators=daily)
+    flagged = models.usage_anomaly_model(spark, source, run_date=FIRST_DAY + timedelta(days=399))
     assert_rows(
         flagged.select("company_id", F.date_diff("day", F.lit(FIRST_DAY)), "direction"),
         [
@@ -185,6 +187,41 @@ def test_planted_anomalies_are_flagged_and_weekends_and_seasons_are_not(spark, t
     )
 
 
+def test_lasting_changes_and_fresh_silence_are_flagged_from_their_first_day(spark, tmp_path):
+    start, dice = day("2023-01-01"), np.random.default_rng(3)
+    counts = {name: dice.poisson(300, 100) for name in ("outage", "surge", "silence", "steady")}
+    counts["outage"][50:70], counts["surge"][50:70], counts["silence"][95:] = 0, 3000, 0
+    rows = [
+        (company, start + timedelta(days=offset), count)
+        for company, series in counts.items()
+        for offset, count in enumerate(series.tolist())
+        if count
+    ]
+    source = write_source(tmp_path, daily_indicators=records("company_id grouped_date count_site", *rows))
+    flagged = models.usage_anomaly_model(spark, source, run_date=start + timedelta(days=99))
+    firsts = flagged.groupBy("company_id").agg(
+        F.date_diff(F.min("day"), F.lit(start)), F.min_by("direction", "day")
+    )
+    assert_rows(firsts, [("outage", 50, "drop"), ("surge", 50, "spike"), ("silence", 95, "drop")])
+
+
+def test_reservations_of_half_a_year_ago_still_bear_on_the_forecast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecast, "DECAYS", (0.9,))
+    recent = [booking(name, "2025-04-20", None, created_at=at("2025-04-20")) for name in "ab"]
+    old = {"created_at": at("2024-10-01")}
+    earlier = [booking("b", "2024-10-01", None, reservation_id=n, **old) for n in range(2, 2000)]
+    weeks = models.reservation_forecast(spark, write_source(tmp_path, reservations=recent + earlier))
+    highest = dict(weeks.groupBy("company_id").max("forecast").collect())
+    assert highest["a"] == 0 and highest["b"] >= 8
+
+
+@pytest.mark.parametrize("job", [models.churn_risk_model, models.next_channel_recommendation])
+def test_the_bound_on_training_examples_changes_the_scores_alone(spark, sample_source, job):
+    few, many = (job(spark, sample_source, training_cutoffs=bound).collect() for bound in (1, 4))
+    assert sorted(row[:-1] for row in few) == sorted(row[:-1] for row in many)
+    assert sorted(few) != sorted(many)
+
+
 def test_a_planted_effect_is_told_from_a_difference_in_size(spark, tmp_path):
     # Large companies churn less and buy more voice, but only WhatsApp itself lowers churn.
     dice, count = np.random.default_rng(2), 8000
