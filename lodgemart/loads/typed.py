@@ -7,13 +7,16 @@ from lodgemart.entities.companies import company_ids
 from lodgemart.entities.reservations import PRICE_COLUMNS, with_numeric_prices
 from lodgemart.functions.dates import month_of
 from lodgemart.functions.numbers import parse_price
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import adaptive_join
 from lodgemart.sinks.layouts import by_month
 from lodgemart.sinks.publish import publish
 from lodgemart.sinks.scratch import materialize, target_or_scratch
 from lodgemart.sinks.table import Table, replace_together
 from lodgemart.sources import Source, read
 
+# The columns that hold the prices as numbers while a row is judged.
+_NUMBERS = {price: f"{price}_number" for price in PRICE_COLUMNS}
+
 
 def reservations_typed_load(
     spark: SparkSession, source: Source, target: str | None = None
@@ -27,12 +30,14 @@ def reservations_typed_load(
     typed = Table(spark, f"{target}/typed_reservations", by_month("reservation_date"))
     rejected = Table(spark, f"{target}/rejected_reservations")
 
-    judged = _with_reason(read(spark, source, "reservations"), read(spark, source, "companies"))
+    reservations = read(spark, source, "reservations")
+    judged = materialize(_judged(reservations, read(spark, source, "companies")))
     usable = F.col("reason").isNull()
+    numbers = {price: F.col(number) for price, number in _NUMBERS.items()}
     replace_together(
         {
-            typed: with_numeric_prices(judged.where(usable).drop("reason")),
-            rejected: judged.where(~usable),
+            typed: judged.where(usable).withColumns(numbers).select(reservations.columns),
+            rejected: judged.where(~usable).select(*reservations.columns, "reason"),
         }
     )
 
@@ -48,21 +53,20 @@ def reservation_prices(spark: SparkSession, source: Source, target: str | None =
     return table.read()
 
 
-def _with_reason(reservations: DataFrame, companies: DataFrame) -> DataFrame:
-    # Unknown ids are usually few. Knowing their true size lets Spark join without a shuffle.
-    strangers = company_ids(reservations).join(company_ids(companies), "company_id", "anti")
-    strangers = materialize(strangers).withColumn("unknown", F.lit(True))
+def _judged(reservations: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the prices as numbers and the ``reason`` to reject the row, in one pass."""
+    known = company_ids(companies).withColumn("known", F.lit(True))
+    unreadable = (F.isnotnull(price) & F.isnull(number) for price, number in _NUMBERS.items())
     reason = (
-        F.when(F.col("company_id").isNull() | F.col("unknown"), "unknown_company")
+        F.when(F.col("known").isNull(), "unknown_company")
         .when(F.col("reservation_date").isNull(), "no_date")
-        .when(_is_unreadable("total_price") | _is_unreadable("total_price_brl"), "bad_price")
+        .when(F.greatest(*unreadable), "bad_price")
+    )
+    return (
+        adaptive_join(reservations, known, "company_id", "left")
+        .withColumns({number: parse_price(price) for price, number in _NUMBERS.items()})
+        .withColumn("reason", reason)
     )
-    flagged = lookup_join(reservations, strangers, ["company_id"], "left")
-    return flagged.select(*reservations.columns, reason.alias("reason"))
-
-
-def _is_unreadable(price: str) -> Column:
-    return F.col(price).isNotNull() & parse_price(price).isNull()
 
 
 def _outcomes(rows: DataFrame, outcome: Column) -> DataFrame:

@@ -23,14 +23,15 @@ def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     Those that are not ``over_limit`` still count as sales everywhere. The quartiles are exact,
     and a large company's prices are ranked by many tasks.
     """
-    prices = (
+    prices = materialize(
         priced(read(spark, source, "reservations").where(F.col("company_id").isNotNull()))
         .where(F.col("price") > 0)
         .select("company_id", "reservation_id", F.col("price").alias("price_brl"))
+        .distinct()
     )
     order = ["price_brl", "reservation_id"]
     quartiles = materialize(
-        with_running(prices.distinct(), ["company_id"], order, rank=ROW_COUNT)
+        with_running(prices, ["company_id"], order, rank=ROW_COUNT)
         .where(F.col("rank_overall") >= MIN_PRICES)
         .groupBy("company_id")
         .agg(_quartile(1).alias("q1"), _quartile(3).alias("q3"))
@@ -39,7 +40,6 @@ def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lookup_join(prices, quartiles, ["company_id"])
         .where(price > q3 + FENCE * (q3 - q1))
-        .distinct()
         .withColumn("over_limit", price >= PRICE_LIMIT)
     )
 

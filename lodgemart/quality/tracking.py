@@ -9,6 +9,7 @@ from lodgemart.defaults import RUN_DATE
 from lodgemart.entities.reservations import attributable, is_tracked
 from lodgemart.functions.dates import day_of, end_of
 from lodgemart.operators.joins import lookup_join
+from lodgemart.sinks.scratch import materialize
 from lodgemart.sources import Source, read
 
 
@@ -20,22 +21,22 @@ def pixel_outages(
     An outage follows a tracked day and lasts until the next one, ``recovered_on``, which is null
     while it goes on. Days without reservations neither start nor end it.
     """
-    bookings = (
+    bookings = materialize(
         attributable(read(spark, source, "reservations"))
         .where(F.col("reservation_date") < end_of(run_date))
-        .withColumn("day", day_of("reservation_date"))
+        .groupBy("company_id", day_of("reservation_date").alias("day"), "reservation_id")
+        .agg(F.bool_or(is_tracked()).alias("tracked"))
     )
     by_day = Window.partitionBy("company_id").orderBy("day")
     outage_days = (
         bookings.groupBy("company_id", "day")
-        .agg(F.when(F.bool_or(is_tracked()), F.col("day")).alias("tracked_day"))
+        .agg(F.when(F.bool_or("tracked"), F.col("day")).alias("tracked_day"))
         .withColumn("last_tracked", F.max("tracked_day").over(by_day))
         .withColumn("recovered_on", F.lead("tracked_day").over(by_day))
         .where(F.col("last_tracked") < F.col("day"))
     )
-    untracked = bookings.where(~is_tracked()).select("company_id", "day", "reservation_id")
     return (
-        lookup_join(untracked, outage_days, ["company_id", "day"])
+        lookup_join(bookings.where(~F.col("tracked")), outage_days, ["company_id", "day"])
         .groupBy("company_id", "last_tracked")
         .agg(
             F.min("day").alias("first_day"),

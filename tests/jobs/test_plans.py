@@ -9,12 +9,21 @@ from lodgemart.defaults import RUN_DATE
 from lodgemart.jobs import JOBS
 from lodgemart.plans.refresh import MARTS
 from lodgemart.reports.engines import top_companies_per_engine
+from tests.support.messy import messy_tables
+from tests.support.scans import counting_scans
 from tests.support.session import plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
 REPORTS = [job for job in JOBS.values() if "target" not in inspect.signature(job).parameters]
 MART = {mart.name: mart for mart in MARTS}
+LARGE_TABLES = [
+    "reservations",
+    "daily_indicators",
+    "flow_events",
+    "attendances",
+    "attendance_conversations",
+]
 
 # Joins without a key, and Python that is called row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -40,13 +49,34 @@ def scans_of(plan, table):
 
 
 @pytest.mark.parametrize("name", MART)
-def test_a_mart_is_distributed_and_reads_each_large_table_once(spark, messy_source, name):
+def test_a_mart_is_distributed_and_its_plan_scans_each_large_table_once(spark, messy_source, name):
     plan = plan_of(MART[name].build(spark, messy_source, RUN_DATE))
     assert_distributed(plan)
-    for table in ("reservations", "daily_indicators", "flow_events", "attendances"):
+    for table in LARGE_TABLES:
         assert len(scans_of(plan, table)) <= 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "booking_engine_coverage",
+        "duplicate_reservation_suspects",
+        "pixel_outages",
+        "pre_churn_channel_profile",
+        "price_outliers",
+        "product_first_activation",
+        "reservations_typed_load",
+        "sales_by_company",
+    ],
+)
+def test_all_steps_of_a_job_together_read_each_large_table_once(spark, messy_source, tmp_path, name):
+    with counting_scans(spark, tmp_path) as scans:
+        JOBS[name](spark, messy_source).collect()
+    sizes = {table: len(rows) for table, rows in messy_tables(seed=1).items()}
+    passes = {table: scans.below(f"/{table}.parquet") / sizes[table] for table in LARGE_TABLES}
+    assert max(passes.values()) == 1, passes
+
+
 @pytest.mark.parametrize("job", REPORTS)
 def test_a_report_is_distributed(spark, empty_source, job):
     assert_distributed(plan_of(job(spark, empty_source)))
