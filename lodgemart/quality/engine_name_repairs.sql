@@ -7,20 +7,23 @@ WITH spelling AS (
     GROUP BY booking_engine
 ),
 named AS (
-    SELECT *, sum(reservations) OVER (PARTITION BY name) AS uses,
+    SELECT *,
         [name[:place - 1] || name[place + 1:] FOR place IN range(1, length(name) + 1)] AS shortened
     FROM spelling
     WHERE name <> ''
+),
+commoner AS (
+    SELECT own.booking_engine, own.reservations,
+        other.booking_engine AS proposed_engine, other.reservations AS uses
+    FROM named AS own
+    JOIN (
+        SELECT DISTINCT ON (name) * FROM named ORDER BY reservations DESC, booking_engine DESC
+    ) AS other
+        ON list_contains(own.shortened, other.name) OR list_contains(other.shortened, own.name)
+            OR list_bool_or([pair[1] = pair[2] FOR pair IN list_zip(own.shortened, other.shortened)])
+    WHERE other.reservations >= 3 * own.reservations
 )
-SELECT own.booking_engine,
-    first(other.booking_engine ORDER BY other.uses DESC, other.booking_engine DESC)
-        AS proposed_engine,
-    own.reservations
-FROM named AS own
-JOIN (
-    SELECT DISTINCT ON (name) * FROM named ORDER BY reservations DESC, booking_engine DESC
-) AS other
-    ON list_contains(own.shortened, other.name) OR list_contains(other.shortened, own.name)
-        OR list_bool_or([pair[1] = pair[2] FOR pair IN list_zip(own.shortened, other.shortened)])
-GROUP BY own.booking_engine, own.reservations
-HAVING proposed_engine <> own.booking_engine
+SELECT DISTINCT ON (booking_engine) booking_engine, proposed_engine, reservations
+FROM commoner
+WHERE proposed_engine NOT IN (SELECT booking_engine FROM commoner)
+ORDER BY uses DESC, proposed_engine DESC

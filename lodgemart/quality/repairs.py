@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.entities.companies import company_ids
 from lodgemart.functions.text import plain_spelling
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import fan_out_join, lookup_join
 from lodgemart.operators.rows import top_per_key, union_all
 from lodgemart.operators.spelling import one_edit_pairs
 from lodgemart.quality.links import LINKS
@@ -41,11 +41,12 @@ def company_id_repairs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def engine_name_repairs(spark: SparkSession, source: Source) -> DataFrame:
+def engine_name_repairs(spark: SparkSession, source: Source, ratio: float = 3.0) -> DataFrame:
     """Propose the usual spelling for each engine name that is a rarer variant of another.
 
     Every variant has a row of its own in the engine marts. Names are variants if, case and
-    spacing aside, they are at most one typing error apart. The one with most reservations wins.
+    spacing aside, they are at most one typing error apart. A proposal has at least ``ratio`` times
+    the reservations of the name, and no such variant itself. Of several, the commonest wins.
     """
     spellings = materialize(
         read(spark, source, "reservations")
@@ -54,19 +55,18 @@ def engine_name_repairs(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("name", plain_spelling("booking_engine"))
         .where(F.col("name") != "")
     )
-    commonest = F.max(F.struct("reservations", "booking_engine"))["booking_engine"]
-    names = spellings.groupBy("name").agg(
-        F.sum("reservations").alias("uses"), commonest.alias("proposed_engine")
-    )
+    names = top_per_key(spellings, ["name"], ["reservations", "booking_engine"])
+    names = names.toDF("name", "uses", "proposed_engine")
     pairs = one_edit_pairs(names, "name")
     offers = [
         names,
         pairs.select("name_a", "uses_b", "proposed_engine_b").toDF(*names.columns),
         pairs.select("name_b", "uses_a", "proposed_engine_a").toDF(*names.columns),
     ]
-    proposals = top_per_key(union_all(offers), ["name"], ["uses", "proposed_engine"])
-    return (
-        lookup_join(spellings, proposals, ["name"])
-        .where(F.col("booking_engine") != F.col("proposed_engine"))
-        .select("booking_engine", "proposed_engine", "reservations")
-    )
+    uses, own_uses = F.col("uses"), F.col("reservations")
+    variants = fan_out_join(spellings, union_all(offers), ["name"])
+    commoner = materialize(variants.where((uses >= ratio * own_uses) & (uses > own_uses)))
+    mistyped = commoner.select(F.col("booking_engine").alias("proposed_engine")).distinct()
+    sound = lookup_join(commoner, mistyped, ["proposed_engine"], "anti")
+    best = top_per_key(sound, ["booking_engine", "reservations"], ["uses", "proposed_engine"])
+    return best.select("booking_engine", "proposed_engine", "reservations")
