@@ -27,9 +27,14 @@ def tax_number() -> Column:
     return F.when(F.length(digits) == TAX_NUMBER_DIGITS, digits)
 
 
+def newest_country_ids(contracts: DataFrame) -> DataFrame:
+    """Per company, the ``country_id`` of its newest contract, which may be null."""
+    return contracts.groupBy("company_id").agg(F.max_by("country_id", "id").alias("country_id"))
+
+
 def company_countries(contracts: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Per company, the ``country_name`` of its newest contract, if that names a known country."""
-    newest = contracts.groupBy("company_id").agg(F.max_by("country_id", "id").alias("country_id"))
+    newest = newest_country_ids(contracts)
     return newest.join(countries(code_lists), "country_id").select("company_id", "country_name")
 
 

@@ -2,6 +2,7 @@
 
 from lodgemart.quality.duplicates import contract_name_matches, duplicate_reservation_suspects
 from lodgemart.quality.links import source_link_audit
+from lodgemart.quality.members import json_member_inventory
 from lodgemart.quality.prices import missing_brl_price_fill, price_outliers
 from lodgemart.quality.reconciliation import (
     human_service_reconciliation,
@@ -21,6 +22,7 @@ __all__ = [
     "duplicate_reservation_suspects",
     "engine_name_repairs",
     "human_service_reconciliation",
+    "json_member_inventory",
     "missing_brl_price_fill",
     "pixel_outages",
     "price_outliers",

@@ -1,6 +1,7 @@
 """Guest conversations: how much each company has, on which channels, and when they stop."""
 
 from lodgemart.reports.usage.adoption import approx_trailing_active_companies, channel_bundles
+from lodgemart.reports.usage.peaks import peak_chat_load
 from lodgemart.reports.usage.retention import (
     inactivity_gaps,
     usage_cohort_retention,
@@ -19,6 +20,7 @@ __all__ = [
     "channel_running_totals",
     "chat_volume_by_channel",
     "inactivity_gaps",
+    "peak_chat_load",
     "usage_cohort_retention",
     "usage_drop_alerts",
 ]

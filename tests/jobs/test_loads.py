@@ -1,18 +1,20 @@
 """What the loads do to their stored tables when they run more than once."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from lodgemart import loads
 from lodgemart.defaults import RUN_DATE
-from lodgemart.loads import change_feed
+from lodgemart.loads import change_feed, daily_sales, erasure
 from lodgemart.loads.chat_activations import BACKFILL
 from lodgemart.loads.daily_sales import LOADS
-from lodgemart.loads.periods import OverlapError, Period
+from lodgemart.loads.periods import Period
 from lodgemart.sinks.table import Table
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.messy import messy_tables
-from tests.support.sources import at, booking, day, frame, write_source
+from tests.support.sources import at, booking, chats, day, frame, records, write_source
 
 
 def test_the_typed_load_sets_raw_rows_aside_and_doubles_nothing(spark, tmp_path):
@@ -64,12 +66,73 @@ def test_a_chat_backfill_resumes_and_can_be_repeated(spark, messy_source, tmp_pa
     assert_matches_statement(stored, loads.chat_activation_merge, messy_source)
 
 
-def test_a_run_may_name_only_its_new_period_but_none_that_overlaps(spark, messy_source, tmp_path):
-    for period in BACKFILL:
+def test_a_run_may_name_only_its_new_period_or_one_that_overlaps(spark, messy_source, tmp_path):
+    for period in (*BACKFILL, Period.parse("2024-12-01..")):
         stored = loads.chat_activation_merge(spark, messy_source, tmp_path, [period])
     assert_matches_statement(stored, loads.chat_activation_merge, messy_source)
-    with pytest.raises(OverlapError, match="2025-02-01.. overlaps 2025-01-01.."):
-        loads.chat_activation_merge(spark, messy_source, tmp_path, [Period.parse("2025-02-01..")])
+
+
+def test_late_chats_of_any_age_count_once(spark, tmp_path):
+    def after(*rows):
+        channels = records("code_id kind name", (4, "channel", "whatsapp"))
+        source = write_source(tmp_path / "source", code_lists=channels, **chats(*rows))
+        return loads.chat_activation_merge(spark, source, tmp_path).drop("company_id", "product")
+
+    first, older, newer = (1, None, 4, "2024-05-01"), (2, None, 4, "2024-02-01"), (3, None, 4, "2026-01-01")
+    assert_rows(after(first), [(day("2024-05-01"), 1)])
+    assert_rows(after(first, older, newer), [(day("2024-02-01"), 3)])
+    assert_rows(after(older), [(day("2024-02-01"), 3)])
+
+
+def test_late_sales_of_any_age_count_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def after(*rows):
+        source = {"reservations": frame(spark, "reservations", rows)}
+        return loads.daily_sales_late_refresh(spark, source, tmp_path).select("sales", "revenue")
+
+    first, older, newer = (
+        booking("a", "2025-04-01", price, created_at=at(recorded))
+        for price, recorded in [("1", "2025-05-02"), ("10", "2025-04-01"), ("100", "2025-07-01")]
+    )
+    assert_rows(after(first), [(1, 1.0)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(daily_sales, "merge", Mock(side_effect=InterruptedError))
+        after(first, older)
+    assert_rows(after(first, first, older, newer), [(4, 112.0)])
+    files = Table(spark, tmp_path / "daily_sales").locations()
+    assert_rows(after(first, newer), [(4, 112.0)])
+    assert Table(spark, tmp_path / "daily_sales").locations() == files
+
+
+def test_an_interrupted_erasure_ends_right_and_spares_what_others_share(spark, tmp_path, monkeypatch):
+    early, too_late = at("2025-03-01 23:59"), at("2025-03-02")
+    source = write_source(
+        tmp_path / "source",
+        contracts=records(
+            "id company_id churned_at",
+            *[(1, "gone", early), (2, "back", early), (3, "back"), (4, "new", too_late), (5, None, early)],
+        ),
+        reservations=[booking(name, None, None) for name in ("gone", "Gone", "back", "new", None)],
+        **chats((1, "gone", 3, None), (2, "gone", 3, None), (2, None, 3, None)),
+        credit_accounts=records("id_account external_ids", (1, '{"0": "gone"}'), (2, '["new", "gone"]')),
+        wallets=records("id_account", (1,), (2,), (None,)),
+        organizations=records(
+            "id_organization ids_external_partner", (1, '["gone", null]'), (2, '["gone", 7]'), (3, "[]")
+        ),
+        flow_events=records("id_organization kind", (1, "schedule"), (2, "schedule")),
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "unused_locations", Mock(side_effect=[[], [], InterruptedError]))
+        loads.departed_company_erasure(spark, source, tmp_path)
+
+    erased = {"reservations": 5, "attendances": 3, "credit_accounts": 2, "wallets": 3}
+    erased |= {"organizations": 3, "flow_events": 2}
+    expected = [(name, before, 1, before - 1) for name, before in erased.items()]
+    expected += [("attendance_conversations", 3, 2, 1), ("companies", 0, 0, 0), ("daily_indicators", 0, 0, 0)]
+    tables, folders = [Table(spark, tmp_path / name) for name in erasure.ERASED_BY], []
+    for _ in range(2):
+        assert_rows(loads.departed_company_erasure(spark, source, tmp_path), expected)
+        folders.append([table.locations() for table in tables])
+    assert folders[0] == folders[1] and not any(table.unused_locations() for table in tables)
 
 
 def test_a_late_sale_rewrites_its_day_alone_and_only_once(spark, tmp_path):
