@@ -2,9 +2,9 @@
 
 from datetime import timedelta
 
-from lodgemart import marts, quality
+from lodgemart import marts, plans, quality
 from tests.support.compare import assert_rows
-from tests.support.sources import at, booking, day, records, write_source
+from tests.support.sources import at, booking, chats, day, records, write_source
 
 
 def test_the_effects_lead_from_one_published_revenue_to_the_other(spark, messy_source):
@@ -71,6 +71,26 @@ def test_rare_spellings_of_an_engine_point_to_the_usual_one(spark, tmp_path):
     )
 
 
+def test_equally_common_engines_stay_and_no_proposal_is_itself_mistyped(run):
+    uses = {"Hotel A": 50, "Hotel B": 50, "hotel b": 20, "staydesk": 90, "staydsk": 9, "staydk": 1}
+    rows = [booking("a", None, None, booking_engine=name) for name, n in uses.items() for _ in range(n)]
+    assert_rows(run(quality.engine_name_repairs, reservations=rows), [("staydsk", "staydesk", 9)])
+
+
+def test_the_inventory_counts_every_value_of_valid_documents_and_the_first_of_a_member(run):
+    # The last four documents are made up to be malformed.
+    documents = ['{"a": [1, 2.5, {"\\u00e9": null}], "a": true, "b": "[1]"}', '{"a": false}', " 7 ", None]
+    documents += ["", '{"a": 1} x', "[NaN]", "{'a': 1}"]
+    companies = [{"company_id": "a", "json": document} for document in documents]
+    expected = [("$", "object", 2, 2), ("$", "number", 1, 1), ("$", "malformed", 4, 4)]
+    expected += [("$.a", "array", 1, 1), ("$.a", "boolean", 1, 1), ("$.b", "string", 1, 1)]
+    expected += [("$.a[]", "number", 2, 1), ("$.a[]", "object", 1, 1), ("$.a[].é", "null", 1, 1)]
+    assert_rows(
+        run(quality.json_member_inventory, companies=companies),
+        [("companies", "json", *row, row[-1] / 7) for row in expected],
+    )
+
+
 def test_a_typing_error_is_found_at_the_far_end_of_a_long_name(spark, tmp_path):
     name = "hotel " * 400
     names = [(1, f"{name}a"), (2, f"{name}b"), (3, f"{name}bb"), (4, f"{name}B")]
@@ -89,3 +109,88 @@ def test_copies_neither_make_a_company_large_enough_nor_repeat_an_outlier(spark,
     source = write_source(tmp_path, reservations=prices("small", 19) + prices("large", 20))
     found = quality.price_outliers(spark, source)
     assert_rows(found, [("large", 1, 5000.0, 104.0, 114.0, False)])
+
+
+def test_the_link_audit_counts_lost_and_multiplied_rows(run):
+    found = run(
+        quality.source_link_audit,
+        companies=records("company_id", ("a",), ("a",), ("b",)),
+        reservations=[booking(name, None, None) for name in ("a", "a", "b", "B", None)],
+    )
+    assert found.count() == 8
+    assert_rows(found.where("child_rows > 0"), [("reservations", "company_id", 5, 1, 1, 2, 5)])
+
+
+def test_an_outage_follows_a_tracked_day_and_needs_five_different_reservations(run):
+    def untracked(date, *numbers):
+        return [booking("a", date, None, reservation_id=number) for number in numbers]
+
+    tracked = [booking("a", f"2025-0{month}-01", None, id_pixel_event="") for month in (2, 3, 4)]
+    reservations = [
+        *untracked("2025-01-01", 1, 2, 3, 4, 5),
+        *untracked("2025-02-01", 6),
+        *untracked("2025-02-02", 1, 2, 3),
+        *untracked("2025-02-20", 3, 4, 5),
+        *untracked("2025-03-02", 1, 2, 3, 4, 4),
+        *untracked("2025-05-31", 1, 2, 3, 4, 5),
+        *untracked("2025-06-01", 6),
+    ]
+    assert_rows(
+        run(quality.pixel_outages, reservations=tracked + reservations),
+        [
+            ("a", day("2025-02-02"), day("2025-02-20"), 5, day("2025-03-01")),
+            ("a", day("2025-05-31"), day("2025-05-31"), 5, None),
+        ],
+    )
+
+
+def test_duplicates_match_directly_through_any_version_and_within_ten_minutes(run):
+    versions = [(1, "12:10", "5"), (2, "12:00", "5.0"), (2, "12:01", "5"), (3, "11:50", " 5")]
+    versions += [(4, "12:20:01", "5"), (5, "12:05", "6"), (5, "12:05", "5"), (6, "12:00", "0")]
+    versions += [(7, "12:00", "0")]
+    rows = [booking("a", f"2025-01-01 {time}", price, reservation_id=n) for n, time, price in versions]
+    assert_rows(
+        run(quality.duplicate_reservation_suspects, reservations=rows * 2),
+        [("a", 2, 1, 1), ("a", 3, 2, 1), ("a", 5, 1, 2)],
+    )
+
+
+def test_a_missing_price_takes_the_latest_rate_up_to_its_day(run):
+    prices = [("01", "1", None), ("02", "1", "2"), ("02", "3", "10"), ("02", "5", "N/A")]
+    prices += [("03", "1", "0"), ("09", "-2", None), ("09", "-2", None), ("09", "x", None)]
+    rows = [booking("a", f"2025-01-{date}", brl, total_price=local) for date, local, brl in prices]
+    second = day("2025-01-02")
+    assert_rows(
+        run(quality.missing_brl_price_fill, reservations=rows).drop("reservation_id", "company_id"),
+        [(day("2025-01-01"), 1.0, None, None), (second, 5.0, second, 15.0)]
+        + [(day("2025-01-09"), -2.0, second, -6.0)] * 2,
+    )
+
+
+def test_counted_service_is_set_against_distinct_chats(run):
+    served = [("a", day("2025-01-31"), 3), ("a", day("2025-03-01"), None), (None, day("2025-01-01"), 1)]
+    found = run(
+        quality.human_service_reconciliation,
+        daily_indicators=records("company_id grouped_date count_human", *served),
+        **chats((1, "a", 3, "2025-01-31"), (1, "a", 4, "2025-01-31"), (2, "a", 3, "2025-02-01")),
+    )
+    assert_rows(found, [("a", day("2025-01-01"), 3, 1, 2), ("a", day("2025-02-01"), 0, 1, -1)])
+
+
+def test_delays_count_calendar_days_and_leave_out_postdated_bookings(run):
+    booked = ["2025-01-10 23:00"] * 18 + ["2025-01-09 23:59", "2025-01-01", "2025-01-11", None]
+    rows = [booking("a", time, None, created_at=at("2025-01-10")) for time in booked]
+    assert_rows(
+        run(quality.recording_delays, reservations=rows),
+        [(None, day("2025-01-01"), 21, 1, 2, 1, 9, 9)],
+    )
+
+
+def test_the_register_survives_its_way_through_csv(run):
+    rows = [
+        (1, "007", at("2025-01-01 00:00:00.000001"), ' a,"b"\\\r\né ', "", "null", 1),
+        (2, None, None, "NA", None, "", None),
+    ]
+    columns = "id company_id churned_at business_name company_name cnpj country_id"
+    found = run(plans.csv_result_round_trip, contracts=records(columns, *rows))
+    assert_rows(found, [(*rows[0], "NA"), (*rows[1], None)])
