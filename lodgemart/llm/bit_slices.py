@@ -1,7 +1,7 @@
 """A bit-sliced index over one block of integer vectors.
 
 A *slice* is a bitmap with one bit per row: one binary digit of one attribute. Sums and top rows
-are computed on whole slices, after Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic" (2001).
+are computed on whole slices (Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic", 2001).
 """
 
 import numpy as np

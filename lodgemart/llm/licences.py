@@ -136,7 +136,9 @@ def _term_counts(passages: DataFrame) -> DataFrame:
     plain = F.replace(plain, F.lit("licence"), F.lit("license"))
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
+        )
         return F.concat(words, F.array_compact(pairs))
 
     terms = let(F.regexp_extract_all(plain, F.lit(r"\d+(?:\.\d+)+|[\p{L}\d]+"), 0), with_pairs)

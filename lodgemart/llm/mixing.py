@@ -85,8 +85,8 @@ def mix_sources(
     merged = with_running(
         materialize(queued), [], ["finish", "rank"], spent=(F.sum, "size"), position=ROW_COUNT
     )
-    schedule = merged.where(F.col("spent") <= F.col("budget"))
-    return Mix(docs, sizes, materialize(schedule.select("position", "row", "key", "size", "finish")))
+    within_budget = merged.where(F.col("spent") <= F.col("budget"))
+    return Mix(docs, sizes, materialize(within_budget.select("position", "row", "key", "size")))
 
 
 def _row_key(docs: DataFrame) -> Column:

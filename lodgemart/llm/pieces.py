@@ -49,7 +49,8 @@ class Pieces:
             places = packed.bounds[:-1][going] + offset
             hashes[going] = hashes[going] * HASH_BASE + singles[places]
             if offset:
-                self._inner_pairs[_pair_slots(packed.units[places - 1], packed.units[places])] = True
+                slots = _pair_slots(packed.units[places - 1], packed.units[places])
+                self._inner_pairs[slots] = True
         self._hashes, self._shifts = np.zeros((2, len(model) + 1), np.uint64)
         self._hashes[ids], self._shifts[ids] = hashes, HASH_BASE ** lengths.astype(np.uint64)
 

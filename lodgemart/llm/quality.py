@@ -87,5 +87,7 @@ def train_quality(
 
 
 def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
-    ratios = (counts[part] / np.maximum(counts.get(whole, 1), 1) for part, whole in FEATURES.values())
+    ratios = (
+        counts[part] / np.maximum(counts.get(whole, 1), 1) for part, whole in FEATURES.values()
+    )
     return np.stack(list(ratios), axis=1)

@@ -100,7 +100,7 @@ class RunIndex:
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of an array whose last symbol is unique, by ranking ever longer prefixes."""
+    """Sort the suffixes of an array whose last symbol is unique, by ever longer prefixes."""
     ranks, depth = symbols.astype(np.int64), 1
     while True:
         bits = max(int(ranks.max()).bit_length(), 1)

@@ -44,9 +44,13 @@ def simhash_groups(
     are ignored, and an empty table gives no rows.
     """
     hashed = with_fingerprints(docs.select("doc_id", "text"), shingle)
-    rows = materialize(hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
+    rows = materialize(
+        hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint")
+    )
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    distinct, count = materialize_counting(rows.groupBy("fingerprint").agg(F.min(rank).alias("best")))
+    distinct, count = materialize_counting(
+        rows.groupBy("fingerprint").agg(F.min(rank).alias("best"))
+    )
 
     cells = _in_cells(distinct, radius, key_blocks, count // (tile * _TILES_PER_CELL) + 1)
     links = tile_pairs(cells, radius, tile).mapInArrow(
@@ -83,7 +87,9 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     Words are split at ASCII white space, with A to Z in lower case. A shingle is ``shingle`` words,
     or all if there are fewer, joined by spaces and hashed with XXH64. Repeats count.
     """
-    return with_text_columns(docs, lambda texts: [_fingerprints(texts, shingle)], "fingerprint long")
+    return with_text_columns(
+        docs, lambda texts: [_fingerprints(texts, shingle)], "fingerprint long"
+    )
 
 
 def tile_pairs(cells: DataFrame, radius: int, tile: int) -> DataFrame:
@@ -123,8 +129,10 @@ def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
 
     data, bounds = packed.units.tobytes(), zip(starts[firsts].tolist(), ends[lasts].tolist())
     hashes = np.array([xxh64_intdigest(data[start:end], _SEED) for start, end in bounds], "<u8")
+    # Each byte of the hashes is tallied in a table with one row of 256 counts per text.
+    rows = owners * 256
     votes = [
-        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+        np.bincount(rows + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     majority = 2 * np.hstack(votes) > shingles[:, None]

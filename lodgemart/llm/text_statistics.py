@@ -52,7 +52,7 @@ def count_texts(texts: list[bytes]) -> dict[str, np.ndarray]:
 
 
 def _numbered_within_texts(packed: Packed, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Number stretches of bytes as they first appear. Only equal ones of one text share a number."""
+    """Number stretches of bytes as they first appear. Equal ones of one text share a number."""
     bounds = np.append(np.stack([starts, ends], axis=1), len(packed.units))
     stretches = slices(packed.units, bounds).take(np.arange(len(starts)) * 2)
     numbers = stretches.dictionary_encode().indices.to_numpy()

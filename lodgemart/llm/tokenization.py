@@ -74,7 +74,9 @@ class Tokenizer:
         @F.arrow_udf("string")
         def spell(lists: pa.Array) -> pa.Array:
             parts = chunks(lists.value_lengths().fill_null(0).to_numpy(), _CHUNK_IDS)
-            return pa.concat_arrays([_decode(lists[part], spellings, loses_space) for part in parts])
+            return pa.concat_arrays(
+                [_decode(lists[part], spellings, loses_space) for part in parts]
+            )
 
         return rows.withColumn(into, spell.asNondeterministic()("token_ids"))
 

@@ -49,8 +49,8 @@ _WINDOW_CHARACTERS, _WINDOW_WORDS = 160, 4
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:])(?:["'“‘„](?=\S|$)|«)(?:[^"'“”’»]|['’](?=\w))*$""")
 _CLOSING_QUOTE = re.compile(r"""["'“”’»](?!\w)""")
 # Words that announce reported speech, and words that address the reader.
-_REPORTING = {"called", "calling", "calls", "quote", "said", "says", "slur", "term", "word", "wrote"}
-_ADDRESSING = {"bist", "eres", "toi", "tu", "u", "ur", "vous", "you", "your", "yourself"}
+_REPORTING = set("called calling calls quote said says slur term word wrote".split())
+_ADDRESSING = set("bist eres toi tu u ur vous you your yourself".split())
 
 _STEM_LENGTHS = range(3, 9)
 # The shares of a term's uses that must be toxic for it to be learned, and to be unambiguous.
@@ -256,7 +256,7 @@ def _with_terms(rows: DataFrame) -> DataFrame:
 
 
 def _without_redundant(uses: dict[str, int]) -> list[str]:
-    """Drop the stems that one longer term mostly explains, then the terms that a stem left covers."""
+    """Drop the stems that one longer term mostly explains, then the terms that a stem covers."""
 
     def stems_of(term: str) -> set[str]:
         word = term.removesuffix(STEM_MARK)

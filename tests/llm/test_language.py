@@ -65,6 +65,7 @@ def test_an_empty_table_teaches_no_language(spark):
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_source):
     docs = spark.read.parquet(f"{sample_source}/documents.parquet")
-    rows = document_languages(spark, sample_source).where("held_out").join(docs, "doc_id").toPandas()
+    held_out = document_languages(spark, sample_source).where("held_out")
+    rows = held_out.join(docs, "doc_id").toPandas()
     assert len(rows) > 100 and (rows.lang_pred == rows.lang).mean() > 0.98
     assert rows.score.between(0, 1).all()

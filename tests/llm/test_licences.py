@@ -14,7 +14,9 @@ MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache Lice
 
 
 def declared(spark, texts):
-    found = by_id(scan_licences(table(spark, [(at, f"{at}.py", t) for at, t in enumerate(texts)], FILES)))
+    found = by_id(
+        scan_licences(table(spark, [(at, f"{at}.py", t) for at, t in enumerate(texts)], FILES))
+    )
     return [found[at].declared for at in range(len(texts))]
 
 

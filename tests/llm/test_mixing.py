@@ -19,7 +19,9 @@ def reshared(sizes: dict) -> dict:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(rest.values())
-        over = {source: 2 * sizes[source] for source in rest if level * rest[source] > 2 * sizes[source]}
+        over = {
+            source: 2 * sizes[source] for source in rest if level * rest[source] > 2 * sizes[source]
+        }
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over
@@ -33,7 +35,9 @@ def assert_follows_the_recipe(usage):
         largest[row.source] = max(largest[row.source], row.size)
     targets = reshared(sizes)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert row.taken in (0, row.size, 2 * row.size)
     assert all(abs(taken[source] - targets[source]) <= largest[source] for source in sizes)
     assert 0 <= 1.5 * sizes.total() - taken.total() <= max(largest.values())
@@ -57,7 +61,8 @@ def test_sources_reach_their_targets_however_the_rows_are_partitioned(
 
 def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
     docs = table(spark, [(at, "abc"[at % 3], "one two") for at in range(600)], DOCS)
-    mixed = mix_sources(docs, {"a": 3, "b": 1}, budget=0.4).documents("turn").orderBy("turn").collect()
+    mix = mix_sources(docs, {"a": 3, "b": 1}, budget=0.4)
+    mixed = mix.documents("turn").orderBy("turn").collect()
     assert [row.turn for row in mixed] == list(range(1, 241))
     assert "".join(row.source for row in mixed) == "aaab" * 60
     drawn = [row.doc_id for row in mixed if row.source == "a"]
@@ -65,10 +70,18 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a b"), (1, None, "a b"), (None, "s", "x " * 100_000), (2, "s", None), (3, "t", "")]
+    rows = [
+        (1, None, "a b"),
+        (1, None, "a b"),
+        (None, "s", "x " * 100_000),
+        (2, "s", None),
+        (3, "t", ""),
+    ]
     mix = mix_sources(table(spark, rows, DOCS), [1], budget=2, max_passes=2)
     expected = [(1, 2, 4, 8.0, 4, None)] * 2 + [(None, 100_000, 100_000, 200_000.0, 200_000, "s")]
-    assert_rows(mix.usage(), [*expected, (2, 0, 100_000, 200_000.0, 0, "s"), (3, 0, 0, 0.0, 0, "t")])
+    assert_rows(
+        mix.usage(), [*expected, (2, 0, 100_000, 200_000.0, 0, "s"), (3, 0, 0, 0.0, 0, "t")]
+    )
     assert_rows(mix.documents(), rows[:3] * 2)
 
 

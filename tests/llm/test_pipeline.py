@@ -13,7 +13,8 @@ CLASHES = ["score", "hits", "fingerprint", "secrets", "size", "_key"]
 
 
 def write_corpus(spark, folder, rows, labels):
-    with_clashes(table(spark, rows, DOCUMENTS), *CLASHES).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashes(table(spark, rows, DOCUMENTS), *CLASHES)
+    docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
@@ -31,7 +32,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (6, ""),
         (None, short),
     ]
-    folder = write_corpus(spark, tmp_path, [(*row, None, None, None) for row in texts], [(1, 1), (2, 0)])
+    folder = write_corpus(
+        spark, tmp_path, [(*row, None, None, None) for row in texts], [(1, 1), (2, 0)]
+    )
     distinct = [texts[1], texts[3], texts[5], texts[7]]
     masked = [texts[1], (4, "my [REDACTED] here"), texts[7]]
     expected = [texts[1:], distinct, [*masked, texts[5]], None]

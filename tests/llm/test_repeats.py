@@ -88,7 +88,9 @@ def test_a_passage_in_every_document_is_split_into_bounded_shards(spark, no_broa
     monkeypatch.setattr(repeats, "_mark_shard", bounded)
     rng = random.Random(2)
     passage, line = prose(rng, 30), prose(rng, 14)
-    texts = [f"{prose(rng, 12)} {passage} {prose(rng, 12)} {line} {prose(rng, 9)}" for _ in range(400)]
+    texts = [
+        f"{prose(rng, 12)} {passage} {prose(rng, 12)} {line} {prose(rng, 9)}" for _ in range(400)
+    ]
     assert_exact(spark, texts, 100, shard_phrases=20)
 
 

@@ -42,7 +42,9 @@ def test_a_block_ranks_like_a_matrix_product(seed, count, most):
 def test_equals_brute_force_with_a_third_of_the_rows_tied(spark, no_broadcast, sizes):
     rng = random.Random(1)
     rows = [(at, [rng.gauss(0, 1) if at % 3 else 2.0 for _ in range(8)]) for at in range(300)]
-    found = top_inner_products(table(spark, rows, VECTORS), table(spark, rows[::20], VECTORS), **sizes)
+    found = top_inner_products(
+        table(spark, rows, VECTORS), table(spark, rows[::20], VECTORS), **sizes
+    )
     assert_rows(found, brute_force(rows, rows[::20], 5))
 
 

@@ -16,12 +16,14 @@ from tests.llm.corpus import assert_untouched, by_id, numbered, table, with_clas
 from tests.support.compare import assert_rows, evaluate
 from tests.support.session import plan_of
 
-SETTING = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+SETTING = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = [("assign", SETTING, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 WRITTEN = """
     getElementsByClassNameAndTagName AbstractSingletonProxyFactoryBean internationalization2024
     Donaudampfschifffahrtsgesellschaft src/main/java/org/example/Utf8Reader 12345678901234567890123
-    MAX_RETRY_COUNT_FOR_HTTP2_STREAMS AAAAAAAAAAAAAAAAAAAAAAAAAAA1 abcdefghijklmnopqrstuvwxyz0123456789
+    MAX_RETRY_COUNT_FOR_HTTP2_STREAMS AAAAAAAAAAAAAAAAAAAAAAAAAAA1
+    abcdefghijklmnopqrstuvwxyz0123456789
     release-2024-05-17-candidate3 Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1 XMLHttpRequestEventTarget
 """.split()
 

@@ -6,7 +6,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from lodgemart.llm.queries import near_duplicate_groups
-from lodgemart.llm.simhash import drop_near_duplicates, simhash_groups, tile_pairs, with_fingerprints
+from lodgemart.llm.simhash import (
+    drop_near_duplicates,
+    simhash_groups,
+    tile_pairs,
+    with_fingerprints,
+)
 from tests.llm.corpus import assert_untouched, by_id, numbered, prose, table, with_clashes
 from tests.support.compare import assert_rows
 
@@ -57,7 +62,10 @@ def test_groups_equal_brute_force(spark, no_broadcast, options):
 
 def test_tiles_are_paired_only_if_their_population_counts_are_close(spark):
     cell = table(spark, [(0, 2**ones - 1) for ones in (1, 4, 5, 9)], "cell long, fingerprint long")
-    pairs = {(ours[0].bit_count(), theirs[0].bit_count()) for ours, theirs in tile_pairs(cell, 3, 1).collect()}
+    pairs = {
+        (ours[0].bit_count(), theirs[0].bit_count())
+        for ours, theirs in tile_pairs(cell, 3, 1).collect()
+    }
     assert pairs == {(1, 1), (1, 4), (4, 4), (4, 5), (5, 5), (9, 9)}
 
 

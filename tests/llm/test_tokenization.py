@@ -17,7 +17,25 @@ from lodgemart.llm.viterbi import segment_texts
 from tests.llm.corpus import assert_untouched, by_id, prose, table, with_clashes
 from tests.support.compare import assert_rows
 
-PARTS = [" ", "    ", "\n", "\r", "the", "ing", "tion", "a", "e", "ll", "-", "--", "==", ".", "日本", "😀", "𓀀"]
+PARTS = [
+    " ",
+    "    ",
+    "\n",
+    "\r",
+    "the",
+    "ing",
+    "tion",
+    "a",
+    "e",
+    "ll",
+    "-",
+    "--",
+    "==",
+    ".",
+    "日本",
+    "😀",
+    "𓀀",
+]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(PARTS), max_size=40).map("".join)))
 
 
@@ -57,18 +75,31 @@ def test_unigram_scores_give_the_likeliest_of_all_segmentations(library, pieces)
 
     @cache
     def likeliest(text):
-        heads = ((library.piece_to_id(text[:size]), text[size:]) for size in range(1, len(text) + 1))
+        heads = (
+            (library.piece_to_id(text[:size]), text[size:]) for size in range(1, len(text) + 1)
+        )
         paths = [[head, *likeliest(rest)] for head, rest in heads if head != library.unk_id()]
         return max(paths, key=lambda path: unigram.scores[path].sum(), default=[])
 
     texts = library.normalize(["unbelievable internationalisation", prose(random.Random(3), 12)])
     assert segment_texts(texts, unigram).to_pylist() == list(map(likeliest, texts))
     unknown, letter = library.unk_id(), library.piece_to_id("a")
-    assert segment_texts(["𓀀𓀁a𓀀", "𓀀"], unigram).to_pylist() == [[unknown, letter, unknown], [unknown]]
+    assert segment_texts(["𓀀𓀁a𓀀", "𓀀"], unigram).to_pylist() == [
+        [unknown, letter, unknown], [unknown]
+    ]
 
 
 def test_odd_rows_survive_the_round_trip(spark, library, tokenizer):
-    texts = [None, "", " ", "  two\n\tlines <s> \0", "𓀀", "𓀀", "a" * 20_000, prose(random.Random(4), 600_000)]
+    texts = [
+        None,
+        "",
+        " ",
+        "  two\n\tlines <s> \0",
+        "𓀀",
+        "𓀀",
+        "a" * 20_000,
+        prose(random.Random(4), 600_000),
+    ]
     docs = with_clashes(table(spark, [(None, text) for text in texts]), "token_ids", "_fields")
     both = tokenizer.decode(tokenizer.encode(docs), into="decoded")
     expected = [(text, None if text is None else library.encode(text), text) for text in texts]
@@ -79,11 +110,15 @@ def test_odd_rows_survive_the_round_trip(spark, library, tokenizer):
 
 def test_any_ids_decode_as_in_sentencepiece(spark, library, tokenizer):
     lists = [[1, 261, 2], [0, 261], [258, 198, 261], [35, 261], [259, 261], [2]]
-    rows = table(spark, [(ids,) for ids in [*lists, [None, -1, 261, 10**6]]], "token_ids array<int>")
+    rows = table(
+        spark, [(ids,) for ids in [*lists, [None, -1, 261, 10**6]]], "token_ids array<int>"
+    )
     assert_rows(tokenizer.decode(rows).select("text"), [*zip(library.decode(lists)), ("t",)])
 
 
 def test_the_report_on_the_sample_tables(spark, library, sample_source):
     texts = by_id(spark.read.parquet(f"{sample_source}/documents.parquet"), "text")
-    expected = [(at, ids, len(ids), True) for at, ids in zip(texts, library.encode([*texts.values()]))]
+    expected = [
+        (at, ids, len(ids), True) for at, ids in zip(texts, library.encode([*texts.values()]))
+    ]
     assert_rows(document_tokens(spark, sample_source), expected)

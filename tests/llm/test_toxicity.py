@@ -36,7 +36,9 @@ def test_the_automaton_finds_what_edit_distances_find(words):
         return 9 * (not word[:-1].startswith(term[:-1])) if "*" in term else distance(word, term)
 
     text = " ".join(words)
-    near = [(word, [e for t in TERMS if (e := edits(word, t)) <= allowed_edits(t)]) for word in words]
+    near = [
+        (word, [e for t in TERMS if (e := edits(word, t)) <= allowed_edits(t)]) for word in words
+    ]
     starts, ends, found, _ = LEXICON.find(Packed([text.upper()]).units)
     hits = [(text[start:end], least) for start, end, least in zip(starts, ends, found)]
     assert hits == [(word, min(options)) for word, options in near if options]
@@ -53,7 +55,9 @@ def test_misspelled_abuse_is_told_from_quotations_and_look_alikes(spark):
     harmless = ['They wrote "what an idiot" on the wall.', "She called him stupid.", "> you moron"]
     harmless += ["Come closer.", "A scrum and an idiom.", "On dit « quel idiot » ici."]
     scores = by_id(score_toxicity(numbered(spark, abusive + harmless), ToxicityModel()), "score")
-    assert [text for at, text in enumerate(abusive + harmless) if scores[at] >= TOXIC_SCORE] == abusive
+    assert [
+        text for at, text in enumerate(abusive + harmless) if scores[at] >= TOXIC_SCORE
+    ] == abusive
 
 
 def test_labels_teach_stems_and_harmless_words_but_not_the_words_of_a_much_copied_text(spark):
@@ -63,14 +67,23 @@ def test_labels_teach_stems_and_harmless_words_but_not_the_words_of_a_much_copie
     toxic += [f"{copied} idiot {prose(rng, 3)}" for _ in range(150)]
     clean = [f"{prose(rng, 60)} {'looser' * (at % 9 == 0)}" for at in range(300)]
     labels = [(at, int(at < len(toxic))) for at in range(len(toxic + clean))]
-    model = train_toxicity(numbered(spark, toxic + clean), table(spark, labels, "doc_id long, toxic int"))
+    model = train_toxicity(
+        numbered(spark, toxic + clean), table(spark, labels, "doc_id long, toxic int")
+    )
     unseen = ["ba zorxqq de", "a moron", "a looser knot", copied, prose(rng, 3000)]
     scores = by_id(score_toxicity(numbered(spark, unseen), model), "score")
     assert [scores[at] >= TOXIC_SCORE for at in range(5)] == [True, True, False, False, False]
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (None, "idiot"), (3, "😀 idiot"), (3, "😀 idiot"), (4, "ba " * 400_000 + "idiot")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "idiot"),
+        (3, "😀 idiot"),
+        (3, "😀 idiot"),
+        (4, "ba " * 400_000 + "idiot"),
+    ]
     docs = with_clashes(table(spark, rows), "score", "Hits", "label", "_score")
     labels = table(spark, [(1, 0), (2, None), (None, 1), (3, 1), (3, 0)], "doc_id long, toxic int")
     model = train_toxicity(docs, labels)
@@ -90,7 +103,9 @@ def test_an_empty_table_leaves_the_prior(spark):
 
 def test_held_out_accuracy_on_the_sample_tables(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    scored = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    scored = document_toxicity(spark, folder).join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
+    )
     rows = scored.where(F.col("held_out")).toPandas()
     assert {crc32(str(doc_id).encode()) % 4 for doc_id in rows.doc_id} == {2}
     assert rows.predicted[rows.toxic == 1].mean() > 0.85
