@@ -49,7 +49,8 @@ def add_sales(table: Table, reservations: DataFrame) -> None:
             return sums.withColumn("load_number", F.lit(batch + 1))
 
         amounts = news.select("day", "company_id", "copies", F.col("copies") * F.col("price"))
-        merge(table, combined(amounts.toDF("day", "company_id", "sales", "revenue")), combined, batch)
+        amounts = amounts.toDF("day", "company_id", "sales", "revenue")
+        merge(table, combined(amounts), combined, batch)
 
     columns = reservations.columns
     content = F.xxhash64(*columns, *map(F.isnull, columns)).alias("content")

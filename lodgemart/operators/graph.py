@@ -42,7 +42,9 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         return F.struct(*(value.cast(kinds[name]).alias(name) for name, value in values.items()))
 
     start = F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source"))
-    starts = materialize(sources.distinct().select(vertex("node").alias("head"), start.alias("best")))
+    starts = materialize(
+        sources.distinct().select(vertex("node").alias("head"), start.alias("best"))
+    )
     links = materialize(memberships.select(vertex("node"), vertex("hub")).toDF("a", "b").distinct())
     arcs = links.union(links.select("b", "a")).toDF("tail", "head")
     # Twice: for hubs with a single member, and for the nodes that are left with a single hub.
@@ -122,7 +124,9 @@ def _across_chains(arcs: DataFrame, starts: DataFrame) -> DataFrame:
     for _ in range(inner_vertices.bit_length()):
         if not unfinished:
             break
-        onward = arcs.where("from_chain").select(F.col("tail").alias("head"), F.struct("*").alias("on"))
+        onward = arcs.where("from_chain").select(
+            F.col("tail").alias("head"), F.struct("*").alias("on")
+        )
         doubled = (
             lookup_join(arcs.where("open"), onward, ["head"])
             .where(F.col("on.first") != F.col("last"))

@@ -99,10 +99,10 @@ def within_range_of(rows: DataFrame, others: DataFrame, key: str, ranges: int =
     keys = others.select(key)
     if ranges > 1:
         keys = keys.distinct().repartitionByRange(ranges, key)
-    bounds = keys.groupBy(F.spark_partition_id() % ranges, F.isnull(key)).agg(F.min(key), F.max(key))
+    in_ranges = keys.groupBy(F.spark_partition_id() % ranges, F.isnull(key))
     covered = (
         F.isnull(key) if is_null else F.col(key).between(least, greatest)
-        for _, is_null, least, greatest in bounds.collect()
+        for _, is_null, least, greatest in in_ranges.agg(F.min(key), F.max(key)).collect()
     )
     return rows.where(reduce(operator.or_, covered, F.lit(False)))
 

@@ -60,7 +60,9 @@ def close_predecessors(rows: DataFrame, tolerance: timedelta, crowd: int = 100)
     counted = _match_by_counting(_ranked_spans(lookup_join(spans, shapes, _ID), tolerance))
     # The two ends of a fragment match all that the versions between them do.
     ends = F.explode(F.array_distinct(F.array("session_start", "session_end"))).alias("time")
-    tiled = tiled_matches(fragments.select(*owner, ends), shapes.where(~F.col("instant")), tolerance)
+    tiled = tiled_matches(
+        fragments.select(*owner, ends), shapes.where(~F.col("instant")), tolerance
+    )
     return (
         listed.unionByName(counted)
         .unionByName(tiled)

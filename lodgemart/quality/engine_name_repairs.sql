@@ -20,7 +20,7 @@ commoner AS (
         SELECT DISTINCT ON (name) * FROM named ORDER BY reservations DESC, booking_engine DESC
     ) AS other
         ON list_contains(own.shortened, other.name) OR list_contains(other.shortened, own.name)
-            OR list_bool_or([pair[1] = pair[2] FOR pair IN list_zip(own.shortened, other.shortened)])
+            OR list_bool_or([p[1] = p[2] FOR p IN list_zip(own.shortened, other.shortened)])
     WHERE other.reservations >= 3 * own.reservations
 )
 SELECT DISTINCT ON (booking_engine) booking_engine, proposed_engine, reservations

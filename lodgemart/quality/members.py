@@ -47,10 +47,11 @@ def json_member_inventory(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*_COLUMN, "path", "kind")
         .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("documents"))
     )
-    # Every document has one root, and this has one row per examined column.
-    roots = found.where(F.col("path") == _ROOT).groupBy(*_COLUMN).agg(F.sum("documents").alias("all"))
+    # Every document has one root. The totals have one row per examined column.
+    roots = found.where(F.col("path") == _ROOT)
+    totals = roots.groupBy(*_COLUMN).agg(F.sum("documents").alias("all"))
     share = (F.col("documents") / F.col("all")).alias("share")
-    return found.join(F.broadcast(roots), _COLUMN).select(*found.columns, share)
+    return found.join(F.broadcast(totals), _COLUMN).select(*found.columns, share)
 
 
 def _members(document: Column) -> Column:
@@ -70,13 +71,17 @@ def _members(document: Column) -> Column:
                 values += [(f"{path}.{name}", member) for name, member in value.items()]
             elif isinstance(value, list):
                 values += [(f"{path}[]", element) for element in value]
-        seen = Counter((path.encode(errors="replace"), _KINDS[type(value)]) for path, value in values)
+        seen = Counter(
+            (path.encode(errors="replace"), _KINDS[type(value)]) for path, value in values
+        )
         return [(*member, count) for member, count in seen.items()]
 
     @F.arrow_udf("array<struct<path: string, kind: string, occurrences: long>>")
     def members(texts: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(
-            object_pairs_hook=lambda pairs: dict(pairs[::-1]), parse_int=float, parse_constant=refuse
+            object_pairs_hook=lambda pairs: dict(pairs[::-1]),
+            parse_int=float,
+            parse_constant=refuse,
         )
         return pa.array([walk(decoder, text) for text in texts.to_pylist()], pa.list_(fields))
 

@@ -11,8 +11,7 @@ rate AS (
     FROM used
     LEFT JOIN (SELECT company_id, month, count(*) AS sold FROM sale GROUP BY ALL)
         USING (company_id, month)
-    LEFT JOIN (SELECT DISTINCT ON (company_id) company_id, country_id FROM contracts ORDER BY id DESC)
-        USING (company_id)
+    LEFT JOIN (SELECT DISTINCT ON (company_id) * FROM contracts ORDER BY id DESC) USING (company_id)
 )
 SELECT *,
     count(*) OVER market AS peers,

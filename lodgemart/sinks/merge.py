@@ -84,7 +84,8 @@ def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) ->
             return
         # One grouping removes both the copies within the batch and those of stored rows.
         similar = stored_for(table, key, rows).withColumn("_stored", F.lit(True))
-        seen = union_all([rows, similar]).groupBy(rows.columns).agg(F.count("_stored").alias("_seen"))
+        both = union_all([rows, similar])
+        seen = both.groupBy(rows.columns).agg(F.count("_stored").alias("_seen"))
         table.append(seen.where(F.col("_seen") == 0).drop("_seen"), batch)
 
 

@@ -76,7 +76,9 @@ def test_the_overview_covers_ninety_one_days_and_multiplies_nothing(run):
     counts = [("a", day(edge), 2**n, 100) for n, edge in enumerate(edges)]
     found = run(
         accounts.company_overview,
-        companies=records("company_id json", ("a", '{"disabled": 1}'), ("a",), ("b", '{"disabled": 1}')),
+        companies=records(
+            "company_id json", ("a", '{"disabled": 1}'), ("a",), ("b", '{"disabled": 1}')
+        ),
         contracts=records("id company_id churned_at", (1, "a", at("2024-01-01")), (2, "a")),
         daily_indicators=records("company_id grouped_date count_email count_human", *counts),
         reservations=[booking("a", f"{edge} 23:59", "1.5") for edge in edges] * 2,

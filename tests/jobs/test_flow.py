@@ -24,11 +24,17 @@ def messages(*times):
 
 
 def test_the_wait_counts_calendar_days_to_the_first_run_from_the_approval_on(run):
-    approvals = [(1, None, at("2025-01-01 12:00")), (2, None, at("2025-01-01 12:01")), (3, 2, at("2025-01-01"))]
+    approvals = [
+        (1, None, at("2025-01-01 12:00")),
+        (2, None, at("2025-01-01 12:01")),
+        (3, 2, at("2025-01-01")),
+    ]
     found = run(
         flow.flow_time_to_first_run,
         organizations=ORGANIZATIONS,
-        contracts=records("id flow_contract_id company_id", (1, 1, "a"), (2, 2, "b"), (3, 3, "c"), (4, 4, "a")),
+        contracts=records(
+            "id flow_contract_id company_id", (1, 1, "a"), (2, 2, "b"), (3, 3, "c"), (4, 4, "a")
+        ),
         flow_contracts=records("flow_contract_id pricing_plan_id approved_at", *approvals, (4, 2)),
         flow_events=runs(
             (1, "2025-01-01 12:00", "finished"),
@@ -54,9 +60,18 @@ def test_entitlements_are_set_against_runs_in_monitored_organizations(run):
 
 
 def test_the_previous_rate_is_that_of_the_month_just_before(run):
-    statuses = [(1, "finished"), (1, "finished"), (1, "FINISHED"), (1, None), (3, "failed"), (5, "finished")]
-    events = runs(*((1, f"2025-0{month}-28", status) for month, status in statuses), (1, None, "failed"))
-    expected = [(1, 4, 2, 0, 0.5, None), (2, 0, 0, 1, None, 0.5), (3, 1, 0, 0, 0.0, None), (5, 1, 1, 0, 1.0, None)]
+    statuses = [
+        (1, "finished"), (1, "finished"), (1, "FINISHED"), (1, None), (3, "failed"), (5, "finished")
+    ]
+    events = runs(
+        *((1, f"2025-0{month}-28", status) for month, status in statuses), (1, None, "failed")
+    )
+    expected = [
+        (1, 4, 2, 0, 0.5, None),
+        (2, 0, 0, 1, None, 0.5),
+        (3, 1, 0, 0, 0.0, None),
+        (5, 1, 1, 0, 1.0, None),
+    ]
     assert_rows(
         run(flow.workflow_monthly_health, flow_events=events + messages("2025-02-01")),
         [(1, day(f"2025-0{month}-01"), *figures) for month, *figures in expected],
@@ -72,7 +87,9 @@ def test_a_subscription_that_ends_in_its_first_month_is_no_churn_of_the_opening_
         (4, at("2025-06-01")),
         (5, None, at("2025-03-01")),
     )
-    expected = [(2, 0, 2, 0, 2, None), (3, 2, 1, 1, 2, 0.0), (4, 2, 0, 0, 2, 0.0), (5, 2, 0, 1, 1, 0.5)]
+    expected = [
+        (2, 0, 2, 0, 2, None), (3, 2, 1, 1, 2, 0.0), (4, 2, 0, 0, 2, 0.0), (5, 2, 0, 1, 1, 0.5)
+    ]
     assert_rows(
         run(flow.flow_plan_movements, flow_contracts=subscriptions),
         [(None, day(f"2025-0{month}-01"), *figures) for month, *figures in expected],
@@ -80,12 +97,16 @@ def test_a_subscription_that_ends_in_its_first_month_is_no_churn_of_the_opening_
 
 
 def test_an_undated_wallet_still_pays_for_messages_and_a_closed_one_does_not(run):
-    wallets = [(1, 2, "active"), (2, 2, "closed"), (2, 1, "active"), (3, 2, "active", at("2025-01-01"))]
+    wallets = [
+        (1, 2, "active"), (2, 2, "closed"), (2, 1, "active"), (3, 2, "active", at("2025-01-01"))
+    ]
     found = run(
         flow.message_credit_audit,
         organizations=ORGANIZATIONS,
         flow_events=messages("2025-03-01 23:59", "2025-03-02", "2025-03-02"),
-        credit_accounts=records("id_account external_ids", (1, '["a"]'), (2, '["b"]'), (3, '{"0": "c"}')),
+        credit_accounts=records(
+            "id_account external_ids", (1, '["a"]'), (2, '["b"]'), (3, '{"0": "c"}')
+        ),
         wallets=records("id_account id_wallet_type status created_at", *wallets),
     )
     assert_rows(

@@ -78,7 +78,9 @@ def test_late_chats_of_any_age_count_once(spark, tmp_path):
         source = write_source(tmp_path / "source", code_lists=channels, **chats(*rows))
         return loads.chat_activation_merge(spark, source, tmp_path).drop("company_id", "product")
 
-    first, older, newer = (1, None, 4, "2024-05-01"), (2, None, 4, "2024-02-01"), (3, None, 4, "2026-01-01")
+    first, older, newer = (1, None, 4, "2024-05-01"), (2, None, 4, "2024-02-01"), (
+        3, None, 4, "2026-01-01"
+    )
     assert_rows(after(first), [(day("2024-05-01"), 1)])
     assert_rows(after(first, older, newer), [(day("2024-02-01"), 3)])
     assert_rows(after(older), [(day("2024-02-01"), 3)])
@@ -103,20 +105,33 @@ def test_late_sales_of_any_age_count_once_even_after_a_stop(spark, tmp_path, mon
     assert Table(spark, tmp_path / "daily_sales").locations() == files
 
 
-def test_an_interrupted_erasure_ends_right_and_spares_what_others_share(spark, tmp_path, monkeypatch):
+def test_an_interrupted_erasure_ends_right_and_spares_what_others_share(
+    spark, tmp_path, monkeypatch
+):
     early, too_late = at("2025-03-01 23:59"), at("2025-03-02")
     source = write_source(
         tmp_path / "source",
         contracts=records(
             "id company_id churned_at",
-            *[(1, "gone", early), (2, "back", early), (3, "back"), (4, "new", too_late), (5, None, early)],
+            *[
+                (1, "gone", early),
+                (2, "back", early),
+                (3, "back"),
+                (4, "new", too_late),
+                (5, None, early),
+            ],
         ),
         reservations=[booking(name, None, None) for name in ("gone", "Gone", "back", "new", None)],
         **chats((1, "gone", 3, None), (2, "gone", 3, None), (2, None, 3, None)),
-        credit_accounts=records("id_account external_ids", (1, '{"0": "gone"}'), (2, '["new", "gone"]')),
+        credit_accounts=records(
+            "id_account external_ids", (1, '{"0": "gone"}'), (2, '["new", "gone"]')
+        ),
         wallets=records("id_account", (1,), (2,), (None,)),
         organizations=records(
-            "id_organization ids_external_partner", (1, '["gone", null]'), (2, '["gone", 7]'), (3, "[]")
+            "id_organization ids_external_partner",
+            (1, '["gone", null]'),
+            (2, '["gone", 7]'),
+            (3, "[]"),
         ),
         flow_events=records("id_organization kind", (1, "schedule"), (2, "schedule")),
     )
@@ -127,7 +142,9 @@ def test_an_interrupted_erasure_ends_right_and_spares_what_others_share(spark, t
     erased = {"reservations": 5, "attendances": 3, "credit_accounts": 2, "wallets": 3}
     erased |= {"organizations": 3, "flow_events": 2}
     expected = [(name, before, 1, before - 1) for name, before in erased.items()]
-    expected += [("attendance_conversations", 3, 2, 1), ("companies", 0, 0, 0), ("daily_indicators", 0, 0, 0)]
+    expected += [
+        ("attendance_conversations", 3, 2, 1), ("companies", 0, 0, 0), ("daily_indicators", 0, 0, 0)
+    ]
     tables, folders = [Table(spark, tmp_path / name) for name in erasure.ERASED_BY], []
     for _ in range(2):
         assert_rows(loads.departed_company_erasure(spark, source, tmp_path), expected)

@@ -197,7 +197,9 @@ def test_lasting_changes_and_fresh_silence_are_flagged_from_their_first_day(spar
         for offset, count in enumerate(series.tolist())
         if count
     ]
-    source = write_source(tmp_path, daily_indicators=records("company_id grouped_date count_site", *rows))
+    source = write_source(
+        tmp_path, daily_indicators=records("company_id grouped_date count_site", *rows)
+    )
     flagged = models.usage_anomaly_model(spark, source, run_date=start + timedelta(days=99))
     firsts = flagged.groupBy("company_id").agg(
         F.date_diff(F.min("day"), F.lit(start)), F.min_by("direction", "day")
@@ -210,7 +212,9 @@ def test_reservations_of_half_a_year_ago_still_bear_on_the_forecast(spark, tmp_p
     recent = [booking(name, "2025-04-20", None, created_at=at("2025-04-20")) for name in "ab"]
     old = {"created_at": at("2024-10-01")}
     earlier = [booking("b", "2024-10-01", None, reservation_id=n, **old) for n in range(2, 2000)]
-    weeks = models.reservation_forecast(spark, write_source(tmp_path, reservations=recent + earlier))
+    weeks = models.reservation_forecast(
+        spark, write_source(tmp_path, reservations=recent + earlier)
+    )
     highest = dict(weeks.groupBy("company_id").max("forecast").collect())
     assert highest["a"] == 0 and highest["b"] >= 8
 

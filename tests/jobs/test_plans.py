@@ -69,7 +69,9 @@ def test_a_mart_is_distributed_and_its_plan_scans_each_large_table_once(spark, m
         "sales_by_company",
     ],
 )
-def test_all_steps_of_a_job_together_read_each_large_table_once(spark, messy_source, tmp_path, name):
+def test_all_steps_of_a_job_together_read_each_large_table_once(
+    spark, messy_source, tmp_path, name
+):
     with counting_scans(spark, tmp_path) as scans:
         JOBS[name](spark, messy_source).collect()
     sizes = {table: len(rows) for table, rows in messy_tables(seed=1).items()}

@@ -73,13 +73,17 @@ def test_rare_spellings_of_an_engine_point_to_the_usual_one(spark, tmp_path):
 
 def test_equally_common_engines_stay_and_no_proposal_is_itself_mistyped(run):
     uses = {"Hotel A": 50, "Hotel B": 50, "hotel b": 20, "staydesk": 90, "staydsk": 9, "staydk": 1}
-    rows = [booking("a", None, None, booking_engine=name) for name, n in uses.items() for _ in range(n)]
+    rows = [
+        booking("a", None, None, booking_engine=name) for name, n in uses.items() for _ in range(n)
+    ]
     assert_rows(run(quality.engine_name_repairs, reservations=rows), [("staydsk", "staydesk", 9)])
 
 
 def test_the_inventory_counts_every_value_of_valid_documents_and_the_first_of_a_member(run):
     # The last four documents are made up to be malformed.
-    documents = ['{"a": [1, 2.5, {"\\u00e9": null}], "a": true, "b": "[1]"}', '{"a": false}', " 7 ", None]
+    documents = [
+        '{"a": [1, 2.5, {"\\u00e9": null}], "a": true, "b": "[1]"}', '{"a": false}', " 7 ", None
+    ]
     documents += ["", '{"a": 1} x', "[NaN]", "{'a': 1}"]
     companies = [{"company_id": "a", "json": document} for document in documents]
     expected = [("$", "object", 2, 2), ("$", "number", 1, 1), ("$", "malformed", 4, 4)]
@@ -148,7 +152,9 @@ def test_duplicates_match_directly_through_any_version_and_within_ten_minutes(ru
     versions = [(1, "12:10", "5"), (2, "12:00", "5.0"), (2, "12:01", "5"), (3, "11:50", " 5")]
     versions += [(4, "12:20:01", "5"), (5, "12:05", "6"), (5, "12:05", "5"), (6, "12:00", "0")]
     versions += [(7, "12:00", "0")]
-    rows = [booking("a", f"2025-01-01 {time}", price, reservation_id=n) for n, time, price in versions]
+    rows = [
+        booking("a", f"2025-01-01 {time}", price, reservation_id=n) for n, time, price in versions
+    ]
     assert_rows(
         run(quality.duplicate_reservation_suspects, reservations=rows * 2),
         [("a", 2, 1, 1), ("a", 3, 2, 1), ("a", 5, 1, 2)],
@@ -168,7 +174,9 @@ def test_a_missing_price_takes_the_latest_rate_up_to_its_day(run):
 
 
 def test_counted_service_is_set_against_distinct_chats(run):
-    served = [("a", day("2025-01-31"), 3), ("a", day("2025-03-01"), None), (None, day("2025-01-01"), 1)]
+    served = [
+        ("a", day("2025-01-31"), 3), ("a", day("2025-03-01"), None), (None, day("2025-01-01"), 1)
+    ]
     found = run(
         quality.human_service_reconciliation,
         daily_indicators=records("company_id grouped_date count_human", *served),

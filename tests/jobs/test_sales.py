@@ -22,12 +22,19 @@ def test_ties_on_the_leaderboard_go_to_more_sales_and_then_to_the_id(run):
     companies = records("company_id", *zip("aaBcd"))
     assert_rows(
         run(sales.sales_leaderboard, companies=companies, reservations=reservations),
-        [("c", 1, 2, 10.0, 1 / 3), ("B", 2, 1, 10.0, 2 / 3), ("a", 3, 1, 10.0, 1.0), ("d", 4, 0, 0.0, 1.0)],
+        [
+            ("c", 1, 2, 10.0, 1 / 3),
+            ("B", 2, 1, 10.0, 2 / 3),
+            ("a", 3, 1, 10.0, 1.0),
+            ("d", 4, 0, 0.0, 1.0),
+        ],
     )
 
 
 def test_the_level_tells_real_nulls_from_subtotals(run):
-    reservations = [booking("a", "2025-01-31", "1"), booking(None, None, "2"), booking("a", None, "1e5")]
+    reservations = [
+        booking("a", "2025-01-31", "1"), booking(None, None, "2"), booking("a", None, "1e5")
+    ]
     contracts = records("id company_id country_id", (2, "a", 1), (1, "a", 99))
     by_level = {
         0: [("Norte", JANUARY, 1, 1.0, 1), (None, None, 1, 2.0, 0)],
@@ -47,8 +54,10 @@ def test_the_level_tells_real_nulls_from_subtotals(run):
 
 
 def test_rolling_spans_include_their_first_day(run):
-    prices = {"2025-01-01": "1", "2025-01-31": "2", "2025-04-01": "4", "2025-04-02": "8", None: "16"}
-    reservations = [booking("a", *sale) for sale in prices.items()] + [booking("a", "2025-01-01", "1")]
+    prices = {
+        "2025-01-01": "1", "2025-01-31": "2", "2025-04-01": "4", "2025-04-02": "8", None: "16"
+    }
+    reservations = [booking("a", *sale) for sale in [*prices.items(), ("2025-01-01", "1")]]
     assert_rows(
         run(sales.rolling_revenue, reservations=reservations).drop("company_id"),
         [(JANUARY, 2, 2, 2.0, 2, 2.0), (day("2025-01-31"), 1, 3, 4.0, 3, 4.0)]
@@ -60,7 +69,10 @@ def test_concentration_counts_only_revenues_of_a_cent_or_more(run):
     prices = zip(["a", "b", "c", "d", "e", "f", None], ["1", "1", "3", "5", "0.004", "-2", "9"])
     reservations = [booking(name, "2025-01-31", price) for name, price in prices]
     assert_rows(
-        run(sales.revenue_concentration, reservations=[*reservations, booking("a", "2025-02-01", "7")]),
+        run(
+            sales.revenue_concentration,
+            reservations=[*reservations, booking("a", "2025-02-01", "7")],
+        ),
         [(JANUARY, 4, 10.0, 2.0, 0.5, 28 / 80), (FEBRUARY, 1, 7.0, 7.0, 1.0, 0.0)],
     )
 
@@ -74,7 +86,9 @@ def test_a_chat_is_credited_for_exactly_a_day(run):
         **chats(*((*chat, "2025-01-01") for chat in simultaneous)),
     )
     credited = [(1, "a", at(time), 2, "chat_web", at("2025-01-01")) for time in times[:2]]
-    assert_rows(found, credited + [(1, "a", time and at(time), None, None, None) for time in times[2:]])
+    assert_rows(
+        found, credited + [(1, "a", time and at(time), None, None, None) for time in times[2:]]
+    )
 
 
 def test_companies_without_a_country_are_peers_and_ties_share_a_percentile(run):
@@ -120,14 +134,20 @@ def test_engine_periods_span_quiet_days_and_copies_do_not_vote(run):
     march = day("2025-03-01")
     assert_rows(
         run(engines.booking_engine_history, reservations=reservations),
-        [("a", JANUARY, FEBRUARY, "X", 2), ("a", FEBRUARY, march, "", 1), ("a", march, None, "X", 1)],
+        [
+            ("a", JANUARY, FEBRUARY, "X", 2),
+            ("a", FEBRUARY, march, "", 1),
+            ("a", march, None, "X", 1),
+        ],
     )
 
 
 def test_switches_skip_quiet_months(run):
     months = [("a", 1, "X"), ("a", 3, "Y"), ("a", 4, "X"), ("a", 5, "Y")]
     months += [("b", 1, "X"), ("b", 1, "Y"), ("b", 2, "Z"), (None, 1, "X"), (None, 2, "Y")]
-    reservations = on_engines(*((name, f"2025-0{month}-15", engine, 1) for name, month, engine in months))
+    reservations = on_engines(
+        *((name, f"2025-0{month}-15", engine, 1) for name, month, engine in months)
+    )
     assert_rows(
         run(engines.booking_engine_switches, reservations=reservations),
         [("X", "Y", 2, 1, day("2025-05-01"), 2 / 3), ("X", "Z", 1, 1, FEBRUARY, 1 / 3)]

@@ -51,7 +51,10 @@ def test_a_chat_is_multi_channel_only_within_its_company(run):
     rows += [(2, "a", 3, last), (2, "b", 4, last), (2, "a", 99, last)]
     assert_rows(
         run(usage.chat_volume_by_channel, **chats(*rows)).drop("month"),
-        [("a", "chat_web", 2, 1, at(first), at(last)), ("a", "whatsapp", 1, 1, at(first), at(first))]
+        [
+            ("a", "chat_web", 2, 1, at(first), at(last)),
+            ("a", "whatsapp", 1, 1, at(first), at(first)),
+        ]
         + [("b", "whatsapp", 1, 0, at(last), at(last))],
     )
 
@@ -60,8 +63,13 @@ def test_the_busiest_hour_excludes_its_end_and_reaches_into_the_next_month(run):
     times = ["01-31 22:30", "01-31 23:30", "01-31 23:30", "02-01 00:29:59", "02-01 01:29:59"]
     rows = [(number, "a", None, f"2025-{time}") for number, time in enumerate(times)]
     assert_rows(
-        run(usage.peak_chat_load, **chats(*rows * 2, (8, "a", 3, None), (9, None, 3, "2025-01-01"))),
-        [("a", JANUARY, 3, at("2025-01-31 23:30"), 3), ("a", FEBRUARY, 2, at("2025-02-01 00:29:59"), 1)],
+        run(
+            usage.peak_chat_load, **chats(*rows * 2, (8, "a", 3, None), (9, None, 3, "2025-01-01"))
+        ),
+        [
+            ("a", JANUARY, 3, at("2025-01-31 23:30"), 3),
+            ("a", FEBRUARY, 2, at("2025-02-01 00:29:59"), 1),
+        ],
     )
 
 
@@ -78,7 +86,9 @@ def test_exactly_half_the_usage_raises_no_alert(run):
     days = [("half", "2025-05-01", 12), ("half", "2025-05-02", 2), ("small", "2025-02-01", 6)]
     days += [("less", "2025-02-01", 13), ("less", "2025-05-31", 2), ("small", "2025-01-31", 9)]
     days += [("silent", "2025-03-01", 7), ("unpaid", "2025-03-01", 7)]
-    paying = [(n, name, "true", "false") for n, name in enumerate("half less less small silent".split())]
+    paying = [
+        (n, name, "true", "false") for n, name in enumerate("half less less small silent".split())
+    ]
     contracts = records("id company_id approved churn", *paying, (9, "unpaid", "TRUE", "false"))
     assert_rows(
         run(usage.usage_drop_alerts, contracts=contracts, **counted("site", *days)),
@@ -87,7 +97,9 @@ def test_exactly_half_the_usage_raises_no_alert(run):
 
 
 def test_a_bundle_needs_half_of_its_users(run):
-    days = [("a", None, 1, 1), ("a", None, 1, 1), ("b", None, 1), ("c", None, 1, 0), ("d", None, 0, 1)]
+    days = [
+        ("a", None, 1, 1), ("a", None, 1, 1), ("b", None, 1), ("c", None, 1, 0), ("d", None, 0, 1)
+    ]
     daily = counted("site email", *days, ("e", None, -1), (None, None, 1, 1))
     assert_rows(run(usage.channel_bundles, **daily), [("email", "site", 1, 0.5, 0.5 / 0.75)])
 
@@ -101,7 +113,12 @@ def test_the_funnel_counts_only_bookings_from_the_start_on(run):
         booking("b", "2025-01-13", None),
         booking("c", "2025-06-01", None, **pixel),
     ]
-    days = [("a", "2024-12-01", 0), ("a", "2025-01-10", 1), ("b", "2025-01-10", 1), ("c", "2025-02-01", 1)]
+    days = [
+        ("a", "2024-12-01", 0),
+        ("a", "2025-01-10", 1),
+        ("b", "2025-01-10", 1),
+        ("c", "2025-02-01", 1),
+    ]
     assert_rows(
         run(activation.onboarding_funnel, reservations=reservations, **counted("site", *days)),
         [(JANUARY, 2, 2, 1, 1.5, 5.0), (FEBRUARY, 1, 0, 0, None, None)],
@@ -109,8 +126,15 @@ def test_the_funnel_counts_only_bookings_from_the_start_on(run):
 
 
 def test_either_activation_date_may_be_missing_or_come_first(run):
-    daily = counted("site voice", ("a", "2025-01-01", 7, 1), ("a", "2025-02-01", 0, 6), ("b", None, 7))
-    rows = [(1, "a", 3, "2025-02-01"), (2, "a", 3, None), (3, "b", 3, "2025-01-01"), (3, "b", 4, "2025-01-01")]
+    daily = counted(
+        "site voice", ("a", "2025-01-01", 7, 1), ("a", "2025-02-01", 0, 6), ("b", None, 7)
+    )
+    rows = [
+        (1, "a", 3, "2025-02-01"),
+        (2, "a", 3, None),
+        (3, "b", 3, "2025-01-01"),
+        (3, "b", 4, "2025-01-01"),
+    ]
     assert_rows(
         run(activation.activation_dates_compared, **daily, **chats(*rows)),
         [("a", "site", JANUARY, FEBRUARY, -31), ("a", "voice", FEBRUARY, JANUARY, 31)]
@@ -121,10 +145,15 @@ def test_either_activation_date_may_be_missing_or_come_first(run):
 def test_the_lift_compares_ninety_days_on_each_side(run):
     edges = ["2024-11-30", "2024-12-01", "2025-02-28", "2025-03-01", "2025-05-29", "2025-05-30"]
     reservations = [booking("a", edge, str(2**n)) for n, edge in enumerate(edges)]
-    daily = counted("whatsapp", ("a", "2025-03-01", 7), ("b", "2025-03-04", 7), ("c", "2025-03-01", 6))
+    daily = counted(
+        "whatsapp", ("a", "2025-03-01", 7), ("b", "2025-03-04", 7), ("c", "2025-03-01", 6)
+    )
     assert_rows(
         run(activation.activation_revenue_lift, reservations=reservations, **daily),
-        [("a", MARCH, 2, 6.0, 2, 24.0, 4.0, True), ("b", day("2025-03-04"), 0, 0.0, 0, 0.0, None, False)],
+        [
+            ("a", MARCH, 2, 6.0, 2, 24.0, 4.0, True),
+            ("b", day("2025-03-04"), 0, 0.0, 0, 0.0, None, False),
+        ],
     )
 
 
@@ -133,15 +162,25 @@ def test_products_of_one_day_follow_each_other_by_name(run):
     rows = [(1, "a", 4, "2025-01-01"), (2, "b", 4, "2025-01-04"), (3, "c", 4, "2025-01-01")]
     assert_rows(
         run(activation.product_adoption_paths, **daily, **chats(*rows)),
-        [(None, "Voip", 2, None, 2 / 3), (None, "WhatsApp", 1, None, 1 / 3), ("Voip", "WhatsApp", 2, 1.5, 1.0)],
+        [
+            (None, "Voip", 2, None, 2 / 3),
+            (None, "WhatsApp", 1, None, 1 / 3),
+            ("Voip", "WhatsApp", 2, 1.5, 1.0),
+        ],
     )
 
 
 def test_the_windows_before_a_churn_keep_its_time_of_day(run):
     noon = at("2025-06-30 12:00")
-    edges = ["01-01 11:59", "01-01 12:00", "04-01 11:59", "04-01 12:00", "06-30 11:59", "06-30 12:00"]
-    reservations = [booking(name, f"2025-{e}", str(2**n)) for n, e in enumerate(edges) for name in ("a", None)]
-    contracts = records("id company_id churned_at", (1, "a", noon), (2, "a", noon), (3, None, noon), (4, "a"))
+    edges = [
+        "01-01 11:59", "01-01 12:00", "04-01 11:59", "04-01 12:00", "06-30 11:59", "06-30 12:00"
+    ]
+    reservations = [
+        booking(name, f"2025-{e}", str(2**n)) for n, e in enumerate(edges) for name in ("a", None)
+    ]
+    contracts = records(
+        "id company_id churned_at", (1, "a", noon), (2, "a", noon), (3, None, noon), (4, "a")
+    )
     assert_rows(
         run(churn.pre_churn_sales_per_contract, reservations=reservations, contracts=contracts),
         [(n, "a", noon, 2, 24.0, 2, 6.0) for n in (1, 2)] + [(3, None, noon, 0, 0.0, 0, 0.0)],
@@ -149,10 +188,14 @@ def test_the_windows_before_a_churn_keep_its_time_of_day(run):
 
 
 def test_weeks_count_back_from_the_day_before_the_first_churn(run):
-    churns = [(1, "a", at("2025-04-02 23:00")), (2, "a", at("2025-05-01")), (3, "b", at("2025-01-01"))]
+    churns = [
+        (1, "a", at("2025-04-02 23:00")), (2, "a", at("2025-05-01")), (3, "b", at("2025-01-01"))
+    ]
     days = ["2025-04-02", "2025-04-01", "2025-03-26", "2025-03-25", "2025-01-01", "2024-12-31"]
     daily = counted("email", *(("a", date, n) for date, n in zip(days, [1, 2, 4, -8, 16, 32])))
-    curve = run(churn.churn_lead_up_curve, contracts=records("id company_id churned_at", *churns), **daily)
+    curve = run(
+        churn.churn_lead_up_curve, contracts=records("id company_id churned_at", *churns), **daily
+    )
     assert curve.count() == 117
     assert_rows(
         curve.where("conversations != 0"),

@@ -62,7 +62,9 @@ def test_nearest_sources_in_a_tangle(spark):
 def test_chains_rings_and_side_branches_are_followed_to_their_ends(spark):
     one_sided, two_sided, ring = chain("c", 40), chain("d", 7), chain("e", 6)
     memberships = one_sided + two_sided + ring + chain("lost", 3) + chain("round", 4)
-    memberships += [(ring[0][0], ring[-1][1]), ("round000", "round link 0"), ("round000", "round link 4")]
+    memberships += [
+        (ring[0][0], ring[-1][1]), ("round000", "round link 0"), ("round000", "round link 4")
+    ]
     memberships += [(f"leaf {n}", f"c link {n}") for n in range(40)]
     memberships += [(node, "second link") for node, hub in one_sided if hub == "c link 9"]
     sources = [one_sided[0][0], two_sided[0][0], two_sided[-1][0], ring[4][0]]

@@ -57,7 +57,9 @@ def test_each_source_and_mart_may_have_a_catalog_name_of_its_own(spark, messy_so
     for database in ("north", "south"):
         spark.sql(f"CREATE DATABASE {database}")
     for table in SCHEMAS:
-        spark.sql(f"CREATE VIEW north.{table} AS SELECT * FROM parquet.`{messy_source}/{table}.parquet`")
+        spark.sql(
+            f"CREATE VIEW north.{table} AS SELECT * FROM parquet.`{messy_source}/{table}.parquet`"
+        )
     spark.sql("CREATE VIEW south.plans AS SELECT * FROM north.code_lists WHERE kind = 'plan'")
     spark.sql("CREATE VIEW south.codes AS SELECT * FROM north.code_lists WHERE kind <> 'plan'")
     spark.sql("CREATE VIEW south.hotels AS SELECT * FROM north.companies WHERE company_id = '007'")
@@ -78,4 +80,5 @@ def test_the_cutoff_of_a_model_follows_the_run_date(spark, tmp_path):
 
 
 def test_every_job_with_a_cutoff_has_a_rule_for_it():
-    assert {name for name, job in JOBS.items() if "cutoff" in signature(job).parameters} == {*CUTOFFS}
+    with_cutoff = {name for name, job in JOBS.items() if "cutoff" in signature(job).parameters}
+    assert with_cutoff == CUTOFFS.keys()
