@@ -22,14 +22,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table, dealt over all cores if its files are too small to occupy them."""
     docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    return docs if input_bytes(docs) >= cores * _BYTES_PER_CORE else docs.repartition(cores)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that the rows are computed from, as far as Spark knows it."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return sum(size for size in sizes if size < 2**63 - 1)
+    stored = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return docs if stored >= cores * _BYTES_PER_CORE else docs.repartition(cores)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

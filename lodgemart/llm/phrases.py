@@ -14,9 +14,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lodgemart.functions.aggregates import total
 from lodgemart.llm.batches import Packed, changes, chunks, ranges, slices
-from lodgemart.llm.frames import input_bytes
 from lodgemart.operators.joins import shuffle_partitions
 
 # The order of the corpus. ``version`` tells different texts under one id apart.
@@ -37,7 +38,7 @@ _PHRASE = np.dtype(
 )
 _SHARED = "doc_id long, version int, start int, windows byte, lead byte, copy boolean, anchor long"
 _STRETCH_BYTES = 1 << 16
-_INPUT_PER_BUCKET = 8 << 20
+_TEXT_PER_BUCKET = 8 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -53,7 +54,9 @@ def shared_phrases(texts: DataFrame, length: int) -> DataFrame:
     A phrase has ``windows`` windows from ``start``, and its ``anchor`` lies ``lead`` bytes in. It
     is either a ``copy`` of an earlier phrase, or shares its anchor with a different phrase.
     """
-    buckets = max(shuffle_partitions(texts.sparkSession), input_bytes(texts) // _INPUT_PER_BUCKET)
+    # The stored size would not do, since a repetitive corpus compresses by any factor.
+    (size,) = texts.agg(total(F.length("data"))).first()
+    buckets = max(shuffle_partitions(texts.sparkSession), size // _TEXT_PER_BUCKET)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _Parser(length)
