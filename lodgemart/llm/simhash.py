@@ -29,14 +29,18 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
 def simhash_groups(
-    docs: DataFrame, shingle: int = 3, radius: int = 3, tile: int = 512, key_blocks: int = 1
+    docs: DataFrame,
+    shingle: int = 3,
+    radius: int = 3,
+    tile: int = 512,
+    key_blocks: int | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``leads``.
 
     Fingerprints are those of ``with_fingerprints`` and link at ``radius`` or fewer differing bits.
     ``component_id`` is the smallest id that links reach, and ``leads`` marks that document. The
     result depends neither on ``tile``, the usual number of fingerprints in a tile, nor on
-    ``key_blocks``, the bit blocks that make a cell; two suit billions of documents.
+    ``key_blocks``, the bit blocks that make a cell: by default the fewest that fill all cells.
 
     Null and empty texts have fingerprint zero and link like any other. Rows without an id link
     too but rank last, and a group of only such rows has a null id. Repeated rows each get the same
@@ -52,7 +56,8 @@ def simhash_groups(
         rows.groupBy("fingerprint").agg(F.min(rank).alias("best"))
     )
 
-    cells = _in_cells(distinct, radius, key_blocks, count // (tile * _TILES_PER_CELL) + 1)
+    cell_count = count // (tile * _TILES_PER_CELL) + 1
+    cells = _in_cells(distinct, radius, key_blocks or _key_blocks(radius, cell_count), cell_count)
     links = tile_pairs(cells, radius, tile).mapInArrow(
         lambda pairs: _compare_tiles(pairs, radius), "node long, hub long"
     )
@@ -139,6 +144,10 @@ def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
     return np.packbits(majority, bitorder="little").view("<i8")
 
 
+def _key_blocks(radius: int, cells: int) -> int:
+    return next(n for n in range(1, 64) if 2 ** (64 * n // (radius + n)) >= cells)
+
+
 def _in_cells(fingerprints: DataFrame, radius: int, key_blocks: int, cells: int) -> DataFrame:
     """Each fingerprint once per choice of blocks, in one of that choice's ``cells`` cells."""
     blocks = radius + key_blocks
