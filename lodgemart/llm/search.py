@@ -42,7 +42,8 @@ def top_inner_products(
     # A row's place in its stored file spreads even repeated rows, and is the same on a retry.
     index = materialize(
         rows.withColumn("block", _dealt(blocks, "vec_id", "_metadata.row_index"))
-        .groupBy("block")
+        # Vectors of very different lengths are sliced apart, so that none is mostly filling.
+        .groupBy("block", F.length(F.bin(F.size("vector"))))
         .applyInArrow(_index_block, "block long, ids binary, floors binary, slices binary")
     )
     batched = asked.groupBy(_dealt(batches, "vec_id", "vector").alias("batch")).agg(
