@@ -18,7 +18,12 @@ from lodgemart.sinks.scratch import materialize
 
 _FILE = ["path_key", "text_hash"]
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([._-][^/]*)?$"
-_CUES = ["licen", "Licen", "LICEN", "ights", "IGHTS", "ermission", "edistribut", "omain", "Commons"]
+# Wording without which no passage is a notice, and parts of it that are far quicker to look for.
+_CUE = (
+    "(?i)licen[cs]|rights reserved|permission (is|to)|redistribut|unencumbered|public domain"
+    "|creative commons"
+)
+_CUE_PARTS = ["icen", "eserved", "ermission", "edistribut", "nencumbered", "omain", "ommons"]
 _SENTENCE_END = r"\s*\n\s*|(?<=[.!?]) +(?=[A-Z])"
 # A passage is a line or sentence with a cue, and so many of those before and after it.
 _PASSAGE_REACHES = ((0, 0), (0, 1), (1, 0), (1, 2), (0, 3), (0, 7), (0, 15))
@@ -46,7 +51,7 @@ def scan_licences(
         "path",
         F.coalesce("path", F.lit("")).alias("path_key"),
         F.xxhash64("text").alias("text_hash"),
-        F.when(_has_cue(F.col("text")), F.col("text")).alias("text"),
+        F.when(_may_have_cue(), F.col("text")).alias("text"),
     )
     scanned = with_computed(keyed, "units", F.split("text", _SENTENCE_END))
     scanned = materialize(scanned.select("doc_id", "path", *_FILE, _passages().alias("passages")))
@@ -114,8 +119,9 @@ def closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return F.greatest(*(text.contains(cue) for cue in _CUES))
+def _may_have_cue() -> Column:
+    parts = [*_CUE_PARTS, *map(str.upper, _CUE_PARTS)]
+    return F.greatest(*(F.col("text").contains(part) for part in parts))
 
 
 def _passages() -> Column:
@@ -125,7 +131,7 @@ def _passages() -> Column:
             for before, after in _PASSAGE_REACHES
         )
         joined = F.array(*(F.array_join(span, " ") for span in spans))
-        return F.when(_has_cue(unit), joined).otherwise(F.array())
+        return F.when(unit.rlike(_CUE), joined).otherwise(F.array())
 
     return F.array_distinct(F.flatten(F.transform("units", from_unit)))
 
