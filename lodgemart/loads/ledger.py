@@ -25,6 +25,8 @@ def apply_unseen(
     """
     ledger = Table(table.spark, f"{table.path}/ledger", by_id_block(id_column))
     with table.pinned(), ledger.pinned():
+        if table.exists() and not ledger.exists():
+            raise ValueError(f"{table.path} has no ledger of what it holds; load it anew")
         if ledger.has_batch(owed := table.next_batch()):
             apply(ledger.read().where(F.col("batch") == owed).drop("batch"), owed)
         with materialized(delivery) as rows, materialized(_unseen(rows, ledger, id_column)) as news:

@@ -223,7 +223,8 @@ class Table:
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         rows = reader.parquet(*(f"{self._data}/{name}" for name in folders)).to(schema)
-        if version.keys and len(set(map(partition_of, folders))) < len(folders):
+        partitions = len(set(map(partition_of, folders))) if version.layout else 1
+        if version.keys and partitions < len(folders):
             values = [name for name in rows.columns if name not in (*version.keys, _REVISION)]
             return top_per_key(rows, version.keys, [_REVISION, *values]).select(rows.columns)
         return rows

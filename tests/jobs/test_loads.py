@@ -105,6 +105,12 @@ def test_late_sales_of_any_age_count_once_even_after_a_stop(spark, tmp_path, mon
     assert Table(spark, tmp_path / "daily_sales").locations() == files
 
 
+def test_totals_without_a_ledger_are_not_added_to(spark, empty_source, tmp_path):
+    Table(spark, tmp_path / "daily_sales").replace(spark.range(1))
+    with pytest.raises(ValueError, match="no ledger"):
+        loads.daily_sales_late_refresh(spark, empty_source, tmp_path)
+
+
 def test_an_interrupted_erasure_ends_right_and_spares_what_others_share(
     spark, tmp_path, monkeypatch
 ):
