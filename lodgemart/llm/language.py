@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.batches import offsets, text_bytes, with_text_columns
@@ -58,19 +58,24 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to windows from all over the ``text`` of documents with a ``lang``.
 
-    It sees at most ``max_examples`` texts and ``per_language`` of one language, chosen by their
-    hashes. Rows without a language or a letter are ignored; without any others, all is ``und``.
+    It sees about ``per_language`` distinct texts of each language, chosen by their hashes, and
+    never more than ``max_examples`` in all. Rows without a language or a letter are ignored;
+    without any others, every text is ``und``.
     """
     places = F.greatest(F.length("data") - _WINDOW_BYTES + 1, F.lit(1))
     starts = (F.pmod(F.xxhash64("lot", F.lit(n)), places) + 1 for n in range(_WINDOWS_PER_EXAMPLE))
     excerpts = F.array(*(F.substring("data", start.cast("int"), _WINDOW_BYTES) for start in starts))
+    # No more languages than examples can be learned, which bounds this broadcast.
+    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
     examples = (
-        docs.where(F.col("lang").isNotNull() & _has_letter())
+        docs.where(_has_letter())
         .select("lang", text_bytes().alias("data"), F.xxhash64("text").alias("lot"))
-        .select("lang", "lot", excerpts.alias("excerpts"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-        .where(F.col("turn") <= per_language)
-        .orderBy("turn", "lang")
+        .join(F.broadcast(sizes), "lang")
+        .withColumn("turn", F.pmod("lot", "count"))
+        .where(F.col("turn") < per_language)
+        .select("turn", "lang", excerpts.alias("excerpts"))
+        .distinct()
+        .orderBy("turn", "lang", "excerpts")
         .take(max_examples)
     )
     if not examples:
