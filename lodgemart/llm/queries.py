@@ -85,15 +85,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Encode every document, and tell whether decoding its ids gives the text back."""
-    tokenizer = Tokenizer(model)
-    encoded = tokenizer.encode(read_documents(spark, folder).select("doc_id", "text"))
-    digested = encoded.select("doc_id", "token_ids", F.sha2("text", 256).alias("digest"))
-    return tokenizer.decode(digested).select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("text", 256).eqNullSafe(F.col("digest")).alias("round_trip"),
-    )
+    encoded = Tokenizer(model).encode(read_documents(spark, folder), verify=True)
+    n_tokens = F.array_size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

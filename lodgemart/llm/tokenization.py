@@ -21,7 +21,7 @@ from lodgemart.llm.viterbi import segment_texts
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The larger a chunk, the more of its words are repeats that need no segmenting.
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 2 << 20
 _CHUNK_IDS = 1 << 20
 # Each byte that is no valid UTF-8 decodes to one replacement character.
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -37,30 +37,28 @@ class Tokenizer:
         self._proto = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
         model = SentencePieceProcessor(model_proto=self._proto)
         self._pieces = Pieces(model)
-        self._spellings = pa.array([_spelling(model, number) for number in range(len(model))])
-        # The first piece of a text may hold a space that only the encoder put there.
-        self._loses_space = np.array(
-            [
-                model.id_to_piece(number).startswith(SPACE) and model.decode([number]) != spelling
-                for number in range(len(model))
-                for spelling in [model.id_to_piece(number).replace(SPACE, " ")]
-            ]
-        )
+        self._speller = _Speller(model)
+
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
+        """Add the ``token_ids`` of each whole ``text``.
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add the ``token_ids`` of each whole ``text``, replacing a column of that name.
+        With ``verify`` the ids are decoded in the same pass, and ``round_trip`` tells whether that
+        gave the text back.
 
         A null text gives null and an empty one no ids. Of equally good paths the one with the
         longer last piece wins. Each row is encoded alone, so repeated rows agree, other columns
-        may be null and an empty table gives no rows.
+        may be null and an empty table gives no rows. Columns named like the results are replaced.
         """
-        pieces, model = self._pieces, SentencePieceProcessor(model_proto=self._proto)
-        encoded = with_text_columns(
-            docs,
-            lambda texts: [segment_texts([model.normalize(t).decode() for t in texts], pieces)],
-            "token_ids array<int>",
-            _CHUNK_BYTES,
-        )
+        model = SentencePieceProcessor(model_proto=self._proto)
+
+        def compute(texts: list[bytes]) -> list[pa.Array]:
+            ids = segment_texts([model.normalize(text).decode() for text in texts], self._pieces)
+            if not verify:
+                return [ids]
+            return [ids, pc.equal(self._speller.spell(ids).cast(pa.binary()), pa.array(texts))]
+
+        schema = "token_ids array<int>" + (", round_trip boolean" if verify else "")
+        encoded = with_text_columns(docs, compute, schema, _CHUNK_BYTES)
         return encoded.withColumn("token_ids", F.when(~F.isnull("text"), F.col("token_ids")))
 
     def decode(self, rows: DataFrame, into: str = "text") -> DataFrame:
@@ -69,18 +67,43 @@ class Tokenizer:
         That is the normalised text: ``▁`` comes back as a space. Null ids give null. Control ids,
         null elements and ids outside the vocabulary spell nothing.
         """
-        spellings, loses_space = self._spellings, self._loses_space
+        speller = self._speller
 
         @F.arrow_udf("string")
         def spell(lists: pa.Array) -> pa.Array:
             parts = chunks(lists.value_lengths().fill_null(0).to_numpy(), _CHUNK_IDS)
-            return pa.concat_arrays(
-                [_decode(lists[part], spellings, loses_space) for part in parts]
-            )
+            return pa.concat_arrays([speller.spell(lists[part]) for part in parts])
 
         return rows.withColumn(into, spell.asNondeterministic()("token_ids"))
 
 
+class _Speller:
+    """The bytes that each id stands for."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        spellings = [_spelling(model, number) for number in range(len(model))]
+        self._spellings = pa.array(spellings)
+        self._is_blank = np.array([not spelling for spelling in spellings])
+        # The first piece of a text may hold a space that only the encoder put there.
+        alone = [model.decode([number]).encode() for number in range(len(model))]
+        self._added_spaces = [int(own == b" " + first) for own, first in zip(spellings, alone)]
+
+    def spell(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
+        is_stray = (ids < 0) | (ids >= len(self._spellings))
+        silent = np.flatnonzero(is_stray | self._is_blank.take(ids, mode="clip"))
+        ids, bounds = np.delete(ids, silent), bounds - np.searchsorted(silent, bounds)
+
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self._spellings.take(ids)), b"")
+        texts = [
+            _as_text(data[self._added_spaces[ids[first]] :]) if data else ""
+            for data, first in zip(joined.to_pylist(), bounds)
+        ]
+        return pa.array(texts, pa.string(), mask=lists.is_null())
+
+
 def _spelling(model: SentencePieceProcessor, number: int) -> bytes:
     if model.is_byte(number):
         return bytes([int(model.id_to_piece(number).strip("<>"), 16)])

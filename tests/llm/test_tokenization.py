@@ -14,7 +14,7 @@ from lodgemart.llm.pieces import Pieces
 from lodgemart.llm.queries import document_tokens
 from lodgemart.llm.tokenization import DEFAULT_MODEL, Tokenizer
 from lodgemart.llm.viterbi import segment_texts
-from tests.llm.corpus import assert_untouched, by_id, prose, table, with_clashes
+from tests.llm.corpus import assert_untouched, by_id, numbered, prose, table, with_clashes
 from tests.support.compare import assert_rows
 
 PARTS = [
@@ -89,6 +89,24 @@ def test_unigram_scores_give_the_likeliest_of_all_segmentations(library, pieces)
     ]
 
 
+def test_a_unigram_model_gives_the_ids_of_sentencepiece(library):
+    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    proto.ParseFromString(library.serialized_model_proto())
+    # The same pieces, with scores that are made up for the test.
+    proto.trainer_spec.model_type, rng = proto.trainer_spec.UNIGRAM, random.Random(5)
+    for piece in proto.pieces:
+        piece.score = rng.uniform(-12, -2)
+    unigram = SentencePieceProcessor(model_proto=proto.SerializeToString())
+    texts = ["An unbelievably long 𓀀 sentence\nabout 日本.", *(prose(rng, 9) for _ in range(200))]
+    found = segment_texts(unigram.normalize(texts), Pieces(unigram))
+    assert found.to_pylist() == unigram.encode(texts)
+
+
+def test_the_check_notices_a_text_that_does_not_come_back(spark, tokenizer):
+    verified = tokenizer.encode(numbered(spark, [None, "", "a b", "a▁b"]), verify=True)
+    assert by_id(verified, "round_trip") == {0: True, 1: True, 2: True, 3: False}
+
+
 def test_odd_rows_survive_the_round_trip(spark, library, tokenizer):
     texts = [
         None,
