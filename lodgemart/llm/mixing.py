@@ -36,7 +36,7 @@ class Mix:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         taken = self.schedule.groupBy("row").agg(F.sum("size").alias("taken"))
         used = self.sizes.join(taken, "row", "left").fillna({"taken": 0})
-        return used.select("key.doc_id", "size", "source_size", "target", "taken", "source")
+        return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self, position: str | None = None) -> DataFrame:
         """The input rows as often as the mix takes them, with their ``position`` if it is named."""
@@ -64,6 +64,7 @@ def mix_sources(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             _row_key(docs).alias("key"),
+            "doc_id",
             F.struct(F.isnull("source").alias("unnamed"), "source").alias("queue"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         )
@@ -92,7 +93,7 @@ def mix_sources(
 def _row_key(docs: DataFrame) -> Column:
     """What tells rows apart: the id, and a hash of all values and of which of them are null."""
     values = [F.col(quoted(name)).cast("string") for name in docs.columns]
-    return F.struct("doc_id", F.xxhash64(*values, *map(F.isnull, values)).alias("content"))
+    return F.concat_ws(":", "doc_id", F.xxhash64(*values, *map(F.isnull, values)))
 
 
 def _targets(rows: DataFrame, weights: Weights, budget: float, max_passes: float) -> DataFrame:

@@ -78,10 +78,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     """The leading row of each of the ``simhash_groups``, once, with all its columns."""
     key = unused_name(docs, "_key")
     leaders = simhash_groups(docs, shingle, radius).where("leads")
+    # With one plain key, the shuffle that removes repeated rows serves the join too.
     return (
-        docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
         .dropDuplicates([key])
-        .join(leaders.select(F.struct("doc_id", "text_hash").alias(key)).distinct(), key, "semi")
+        .join(leaders.select(F.concat_ws(":", "doc_id", "text_hash").alias(key)).distinct(), key)
         .drop(key)
     )
 
