@@ -6,6 +6,9 @@ three stages, where they count as copies of each other, and the mix leaves them
 state their results for other odd rows. An empty table stays empty.
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from lodgemart.llm.secret_scan import mask_secrets
 from lodgemart.llm.simhash import drop_near_duplicates
 from lodgemart.llm.tokenization import Tokenizer
 from lodgemart.llm.toxicity import drop_toxic
-from lodgemart.sinks.scratch import materialize
+from lodgemart.session import build_session
+from lodgemart.sinks.scratch import materialize, materialized
 
 
 def without_abuse(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +59,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to scratch space, and removed once the next one is complete.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--source", required=True, help="folder of documents and labels")
+    parser.add_argument("--target", required=True, help="new folder for the tokenised mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
