@@ -18,7 +18,8 @@ STEM_MARK = "*"
 # Signs that stand in for letters. They belong to a word only between two of its letters.
 MASKING_SIGNS = "*$@!#"
 
-_NO_LETTER, _SIGN, _OTHER_LETTER = 0, 1, 2
+# Symbol 0 is what lies between words, and the letters of the terms follow these two.
+_SIGN, _OTHER_LETTER = 1, 2
 _DEAD, _START = 0, 1
 _BASIC_PLANE = 0x10000
 

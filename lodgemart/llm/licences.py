@@ -40,7 +40,7 @@ def scan_licences(
     ``licence`` is that one, or else that of the licence file in the nearest directory above, whose
     path is ``inherited_from``. A bare "all rights reserved" yields to a grant in the same text.
     Ties go to the first licence, then path, in the alphabet. The templates are broadcast, and
-    their own term frequencies weigh the terms, so no verdict depends on unrelated files.
+    their own term frequencies weigh the terms, so no result depends on unrelated files.
 
     Null and empty texts declare nothing but inherit. Null paths declare but do not inherit.
     Repeated rows each get the same result. Other columns are ignored, and an empty table gives no

@@ -24,7 +24,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _CHUNK_BYTES = 2 << 20
 _CHUNK_IDS = 1 << 20
 # Each byte that is no valid UTF-8 decodes to one replacement character.
-_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 class Tokenizer:
@@ -112,21 +112,6 @@ def _spelling(model: SentencePieceProcessor, number: int) -> bytes:
     return model.id_to_piece(number).replace(SPACE, " ").encode()
 
 
-def _decode(lists: pa.ListArray, spellings: pa.Array, loses_space: np.ndarray) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
-    is_blank = pc.binary_length(spellings).to_numpy() == 0
-    silent = np.flatnonzero((ids < 0) | (ids >= len(spellings)) | is_blank.take(ids, mode="clip"))
-    ids, bounds = np.delete(ids, silent), bounds - np.searchsorted(silent, bounds)
-
-    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.take(ids)), b"")
-    texts = [
-        _as_text(data[int(loses_space[ids[first]]) :]) if data else ""
-        for data, first in zip(joined.to_pylist(), bounds)
-    ]
-    return pa.array(texts, pa.string(), mask=lists.is_null())
-
-
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

@@ -201,7 +201,7 @@ def _evidence() -> list[Column]:
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The words and stems that mark several unrelated toxic texts, with their toxic shares."""
     label, term = F.col("label"), F.col("term")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}&&[\x00-￿]]{3,}"), 0)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}&&[\x00-\uFFFF]]{3,}"), 0)
     # Near copies mostly share the least hash of three words, and one text speaks for them all.
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1)))
     family = F.array_min(F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, 3))))

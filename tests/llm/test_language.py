@@ -51,8 +51,8 @@ def test_unseen_texts_are_judged_by_all_their_windows(spark, model):
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 😀"), (None, "katmil ros"), (None, "katmil ros")]
     found = identify_language(with_clashes(table(spark, rows), "lang", "score", "data"), model)
-    verdicts = sorted((row.lang_pred, round(row.score)) for row in found.collect())
-    assert verdicts == [("bb", 1)] * 2 + [("und", 0)] * 3
+    answers = sorted((row.lang_pred, round(row.score)) for row in found.collect())
+    assert answers == [("bb", 1)] * 2 + [("und", 0)] * 3
     assert_untouched(found, "lang", "data")
 
 

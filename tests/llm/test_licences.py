@@ -72,7 +72,7 @@ def test_files_inherit_from_the_nearest_licence_file(spark, no_broadcast):
     ]
     files = table(spark, [(None, path, text) for path, text, *_ in tree], FILES)
     found = scan_licences(with_clashes(files, "licence", "directory", "units"))
-    expected = [(path, *verdict) for path, _, *verdict in tree]
+    expected = [(path, *outcome) for path, _, *outcome in tree]
     assert_rows(found.select("path", "licence", "inherited_from"), expected)
 
 
