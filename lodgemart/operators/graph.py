@@ -31,7 +31,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one of ``sources``: the least ``hops``, and the ``source``.
 
     Among equally near sources the least wins. Nodes and hubs are both vertices here. Pointer
-    jumping first turns every chain into one weighted arc, in rounds logarithmic in its length.
+    jumping first turns every chain into one weighted arc, in steps logarithmic in its length.
     Distances then spread between the junctions alone, and all other nodes read theirs off the
     ends of their chains.
     """

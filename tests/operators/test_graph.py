@@ -61,9 +61,9 @@ def test_nearest_sources_in_a_tangle(spark):
 
 def test_chains_rings_and_side_branches_are_followed_to_their_ends(spark):
     one_sided, two_sided, ring = chain("c", 40), chain("d", 7), chain("e", 6)
-    memberships = one_sided + two_sided + ring + chain("lost", 3) + chain("round", 4)
+    memberships = one_sided + two_sided + ring + chain("lost", 3) + chain("loop", 4)
     memberships += [
-        (ring[0][0], ring[-1][1]), ("round000", "round link 0"), ("round000", "round link 4")
+        (ring[0][0], ring[-1][1]), ("loop000", "loop link 0"), ("loop000", "loop link 4")
     ]
     memberships += [(f"leaf {n}", f"c link {n}") for n in range(40)]
     memberships += [(node, "second link") for node, hub in one_sided if hub == "c link 9"]
@@ -72,7 +72,7 @@ def test_chains_rings_and_side_branches_are_followed_to_their_ends(spark):
     assert_rows(found, nearest_by_brute_force(memberships, sources))
 
 
-def test_a_long_chain_takes_logarithmic_rounds(spark, monkeypatch):
+def test_a_long_chain_takes_logarithmic_steps(spark, monkeypatch):
     step = Mock(wraps=graph.materialize_counting)
     monkeypatch.setattr(graph, "materialize_counting", step)
     memberships = chain("c", 5000)
