@@ -46,7 +46,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_phrases: int = 2000
         marks = materialize(
             union_all(part.select(*_MARK) for part in _marks(texts, length, shard_phrases))
             .groupBy(*_TEXT)
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         )
 
     name = unused_name(docs, "_marks")
@@ -89,9 +89,11 @@ def _marks(texts: DataFrame, length: int, shard_phrases: int) -> Iterator[DataFr
 
 
 def _with_bytes(phrases: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = F.collect_list(F.struct("start", "end", "lead", "anchor")).alias("wanted")
+    """Each phrase once with its ``data``: in an index, a repeated row would match itself."""
+    wanted = F.collect_set(F.struct("start", "end", "lead", "anchor")).alias("wanted")
     return (
-        texts.join(phrases.groupBy(*_TEXT).agg(wanted), _TEXT)
+        texts.dropDuplicates(_TEXT)
+        .join(phrases.groupBy(*_TEXT).agg(wanted), _TEXT)
         .select(*_TEXT, F.inline(F.transform("wanted", _phrase_with_bytes)))
         .drop("end")
     )

@@ -110,6 +110,15 @@ def test_odd_rows(spark):
     assert kept == {None: [text], 1: [text, text], 2: [""], 3: [""], 4: [""]}
 
 
+def test_a_repeated_row_loses_nothing_to_itself(spark, no_broadcast):
+    texts = patchwork(6, 60)
+    ids = [*range(60), *range(0, 60, 2), *[0] * 500]
+    expected = brute_force(texts, 100)
+    found = remove_repeats(table(spark, [(at, texts[at]) for at in ids])).collect()
+    results = [(row.doc_id, bytes(row.kept), list(map(tuple, row.removed))) for row in found]
+    assert sorted(results) == [(at, *expected[at]) for at in sorted(ids)]
+
+
 def test_other_columns_stay_and_an_empty_table_gives_no_rows(spark):
     names = ["version", "data", "start", "spans", "_marks", "_fields"]
     docs = with_clashes(numbered(spark, ["x" * 150]), "kept", *names)
