@@ -17,11 +17,12 @@ from lodgemart.llm.batches import runs
 STEM_MARK = "*"
 # Signs that stand in for letters. They belong to a word only between two of its letters.
 MASKING_SIGNS = "*$@!#"
+# Code points from this one on are no letters of any word.
+BASIC_PLANE = 0x10000
 
 # Symbol 0 is what lies between words, and the letters of the terms follow these two.
 _SIGN, _OTHER_LETTER = 1, 2
 _DEAD, _START = 0, 1
-_BASIC_PLANE = 0x10000
 
 
 def allowed_edits(term: str) -> int:
@@ -53,8 +54,8 @@ class Lexicon:
         self.terms = sorted({term.lower() for term in terms})
         letters = sorted({letter for term in self.terms for letter in term if letter.isalnum()})
         known = {letter: number for number, letter in enumerate(letters, _OTHER_LETTER + 1)}
-        self._symbols = np.zeros(_BASIC_PLANE, np.uint16)
-        for letter in filter(str.isalnum, map(chr, range(_BASIC_PLANE))):
+        self._symbols = np.zeros(BASIC_PLANE, np.uint16)
+        for letter in filter(str.isalnum, map(chr, range(BASIC_PLANE))):
             self._symbols[ord(letter)] = known.get(letter.lower(), _OTHER_LETTER)
         self._symbols[list(map(ord, MASKING_SIGNS))] = _SIGN
         self._width = _OTHER_LETTER + 1 + len(letters)
@@ -88,7 +89,7 @@ class Lexicon:
     def _trie(self) -> _Node:
         root = _Node()
         for number, term in enumerate(self.terms):
-            if not term.removesuffix(STEM_MARK).isalnum() or ord(max(term)) >= _BASIC_PLANE:
+            if not term.removesuffix(STEM_MARK).isalnum() or ord(max(term)) >= BASIC_PLANE:
                 raise ValueError(f"{term!r} is not a single word or stem")
             path = [root]
             for letter in term.removesuffix(STEM_MARK):

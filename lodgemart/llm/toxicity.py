@@ -1,6 +1,6 @@
 """Score texts for abuse from lexicon matches and the words around them.
 
-A ``Lexicon`` finds abusive terms, however they are misspelled. A window around each hit tells
+A ``Lexicon`` finds abusive terms, also if misspelled or disguised. A window around each hit tells
 whether it is quoted or aimed at someone, and a logistic model turns the hits into a score.
 Labelled documents extend the lexicon, clear harmless look-alikes and adjust the weights.
 """
@@ -9,6 +9,7 @@ import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.arrays import total
 from lodgemart.llm.batches import Packed, text_bytes, with_text_columns
+from lodgemart.llm.disguises import Unmasker
 from lodgemart.llm.frames import shielding
 from lodgemart.llm.lexicon import STEM_MARK, Lexicon
 from lodgemart.llm.training import labelled_texts
@@ -26,11 +28,18 @@ INSULTS = tuple(
     """asshole bastard bitch cretin dimwit disgusting dumbass idiot imbecile jackass loser moron
     pathetic scum scumbag stupid worthless""".split()
 )
+# Ordinary words and names that lie within the allowed edits of those insults.
+ORDINARY_WORDS = frozenset(
+    """apathetic batch birch boron botch bustard butch closer cretan digesting discussing disguising
+    disputing disrupting distrusting ditch fitch hitch idiom itch jackals laser loner lose loses
+    lover lower mirthless mitch moon moran mormon morn morón pitch poser toothless witch wordless
+    workless worthies worthiest worthiness""".split()
+)
 # The log-odds from which every text starts. Training leaves it alone, so that evidence of a kind
 # that the labelled texts lack keeps its force.
 BASE_ODDS = -4.0
 # What each kind of evidence adds before any training. One plain or disguised insult is enough to
-# reject a text; a look-alike or a quotation is not.
+# reject a text; look-alikes or a quotation are not.
 PRIOR = {
     "no_hit": 0.0,
     "plain": 8.0,
@@ -52,6 +61,9 @@ _CLOSING_QUOTE = re.compile(r"""["'“”’»](?!\w)""")
 _REPORTING = set("called calling calls quote said says slur term word wrote".split())
 _ADDRESSING = set("bist eres toi tu u ur vous you your yourself".split())
 
+# Shorter terms lie an edit away from ordinary words, or from numbers and codes read as letters.
+_DISTINCT_LENGTH, _DISTINCT_UNMASKED_LENGTH = 6, 7
+
 _STEM_LENGTHS = range(3, 9)
 # The shares of a term's uses that must be toxic for it to be learned, and to be unambiguous.
 _LEAST_PRECISION, _SURE_PRECISION = 0.7, 0.98
@@ -72,10 +84,17 @@ class ToxicityModel:
 
     terms: Sequence[str] = INSULTS
     ambiguous: frozenset[str] = frozenset()
-    harmless: frozenset[str] = frozenset()
+    harmless: frozenset[str] = ORDINARY_WORDS
     weights: Sequence[float] = tuple(PRIOR.values())
 
 
+class _Match(NamedTuple):
+    start: int
+    end: int
+    edits: int
+    term: str
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``hits`` in each whole ``text`` and its ``score``, the chance that it is abusive.
 
@@ -128,7 +147,7 @@ def train_toxicity(
     cases = sorted(hits.select(F.col("label").cast("double"), *_evidence()).collect())
     cases = np.array(cases, float).reshape(-1, 1 + len(PRIOR))
     weights = _fit_weights(cases[:, 1:], cases[:, 0])
-    return replace(model, harmless=frozenset(harmless), weights=weights)
+    return replace(model, harmless=model.harmless.union(harmless), weights=weights)
 
 
 def context_scores(text: str, start: int, end: int) -> tuple[float, float]:
@@ -138,7 +157,8 @@ def context_scores(text: str, start: int, end: int) -> tuple[float, float]:
     """
     before = text[max(start - _WINDOW_CHARACTERS, 0) : start].rpartition("\n")[2].lower()
     after = text[end : end + _WINDOW_CHARACTERS].partition("\n")[0].lower()
-    if before.startswith("> ") or (_CLOSING_QUOTE.search(after) and _OPEN_QUOTE.search(before)):
+    in_reply = before.startswith("> ") and len(before) < _WINDOW_CHARACTERS
+    if in_reply or (_CLOSING_QUOTE.search(after) and _OPEN_QUOTE.search(before)):
         return 1.0, 0.0
     earlier = re.findall(r"\w+", re.split("[.!?]", before)[-1])[::-1]
     later = re.findall(r"\w+", re.split("[.!?]", after)[0])
@@ -152,29 +172,57 @@ def _nearness(words: list[str], cues: set[str]) -> float:
 
 
 def _kind(word: str, term: str, edits: int, model: ToxicityModel) -> str | None:
-    """Signs, digits, the term's own letters or sheer length show that a near miss is meant."""
-    if not edits:
+    """A mask, the term's very letters or one slip in a long term show that a near miss is meant."""
+    if word == term or term.endswith(STEM_MARK):
         return "ambiguous" if term in model.ambiguous else "plain"
-    if term in model.ambiguous or word in model.harmless:
+    if term in model.ambiguous or word in model.harmless or not any(map(str.isalpha, word)):
         return None
-    meant = not word.isalpha() or set(word) <= set(term) or word == f"{term}s" or len(term) > 5
-    return "disguised" if meant else "alike"
+    masked = not edits or not word.isalpha()
+    slipped = word == f"{term}s" or (edits == 1 and len(term) >= _DISTINCT_LENGTH)
+    return "disguised" if masked or slipped or set(word) == set(term) else "alike"
 
 
-def _with_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def _matcher(model: ToxicityModel) -> Callable[[np.ndarray], list[_Match]]:
+    """Match the words of packed texts as written and as unmasked. The nearer reading counts."""
     lexicon = Lexicon([*model.terms, *model.ambiguous])
+    whole_words = Lexicon([term for term in model.terms if not term.endswith(STEM_MARK)])
+    unmasker = Unmasker()
+
+    def listed(terms: list[str], *columns: np.ndarray) -> list[_Match]:
+        return [_Match(*place, terms[number]) for *place, number in np.stack(columns).T.tolist()]
+
+    def matches(points: np.ndarray) -> list[_Match]:
+        letters, positions = unmasker.words(points)
+        starts, ends, *found = whole_words.find(letters)
+        unmasked = [
+            match
+            for match in listed(whole_words.terms, positions[starts], positions[ends], *found)
+            if not match.edits or len(match.term) >= _DISTINCT_UNMASKED_LENGTH
+        ]
+        nearest = []
+        for match in sorted(listed(lexicon.terms, *lexicon.find(points)) + unmasked):
+            if not nearest or match.start >= nearest[-1].end:
+                nearest.append(match)
+            elif match.edits < nearest[-1].edits:
+                nearest[-1] = match
+        return nearest
+
+    return matches
+
+
+def _with_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    matches_in = _matcher(model)
 
     def find(encoded: list[bytes]) -> list[list]:
         texts = [text.decode(errors="replace") for text in encoded]
         packed, hits = Packed(texts), [[] for _ in texts]
-        starts, ends, *matches = lexicon.find(packed.units)
-        owners = packed.owners(starts)
-        places = np.stack([owners, starts - packed.bounds[owners], ends - packed.bounds[owners]])
-        for owner, start, end, edits, number in np.vstack([places, matches]).T.tolist():
-            word, term = texts[owner][start:end].lower(), lexicon.terms[number]
-            if kind := _kind(word, term, edits, model):
+        matches, bounds = matches_in(packed.units), packed.bounds.tolist()
+        for owner, match in zip(packed.owners([match.start for match in matches]), matches):
+            start, end = match.start - bounds[owner], match.end - bounds[owner]
+            word = texts[owner][start:end].lower()
+            if kind := _kind(word, match.term, match.edits, model):
                 context = context_scores(texts[owner], start, end)
-                hits[owner].append((start, end, word, term, kind, *context))
+                hits[owner].append((start, end, word, match.term, kind, *context))
         return [hits]
 
     return with_text_columns(docs, find, _HITS)
@@ -190,7 +238,9 @@ def _evidence() -> list[Column]:
         return amount(lambda hit: hit["kind"].isin(*kinds).cast("int") * (1 - hit["quoted"]))
 
     amounts = [
-        *map(spoken, ("plain", "disguised", "ambiguous", "alike")),
+        *map(spoken, ("plain", "disguised", "ambiguous")),
+        # Any long text has look-alikes by chance, so they count as one.
+        F.least(spoken("alike"), F.lit(1.0)),
         amount(lambda hit: hit["aimed"]),
         amount(lambda hit: hit["quoted"]),
         spoken("plain", "ambiguous") / (1 + F.length(text_bytes()) / 1000),

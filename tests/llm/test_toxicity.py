@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from lodgemart.llm.batches import Packed
 from lodgemart.llm.lexicon import Lexicon, allowed_edits
 from lodgemart.llm.queries import TOXIC_SCORE, document_toxicity
-from lodgemart.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from lodgemart.llm.toxicity import (
+    ToxicityModel,
+    context_scores,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+)
 from tests.llm.corpus import assert_untouched, by_id, numbered, prose, table, with_clashes
 
 TERMS = ["abca", "abcab", "abcabcaab", "baacb", "baacb*", "ccb*", "ccbaa"]
@@ -60,6 +66,48 @@ def test_misspelled_abuse_is_told_from_quotations_and_look_alikes(spark):
     ] == abusive
 
 
+def test_disguises_of_many_edits_are_found_at_their_places(spark):
+    disguises = {
+        "1d10t": "idiot",
+        "a$$hole": "asshole",
+        "$tup1d": "stupid",
+        "5cum": "scum",
+        "STUUuupiiid": "stupid",
+        "dumbassssss": "dumbass",
+        "ídíót": "idiot",
+        "ｌｏｓｅｒ": "loser",
+        "m\N{CYRILLIC SMALL LETTER O}ron": "moron",
+        "id\N{ZERO WIDTH JOINER}io\N{SOFT HYPHEN}t": "idiot",
+        "m.o.r.o.n": "moron",
+        "l 0 s e r": "loser",
+    }
+    texts = [f"😀 the {word}! Yes" for word in disguises]
+    found = by_id(score_toxicity(numbered(spark, texts), ToxicityModel()))
+    for at, (word, term) in enumerate(disguises.items()):
+        expected = (6, 6 + len(word), word.lower(), term, "disguised")
+        assert [hit[:5] for hit in found[at].hits] == [expected]
+        assert found[at].score >= TOXIC_SCORE
+
+
+def test_ordinary_words_numbers_and_codes_are_clean_without_any_labels(spark):
+    texts = [
+        "We were discussing the moon, and how you lose sight of it.",
+        "Lower your pitch, said the apathetic witch.",
+        "Order 10107 has the key 1d10-b17c-d107 and costs 455.",
+        "Losee and Loder met Motch in Oron. " * 50,
+        "s.c",
+        "u.m",
+    ]
+    model = ToxicityModel([*ToxicityModel().terms, "ass"])
+    docs = table(spark, list(enumerate(texts)), partitions=1).sortWithinPartitions("doc_id")
+    assert drop_toxic(docs, model, TOXIC_SCORE).count() == len(texts)
+
+
+def test_a_sign_in_the_middle_of_a_line_quotes_nothing():
+    texts = [f"3 > {'2' * length} idiot" for length in range(300)]
+    assert {context_scores(text, len(text) - 5, len(text)) for text in texts} == {(0, 0)}
+
+
 def test_labels_teach_stems_and_harmless_words_but_not_the_words_of_a_much_copied_text(spark):
     rng = random.Random(1)
     copied = prose(rng, 150)
