@@ -47,6 +47,21 @@ def running_sums(values: Column) -> Column:
     return let(let(values, scan_blocks), joined)
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The parts of a text from each start to each exclusive end, given as arrays of two offsets.
+
+    Spark finds an offset by walking the text, so each part is cut from the blocks that hold it.
+    """
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (start / _BLOCK).cast("int"), (end / _BLOCK).cast("int")
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(around, start % _BLOCK + 1, end - start)
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    return let(in_blocks, lambda blocks: F.transform(spans, lambda s: cut(blocks, s[0], s[1])))
+
+
 def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as ``start``, exclusive ``end`` and ``value``.
 

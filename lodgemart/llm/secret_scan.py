@@ -7,7 +7,7 @@ the tests of ``randomness``, and the false discovery rate is controlled within e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.llm.arrays import let, located_matches
+from lodgemart.llm.arrays import let, located_matches, substrings
 from lodgemart.llm.frames import shielding
 from lodgemart.llm.randomness import discovery_threshold, written_p_value
 from lodgemart.operators.rows import with_computed
@@ -64,13 +64,8 @@ def mask_secrets(
         lambda gap, at: (gap[0] < gap[1]) | (at == 0) | (at == F.size("secrets")),
     )
 
-    def between(letters: Column) -> Column:
-        return F.transform(
-            gaps, lambda gap: F.array_join(F.slice(letters, gap[0] + 1, gap[1] - gap[0]), "")
-        )
-
     def replace(rows: DataFrame) -> DataFrame:
-        masked = F.array_join(let(F.split("text", ""), between), mask)
+        masked = F.array_join(substrings(F.col("text"), gaps), mask)
         text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
         return find_secrets(rows, false_discovery_rate).withColumn("text", text)
 

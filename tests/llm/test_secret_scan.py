@@ -74,6 +74,12 @@ def test_masking_replaces_exactly_what_was_found(spark, jumbles):
         assert masked[at] == re.sub("#+", "#", "".join(letters))
 
 
+def test_masking_keeps_every_character_of_a_very_long_text(spark):
+    parts = ["é😀\r\n" * repeats for repeats in (0, 61, 64, 1_000_000, 1, 0)]
+    masked = mask_secrets(numbered(spark, ["token=abcdef".join(parts)]), "#")
+    assert masked.first().text.split("#") == parts
+
+
 def test_the_statistics_follow_their_formulas(spark):
     token = "9f86d081884c7d659a2feaa0"
     values, n = [int(letter, 16) - 7.5 for letter in token], len(token)
