@@ -13,7 +13,7 @@ overtakes is refused.
 
 import json
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
@@ -220,14 +220,22 @@ class Table:
         self._commit(load, batch, keeps=lambda folder: False)
 
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
+        """Each key's newest row. Only partitions that lie in several folders are shuffled."""
+        partitions = {name: partition_of(name) if version.layout else None for name in folders}
+        loads = Counter(partitions.values())
+        revised = [name for name in folders if loads[partitions[name]] > 1]
+        if not (version.keys and revised):
+            return self._scan(version, folders)
+        rows = self._scan(version, revised)
+        values = [name for name in rows.columns if name not in (*version.keys, _REVISION)]
+        newest = top_per_key(rows, version.keys, [_REVISION, *values]).select(rows.columns)
+        settled = [name for name in folders if loads[partitions[name]] == 1]
+        return newest.unionByName(self._scan(version, settled)) if settled else newest
+
+    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
-        rows = reader.parquet(*(f"{self._data}/{name}" for name in folders)).to(schema)
-        partitions = len(set(map(partition_of, folders))) if version.layout else 1
-        if version.keys and partitions < len(folders):
-            values = [name for name in rows.columns if name not in (*version.keys, _REVISION)]
-            return top_per_key(rows, version.keys, [_REVISION, *values]).select(rows.columns)
-        return rows
+        return reader.parquet(*(f"{self._data}/{name}" for name in folders)).to(schema)
 
     def _commit(self, load: Load, batch: Batch, keeps: Callable[[str], bool]) -> None:
         current = self._latest()

@@ -9,6 +9,7 @@ from lodgemart.sinks.layouts import by_id_block
 from lodgemart.sinks.merge import append_new, compact, merge, replace_keys, upsert
 from lodgemart.sinks.table import REMOVED, Table, WriteConflictError
 from tests.support.compare import assert_rows
+from tests.support.scans import counting_scans
 
 
 def amounts(spark, *rows):
@@ -95,6 +96,16 @@ def test_revisions_and_removals_outlast_compaction_which_spares_the_large_load(s
     assert len(table.locations()) == 2 and large in table.locations()
 
 
+def test_partitions_without_revisions_are_scanned_apart_from_the_others(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", by_id_block("id", block=100), keys=["id"])
+    upsert(table, spark.range(500).withColumn("amount", F.col("id")), added)
+    upsert(table, amounts(spark, (499, 1)), added)
+    with counting_scans(spark, tmp_path) as scans:
+        rows = table.read().collect()
+    assert sorted(rows) == [*zip(range(499), range(499)), (499, 500)]
+    assert sorted(scans.values()) == [101, 400]
+
+
 def test_only_what_this_run_wrote_and_replaced_expires_and_only_after_the_grace(spark, table):
     foreign = Path(table.path, "data", "load=of-another-run")
     foreign.mkdir()
