@@ -40,9 +40,9 @@ def by_value(column: str) -> Layout:
     return Layout(column, lambda: F.col(column))
 
 
-def by_month(column: str) -> Layout:
+def by_month(column: str, order: str | None = None) -> Layout:
     """One partition per month of a date or time column."""
-    return Layout(f"{column}_month", lambda: month_of(column))
+    return Layout(f"{column}_month", lambda: month_of(column), order=order)
 
 
 def by_hash(column: str, buckets: int) -> Layout:

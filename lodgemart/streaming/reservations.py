@@ -9,7 +9,7 @@ from lodgemart.functions.aggregates import sum_if
 from lodgemart.functions.dates import day_of
 from lodgemart.operators.rows import sums_by
 from lodgemart.sinks.layouts import COMPANY_BUCKETS, ID_BLOCK, by_hash, by_id_block, by_month
-from lodgemart.sinks.merge import append_new, merge
+from lodgemart.sinks.merge import append_new, upsert
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read_stream
 from lodgemart.streaming.runner import follow
@@ -22,9 +22,11 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep each company's reservations and human and bot revenue per booking day current.
 
-    A batch is added to the stored totals of the months that it touches. No price limit applies.
+    No price limit applies. A batch reads the stored totals of its own companies and months, and
+    writes only those that it changes.
     """
-    table = Table(spark, f"{target}/daily_reservations", by_month("day"))
+    keys = ["company_id", "day"]
+    table = Table(spark, f"{target}/daily_reservations", by_month("day", "company_id"), keys)
 
     def add(reservations: DataFrame, batch: int) -> None:
         totals = (
@@ -36,7 +38,7 @@ def stream_daily_sales(
                 sum_if(sold_by_bot(), "price").alias("bot_revenue"),
             )
         )
-        merge(table, totals, lambda rows: sums_by(rows, "company_id", "day"), batch)
+        upsert(table, totals, lambda rows: sums_by(rows, *keys), batch)
 
     needed = ["company_id", "reservation_date", "user_id", "total_price_brl"]
     stream = read_stream(spark, source, "reservations").select(needed)

@@ -14,6 +14,10 @@ def reservations(numbers, year):
     return {"reservations": rows}
 
 
+def sales_of_one_day(numbers, year):
+    return {"reservations": [booking(str(n), "2025-01-01", str(year)) for n in numbers]}
+
+
 def counters(numbers, year):
     rows = ((str(n), day("2025-01-01"), year) for n in numbers)
     return {"daily_indicators": records("company_id grouped_date count_site", *rows)}
@@ -40,6 +44,7 @@ def assert_cheap(spark, tmp_path, load):
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
+        (streaming.stream_daily_sales, sales_of_one_day),
         (streaming.stream_reservation_dedup, reservations),
         (streaming.stream_latest_booking_engine, reservations),
         (streaming.stream_channel_activation, counters),

@@ -136,6 +136,15 @@ def test_a_polling_stream_takes_new_files_and_expires_its_own(spark, inbox, tmp_
     assert Table(spark, tmp_path / "daily_reservations").unused_locations() == []
 
 
+def test_a_stream_removes_the_loads_that_it_replaced(spark, inbox, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "GRACE_PERIOD", timedelta(0))
+    for _ in range(2):
+        deliver(inbox, "reservations", [booking("a", None, "1", created_at=at("2025-01-01"))])
+        coverage = run(streaming.stream_pixel_coverage)
+    assert {row.reservations for row in coverage.collect()} == {2}
+    assert len(Folder(spark, f"{tmp_path}/target/pixel_coverage/data").names()) == 1
+
+
 def test_a_table_that_does_not_stream_is_refused(spark, tmp_path):
     source = {"reservations": frame(spark, "reservations", [])}
     with pytest.raises(ValueError, match="streaming DataFrame"):
