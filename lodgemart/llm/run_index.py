@@ -11,7 +11,7 @@ import numpy as np
 
 from lodgemart.llm.batches import Packed, changes, offsets
 
-_COMPARED_AT_ONCE = 8
+_WORD_BYTES = 8
 
 
 class Matches(NamedTuple):
@@ -36,9 +36,10 @@ class RunIndex:
         # Every string ends in a symbol of its own, so that no match runs on into the next one.
         symbols = packed.units.astype(np.int32) + len(strings)
         symbols[self.bounds[1:] - 1] = np.arange(len(strings))
-        self._ahead = np.lib.stride_tricks.sliding_window_view(
-            np.pad(symbols, (0, _COMPARED_AT_ONCE)), _COMPARED_AT_ONCE
-        )
+        # Per position: the bytes left in its string, and the next ones as one machine word.
+        self._left = np.repeat(self.bounds[1:] - 1, np.diff(self.bounds)) - np.arange(len(symbols))
+        padded = np.pad(packed.units, (0, _WORD_BYTES))
+        self._ahead = np.ndarray(len(symbols), "<u8", padded, strides=(1,)).copy()
 
         preceding = (suffix_array(symbols) - 1) % len(symbols)
         transform = symbols[preceding]
@@ -57,24 +58,24 @@ class RunIndex:
         """Stream all strings through the index together, from their ends to their starts.
 
         Inside a run a match grows by one symbol. At the end of a run it breaks off, and goes on
-        from the sample of the nearest run of that symbol.
+        from the sample of the nearest run of that symbol. All breaks are measured in one go.
         """
-        found = Matches(*np.zeros((3, self.bounds[-1]), np.int64))
+        rows, runs = np.zeros((2, self.bounds[-1]), np.int64)
         first, position = self.bounds[:-1], self.bounds[1:] - 1
-        found.row[position] = np.arange(len(position))
+        rows[position] = np.arange(len(position))
         while (unread := position > first).any():
             first, position = first[unread], position[unread] - 1
-            row = found.row[position + 1]
-            run = np.searchsorted(self.last_rows, row)
-            found.row[position] = row + self._shift[run]
-            for lengths, edges, samples in (
-                (found.above, self.first_rows, self._sample_above),
-                (found.below, self.last_rows, self._sample_below),
-            ):
-                length, broken = lengths[position + 1] + 1, row == edges[run]
-                length[broken] = self._common_length(position[broken], samples[run[broken]])
-                lengths[position] = length
-        return found
+            row = rows[position + 1]
+            runs[position] = run = np.searchsorted(self.last_rows, row)
+            rows[position] = row + self._shift[run]
+
+        def lengths(edges: np.ndarray, samples: np.ndarray) -> np.ndarray:
+            breaks = np.flatnonzero((np.roll(rows, -1) == edges[runs]) | (self._left == 0))
+            reach = breaks + self._common_length(breaks, samples[runs[breaks]])
+            return np.repeat(reach, np.diff(breaks, prepend=-1)) - np.arange(len(rows))
+
+        above = lengths(self.first_rows, self._sample_above)
+        return Matches(rows, above, lengths(self.last_rows, self._sample_below))
 
     def later_occurrences(self, length: int) -> np.ndarray:
         """Which positions start a string of this length that also starts at an earlier one."""
@@ -88,15 +89,15 @@ class RunIndex:
         return later
 
     def _common_length(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        lengths, going = np.zeros(len(ours), np.int64), np.arange(len(ours))
+        limits = np.minimum(self._left[ours], self._left[theirs])
+        lengths, going, done = np.zeros(len(ours), np.int64), np.arange(len(ours)), 0
         while len(going):
-            done = lengths[going]
-            differs = self._ahead[ours[going] + done] != self._ahead[theirs[going] + done]
-            agreed = differs.argmax(axis=1)
-            agreed[(agreed == 0) & ~differs[:, 0]] = _COMPARED_AT_ONCE
-            lengths[going] += agreed
-            going = going[agreed == _COMPARED_AT_ONCE]
-        return lengths
+            differs = self._ahead[ours[going] + done] ^ self._ahead[theirs[going] + done]
+            # The zeros below the lowest set bit belong to the bytes that agree.
+            lengths[going] += np.bitwise_count(~differs & (differs - 1)) // 8
+            done += _WORD_BYTES
+            going = going[(differs == 0) & (done < limits[going])]
+        return np.minimum(lengths, limits)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
