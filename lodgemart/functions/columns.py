@@ -1,4 +1,6 @@
-"""Accept a column or its name, as Spark's functions do."""
+"""Work with columns by their names."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A name in backticks, so that Spark takes it as it is, dots and all."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def name_apart(name: str, others: Iterable[str]) -> str:
+    """The name, lengthened until it differs from all the others in more than case."""
+    taken = {other.lower() for other in others}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -8,12 +8,13 @@ themselves, after one extra pass over the key columns, unless a side is small en
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgemart.functions.columns import name_apart, quoted
 from lodgemart.operators.frequent import heavy_values
 from lodgemart.sinks.scratch import materialize
 
@@ -146,9 +147,9 @@ def _salt(
     """Deal one side's rows of each hot key into parts, and copy the other side's to every part."""
     if not hot:
         return split, copied, []
-    parts = _parts(key_hash, hot)
+    name, parts = name_apart(name, [*split.columns, *copied.columns]), _parts(key_hash, hot)
     # The partition id separates exact copies and, unlike a random number, is the same on a retry.
-    part = F.pmod(F.xxhash64(F.spark_partition_id(), *split.columns), parts)
+    part = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(split)), parts)
     return (
         split.withColumn(name, F.when(parts > 1, part).otherwise(0).cast("int")),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1))),
@@ -156,6 +157,13 @@ def _salt(
     )
 
 
+def _hashable_columns(rows: DataFrame) -> Iterator[Column]:
+    """All columns. Spark refuses to hash maps and variants, so those come as text."""
+    for name, kind in rows.dtypes:
+        column = F.col(quoted(name))
+        yield column.cast("string") if "map<" in kind or "variant" in kind else column
+
+
 def _parts(key_hash: Column, hot: dict[int, int]) -> Column:
     by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
     return F.coalesce(by_hash[key_hash], F.lit(1))

@@ -92,3 +92,17 @@ def test_heavy_values_stay_within_their_error_among_many_rare_ones(spark):
     found = heavy_values(spark.range(200_000, numPartitions=70), value, share=0.01).collect()
     assert [(row.value, row.total_rows) for row in found] == [(-1, 200_000)]
     assert 2000 <= found[0].estimated_rows < 2000 + 200_000 * 0.01 / 3
+
+
+@pytest.mark.parametrize("join", [lookup_join, fan_out_join])
+def test_columns_named_like_the_salt_survive_a_hot_key(spark, no_broadcast, join):
+    rows = spark.range(20).selectExpr("0 AS k", "id AS _left_salt", "'ours' AS _RIGHT_SALT")
+    lookup = spark.range(1).selectExpr("0 AS k", "'theirs' AS _salt")
+    assert_rows(join(rows, lookup, ["k"]), [(0, at, "ours", "theirs") for at in range(20)])
+
+
+def test_a_hot_key_is_split_whatever_the_names_and_types_of_the_other_columns(spark, no_broadcast):
+    odd = ["id AS `a.b`", "array(map('n', id)) AS maps", "parse_json('{}') AS document"]
+    rows, lookup = spark.range(20).selectExpr("0L AS id", *odd), spark.range(1)
+    joined = lookup_join(rows, lookup, ["id"]).selectExpr("`a.b`", "maps[0].n", "to_json(document)")
+    assert_rows(joined, [(at, at, "{}") for at in range(20)])
