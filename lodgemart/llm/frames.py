@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart.functions.columns import name_apart
 from lodgemart.sources.reader import table_path
 
 # A word is a run of anything but ASCII white space.
@@ -28,10 +29,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has, in any case."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+    return name_apart(name, rows.columns)
 
 
 def shielding(

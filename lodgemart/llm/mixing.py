@@ -60,6 +60,7 @@ def mix_sources(
     that a mapping leaves out gets nothing. Repeated rows and rows without an id each count; ties
     in finish time go to the first source. Other columns are kept. An empty table gives no rows.
     """
+    _check_recipe(weights, budget, max_passes)
     rows = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
@@ -90,6 +91,14 @@ def mix_sources(
     return Mix(docs, sizes, materialize(within_budget.select("position", "row", "key", "size")))
 
 
+def _check_recipe(weights: Weights, budget: float, max_passes: float) -> None:
+    shares = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not all(0 <= number < math.inf for number in (*shares, budget, max_passes)):
+        raise ValueError("The weights, budget and max_passes must be finite and not negative")
+    if not any(shares):
+        raise ValueError("At least one weight must be positive")
+
+
 def _row_key(docs: DataFrame) -> Column:
     """What tells rows apart: the id, and a hash of all values and of which of them are null."""
     values = [F.col(quoted(name)).cast("string") for name in docs.columns]

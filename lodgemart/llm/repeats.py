@@ -39,6 +39,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_phrases: int = 2000
     in id and text are one document and get one result each. Different texts under one id are
     ordered by their hashes. An empty table gives no rows.
     """
+    if length < 1 or shard_phrases < 1:
+        raise ValueError("The length and shard_phrases must be positive")
     doc_id, version = F.col("doc_id").cast("long"), F.hash(text_bytes())
     texts = docs.select(doc_id, version.alias("version"), text_bytes().alias("data"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("data") >= length))

@@ -35,6 +35,8 @@ def top_inner_products(
     repeated row is a candidate as often as it occurs, but only one query; different vectors under
     one id are ranked separately. An empty input gives no rows.
     """
+    if min(k, scale, block_rows, block_queries) < 1:
+        raise ValueError("k, the scale and the block sizes must be positive")
     rows, row_count = materialize_counting(_quantised(vectors, scale))
     asked, query_count = materialize_counting(_quantised(queries, scale).distinct())
     blocks, batches = row_count // block_rows + 1, query_count // block_queries + 1

@@ -47,6 +47,8 @@ def simhash_groups(
     result. Of several texts under the smallest id, the least ``text_hash`` leads. Other columns
     are ignored, and an empty table gives no rows.
     """
+    if not 0 <= radius < 64 or tile < 1:
+        raise ValueError("The radius must be 0 to 63 bits, and the tile size positive")
     hashed = with_fingerprints(docs.select("doc_id", "text"), shingle)
     rows = materialize(
         hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint")
@@ -93,6 +95,8 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     Words are split at ASCII white space, with A to Z in lower case. A shingle is ``shingle`` words,
     or all if there are fewer, joined by spaces and hashed with XXH64. Repeats count.
     """
+    if shingle < 1:
+        raise ValueError("A shingle must have at least one word")
     return with_text_columns(
         docs, lambda texts: [_fingerprints(texts, shingle)], "fingerprint long"
     )

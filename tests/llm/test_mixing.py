@@ -93,6 +93,11 @@ def test_other_columns_stay_and_an_empty_table_gives_no_rows(spark):
     assert nothing.usage().count() == nothing.documents().count() == 0
 
 
+def test_other_columns_stay_when_the_copies_of_a_row_are_split(spark, no_broadcast):
+    docs = with_clashes(table(spark, [(1, "s", "a")] * 50, DOCS), "_salt")
+    assert_rows(mix_sources(docs, [1]).documents(), [(1, "s", "a", "_salt", "a.b")] * 50)
+
+
 def test_the_report_on_the_sample_tables(spark, sample_source):
     usage = source_mix(spark, sample_source).collect()
     assert len(usage) == spark.read.parquet(f"{sample_source}/documents.parquet").count()
