@@ -39,7 +39,7 @@ def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: not at all, once or twice."""
+    """Give each document as often as the mix takes it, up to twice, each file in mix order."""
     return mix_sources(docs, **MIX_RECIPE).documents()
 
 

@@ -39,11 +39,15 @@ class Mix:
         return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self, position: str | None = None) -> DataFrame:
-        """The input rows as often as the mix takes them, with their ``position`` if it is named."""
+        """The input rows as often as the mix takes them, with their ``position`` if it is named.
+
+        Each partition is in the order of the mix. A reader of one file thus meets the sources in
+        about the target proportions, and a document's copies a whole pass apart.
+        """
         key, place = unused_name(self.docs, "_key"), unused_name(self.docs, "_position")
         turns = self.schedule.select(F.col("key").alias(key), F.col("position").alias(place))
         distinct = self.docs.withColumn(key, _row_key(self.docs)).dropDuplicates([key])
-        mixed = lookup_join(turns, distinct, [key])
+        mixed = lookup_join(turns, distinct, [key]).sortWithinPartitions(place)
         return mixed.withColumns({position: F.col(place)} if position else {}).drop(key, place)
 
 

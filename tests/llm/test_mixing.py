@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodgemart.llm.mixing import mix_sources
@@ -69,6 +70,18 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
     assert len(set(drawn)) == len(drawn) and drawn != sorted(drawn)
 
 
+def test_each_written_file_is_in_the_order_of_the_mix(spark, tmp_path, no_broadcast):
+    docs = table(spark, [(at, "ab"[at % 2], "one two") for at in range(200)], DOCS)
+    mix = mix_sources(docs, [1], budget=2, max_passes=2)
+    in_order = [row.doc_id for row in mix.documents("turn").orderBy("turn").collect()]
+    mix.documents().write.parquet(str(tmp_path / "mix"))
+    files = [pq.read_table(file)["doc_id"].to_pylist() for file in tmp_path.glob("mix/*.parquet")]
+    assert sum(map(len, files)) == 400
+    for ids in files:
+        remaining = iter(in_order)
+        assert all(doc_id in remaining for doc_id in ids)
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, "a b"),
