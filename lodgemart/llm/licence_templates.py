@@ -1,8 +1,12 @@
 """The wording by which common licences are recognised, by SPDX identifier.
 
 Each licence has the short notices that name it and, where files quote it, its customary grant.
+Licence files are also held against the full texts, of which the long ones lie in ``licence_texts``.
 """
 
+import re
+from importlib.resources import files
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 # The GNU licences and their versions.
@@ -85,3 +89,57 @@ TEMPLATES = {
     **{name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in _WORDINGS.items()},
     PROPRIETARY: ["All rights reserved."],
 }
+
+_BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors as is and any express or "
+    "implied warranties, including, but not limited to, the implied warranties of merchantability "
+    "and fitness for a particular purpose are disclaimed. In no event shall the copyright holder "
+    "or contributors be liable for any direct, indirect, incidental, special, exemplary, or "
+    "consequential damages (including, but not limited to, procurement of substitute goods or "
+    "services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or "
+    "otherwise) arising in any way out of the use of this software, even if advised of the "
+    "possibility of such damage."
+)
+# What follows the customary grant in the full text of each short licence.
+_AFTER_GRANT = {
+    "MIT": (
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software. The Software is provided as is, without warranty of "
+        "any kind, express or implied, including but not limited to the warranties of "
+        "merchantability, fitness for a particular purpose and noninfringement. In no event shall "
+        "the authors or copyright holders be liable for any claim, damages or other liability, "
+        "whether in an action of contract, tort or otherwise, arising from, out of or in "
+        "connection with the Software or the use or other dealings in the Software."
+    ),
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "ISC": (
+        "The software is provided as is and the author disclaims all warranties with regard to "
+        "this software including all implied warranties of merchantability and fitness. In no "
+        "event shall the author be liable for any special, direct, indirect, or consequential "
+        "damages or any damages whatsoever resulting from loss of use, data or profits, whether in "
+        "an action of contract, negligence or other tortious action, arising out of or in "
+        "connection with the use or performance of this software."
+    ),
+}
+_NETWORK_CLAUSE = (
+    "Remote Network Interaction. Notwithstanding any other provision of this License, if you "
+    "modify the Program, your modified version must prominently offer all users interacting with "
+    "it remotely through a computer network (if your version supports such interaction) an "
+    "opportunity to receive the Corresponding Source of your version by providing access to the "
+    "Corresponding Source from a network server at no charge, through some standard or customary "
+    "means of facilitating copying of software."
+)
+
+
+def _full_texts() -> dict[str, str]:
+    stored = (files(__package__) / "licence_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in stored}
+    texts |= {name: f"{_WORDINGS[name][-1]} {rest}" for name, rest in _AFTER_GRANT.items()}
+    # The Affero terms are those of the GPL under another name, with a clause on network use.
+    renamed = re.sub(r"(?i)GNU\s+General", "GNU Affero General", texts["GPL-3.0"])
+    return texts | {"AGPL-3.0": f"{renamed} {_NETWORK_CLAUSE}"}
+
+
+FULL_TEXTS = _full_texts()

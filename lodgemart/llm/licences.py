@@ -1,17 +1,20 @@
 """Find each file's licence: from its own notice, or from the nearest licence file above it.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors,
-as a join on their terms. Licence files then pass their licence down the directory tree, as a join
-of each directory's ancestors with the directories that have one. Only passages are shuffled.
+Whole licence files, and passages that speak of licensing, are compared with templates by the cosine
+of sparse TF-IDF vectors, as a join on their terms. Licence files then pass their licence down the
+directory tree, as a join of each directory's ancestors with the directories that have one. Of other
+files, only passages are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.arrays import let
-from lodgemart.llm.licence_templates import PROPRIETARY, TEMPLATES
+from lodgemart.llm.licence_templates import FULL_TEXTS, PROPRIETARY, TEMPLATES
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.rows import with_computed
 from lodgemart.sinks.scratch import materialize
@@ -27,6 +30,8 @@ _CUE_PARTS = ["icen", "eserved", "ermission", "edistribut", "nencumbered", "omai
 _SENTENCE_END = r"\s*\n\s*|(?<=[.!?]) +(?=[A-Z])"
 # A passage is a line or sentence with a cue, and so many of those before and after it.
 _PASSAGE_REACHES = ((0, 0), (0, 1), (1, 0), (1, 2), (0, 3), (0, 7), (0, 15))
+# The wording under which the match of a whole file is listed.
+_WHOLE = -1
 
 
 def scan_licences(
@@ -42,6 +47,10 @@ def scan_licences(
     Ties go to the first licence, then path, in the alphabet. The templates are broadcast, and
     their own term frequencies weigh the terms, so no result depends on unrelated files.
 
+    A licence file is compared whole with each licence's full text, or else its longest template,
+    and such a match goes before that of any passage. A template yields to a longer one that
+    contains it, if some passage of the text is closest to the longer one.
+
     Null and empty texts declare nothing but inherit. Null paths declare but do not inherit.
     Repeated rows each get the same result. Other columns are ignored, and an empty table gives no
     rows. Paths are compared as they are written, with ``/`` between their parts.
@@ -51,24 +60,15 @@ def scan_licences(
         "path",
         F.coalesce("path", F.lit("")).alias("path_key"),
         F.xxhash64("text").alias("text_hash"),
+        F.when(F.col("path").rlike(_LICENCE_FILE), F.col("text")).alias("whole"),
         F.when(_may_have_cue(), F.col("text")).alias("text"),
     )
     scanned = with_computed(keyed, "units", F.split("text", _SENTENCE_END))
-    scanned = materialize(scanned.select("doc_id", "path", *_FILE, _passages().alias("passages")))
-
-    passages = scanned.select(*_FILE, F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.xxhash64("text"))
-    matches = closest_templates(passages.select("passage", "text").distinct(), templates)
-    matches = materialize(matches.where(F.col("similarity") >= min_similarity))
-    declared = (
-        lookup_join(passages.drop("text"), matches, ["passage"])
-        .groupBy(*_FILE)
-        .agg(F.min(_preference("similarity")).alias("best"))
-        .select(*_FILE, "best.declared", "best.similarity")
-    )
-    declared = materialize(declared)
+    passages = _passages(templates).alias("passages")
+    scanned = materialize(scanned.select("doc_id", "path", *_FILE, "whole", passages))
+    declared = materialize(_declared(scanned, templates, min_similarity))
 
-    located = scanned.drop("passages").withColumn("directory", _directory_of("path"))
+    located = scanned.drop("whole", "passages").withColumn("directory", _directory_of("path"))
     inherited = materialize(_inherited(located.select("directory").distinct(), declared))
     own = lookup_join(located, declared, _FILE, "left")
     return lookup_join(own, inherited, ["directory"], "left").select(
@@ -87,7 +87,66 @@ def closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]
     A term weighs (1 + ln count) * ln((1 + licences) / licences that use it). A term that no
     licence uses is taken for one that half of them do, since it tells none from another.
     """
-    listed = [(name, *wording) for name, texts in templates.items() for wording in enumerate(texts)]
+    cosines = _cosines(passages, templates)
+    return cosines.groupBy("passage", "declared").agg(F.max("similarity").alias("similarity"))
+
+
+def _declared(
+    scanned: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+) -> DataFrame:
+    """The licence ``declared`` by each file that matches as a ``whole`` or in its ``passages``."""
+
+    def matching(text: Column, compare: Callable, known: Mapping[str, Sequence[str]]) -> DataFrame:
+        texts = scanned.select(*_FILE, text.alias("text")).dropna(subset="text")
+        texts = texts.withColumn("passage", F.xxhash64("text"))
+        compared = compare(texts.select("passage", "text").distinct(), known)
+        carried = compared.drop("passage", "declared").columns
+        closest = (
+            compared.where(F.col("similarity") >= min_similarity)
+            .groupBy("passage")
+            .agg(F.min(_preference(*carried)).alias("best"))
+            .select("passage", *(f"best.{name}" for name in ("declared", *carried)))
+        )
+        return lookup_join(texts.drop("text"), materialize(closest), ["passage"])
+
+    def stands(match: Column) -> Column:
+        outdone = F.lit(False)
+        for inner, outer in _nestings(templates):
+            outdone |= (match["wording"] == inner) & F.array_contains("found.wording", outer)
+        return ~outdone
+
+    full = {name: [FULL_TEXTS.get(name, max(texts, key=len))] for name, texts in templates.items()}
+    wholes = matching(F.col("whole"), closest_templates, full).withColumn("wording", F.lit(_WHOLE))
+    preference = _preference("similarity", "wording", later=F.col("wording") != _WHOLE)
+    return (
+        matching(F.explode("passages"), _cosines, templates)
+        .unionByName(wholes)
+        .groupBy(*_FILE, "declared", "wording")
+        .agg(F.max("similarity").alias("similarity"))
+        .groupBy(*_FILE)
+        .agg(F.collect_list(preference).alias("found"))
+        .withColumn("best", F.array_min(F.filter("found", stands)))
+        .select(*_FILE, "best.declared", "best.similarity")
+    )
+
+
+def _wordings(templates: Mapping[str, Sequence[str]]) -> list[tuple[str, str]]:
+    """Each licence with each of its templates. A ``wording`` is a place in this list."""
+    return [(name, text) for name, texts in templates.items() for text in texts]
+
+
+def _nestings(templates: Mapping[str, Sequence[str]]) -> list[tuple[int, int]]:
+    """Each wording with each longer one of another licence that contains it."""
+    pairs = permutations(enumerate(_wordings(templates)), 2)
+    return [
+        (inner, outer)
+        for (inner, (name, text)), (outer, (other, longer)) in pairs
+        if name != other and text != longer and text in longer
+    ]
+
+
+def _cosines(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    listed = [(name, wording, text) for wording, (name, text) in enumerate(_wordings(templates))]
     wordings = passages.sparkSession.range(1, numPartitions=1).select(
         F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in listed)))
     )
@@ -113,9 +172,7 @@ def closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]
         unit_vectors(_term_counts(passages), "passage")
         .join(F.broadcast(theirs), "term")
         .groupBy("passage", "declared", "wording")
-        .agg(F.round(F.sum(F.col("weight") * F.col("theirs")), 6).alias("cosine"))
-        .groupBy("passage", "declared")
-        .agg(F.max("cosine").alias("similarity"))
+        .agg(F.round(F.sum(F.col("weight") * F.col("theirs")), 6).alias("similarity"))
     )
 
 
@@ -124,13 +181,23 @@ def _may_have_cue() -> Column:
     return F.greatest(*(F.col("text").contains(part) for part in parts))
 
 
-def _passages() -> Column:
+def _passages(templates: Mapping[str, Sequence[str]]) -> Column:
+    """The lines around each cue, and as many words from it on as the longest template has.
+
+    The latter hold any template to its end, however narrowly the text is wrapped.
+    """
+    words = max(len(re.findall(r"[^\W\d_]+", text)) for _, text in _wordings(templates))
+    leading_words = F.lit(rf"^(?:\P{{L}}*+\p{{L}}++){{0,{words}}}+")
+
     def from_unit(unit: Column, at: Column) -> Column:
         spans = (
             F.slice("units", F.greatest(at + 1 - before, F.lit(1)), before + 1 + after)
             for before, after in _PASSAGE_REACHES
         )
-        joined = F.array(*(F.array_join(span, " ") for span in spans))
+        # Enough lines for one word each, with a bare comment sign or number between any two.
+        ahead = F.array_join(F.slice("units", at + 1, 2 * words), " ")
+        by_words = F.regexp_substr(ahead, leading_words)
+        joined = F.array(*(F.array_join(span, " ") for span in spans), by_words)
         return F.when(unit.rlike(_CUE), joined).otherwise(F.array())
 
     return F.array_distinct(F.flatten(F.transform("units", from_unit)))
@@ -152,9 +219,9 @@ def _term_counts(passages: DataFrame) -> DataFrame:
     return exploded.groupBy(exploded.columns).count()
 
 
-def _preference(*carried: str) -> Column:
+def _preference(*carried: str, later: Column | bool = False) -> Column:
     reserved = F.col("declared") == PROPRIETARY
-    return F.struct(reserved, -F.col("similarity"), "declared", *carried)
+    return F.struct(reserved, F.lit(later), -F.col("similarity"), "declared", *carried)
 
 
 def _directory_of(path: str) -> Column:

@@ -3,6 +3,7 @@
 import math
 import random
 import textwrap
+from importlib.resources import files as package_files
 
 from lodgemart.llm.licence_templates import PROPRIETARY, TEMPLATES
 from lodgemart.llm.licences import closest_templates, scan_licences
@@ -12,6 +13,36 @@ from tests.support.compare import assert_rows
 FILES = "doc_id long, path string, text string"
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
 
+BSD_3 = """Copyright 2008 Some Holder Inc.  All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+    * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+    * Neither the name of Some Holder Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+BSD_2 = BSD_3[: BSD_3.index("    * Neither")] + BSD_3[BSD_3.index("\nTHIS SOFTWARE IS") :]
+
 
 def declared(spark, texts):
     found = by_id(
@@ -54,6 +85,27 @@ def test_notices_are_found_anywhere_and_talk_of_licences_is_none(spark):
     assert declared(spark, list(cases)) == list(cases.values())
 
 
+def test_licence_files_are_compared_whole_and_pass_their_licence_on(spark):
+    texts = {"BSD-3-Clause": BSD_3, "BSD-2-Clause": BSD_2}
+    for file in (package_files("lodgemart.llm") / "licence_texts").iterdir():
+        texts[file.name.removesuffix(".txt")] = textwrap.fill(file.read_text(encoding="utf-8"), 60)
+    rows = [(None, f"{name}/LICENSE", text) for name, text in texts.items()]
+    rows += [(None, f"{name}/src/x.py", "code") for name in texts]
+    found = scan_licences(table(spark, rows, FILES)).collect()
+    assert "CC0-1.0" in texts and len(found) == len(rows)
+    assert [row.licence for row in found] == [row.path.split("/")[0] for row in found]
+    assert all(row.similarity > 0.9 for row in found if row.declared)
+
+
+def test_a_header_with_a_further_clause_has_the_longer_licence_at_any_width(spark):
+    def headers(text):
+        wrapped = [text, *(textwrap.fill(text, width) for width in (20, 40, 72, 200))]
+        return [f"{textwrap.indent(lines, '# ', bool)}\nimport os\n" for lines in wrapped]
+
+    found = declared(spark, headers(BSD_3) + headers(BSD_2))
+    assert found == ["BSD-3-Clause"] * 5 + ["BSD-2-Clause"] * 5
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, no_broadcast):
     tree = [
         ("a/LICENSE", MIT, "MIT", None),
