@@ -1,7 +1,8 @@
 """Find and mask credentials in texts, in column expressions alone and without a shuffle.
 
 Three patterns find the secrets that announce themselves. Every other long token goes through
-the tests of ``randomness``, and the false discovery rate is controlled within each text.
+the tests of ``randomness``, whole and in parts, and the false discovery rate is controlled within
+each text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.arrays import let, located_matches, substrings
 from lodgemart.llm.frames import shielding
-from lodgemart.llm.randomness import discovery_threshold, written_p_value
+from lodgemart.llm.randomness import discovery_threshold, inferred_alphabet, written_p_value
 from lodgemart.operators.rows import with_computed
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -23,6 +24,14 @@ _KEY_LETTER = "[A-Za-z0-9+/_-]"
 _CANDIDATE = f"(?<!{_KEY_LETTER}){_KEY_LETTER}{{20,}}={{0,2}}"
 # Plain words and numbers are no encoding: a key mixes letters with digits, or the two cases.
 _MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]"
+_SIGN = "[+/_-]"
+# A word or number between signs, as paths and prefixes have them.
+_WORD = "(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[0-9]{3,}+)(?![A-Za-z0-9=])"
+# Where a key may lie within a token: between words, and between the signs that its encoding lacks.
+_PARTS = [
+    f"(?<![A-Za-z0-9])(?!{_SIGN}?{_WORD}){letter}+?(?={_SIGN}{_WORD}|(?!{letter}))={{0,2}}"
+    for letter in ("[A-Za-z0-9]", "[A-Za-z0-9_-]", "[A-Za-z0-9+/]", _KEY_LETTER)
+]
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -30,7 +39,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     ``assign`` is a setting such as ``password=`` together with a value of six or more characters,
     ``access`` an access key id, and ``hex`` a run of 24 or more hex digits. ``random`` is any other
-    token of 20 or more characters that passes for generated. Offsets count code points from zero.
+    token of 20 or more characters that passes for generated, or such a part of one between ``/``,
+    ``+``, ``-`` or ``_``, as in a path or behind a prefix. Offsets count code points from zero.
     Spans of different kinds may overlap; they are ordered by start and then as in ``KINDS``.
 
     Null and empty texts have none. Each row is scanned alone, so repeated rows agree, other
@@ -74,14 +84,57 @@ def mask_secrets(
 
 def _random_tokens(text: Column, rate: float) -> Column:
     def tested(match: Column) -> Column:
-        return match.withField("p", let(F.rtrim(match["value"], F.lit("=")), written_p_value))
+        # Both spellings of base64's last two digits read alike, so any mix of them has an alphabet.
+        digits = F.translate(_unpadded(match), "_-", "+/")
+        return match.withField("p", let(digits, written_p_value))
 
     def discoveries(matches: Column) -> Column:
         threshold = discovery_threshold(F.transform(matches, lambda match: match["p"]), rate)
         return let(threshold, lambda most: F.filter(matches, lambda match: match["p"] <= most))
 
-    tokens = F.filter(located_matches(text, _CANDIDATE), lambda match: match["value"].rlike(_MIXED))
-    return let(F.transform(tokens, tested), discoveries)
+    tokens = F.filter(located_matches(text, _CANDIDATE), _may_be_key)
+    candidates = F.flatten(F.transform(tokens, _with_parts))
+    return let(let(F.transform(candidates, tested), discoveries), _merged)
+
+
+def _unpadded(match: Column) -> Column:
+    return F.rtrim(match["value"], F.lit("="))
+
+
+def _may_be_key(match: Column) -> Column:
+    return match["value"].rlike(_CANDIDATE) & match["value"].rlike(_MIXED)
+
+
+def _with_parts(token: Column) -> Column:
+    """The distinct stretches of a token that may be a key, placed in the token's text."""
+
+    def placed(part: Column) -> Column:
+        ends = ((token["start"] + part[name]).alias(name) for name in ("start", "end"))
+        return F.struct(*ends, part["value"].alias("value"))
+
+    whole = F.filter(F.array(token), lambda match: inferred_alphabet(_unpadded(match)).isNotNull())
+    parts = F.concat(*(located_matches(token["value"], pattern) for pattern in _PARTS))
+    stretches = F.concat(whole, F.transform(F.filter(parts, _may_be_key), placed))
+    # ``array_distinct`` takes quadratic time on structs.
+    distinct = let(
+        F.sort_array(stretches),
+        lambda ordered: F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1))),
+    )
+    return F.when(token["value"].rlike(_SIGN), distinct).otherwise(F.array(token))
+
+
+def _merged(matches: Column) -> Column:
+    """The ``start`` and ``end`` of each stretch that overlapping matches cover."""
+
+    def join(starts: Column, ends: Column) -> Column:
+        return F.zip_with(
+            F.filter(starts, lambda start, at: (at == 0) | (start >= F.get(ends, at - 1))),
+            F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1), end) >= end),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    bounds = F.array(F.sort_array(matches["start"]), F.sort_array(matches["end"]))
+    return let(bounds, lambda both: join(both[0], both[1]))
 
 
 def _ranked(matches: Column, rank: int) -> Column:

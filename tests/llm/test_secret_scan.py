@@ -103,6 +103,30 @@ def test_generated_keys_are_found_and_written_tokens_are_not(spark):
     assert not any(found[len(keys) :])
 
 
+def test_keys_are_found_in_paths_and_behind_prefixes(spark):
+    rng = random.Random(4)
+    # The addresses, prefixes and keys are made up for the test.
+    places = [
+        "é https://example.com/my-app/{}",
+        "https://example.com/api/webhooks/123456789012345678/{}/latest_status?page=2",
+        "xoxb-123456789012-1234567890123-{} end",
+    ]
+    cases = [(place, name) for place in places for name in ("base62", "base64", "base64url")]
+    found = scan(spark, [p.format(key(rng, name, 40)) for p, name in cases for _ in range(50)])
+    for number, (place, _) in enumerate(cases):
+        span = (place.index("{"), place.index("{") + 40, "random")
+        assert found[50 * number : 50 * (number + 1)].count([span]) >= 45
+    assert not any(scan(spark, [place.format(token) for place in places for token in WRITTEN]))
+    masked = mask_secrets(numbered(spark, [places[0].format(key(rng, "base62", 40))]), "#")
+    assert masked.first().text == places[0].format("#")
+
+
+def test_a_token_with_the_signs_of_two_encodings_is_tested(spark):
+    rng = random.Random(5)
+    token = "{}+{}_{}".format(*(key(rng, "base62", length) for length in (16, 2, 16)))
+    assert scan(spark, [token]) == [[(0, len(token), "random")]]
+
+
 def test_longer_keys_are_stronger_evidence(spark):
     rng = random.Random(3)
     keys = [key(rng, "base62", length) for length in (20, 44) for _ in range(51)]
