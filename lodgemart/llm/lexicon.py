@@ -13,7 +13,7 @@ import numpy as np
 
 from lodgemart.llm.batches import runs
 
-# A term that ends in this mark is a stem: it matches, without edits, longer words that start so.
+# A term that ends in this mark is a stem: it matches longer words that start so, or nearly so.
 STEM_MARK = "*"
 # Signs that stand in for letters. They belong to a word only between two of its letters.
 MASKING_SIGNS = "*$@!#"
@@ -26,8 +26,10 @@ _DEAD, _START = 0, 1
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms lie too close to ordinary words to allow any edit."""
-    return 0 if len(term) < 5 or term.endswith(STEM_MARK) else 1 if len(term) < 9 else 2
+    """Short terms and stems lie too close to ordinary words to allow any edit."""
+    if term.endswith(STEM_MARK):
+        return 0 if len(term.removesuffix(STEM_MARK)) < 6 else 1
+    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
 @dataclass(eq=False)
@@ -119,8 +121,8 @@ class Lexicon:
                 if symbol == owed:
                     yield (node, 0), edits
                 continue
-            if node.beyond and not edits:
-                yield (node.beyond, 0), 0
+            if node.beyond:
+                yield (node.beyond, 0), edits
             yield (node, 0), edits + 1
             for letter, child in node.children.items():
                 yield (child, 0), edits + (letter != symbol)

@@ -9,6 +9,7 @@ import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,7 @@ PRIOR = {
     "plain": 8.0,
     "disguised": 6.0,
     "ambiguous": 5.0,
+    "suspect": 4.75,
     "alike": 3.0,
     "aimed": 3.0,
     "quoted": 1.0,
@@ -57,12 +59,15 @@ _HITS = """hits array<struct<
 _WINDOW_CHARACTERS, _WINDOW_WORDS = 160, 4
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:])(?:["'“‘„](?=\S|$)|«)(?:[^"'“”’»]|['’](?=\w))*$""")
 _CLOSING_QUOTE = re.compile(r"""["'“”’»](?!\w)""")
+_ONE_WORD_AT_MOST = re.compile(r"[^\w.!?\n]+(?:\w+[^\w.!?\n]+)?")
 # Words that announce reported speech, and words that address the reader.
 _REPORTING = set("called calling calls quote said says slur term word wrote".split())
 _ADDRESSING = set("bist eres toi tu u ur vous you your yourself".split())
 
 # Shorter terms lie an edit away from ordinary words, or from numbers and codes read as letters.
 _DISTINCT_LENGTH, _DISTINCT_UNMASKED_LENGTH = 6, 7
+# What a slip in a stem or an ambiguous term adds to the density, against an exact use.
+_SUSPECT_SHARE = 0.5
 
 _STEM_LENGTHS = range(3, 9)
 # The shares of a term's uses that must be toxic for it to be learned, and to be unambiguous.
@@ -78,8 +83,8 @@ _PULL_TO_PRIOR = 0.1
 class ToxicityModel:
     """A lexicon, and weights in the order of ``PRIOR``.
 
-    Unlike the ``terms``, the ``ambiguous`` ones also have innocent uses, so they must be spelled
-    exactly. ``harmless`` words merely look like terms.
+    Unlike the ``terms``, the ``ambiguous`` ones also have innocent uses, so they count for less.
+    ``harmless`` words merely look like terms.
     """
 
     terms: Sequence[str] = INSULTS
@@ -95,11 +100,22 @@ class _Match(NamedTuple):
     term: str
 
 
+class _Hit(NamedTuple):
+    start: int
+    end: int
+    word: str
+    term: str
+    kind: str
+    quoted: float
+    aimed: float
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``hits`` in each whole ``text`` and its ``score``, the chance that it is abusive.
 
     A hit has code point offsets, its ``word`` and ``term``, and how surely it is ``quoted`` or
-    ``aimed`` at someone. Its ``kind`` is ``plain``, ``ambiguous``, ``disguised`` or ``alike``.
+    ``aimed`` at someone. Its ``kind`` is ``plain``, ``ambiguous``, ``disguised``, ``alike`` or
+    ``suspect``, which is a slip in a stem or an ambiguous term.
 
     Null and empty texts have no hits and the lowest score. Each row is scored alone, so repeated
     rows agree, other columns may be null and an empty table gives no rows. Columns named like the
@@ -133,7 +149,11 @@ def train_toxicity(
     model = ToxicityModel(sorted(terms), frozenset(learned.keys() - terms))
     hits = materialize(_with_hits(examples, model))
 
-    misspelled = F.filter("hits", lambda hit: hit["kind"].isin("disguised", "alike"))["word"]
+    def is_exact(hit: Column) -> Column:
+        letters = F.rtrim(hit["term"], F.lit(STEM_MARK))
+        return hit["kind"].isin("plain", "ambiguous") & hit["word"].startswith(letters)
+
+    misspelled = F.filter("hits", lambda hit: ~is_exact(hit))["word"]
     clean, toxic = F.count_if(~F.col("label")), F.count_if("label")
     harmless = (
         hits.select("label", F.explode(F.array_distinct(misspelled)).alias("word"))
@@ -143,11 +163,14 @@ def train_toxicity(
         .orderBy(F.desc("lead"), "word")
     )
     harmless = [row.word for row in harmless.take(max_terms)]
-    hits = hits.withColumn("hits", F.filter("hits", lambda hit: ~hit["word"].isin(harmless)))
+    model = replace(model, harmless=model.harmless.union(harmless))
+    if harmless:
+        # A word that is now cleared may have counted against its neighbours too.
+        hits = _with_hits(hits.drop("hits"), model)
     cases = sorted(hits.select(F.col("label").cast("double"), *_evidence()).collect())
     cases = np.array(cases, float).reshape(-1, 1 + len(PRIOR))
     weights = _fit_weights(cases[:, 1:], cases[:, 0])
-    return replace(model, harmless=model.harmless.union(harmless), weights=weights)
+    return replace(model, weights=weights)
 
 
 def context_scores(text: str, start: int, end: int) -> tuple[float, float]:
@@ -173,34 +196,49 @@ def _nearness(words: list[str], cues: set[str]) -> float:
 
 def _kind(word: str, term: str, edits: int, model: ToxicityModel) -> str | None:
     """A mask, the term's very letters or one slip in a long term show that a near miss is meant."""
-    if word == term or term.endswith(STEM_MARK):
+    letters, is_stem = term.removesuffix(STEM_MARK), term.endswith(STEM_MARK)
+    if word == term or (is_stem and not edits and word.startswith(letters)):
         return "ambiguous" if term in model.ambiguous else "plain"
-    if term in model.ambiguous or word in model.harmless or not any(map(str.isalpha, word)):
+    if word in model.harmless or not any(map(str.isalpha, word)):
         return None
-    masked = not edits or not word.isalpha()
-    slipped = word == f"{term}s" or (edits == 1 and len(term) >= _DISTINCT_LENGTH)
-    return "disguised" if masked or slipped or set(word) == set(term) else "alike"
+    if not edits or not word.isalpha():
+        return "ambiguous" if term in model.ambiguous else "disguised"
+    slipped = word == f"{term}s" or (edits == 1 and len(letters) >= _DISTINCT_LENGTH)
+    return _meant(term, model) if slipped or set(word) == set(term) else "alike"
+
+
+def _meant(term: str, model: ToxicityModel) -> str:
+    return "suspect" if term.endswith(STEM_MARK) or term in model.ambiguous else "disguised"
+
+
+def _with_tirades(text: str, hits: list[_Hit], model: ToxicityModel) -> list[_Hit]:
+    """Look-alikes of different terms in a row are meant, unless written like names."""
+    alike = (hit for hit in hits if hit.kind == "alike" and not text[hit.start : hit.end].istitle())
+    meant = set()
+    for first, second in pairwise(alike):
+        if first.term != second.term and _ONE_WORD_AT_MOST.fullmatch(text, first.end, second.start):
+            meant |= {first, second}
+    return [hit._replace(kind=_meant(hit.term, model)) if hit in meant else hit for hit in hits]
 
 
 def _matcher(model: ToxicityModel) -> Callable[[np.ndarray], list[_Match]]:
     """Match the words of packed texts as written and as unmasked. The nearer reading counts."""
     lexicon = Lexicon([*model.terms, *model.ambiguous])
-    whole_words = Lexicon([term for term in model.terms if not term.endswith(STEM_MARK)])
     unmasker = Unmasker()
 
-    def listed(terms: list[str], *columns: np.ndarray) -> list[_Match]:
-        return [_Match(*place, terms[number]) for *place, number in np.stack(columns).T.tolist()]
+    def listed(*columns: np.ndarray) -> list[_Match]:
+        return [_Match(*place, lexicon.terms[at]) for *place, at in np.stack(columns).T.tolist()]
 
     def matches(points: np.ndarray) -> list[_Match]:
         letters, positions = unmasker.words(points)
-        starts, ends, *found = whole_words.find(letters)
+        starts, ends, *found = lexicon.find(letters)
         unmasked = [
             match
-            for match in listed(whole_words.terms, positions[starts], positions[ends], *found)
-            if not match.edits or len(match.term) >= _DISTINCT_UNMASKED_LENGTH
+            for match in listed(positions[starts], positions[ends], *found)
+            if not match.edits or len(match.term.rstrip(STEM_MARK)) >= _DISTINCT_UNMASKED_LENGTH
         ]
         nearest = []
-        for match in sorted(listed(lexicon.terms, *lexicon.find(points)) + unmasked):
+        for match in sorted(listed(*lexicon.find(points)) + unmasked):
             if not nearest or match.start >= nearest[-1].end:
                 nearest.append(match)
             elif match.edits < nearest[-1].edits:
@@ -222,8 +260,8 @@ def _with_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             word = texts[owner][start:end].lower()
             if kind := _kind(word, match.term, match.edits, model):
                 context = context_scores(texts[owner], start, end)
-                hits[owner].append((start, end, word, match.term, kind, *context))
-        return [hits]
+                hits[owner].append(_Hit(start, end, word, match.term, kind, *context))
+        return [[_with_tirades(text, found, model) for text, found in zip(texts, hits)]]
 
     return with_text_columns(docs, find, _HITS)
 
@@ -237,13 +275,14 @@ def _evidence() -> list[Column]:
     def spoken(*kinds: str) -> Column:
         return amount(lambda hit: hit["kind"].isin(*kinds).cast("int") * (1 - hit["quoted"]))
 
+    weighed = spoken("plain", "ambiguous") + _SUSPECT_SHARE * spoken("suspect")
     amounts = [
-        *map(spoken, ("plain", "disguised", "ambiguous")),
-        # Any long text has look-alikes by chance, so they count as one.
+        *map(spoken, ("plain", "disguised", "ambiguous", "suspect")),
+        # Any long text has scattered look-alikes by chance, so they count as one.
         F.least(spoken("alike"), F.lit(1.0)),
         amount(lambda hit: hit["aimed"]),
         amount(lambda hit: hit["quoted"]),
-        spoken("plain", "ambiguous") / (1 + F.length(text_bytes()) / 1000),
+        weighed / (1 + F.length(text_bytes()) / 1000),
     ]
     return [(F.size("hits") == 0).cast("double"), *map(F.log1p, amounts)]
 

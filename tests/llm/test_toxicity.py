@@ -13,6 +13,7 @@ from lodgemart.llm.batches import Packed
 from lodgemart.llm.lexicon import Lexicon, allowed_edits
 from lodgemart.llm.queries import TOXIC_SCORE, document_toxicity
 from lodgemart.llm.toxicity import (
+    PRIOR,
     ToxicityModel,
     context_scores,
     drop_toxic,
@@ -23,6 +24,7 @@ from tests.llm.corpus import assert_untouched, by_id, numbered, prose, table, wi
 
 TERMS = ["abca", "abcab", "abcabcaab", "baacb", "baacb*", "ccb*", "ccbaa"]
 LEXICON = Lexicon(TERMS)
+LONG_STEM = Lexicon(["abcbca*"])
 
 
 @cache
@@ -103,6 +105,42 @@ def test_ordinary_words_numbers_and_codes_are_clean_without_any_labels(spark):
     assert drop_toxic(docs, model, TOXIC_SCORE).count() == len(texts)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.integers(0, 6), st.integers(0, 2), st.text("abcx", max_size=2), st.text("ax", max_size=3))
+def test_a_long_stem_allows_one_edit(at, removed, inserted, ending):
+    word = "abcbca"[:at] + inserted + "abcbca"[at + removed :] + ending
+    least = min(distance(word[:length], "abcbca") for length in range(len(word)))
+    assert LONG_STEM.find(Packed([word]).units)[2].tolist() == [least] * (least <= 1)
+
+
+def test_stems_and_ambiguous_terms_are_found_disguised_and_for_less_misspelled(spark):
+    # The stems and misspellings are made up for the test.
+    model = ToxicityModel(["achlich*", "zorx*"], frozenset({"trash", "garbage"}))
+    masks = {"tr4sh": "trash", "t.r.a.s.h": "trash"}
+    lesser = {"garbgae": "garbage", "z0rxen": "zorxen"}
+    lesser |= dict.fromkeys(["achlcihen", "achichen", "4chl1chen"], "achlichen")
+    docs = numbered(spark, [*masks, *lesser, *lesser.values(), "trash", "a crash"])
+    scores = {row.text: row.score for row in score_toxicity(docs, model).collect()}
+    assert all(TOXIC_SCORE <= scores[word] == scores[exact] for word, exact in masks.items())
+    assert all(TOXIC_SCORE <= scores[word] < scores[exact] for word, exact in lesser.items())
+    assert scores["a crash"] < TOXIC_SCORE
+
+
+def test_near_misses_still_count_where_only_the_density_of_terms_tells(spark):
+    # The stem and misspellings are made up for the test.
+    weights = PRIOR | {"ambiguous": 0.0, "suspect": 0.0, "density": 6.0}
+    model = ToxicityModel([], frozenset({"trash", "achlich*"}), weights=tuple(weights.values()))
+    docs = numbered(spark, ["tr4sh", "4chlichen", "achlcihen achichen", "a crash"])
+    assert list(by_id(drop_toxic(docs, model, TOXIC_SCORE))) == [3]
+
+
+def test_misspelled_short_insults_in_a_row_each_count(spark):
+    # The misspellings are made up for the test.
+    texts = [f"idiet {prose(random.Random(1), 50)} luser", "idiet luser", "idiet luser moren"]
+    scores = by_id(score_toxicity(numbered(spark, texts), ToxicityModel()), "score")
+    assert scores[0] < TOXIC_SCORE <= scores[1] < scores[2]
+
+
 def test_a_sign_in_the_middle_of_a_line_quotes_nothing():
     texts = [f"3 > {'2' * length} idiot" for length in range(300)]
     assert {context_scores(text, len(text) - 5, len(text)) for text in texts} == {(0, 0)}
