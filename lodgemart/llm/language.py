@@ -65,12 +65,14 @@ def train_language_model(
     places = F.greatest(F.length("data") - _WINDOW_BYTES + 1, F.lit(1))
     starts = (F.pmod(F.xxhash64("lot", F.lit(n)), places) + 1 for n in range(_WINDOWS_PER_EXAMPLE))
     excerpts = F.array(*(F.substring("data", start.cast("int"), _WINDOW_BYTES) for start in starts))
+    texts = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
+        "lang", text_bytes().alias("data"), F.xxhash64("text").alias("lot")
+    )
+    sizes = texts.groupBy("lang").agg(F.count_distinct("lot").alias("count"))
     # No more languages than examples can be learned, which bounds this broadcast.
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
+    sizes = sizes.orderBy(F.desc("count"), "lang").limit(max_examples)
     examples = (
-        docs.where(_has_letter())
-        .select("lang", text_bytes().alias("data"), F.xxhash64("text").alias("lot"))
-        .join(F.broadcast(sizes), "lang")
+        texts.join(F.broadcast(sizes), "lang")
         .withColumn("turn", F.pmod("lot", "count"))
         .where(F.col("turn") < per_language)
         .select("turn", "lang", excerpts.alias("excerpts"))

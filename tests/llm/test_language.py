@@ -56,6 +56,18 @@ def test_odd_rows(spark, model):
     assert_untouched(found, "lang", "data")
 
 
+def test_copies_and_letterless_rows_do_not_shrink_a_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ByteNetwork, "fit", lambda _, windows, *rest: seen.append(windows))
+    rng = random.Random(3)
+    rows = [(at, prose(rng, 30, TONGUES[lang]), lang) for at, lang in enumerate(["aa", "bb"] * 30)]
+    padding = [rows[0], (None, None, "bb"), (None, "123", "bb")] * 1000
+    for corpus in (rows, rows + padding):
+        model = train_language_model(table(spark, corpus, LABELLED), per_language=10)
+        assert model.languages == ["aa", "bb"]
+    assert np.array_equal(*seen)
+
+
 def test_an_empty_table_teaches_no_language(spark):
     nothing = table(spark, [], LABELLED)
     model = train_language_model(nothing)
