@@ -4,13 +4,15 @@ A *slice* is a bitmap with one bit per row: one binary digit of one attribute. S
 are computed on whole slices (Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic", 2001).
 """
 
+from functools import cached_property
+
 import numpy as np
 
 
 def slice_vectors(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each attribute's least value, and the slices of the rest by attribute and digit."""
     floors = vectors.min(axis=0)
-    rests = np.ascontiguousarray((vectors - floors).T)
+    rests = np.ascontiguousarray((vectors - floors).T).view(np.uint64)
     digits = range(max(int(rests.max()).bit_length(), 1))
     return floors, np.stack([bitmap(rests & (1 << digit) != 0) for digit in digits], axis=1)
 
@@ -44,6 +46,32 @@ class SlicedBlock:
         zeros = self.floors[: len(weights)] + np.where(weights < 0, 2**self.digits - 1, 0)
         return self.ids[rows], sums.view(np.int64) + weights @ zeros
 
+    def wide_top(self, weights: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``top`` for values of any size, with the products as Python integers.
+
+        Floating point products and their error bounds rule out the rows that cannot be among them.
+        """
+        weights, others = weights[: len(self.floors)], self.ids != own_id
+        ids, vectors = self.ids[others], self._vectors[others, : len(weights)]
+        if len(ids) > k:
+            terms = vectors * weights.astype(float)
+            rough = terms.sum(axis=1)
+            error = np.abs(terms).sum(axis=1) * (len(weights) + 4) * np.finfo(float).eps
+            possible = rough + error >= np.partition(rough - error, -k)[-k]
+            ids, vectors = ids[possible], vectors[possible]
+        products = (vectors.astype(object) * weights.astype(object)).sum(axis=1)
+        best = np.argsort(-products, kind="stable")[:k]
+        return ids[best], products[best]
+
+    @cached_property
+    def _vectors(self) -> np.ndarray:
+        rests = np.zeros((len(self.floors), len(self.ids)), np.uint64)
+        for digit in range(self.digits):
+            packed = self._by_sign[0, :, digit].view(np.uint8)
+            bits = np.unpackbits(packed, axis=-1, count=len(self.ids), bitorder="little")
+            rests |= bits.astype(np.uint64) << digit
+        return rests.view(np.int64).T + self.floors
+
     def _weighted_sum(self, weights: np.ndarray) -> np.ndarray:
         """The slices of the sum in which each set bit of a weight adds a shifted attribute."""
         attributes, shifts = np.nonzero(np.abs(weights)[:, None] >> np.arange(32) & 1)

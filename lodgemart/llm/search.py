@@ -11,7 +11,8 @@ from lodgemart.llm.bit_slices import SlicedBlock, slice_vectors
 from lodgemart.operators.joins import shuffle_partitions
 from lodgemart.sinks.scratch import materialize, materialize_counting
 
-# Two vectors below this squared length have an inner product that fits in 64 bits.
+# Two vectors below this squared length have an inner product that fits in 64 bits. Longer ones
+# are *wide*: they have blocks of their own, and their products are taken in unbounded integers.
 _MOST_SQUARED_LENGTH = 9e18
 
 
@@ -30,10 +31,11 @@ def top_inner_products(
     Every block of queries meets every block of the index in a task of bounded size, so neither
     side is broadcast. The block sizes do not affect the result.
 
-    Rows take no part if the id, the vector or a component is null or not finite, or if the vector
-    is so long that scores could overflow. Shorter and empty vectors are filled with zeros. A
-    repeated row is a candidate as often as it occurs, but only one query; different vectors under
-    one id are ranked separately. An empty input gives no rows.
+    Rows take no part if the id, the vector or a component is null or not finite, or if a scaled
+    component is itself beyond 64 bits. A product beyond 64 bits has its exact rank and a null
+    ``score``. Shorter and empty vectors are filled with zeros. A repeated row is a candidate as
+    often as it occurs, but only one query; different vectors under one id are ranked separately.
+    An empty input gives no rows.
     """
     if min(k, scale, block_rows, block_queries) < 1:
         raise ValueError("k, the scale and the block sizes must be positive")
@@ -45,38 +47,48 @@ def top_inner_products(
     index = materialize(
         rows.withColumn("block", _dealt(blocks, "vec_id", "_metadata.row_index"))
         # Vectors of very different lengths are sliced apart, so that none is mostly filling.
-        .groupBy("block", F.length(F.bin(F.size("vector"))))
-        .applyInArrow(_index_block, "block long, ids binary, floors binary, slices binary")
+        .groupBy("block", "wide", F.length(F.bin(F.size("vector"))))
+        .applyInArrow(
+            _index_block, "block long, wide boolean, ids binary, floors binary, slices binary"
+        )
     )
     batched = asked.groupBy(_dealt(batches, "vec_id", "vector").alias("batch")).agg(
-        F.collect_list(F.struct("vec_id", F.xxhash64("vector"), "vector")).alias("queries")
+        F.collect_list(F.struct("vec_id", F.xxhash64("vector"), "vector", "wide")).alias("queries")
     )
     tasks = min(blocks * batches, shuffle_partitions(vectors.sparkSession))
     meeting = (F.col("block") * batches + F.col("batch")).alias("meeting")
-    index = index.withColumn("batch", _each(batches)).select(meeting, "ids", "floors", "slices")
+    index = index.withColumn("batch", _each(batches))
+    index = index.select(meeting, "wide", "ids", "floors", "slices")
     batched = batched.withColumn("block", _each(blocks)).select(meeting, "queries")
 
-    best_first = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id", "version").orderBy(
+        F.desc("carry"), F.desc("score"), "vec_id"
+    )
     return (
         index.repartition(tasks, "meeting")
         .join(batched.repartition(tasks, "meeting").hint("merge"), "meeting")
         .mapInArrow(
             lambda meetings: _search(meetings, k),
-            "query_id long, version long, vec_id long, score long",
+            "query_id long, version long, vec_id long, carry decimal(38,0), score long",
         )
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(F.col("carry") == 0, F.col("score")))
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
 def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
-    # A null or a value that is not finite spoils the sum, which then fails the comparison.
-    squared_length = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
-    usable = F.col("vec_id").isNotNull() & (squared_length < _MOST_SQUARED_LENGTH / scale**2)
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x**2)
+    # A null or a value that is not finite fails the comparison too.
+    fits = F.forall(components, lambda x: (x * scale >= -(2.0**63)) & (x * scale < 2.0**63))
     vector = F.transform(components, lambda x: F.floor(x * scale))
-    return vectors.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    return (
+        vectors.where(F.col("vec_id").isNotNull() & fits)
+        .select(F.col("vec_id").cast("long"), vector.alias("vector"))
+        .withColumn("wide", squared_length >= _MOST_SQUARED_LENGTH)
+    )
 
 
 def _dealt(parts: int, *columns: str) -> Column:
@@ -96,24 +108,32 @@ def _index_block(rows: pa.Table) -> pa.Table:
     floors, slices = slice_vectors(vectors)
     arrays = {"ids": rows["vec_id"].to_numpy(), "floors": floors, "slices": slices}
     stored = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.table({"block": rows["block"][:1], **stored})
+    return pa.table({"block": rows["block"][:1], "wide": rows["wide"][:1], **stored})
 
 
 def _search(meetings: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in meetings:
-        for ids, floors, slices, queries in zip(*batch.drop_columns("meeting").columns):
+        for wide, ids, floors, slices, queries in zip(*batch.drop_columns("meeting").columns):
             block = SlicedBlock(
                 np.frombuffer(ids.as_py(), np.int64),
                 np.frombuffer(floors.as_py(), np.int64),
                 np.frombuffer(slices.as_py(), np.uint64),
             )
-            query_ids, versions, vectors = queries.values.flatten()
-            found = [
-                block.top(vector.values.to_numpy(), k, query_id.as_py())
-                for query_id, vector in zip(query_ids, vectors)
-            ]
+            query_ids, versions, vectors, wides = queries.values.flatten()
+            found = []
+            for query_id, vector, wide_query in zip(query_ids, vectors, wides):
+                top = block.wide_top if wide.as_py() or wide_query.as_py() else block.top
+                found.append(top(vector.values.to_numpy(), k, query_id.as_py()))
             owners = np.repeat(np.arange(len(found)), [len(best) for best, _ in found])
+            best, products = map(np.concatenate, zip(*found))
             yield pa.record_batch(
-                [query_ids.take(owners), versions.take(owners), *map(np.concatenate, zip(*found))],
-                ["query_id", "version", "vec_id", "score"],
+                [query_ids.take(owners), versions.take(owners), best, *_carried(products)],
+                ["query_id", "version", "vec_id", "carry", "score"],
             )
+
+
+def _carried(products: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Each product as so many times 2 ** 64, and a signed rest of 64 bits."""
+    exact = products.astype(object)
+    carries = (exact + 2**63) >> 64
+    return pa.array(carries, pa.decimal128(38)), pa.array(exact - (carries << 64), pa.int64())

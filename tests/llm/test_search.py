@@ -56,6 +56,23 @@ def test_odd_rows(spark):
     assert_rows(top_inner_products(rows, rows, k=9), brute_force([*usable, usable[0]], usable, 9))
 
 
+def test_very_long_vectors_are_ranked_exactly_as_queries_and_candidates(spark):
+    rng = random.Random(2)
+    sizes = [1, 1, 1, 2e7, 1e12, 3e16] * 12
+    rows = [(at, [rng.uniform(-size, size) for _ in range(3)]) for at, size in enumerate(sizes)]
+    # Their products differ by less than floating point can tell.
+    close = [(100 + at, [3e16, -3e16, at % 7 / 256]) for at in range(12)]
+    queries = [*rows[:12], (200, [1.0, 1.0, 1.0]), (201, [3e16, 3e16, 1.0]), (202, [])]
+    for candidates in (rows + close, rows[:4] + close):
+        found = top_inner_products(
+            table(spark, candidates, VECTORS), table(spark, queries, VECTORS)
+        )
+        assert sorted(map(tuple, found.collect())) == [
+            (*place, score if -(2**63) <= score < 2**63 else None)
+            for *place, score in brute_force(candidates, queries, 5)
+        ]
+
+
 def test_an_empty_side_or_a_single_row_gives_no_rows(spark):
     one = table(spark, [(1, [1.0])], VECTORS)
     for vectors, queries in [(one, one), (one.limit(0), one), (one, one.limit(0))]:
