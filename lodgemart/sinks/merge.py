@@ -20,6 +20,10 @@ from lodgemart.sinks.table import Batch, Table, partition_of
 MAX_FOLDERS_PER_PARTITION = 16
 # The keys of a batch reach the scan of a stored table as at most this many ranges.
 _LOOKUP_RANGES = 64
+# With more keys the ranges leave hardly a gap, and testing each row against them all is slow.
+_MAX_KEYS_IN_RANGES = 16 * _LOOKUP_RANGES
+# Up to this many keys are sent to the tasks that scan a stored table, to drop other rows there.
+_MAX_BROADCAST_KEYS = 100_000
 
 # Turns any number of rows per key into one.
 Reduce = Callable[[DataFrame], DataFrame]
@@ -41,15 +45,22 @@ def merge(table: Table, changes: DataFrame, reduce: Reduce, batch: Batch = None)
 
 
 def upsert(table: Table, changes: DataFrame, reduce: Reduce, batch: Batch = None) -> None:
-    """Like ``merge`` for a table with keys: only the rows that come out changed are written."""
+    """Like ``merge`` for a table with keys: only the rows that come out changed are written.
+
+    ``reduce`` must give the same result if some of a key's rows were reduced beforehand.
+    """
     with table.pinned():
         if table.has_batch(batch):
             return
         if not table.exists():
             table.revise(reduce(changes), batch)
             return
-        stored = stored_for(table, table.keys[0], changes)
-        table.revise(reduce(stored.unionByName(changes)).subtract(stored), batch)
+        stored = table.read_by_key(
+            table.partitions_of(changes), lambda rows: _candidates(rows, table.keys[0], changes)
+        )
+        # Both sides come grouped by the keys, so combining and comparing them shuffles nothing.
+        combined = reduce(stored.unionByName(reduce(changes)))
+        table.revise(_not_stored(combined, stored), batch)
 
 
 def replace_keys(
@@ -82,16 +93,13 @@ def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) ->
         if not table.exists():
             table.replace(rows.distinct(), batch)
             return
-        # One grouping removes both the copies within the batch and those of stored rows.
-        similar = stored_for(table, key, rows).withColumn("_stored", F.lit(True))
-        both = union_all([rows, similar])
-        seen = both.groupBy(rows.columns).agg(F.count("_stored").alias("_seen"))
-        table.append(seen.where(F.col("_seen") == 0).drop("_seen"), batch)
+        table.append(_not_stored(rows, stored_for(table, key, rows)), batch)
 
 
 def stored_for(table: Table, key: str, rows: DataFrame) -> DataFrame:
     """The stored rows whose ``key``, null too, occurs in ``rows``. Only their pages are read."""
-    nearby = within_range_of(table.read(table.partitions_of(rows)), rows, key, _LOOKUP_RANGES)
+    (keys,) = rows.agg(F.approx_count_distinct(key)).first()
+    nearby = within_range_of(table.read(table.partitions_of(rows)), rows, key, _ranges_for(keys))
     # Inside a struct, null equals null.
     wrapped = F.struct(key).alias("_key")
     wanted = rows.select(wrapped).distinct()
@@ -115,3 +123,26 @@ def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
             chosen += [path for _, path in sized]
     if chosen:
         table.unite(chosen)
+
+
+def _ranges_for(keys: int) -> int:
+    return _LOOKUP_RANGES if keys <= _MAX_KEYS_IN_RANGES else 1
+
+
+def _candidates(stored: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``rows``, and any that only a shuffle could drop."""
+    keys, count = rows.agg(F.approx_count_distinct(key), F.count("*")).first()
+    nearby = within_range_of(stored, rows, key, _ranges_for(keys))
+    if keys > _MAX_BROADCAST_KEYS:
+        return nearby
+    wanted = rows.select(F.col(key).alias("_key"))
+    if count > _MAX_BROADCAST_KEYS:
+        wanted = wanted.distinct()
+    return nearby.join(F.broadcast(wanted), F.col(key).eqNullSafe(F.col("_key")), "semi")
+
+
+def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that are not among the stored ones, from one grouping of both."""
+    both = union_all([rows, stored.withColumn("_stored", F.lit(True))])
+    seen = both.groupBy(rows.columns).agg(F.count("_stored").alias("_seen"))
+    return seen.where(F.col("_seen") == 0).select(rows.columns)

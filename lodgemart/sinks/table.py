@@ -117,6 +117,18 @@ class Table:
         rows = self._read(version, [name for name in version.folders if _is_in(name, partitions)])
         return rows.where(~F.col(REMOVED)).drop(_REVISION, REMOVED) if version.keys else rows
 
+    def read_by_key(
+        self, partitions: Partitions, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The current rows in some partitions of a table with keys, shuffled once by those keys.
+
+        ``narrow`` drops rows ahead of the shuffle, and must judge them by their keys alone.
+        """
+        version = self._current()
+        folders = [name for name in version.folders if _is_in(name, partitions)]
+        rows = _newest(narrow(self._scan(version, folders)), version.keys)
+        return rows.where(~F.col(REMOVED)).drop(_REVISION, REMOVED)
+
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools that read plain Parquet."""
         return [f"{self._data}/{folder}" for folder in self._current().folders]
@@ -226,9 +238,7 @@ class Table:
         revised = [name for name in folders if loads[partitions[name]] > 1]
         if not (version.keys and revised):
             return self._scan(version, folders)
-        rows = self._scan(version, revised)
-        values = [name for name in rows.columns if name not in (*version.keys, _REVISION)]
-        newest = top_per_key(rows, version.keys, [_REVISION, *values]).select(rows.columns)
+        newest = _newest(self._scan(version, revised), version.keys)
         settled = [name for name in folders if loads[partitions[name]] == 1]
         return newest.unionByName(self._scan(version, settled)) if settled else newest
 
@@ -294,6 +304,11 @@ def partition_of(location: str) -> str:
     return location.rpartition("=")[2]
 
 
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in rows.columns if name not in (*keys, _REVISION)]
+    return top_per_key(rows, keys, [_REVISION, *values]).select(rows.columns)
+
+
 def _writer(rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
     if layout is None:
         return rows.write

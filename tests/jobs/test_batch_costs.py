@@ -1,4 +1,7 @@
-"""With default settings, a batch of one row keeps the stored files and reads few stored rows."""
+"""With default settings, a batch of one row keeps the stored files and reads few stored rows.
+
+A batch as large as the table shuffles each row only a few times.
+"""
 
 import pytest
 
@@ -73,3 +76,13 @@ def test_the_current_reservations(spark, tmp_path):
         return loads.current_reservations(spark, {"reservations": delivery}, tmp_path / "target")
 
     assert_cheap(spark, tmp_path, load)
+
+
+def test_a_repeated_delivery_shuffles_each_side_once(spark, tmp_path, no_broadcast):
+    rows = reservations(range(STORED_ROWS), 2025)["reservations"]
+    deliver(tmp_path / "inbox", "reservations", rows)
+    stored = loads.current_reservations(spark, str(tmp_path / "inbox"), tmp_path / "target")
+    with counting_scans(spark, tmp_path) as scans:
+        again = loads.current_reservations(spark, str(tmp_path / "inbox"), tmp_path / "target")
+    assert set(again.inputFiles()) == set(stored.inputFiles())
+    assert scans.shuffled < 2.1 * STORED_ROWS

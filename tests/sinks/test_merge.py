@@ -117,3 +117,17 @@ def test_only_what_this_run_wrote_and_replaced_expires_and_only_after_the_grace(
     table.expire(timedelta(0))
     assert not replaced.exists() and foreign.exists()
     assert_rows(table.read(), [(1, 105), (2, None), (11, 300), (None, 400)])
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_an_upsert_writes_only_the_rows_that_change(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_KEYS_IN_RANGES", 0)
+    table = Table(spark, tmp_path, by_id_block("id"), keys=["id"])
+    upsert(table, amounts(spark, (1, 1), (2, None), (3, 3), (4, 4), (None, 5)), added)
+    table.revise(amounts(spark, (4, 4)).withColumn(REMOVED, F.lit(True)))
+    before = set(table.locations())
+    upsert(table, amounts(spark, (1, 1), (1, 1), (3, 0), (4, 4), (6, None), (None, 1)), added)
+    assert_rows(table.read(), [(1, 3), (2, None), (3, 3), (4, 4), (6, None), (None, 6)])
+    written = spark.read.parquet(*set(table.locations()) - before)
+    assert_rows(written.select("id"), [(1,), (4,), (6,), (None,)])

@@ -1,4 +1,4 @@
-"""Count the rows that Spark reads from files, over all the jobs that some code runs."""
+"""Count the rows that Spark reads from files and shuffles, over all jobs that some code runs."""
 
 import json
 from collections import Counter
@@ -10,7 +10,12 @@ from tests.support.session import configured
 
 
 class Scans(Counter):
-    """Rows read, by the location of the scan."""
+    """Rows read, by the location of the scan; and the rows that each task got from shuffles."""
+
+    def __init__(self):
+        super().__init__()
+        self.shuffled = 0
+        self.received = []
 
     def below(self, folder) -> int:
         return sum(rows for location, rows in self.items() if str(folder) in location)
@@ -43,6 +48,9 @@ def counting_scans(spark, scratch: Path):
     events = list(map(json.loads, (folder / "events").read_text().splitlines()))
     locations = dict(pair for event in events for pair in _row_counters(event.get("sparkPlanInfo")))
     for event in events:
+        if metrics := event.get("Task Metrics"):
+            scans.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            scans.received.append(metrics["Shuffle Read Metrics"]["Total Records Read"])
         for counter in event.get("Task Info", {}).get("Accumulables", ()):
             if event["Event"] == "SparkListenerTaskEnd" and counter["ID"] in locations:
                 scans[locations[counter["ID"]]] += int(counter["Update"])
