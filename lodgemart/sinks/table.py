@@ -21,7 +21,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType
 
 from lodgemart.operators.rows import top_per_key
 from lodgemart.sinks.folder import Folder, OwnFolder
@@ -38,6 +38,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_PER_SORTED_PAGE = 1024
 # What a table with keys stores beside each row.
 _REVISION, REMOVED = "_revision", "_removed"
+# Spark aggregates values of these types in a hash table.
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
 class WriteConflictError(RuntimeError):
@@ -306,7 +308,11 @@ def partition_of(location: str) -> str:
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in rows.columns if name not in (*keys, _REVISION)]
-    return top_per_key(rows, keys, [_REVISION, *values]).select(rows.columns)
+    if not all(isinstance(rows.schema[name].dataType, _FIXED_WIDTH) for name in values):
+        return top_per_key(rows, keys, [_REVISION, *values]).select(rows.columns)
+    # A revision has one row per key. Taken column by column, it is found without sorting.
+    newest = (F.max_by(name, _REVISION).alias(name) for name in values)
+    return rows.groupBy(*keys).agg(F.max(_REVISION).alias(_REVISION), *newest).select(rows.columns)
 
 
 def _writer(rows: DataFrame, layout: Layout | None) -> DataFrameWriter:

@@ -10,6 +10,7 @@ from lodgemart.functions.dates import day_of
 from lodgemart.operators.rows import sums_by
 from lodgemart.sinks.layouts import COMPANY_BUCKETS, ID_BLOCK, by_hash, by_id_block, by_month
 from lodgemart.sinks.merge import append_new, upsert
+from lodgemart.sinks.scratch import materialized
 from lodgemart.sinks.table import Table
 from lodgemart.sources import Source, read_stream
 from lodgemart.streaming.runner import follow
@@ -38,11 +39,12 @@ def stream_daily_sales(
                 sum_if(sold_by_bot(), "price").alias("bot_revenue"),
             )
         )
-        upsert(table, totals, lambda rows: sums_by(rows, *keys), batch)
+        with materialized(totals) as changes:
+            upsert(table, changes, lambda rows: sums_by(rows, *keys), batch)
 
     needed = ["company_id", "reservation_date", "user_id", "total_price_brl"]
     stream = read_stream(spark, source, "reservations").select(needed)
-    return follow(stream, table, add, poll_seconds)
+    return follow(stream, table, add, poll_seconds, reads_once=True)
 
 
 def stream_reservation_dedup(

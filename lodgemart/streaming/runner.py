@@ -19,12 +19,14 @@ def follow(
     poll_seconds: int | None,
     mode: str = "append",
     state: Sequence[Table] = (),
+    reads_once: bool = False,
 ) -> DataFrame:
     """Pass each batch and its number to ``apply``, and return the table's rows at the end.
 
     Without ``poll_seconds`` the stream ends once the waiting rows are in; with it, only when its
     query is stopped. Progress is kept inside the table's folder. After a stop, the unfinished
-    batch comes again with the same rows and number, so ``apply`` must be safe to repeat.
+    batch comes again with the same rows and number, so ``apply`` must be safe to repeat. A batch
+    of raw rows is cached, unless ``reads_once`` says that ``apply`` passes over it only once.
 
     After each batch the table and those that hold its ``state`` are compacted where they need it,
     and what the stream wrote and replaced over ``GRACE_PERIOD`` ago is removed.
@@ -32,7 +34,7 @@ def follow(
 
     def take(rows: DataFrame, batch: int) -> None:
         # Raw rows are read for their keys and for their values; finished aggregates only once.
-        if mode == "append":
+        if mode == "append" and not reads_once:
             rows.persist()
         try:
             with table.pinned():

@@ -7,6 +7,7 @@ import pytest
 
 from lodgemart import loads, streaming
 from tests.support.scans import counting_scans
+from tests.support.session import plan_of
 from tests.support.sources import at, booking, chats, day, deliver, frame, records
 
 STORED_ROWS = 30_000
@@ -86,3 +87,19 @@ def test_a_repeated_delivery_shuffles_each_side_once(spark, tmp_path, no_broadca
         again = loads.current_reservations(spark, str(tmp_path / "inbox"), tmp_path / "target")
     assert set(again.inputFiles()) == set(stored.inputFiles())
     assert scans.shuffled < 2.1 * STORED_ROWS
+
+
+def test_daily_sales_are_totalled_once_per_batch_and_read_without_a_sort(spark, tmp_path):
+    def load(year):
+        rows = sales_of_one_day(range(STORED_ROWS), year)["reservations"]
+        deliver(tmp_path / "inbox", "reservations", rows)
+        return streaming.stream_daily_sales(spark, str(tmp_path / "inbox"), tmp_path / "target")
+
+    load(2025)
+    with counting_scans(spark, tmp_path) as scans:
+        totals = load(2026)
+    assert totals.where("reservations = 2 AND bot_revenue = 4051").count() == STORED_ROWS
+    assert scans.below(tmp_path / "target") == STORED_ROWS
+    # The bookings, their totals, the stored totals and the written ones.
+    assert scans.shuffled < 4.1 * STORED_ROWS
+    assert "Sort" not in plan_of(totals)
