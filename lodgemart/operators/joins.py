@@ -113,6 +113,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, input_bytes: int) -> int:
+    """The shuffle partitions, or more if a task would get over so many bytes of the input files."""
+    usual, size = shuffle_partitions(rows.sparkSession), _input_bytes(rows)
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return max(usual, math.ceil(size / input_bytes)) if size < unknown else usual
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether the rows' inputs or their estimated size are within the broadcast threshold.
 
@@ -120,9 +132,7 @@ def _is_small(rows: DataFrame) -> bool:
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return min(input_bytes, plan.stats().sizeInBytes()) <= limit
+    return min(_input_bytes(rows), plan.stats().sizeInBytes()) <= limit
 
 
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -7,11 +7,14 @@ from lodgemart.entities.chats import dated_chats
 from lodgemart.entities.usage import COUNTERS, channel_totals, counter, dated_rows
 from lodgemart.functions.dates import month_of
 from lodgemart.operators.cumulative import cumulative_by_day
+from lodgemart.operators.joins import partitions_for
 from lodgemart.operators.rows import repeat_rows
 from lodgemart.sources import Source, read
 
 # The column that holds each channel's running total.
 RUNNING_TOTALS = {"cum_ia": "site", "cum_whatsapp": "whatsapp", "cum_voip": "voice"}
+# Counters take some fifty times more room in a task's hash tables than in their files.
+_COUNTER_BYTES_PER_TASK = 8 << 20
 
 
 def channel_running_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,10 +33,14 @@ def channel_active_days(spark: SparkSession, source: Source) -> DataFrame:
 
     ``peak_day`` is the first of the busiest days. Human service is listed like a channel.
     """
+    keys = ["company_id", "month"]
     days = dated_rows(read(spark, source, "daily_indicators"))
+    # A day has about one row, so adding up ahead of the shuffle would only hold them all in memory.
+    tasks = partitions_for(days, _COUNTER_BYTES_PER_TASK)
+    months = days.withColumn("month", month_of("grouped_date")).repartition(tasks, *keys)
     return (
-        channel_totals(days, ["company_id", "grouped_date"], COUNTERS)
-        .groupBy("company_id", month_of("grouped_date").alias("month"))
+        channel_totals(months, [*keys, "grouped_date"], COUNTERS)
+        .groupBy(keys)
         .agg(F.array(*map(_month_of_channel, COUNTERS)).alias("channels"))
         .select("company_id", "month", F.inline("channels"))
         .where(F.col("active_days") > 0)

@@ -2,7 +2,8 @@
 
 from lodgemart.reports import activation, churn, usage
 from tests.support.compare import assert_rows
-from tests.support.sources import at, booking, chats, day, records
+from tests.support.scans import counting_scans
+from tests.support.sources import at, booking, chats, day, deliver, records
 
 JANUARY, FEBRUARY, MARCH = (day(f"2025-0{month}-01") for month in (1, 2, 3))
 
@@ -45,6 +46,23 @@ def test_a_corrected_day_is_not_active_and_the_first_peak_wins(run):
     )
 
 
+def test_active_days_take_one_shuffle_whose_tasks_do_not_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(usage.volumes, "_COUNTER_BYTES_PER_TASK", 1000, raising=False)
+
+    def largest_task(first, last):
+        for file in range(first, last):
+            rows = ((f"{file}-{n // 5}", f"2025-01-0{n % 5 + 1}", 1) for n in range(1000))
+            deliver(tmp_path, "daily_indicators", counted("site", *rows)["daily_indicators"])
+        with counting_scans(spark, tmp_path) as scans:
+            months = usage.channel_active_days(spark, str(tmp_path)).collect()
+        assert [month.active_days for month in months] == [5] * 200 * last
+        assert scans.shuffled == 1000 * last
+        return max(scans.received)
+
+    small, large = largest_task(0, 2), largest_task(2, 8)
+    assert large < 2 * small
+
+
 def test_a_chat_is_multi_channel_only_within_its_company(run):
     first, last = "2025-01-01", "2025-01-31 23:59"
     rows = [(1, "a", 3, first), (1, "a", 3, first), (1, "a", 4, first), (3, "a", 3, None)]
