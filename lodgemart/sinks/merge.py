@@ -5,6 +5,7 @@ a ``batch`` it is applied only once, however often it is delivered. The table's
 on its key columns alone.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgemart.operators.joins import lookup_join, within_range_of, without_keys
 from lodgemart.operators.rows import union_all
 from lodgemart.sinks.folder import Folder
+from lodgemart.sinks.layouts import Layout
 from lodgemart.sinks.table import Batch, Table, partition_of
 
 # A partition that appends have scattered over more folders than this is compacted.
@@ -24,6 +26,9 @@ _LOOKUP_RANGES = 64
 _MAX_KEYS_IN_RANGES = 16 * _LOOKUP_RANGES
 # Up to this many keys are sent to the tasks that scan a stored table, to drop other rows there.
 _MAX_BROADCAST_KEYS = 100_000
+# The rows that a task compares and writes on average, and the most that one writer may bring to it.
+_ROWS_PER_TASK = 250_000
+_MAX_ROWS_PER_WRITER = 4 * _ROWS_PER_TASK
 
 # Turns any number of rows per key into one.
 Reduce = Callable[[DataFrame], DataFrame]
@@ -60,7 +65,7 @@ def upsert(table: Table, changes: DataFrame, reduce: Reduce, batch: Batch = None
         )
         # Both sides come grouped by the keys, so combining and comparing them shuffles nothing.
         combined = reduce(stored.unionByName(reduce(changes)))
-        table.revise(_not_stored(combined, stored), batch)
+        table.revise(_not_stored(_with_stored(combined, stored)), batch)
 
 
 def replace_keys(
@@ -85,15 +90,19 @@ def replace_keys(
 def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) -> None:
     """Append the distinct rows that the table does not hold yet. Null equals null.
 
-    Only stored rows with the same ``key`` are compared.
+    Only the pages that may hold a ``key`` of the batch are read. Rows are compared by the task that
+    writes them, unless so many crowd on a few keys that they have to be spread out first.
     """
     with table.pinned():
         if table.has_batch(batch):
             return
-        if not table.exists():
-            table.replace(rows.distinct(), batch)
-            return
-        table.append(_not_stored(rows, stored_for(table, key, rows)), batch)
+        stored = rows.limit(0)
+        if table.exists():
+            stored = _candidates(table.read(table.partitions_of(rows)), key, rows)
+        both = _with_stored(rows, stored)
+        placed = _placed(both, table.layout)
+        news = _not_stored(both if placed is None else placed).select(rows.columns)
+        table.append(news, batch, placed=placed is not None)
 
 
 def stored_for(table: Table, key: str, rows: DataFrame) -> DataFrame:
@@ -141,8 +150,26 @@ def _candidates(stored: DataFrame, key: str, rows: DataFrame) -> DataFrame:
     return nearby.join(F.broadcast(wanted), F.col(key).eqNullSafe(F.col("_key")), "semi")
 
 
-def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return union_all([rows, stored.withColumn("_stored", F.lit(True))])
+
+
+def _not_stored(both: DataFrame) -> DataFrame:
     """The distinct rows that are not among the stored ones, from one grouping of both."""
-    both = union_all([rows, stored.withColumn("_stored", F.lit(True))])
-    seen = both.groupBy(rows.columns).agg(F.count("_stored").alias("_seen"))
-    return seen.where(F.col("_seen") == 0).select(rows.columns)
+    seen = both.groupBy(both.drop("_stored").columns).agg(F.count("_stored").alias("_seen"))
+    return seen.where(F.col("_seen") == 0).drop("_seen")
+
+
+def _placed(rows: DataFrame, layout: Layout | None) -> DataFrame | None:
+    """The rows dealt to tasks by a new ``_partition`` and ``_writer``; None if one gets too many.
+
+    A grouping that includes those two columns leaves the rows where they are.
+    """
+    if layout is None:
+        return None
+    place = {"_partition": layout.value(), "_writer": layout.writer()}
+    rows = rows.withColumns(place)
+    most, total = rows.groupBy(*place).count().agg(F.max("count"), F.sum("count")).first()
+    if not total or most > _MAX_ROWS_PER_WRITER:
+        return None
+    return rows.repartition(math.ceil(total / _ROWS_PER_TASK), *place)

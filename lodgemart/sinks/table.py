@@ -196,9 +196,9 @@ class Table:
         """Make ``rows`` the content of the named partitions, and keep the files of all others."""
         self._commit(self.stage(rows), batch, keeps=lambda folder: not _is_in(folder, partitions))
 
-    def append(self, rows: DataFrame, batch: Batch = None) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(self.stage(rows), batch, keeps=lambda folder: True)
+    def append(self, rows: DataFrame, batch: Batch = None, placed: bool = False) -> None:
+        """Add ``rows`` to the table. Those ``placed`` in tasks by the layout are not shuffled."""
+        self._commit(self.stage(rows, placed), batch, keeps=lambda folder: True)
 
     def revise(self, rows: DataFrame, batch: Batch = None) -> None:
         """Give some keys a new row each, or none where an optional column ``REMOVED`` is true.
@@ -217,13 +217,13 @@ class Table:
             load = self.stage(self._read(self._current(), sorted(folders)))
             self._commit(load, None, keeps=lambda folder: folder not in folders)
 
-    def stage(self, rows: DataFrame) -> Load:
+    def stage(self, rows: DataFrame, placed: bool = False) -> Load:
         """Write rows without showing them to readers. A failed write leaves nothing behind."""
         # The letter keeps Spark from reading an id that happens to look like a number as one.
         folder = OwnFolder(self.spark, self._data, "load=x")
         load = Load(folder, rows.schema.toNullable(), follows=self._current().number)
         try:
-            _writer(rows, self.layout).mode("append").parquet(load.folder.path)
+            _writer(rows, self.layout, placed).mode("append").parquet(load.folder.path)
         except Exception:
             load.folder.remove()
             raise
@@ -315,12 +315,13 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max(_REVISION).alias(_REVISION), *newest).select(rows.columns)
 
 
-def _writer(rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, layout: Layout | None, placed: bool) -> DataFrameWriter:
     if layout is None:
         return rows.write
     # Rebalancing gives a small partition one file and spreads a large one over tasks.
     place = {layout.name: layout.value(), "_writer": layout.writer()}
-    balanced = rows.withColumns(place).hint("rebalance", *place).drop("_writer")
+    rows = rows.withColumns(place)
+    balanced = (rows if placed else rows.hint("rebalance", *place)).drop("_writer")
     if layout.order is None:
         return balanced.write.partitionBy(layout.name)
     writer = balanced.sortWithinPartitions(layout.name, layout.order).write.partitionBy(layout.name)

@@ -103,3 +103,16 @@ def test_daily_sales_are_totalled_once_per_batch_and_read_without_a_sort(spark,
     # The bookings, their totals, the stored totals and the written ones.
     assert scans.shuffled < 4.1 * STORED_ROWS
     assert "Sort" not in plan_of(totals)
+
+
+def test_landing_shuffles_new_and_stored_rows_once(spark, tmp_path, no_broadcast):
+    def load(year):
+        rows = reservations(range(STORED_ROWS), year)["reservations"]
+        deliver(tmp_path / "inbox", "reservations", rows)
+        return streaming.stream_reservation_dedup(spark, str(tmp_path / "inbox"), tmp_path / "to")
+
+    load(2025)
+    with counting_scans(spark, tmp_path) as scans:
+        landed = load(2026)
+    assert landed.count() == 2 * STORED_ROWS
+    assert scans.shuffled < 2.1 * STORED_ROWS

@@ -131,3 +131,12 @@ def test_an_upsert_writes_only_the_rows_that_change(spark, tmp_path, monkeypatch
     assert_rows(table.read(), [(1, 3), (2, None), (3, 3), (4, 4), (6, None), (None, 6)])
     written = spark.read.parquet(*set(table.locations()) - before)
     assert_rows(written.select("id"), [(1,), (4,), (6,), (None,)])
+
+
+def test_rows_that_crowd_on_one_key_are_compared_apart(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_ROWS_PER_WRITER", 1000)
+    copies = spark.range(20_000, numPartitions=4).selectExpr("1L AS id", "100 + id % 2 AS amount")
+    with counting_scans(spark, tmp_path) as scans:
+        append_new(table, "id", copies)
+    assert_rows(table.read(), [(1, 100), (1, 101), (2, None), (11, 300), (None, 400)])
+    assert max(scans.received) < 1000
