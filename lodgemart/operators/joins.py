@@ -23,6 +23,9 @@ _LEAST_HOT_SHARE = 0.001
 # The parts of a hot key are this many times smaller than an average shuffle partition.
 _PARTS_PER_PARTITION = 4
 
+# The least and the greatest key of each range. Both are None in the range of the null key.
+KeyRanges = list[tuple]
+
 
 def adaptive_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a source table to a lookup in one pass, and leave its hot keys to adaptive execution.
@@ -91,19 +94,19 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others, same, "anti")
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, key: str, ranges: int = 1) -> DataFrame:
+def within_range_of(
+    rows: DataFrame, others: DataFrame, key: str, ranges: int = 1, span: KeyRanges | None = None
+) -> DataFrame:
     """The rows whose key lies in one of at most so many ranges that cover the keys of ``others``.
 
     Null is a range of its own, so no match is lost. Where rows are stored in the order of the key,
-    this lets the scan skip the files and pages that a small batch cannot concern.
+    this lets the scan skip the files and pages that a small batch cannot concern. If the ``span``
+    of all those keys is given, a single range needs no pass over ``others``.
     """
-    keys = others.select(key)
-    if ranges > 1:
-        keys = keys.distinct().repartitionByRange(ranges, key)
-    in_ranges = keys.groupBy(F.spark_partition_id() % ranges, F.isnull(key))
+    bounds = span if span is not None and ranges == 1 else _key_ranges(others, key, ranges)
     covered = (
-        F.isnull(key) if is_null else F.col(key).between(least, greatest)
-        for _, is_null, least, greatest in in_ranges.agg(F.min(key), F.max(key)).collect()
+        F.isnull(key) if least is None else F.col(key).between(least, greatest)
+        for least, greatest in bounds
     )
     return rows.where(reduce(operator.or_, covered, F.lit(False)))
 
@@ -120,6 +123,15 @@ def partitions_for(rows: DataFrame, input_bytes: int) -> int:
     return max(usual, math.ceil(size / input_bytes)) if size < unknown else usual
 
 
+def _key_ranges(rows: DataFrame, key: str, ranges: int) -> KeyRanges:
+    keys = rows.select(key)
+    if ranges > 1:
+        keys = keys.distinct().repartitionByRange(ranges, key)
+    in_ranges = keys.groupBy(F.spark_partition_id() % ranges, F.isnull(key))
+    found = in_ranges.agg(F.min(key), F.max(key)).collect()
+    return [(least, greatest) for *_, least, greatest in found]
+
+
 def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

@@ -8,15 +8,16 @@ on its key columns alone.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import lookup_join, within_range_of, without_keys
+from lodgemart.operators.joins import KeyRanges, lookup_join, within_range_of, without_keys
 from lodgemart.operators.rows import union_all
 from lodgemart.sinks.folder import Folder
 from lodgemart.sinks.layouts import Layout
-from lodgemart.sinks.table import Batch, Table, partition_of
+from lodgemart.sinks.table import Batch, Partitions, Table, partition_of
 
 # A partition that appends have scattered over more folders than this is compacted.
 MAX_FOLDERS_PER_PARTITION = 16
@@ -34,6 +35,16 @@ _MAX_ROWS_PER_WRITER = 4 * _ROWS_PER_TASK
 Reduce = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Extent:
+    """Where a batch falls in a table, its number of rows and roughly that of its keys."""
+
+    partitions: Partitions
+    span: KeyRanges
+    rows: int
+    keys: int
+
+
 def merge(table: Table, changes: DataFrame, reduce: Reduce, batch: Batch = None) -> None:
     """Combine changes with the stored rows of the same keys, and rewrite their partitions.
 
@@ -60,8 +71,10 @@ def upsert(table: Table, changes: DataFrame, reduce: Reduce, batch: Batch = None
         if not table.exists():
             table.revise(reduce(changes), batch)
             return
+        key = table.keys[0]
+        extent = _extent(table, key, changes)
         stored = table.read_by_key(
-            table.partitions_of(changes), lambda rows: _candidates(rows, table.keys[0], changes)
+            extent.partitions, lambda rows: _candidates(rows, key, changes, extent)
         )
         # Both sides come grouped by the keys, so combining and comparing them shuffles nothing.
         combined = reduce(stored.unionByName(reduce(changes)))
@@ -98,7 +111,8 @@ def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) ->
             return
         stored = rows.limit(0)
         if table.exists():
-            stored = _candidates(table.read(table.partitions_of(rows)), key, rows)
+            extent = _extent(table, key, rows)
+            stored = _candidates(table.read(extent.partitions), key, rows, extent)
         both = _with_stored(rows, stored)
         placed = _placed(both, table.layout)
         news = _not_stored(both if placed is None else placed).select(rows.columns)
@@ -138,14 +152,32 @@ def _ranges_for(keys: int) -> int:
     return _LOOKUP_RANGES if keys <= _MAX_KEYS_IN_RANGES else 1
 
 
-def _candidates(stored: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+def _extent(table: Table, key: str, rows: DataFrame) -> _Extent:
+    """Measure a batch during the pass that finds its partitions."""
+    figures = [
+        F.count("*").alias("rows"),
+        F.approx_count_distinct(key).alias("keys"),
+        F.min(key).alias("least"),
+        F.max(key).alias("greatest"),
+        F.bool_or(F.isnull(key)).alias("has_null"),
+    ]
+    seen = Observation()
+    partitions = table.partitions_of(rows.observe(seen, *figures))
+    # Without a layout there is no such pass, and Spark reports nothing of one that finds no rows.
+    found = seen.get if partitions else rows.agg(*figures).first()
+    span = [(None, None)] if found["has_null"] else []
+    if found["least"] is not None:
+        span.append((found["least"], found["greatest"]))
+    return _Extent(partitions, span, found["rows"], found["keys"])
+
+
+def _candidates(stored: DataFrame, key: str, rows: DataFrame, extent: _Extent) -> DataFrame:
     """The stored rows whose ``key`` occurs in ``rows``, and any that only a shuffle could drop."""
-    keys, count = rows.agg(F.approx_count_distinct(key), F.count("*")).first()
-    nearby = within_range_of(stored, rows, key, _ranges_for(keys))
-    if keys > _MAX_BROADCAST_KEYS:
+    nearby = within_range_of(stored, rows, key, _ranges_for(extent.keys), extent.span)
+    if extent.keys > _MAX_BROADCAST_KEYS:
         return nearby
     wanted = rows.select(F.col(key).alias("_key"))
-    if count > _MAX_BROADCAST_KEYS:
+    if extent.rows > _MAX_BROADCAST_KEYS:
         wanted = wanted.distinct()
     return nearby.join(F.broadcast(wanted), F.col(key).eqNullSafe(F.col("_key")), "semi")
 

@@ -89,6 +89,19 @@ def test_a_repeated_delivery_shuffles_each_side_once(spark, tmp_path, no_broadca
     assert scans.shuffled < 2.1 * STORED_ROWS
 
 
+def test_a_large_delivery_is_read_once_for_its_keys_and_once_for_its_rows(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_BROADCAST_KEYS", 0)
+    for year in (2025, 2026):
+        inbox = tmp_path / str(year)
+        deliver(inbox, "reservations", reservations(range(STORED_ROWS), year)["reservations"])
+        with counting_scans(spark, tmp_path) as scans:
+            current = loads.current_reservations(spark, str(inbox), tmp_path / "target")
+    assert current.where("total_price_brl = '2026'").count() == STORED_ROWS
+    assert scans.below(inbox) == 2 * STORED_ROWS
+
+
 def test_daily_sales_are_totalled_once_per_batch_and_read_without_a_sort(spark, tmp_path):
     def load(year):
         rows = sales_of_one_day(range(STORED_ROWS), year)["reservations"]

@@ -133,6 +133,18 @@ def test_an_upsert_writes_only_the_rows_that_change(spark, tmp_path, monkeypatch
     assert_rows(written.select("id"), [(1,), (4,), (6,), (None,)])
 
 
+@pytest.mark.parametrize("layout", [by_id_block("id", block=10), None])
+def test_an_upsert_takes_empty_batches_and_null_and_repeated_keys(
+    spark, tmp_path, monkeypatch, layout
+):
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_KEYS_IN_RANGES", -1)
+    table = Table(spark, tmp_path, layout, keys=["id"])
+    rows = amounts(spark, (-20, 1), (0, 2), (0, 2), (30, None), (None, 5))
+    for condition in ("true", "false", "id > 99", "id IS NULL", "id = 0", "true"):
+        upsert(table, rows.where(condition), added)
+    assert_rows(table.read(), [(-20, 2), (0, 12), (30, None), (None, 15)])
+
+
 def test_rows_that_crowd_on_one_key_are_compared_apart(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr("lodgemart.sinks.merge._MAX_ROWS_PER_WRITER", 1000)
     copies = spark.range(20_000, numPartitions=4).selectExpr("1L AS id", "100 + id % 2 AS amount")
