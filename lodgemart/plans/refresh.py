refresh_stop_and_restart: begin no mart after a failure

Symptom: A refresh that failed at its third mart still built the five later ones and discarded them, and the restart built them again.
Evidence: All marts were queued at once, so free threads kept taking them while the refresh waited for the first; at 10 times sf0.1 every stage of marts four to eight ran twice.
Fix: A mart keeps its place among the four concurrent ones until it is published, and none begins once a write has failed. At most three later marts can be built in vain; what is published is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1792 -> 1318 s, shuffle 3.88 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.64 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 6895 -> 5102 s, shuffle 32.37 -> 24.27 GB, spill 0.00 -> 0.00 GB, read 22.66 -> 16.08 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1615 -> 1246 s, shuffle 3.44 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -140,6 +140,9 @@ def refresh(
 
     Up to ``concurrency`` marts are written at a time, so that the cluster does not idle through
     each one's last tasks. Readers see none of that: tables are replaced strictly in order.
+
+    What is written behind a failing mart is thrown away. So a mart keeps its place among those
+    ``concurrency`` until it is published, and none begins once a write has failed.
     """
 
     def write(mart: Mart) -> Draft:
@@ -147,10 +150,13 @@ def refresh(
         return mart.draft(spark, source, target, run_date)
 
     published: dict[str, int] = {}
+    drafts: list[Future] = []
     with ThreadPoolExecutor(concurrency) as pool:
-        # Each thread needs its own copy of the caller's job properties.
-        drafts = [pool.submit(inheritable_thread_target(spark)(write), mart) for mart in marts]
         for position, mart in enumerate(marts):
+            if not any(map(_has_failed, drafts)):
+                for due in marts[len(drafts) : position + concurrency]:
+                    # Each thread needs its own copy of the caller's job properties.
+                    drafts.append(pool.submit(inheritable_thread_target(spark)(write), due))
             try:
                 view = (views or {}).get(mart.name, mart.view_in(database))
                 published[mart.name] = release(drafts[position].result(), view)
@@ -160,6 +166,10 @@ def refresh(
     return published
 
 
+def _has_failed(draft: Future) -> bool:
+    return draft.done() and draft.exception() is not None
+
+
 def _abandon(drafts: Sequence[Future]) -> None:
     """Call off the writes that have not begun, and discard the others once they end.
 

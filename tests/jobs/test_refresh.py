@@ -1,9 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 
 import pytest
 
 from lodgemart.defaults import RUN_DATE
 from lodgemart.jobs import JOBS
+from lodgemart.marts.mart import Mart
 from lodgemart.plans import refresh_all_marts
 from lodgemart.plans.refresh import MARTS, RefreshError, publication_status, refresh
 from lodgemart.quality.values import BadValuesError, source_value_validation
@@ -66,6 +68,42 @@ def test_a_failure_spares_later_marts_and_a_restart_completes_the_run(
     assert all(counts) and sizes() == counts
 
 
+class WaitingPool(ThreadPoolExecutor):
+    """Lets each write end before the refresh goes on, so that no outcome depends on timing."""
+
+    def submit(self, *arguments):
+        future = super().submit(*arguments)
+        wait([future])
+        return future
+
+
+@pytest.mark.parametrize(
+    ("broken", "views", "expected"),
+    [("c", None, "abcd"), (None, {"c": "no_such_database.c"}, "abcdef")],
+)
+def test_marts_far_behind_a_failure_are_not_built(
+    spark, tmp_path, monkeypatch, broken, views, expected
+):
+    built = []
+
+    def mart(name):
+        def build(*_):
+            built.append(name)
+            return failing(spark.range(1)) if name == broken else spark.range(1)
+
+        return Mart(name, build, order={})
+
+    monkeypatch.setattr("lodgemart.plans.refresh.ThreadPoolExecutor", WaitingPool)
+    marts = [mart(name) for name in "abcdefgh"]
+    with pytest.raises(RefreshError) as stop:
+        refresh(spark, {}, tmp_path, RUN_DATE, marts, views=views)
+
+    assert (stop.value.mart, stop.value.published) == ("c", {"a": 1, "b": 1})
+    assert "".join(built) == expected
+    later = [mart.table(spark, tmp_path) for mart in marts[3:]]
+    assert not any(table.exists() or table.unused_locations() for table in later)
+
+
 def test_a_restart_at_a_mart_keeps_those_before_it(spark, empty_source, messy_source, tmp_path):
     kept = refresh(spark, messy_source, tmp_path, RUN_DATE, MARTS[:1])
     report = refresh_all_marts(spark, empty_source, tmp_path, start_at="sales_by_company")
