@@ -7,12 +7,15 @@ on its key columns alone.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lodgemart.functions.numbers import divide_down
 from lodgemart.operators.joins import KeyRanges, lookup_join, within_range_of, without_keys
 from lodgemart.operators.rows import union_all
 from lodgemart.sinks.folder import Folder
@@ -30,6 +33,8 @@ _MAX_BROADCAST_KEYS = 100_000
 # The rows that a task compares and writes on average, and the most that one writer may bring to it.
 _ROWS_PER_TASK = 250_000
 _MAX_ROWS_PER_WRITER = 4 * _ROWS_PER_TASK
+# Stored files of this size are a task's share. It is low, so that dense files do not overfill one.
+_STORED_BYTES_PER_TASK = 4 << 20
 
 # Turns any number of rows per key into one.
 Reduce = Callable[[DataFrame], DataFrame]
@@ -109,12 +114,15 @@ def append_new(table: Table, key: str, rows: DataFrame, batch: Batch = None) ->
     with table.pinned():
         if table.has_batch(batch):
             return
-        stored = rows.limit(0)
+        stored, stored_bytes = rows.limit(0), {}
         if table.exists():
             extent = _extent(table, key, rows)
             stored = _candidates(table.read(extent.partitions), key, rows, extent)
+            if extent.keys > _MAX_BROADCAST_KEYS:
+                # So many keys drop few rows of their partitions, whose size then spares a count.
+                stored_bytes = table.sizes(extent.partitions)
         both = _with_stored(rows, stored)
-        placed = _placed(both, table.layout)
+        placed = _placed(both, table.layout, stored_bytes)
         news = _not_stored(both if placed is None else placed).select(rows.columns)
         table.append(news, batch, placed=placed is not None)
 
@@ -192,16 +200,47 @@ def _not_stored(both: DataFrame) -> DataFrame:
     return seen.where(F.col("_seen") == 0).drop("_seen")
 
 
-def _placed(rows: DataFrame, layout: Layout | None) -> DataFrame | None:
+def _placed(
+    rows: DataFrame, layout: Layout | None, stored_bytes: Mapping[str | None, int]
+) -> DataFrame | None:
     """The rows dealt to tasks by a new ``_partition`` and ``_writer``; None if one gets too many.
 
-    A grouping that includes those two columns leaves the rows where they are.
+    A grouping that includes those two columns leaves the rows where they are. With the
+    ``stored_bytes`` of the partitions, the stored rows are not read to be counted.
     """
     if layout is None:
         return None
     place = {"_partition": layout.value(), "_writer": layout.writer()}
     rows = rows.withColumns(place)
-    most, total = rows.groupBy(*place).count().agg(F.max("count"), F.sum("count")).first()
-    if not total or most > _MAX_ROWS_PER_WRITER:
+    counted = rows.where(F.isnull("_stored")) if stored_bytes else rows
+    by_partition = counted.groupBy(*place).count().groupBy(F.col("_partition").cast("string"))
+    counts = by_partition.agg(F.max("count"), F.sum("count")).collect()
+    if not counts or any(most > _MAX_ROWS_PER_WRITER for _, most, _ in counts):
         return None
-    return rows.repartition(math.ceil(total / _ROWS_PER_TASK), *place)
+    sizes = {
+        partition: total + stored_bytes.get(partition, 0) * _ROWS_PER_TASK // _STORED_BYTES_PER_TASK
+        for partition, _, total in counts
+    }
+    tasks = math.ceil(sum(sizes.values()) / _ROWS_PER_TASK)
+    return _spread(rows, sizes, tasks) if stored_bytes else rows.repartition(tasks, *place)
+
+
+def _spread(rows: DataFrame, sizes: Mapping[str | None, int], tasks: int) -> DataFrame:
+    """Give each partition a stretch of the tasks by its size, and deal its rows over it by hash.
+
+    Copies of a row meet in one task. The versions of a key do not, however many are stored.
+    """
+    *starts, total = accumulate(sizes.values(), initial=0)
+    stretches = rows.sparkSession.createDataFrame(
+        pa.table({"_name": list(sizes), "_start": starts, "_size": list(sizes.values())}),
+        "_name string, _start long, _size long",
+    )
+    row_hash = F.xxhash64(*rows.drop("_stored", "_partition", "_writer").columns)
+    position = F.col("_start") + F.pmod(row_hash, F.col("_size"))
+    is_own = F.col("_name").eqNullSafe(F.col("_partition").cast("string"))
+    return (
+        rows.join(F.broadcast(stretches), is_own, "left")
+        .withColumn("_writer", divide_down(position, math.ceil(total / tasks)).cast("int"))
+        .select(rows.columns)
+        .repartitionById(tasks, "_writer")
+    )

@@ -169,6 +169,15 @@ class Table:
         values = rows.select(self.layout.value().cast("string")).distinct().collect()
         return {_NULL_PARTITION if value is None else value for (value,) in values}
 
+    def sizes(self, partitions: Partitions = None) -> dict[str | None, int]:
+        """The bytes of each partition's files, by its value as text or None."""
+        sizes = Counter()
+        for location in self.locations():
+            if _is_in(location, partitions):
+                name, folder = partition_of(location), Folder(self.spark, location)
+                sizes[None if name == _NULL_PARTITION else name] += folder.size()
+        return sizes
+
     def next_batch(self) -> int:
         """The first batch number that is not applied yet."""
         return self._current().next_batch

@@ -118,6 +118,18 @@ def test_daily_sales_are_totalled_once_per_batch_and_read_without_a_sort(spark,
     assert "Sort" not in plan_of(totals)
 
 
+def test_landing_a_large_batch_reads_and_shuffles_stored_rows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_BROADCAST_KEYS", 0)
+    inbox = tmp_path / "inbox"
+    for year in (2025, 2026):
+        deliver(inbox, "reservations", reservations(range(STORED_ROWS), year)["reservations"])
+        with counting_scans(spark, tmp_path) as scans:
+            landed = streaming.stream_reservation_dedup(spark, str(inbox), tmp_path / "target")
+    assert landed.count() == 2 * STORED_ROWS
+    assert scans.below(tmp_path / "target") == STORED_ROWS
+    assert scans.shuffled < 2.1 * STORED_ROWS
+
+
 def test_landing_shuffles_new_and_stored_rows_once(spark, tmp_path, no_broadcast):
     def load(year):
         rows = reservations(range(STORED_ROWS), year)["reservations"]

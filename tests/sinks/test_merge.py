@@ -152,3 +152,29 @@ def test_rows_that_crowd_on_one_key_are_compared_apart(spark, table, tmp_path, m
         append_new(table, "id", copies)
     assert_rows(table.read(), [(1, 100), (1, 101), (2, None), (11, 300), (None, 400)])
     assert max(scans.received) < 1000
+
+
+@pytest.mark.parametrize("layout", [by_id_block("id", block=10), None])
+def test_large_batches_lose_their_copies_but_no_null_or_repeated_key(
+    spark, tmp_path, monkeypatch, layout
+):
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_KEYS_IN_RANGES", -1)
+    monkeypatch.setattr("lodgemart.sinks.merge._ROWS_PER_TASK", 4)
+    table = Table(spark, tmp_path, layout)
+    distinct = [(key, amount) for key in (None, -20, 0, 1, 30) for amount in (None, 0, 1)]
+    rows = amounts(spark, *distinct, *distinct)
+    for condition in ("amount = 1", "id > 99", "id IS NULL", "true", "true"):
+        append_new(table, "id", rows.where(condition))
+    assert_rows(table.read(), distinct)
+
+
+def test_the_stored_versions_of_one_key_are_compared_apart(spark, tmp_path, monkeypatch):
+    table = Table(spark, tmp_path / "table", by_id_block("id"))
+    table.append(spark.range(20_000).selectExpr("1L AS id", "id AS amount"))
+    monkeypatch.setattr("lodgemart.sinks.merge._MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("lodgemart.sinks.merge._STORED_BYTES_PER_TASK", table.sizes()["0"] // 10)
+    with counting_scans(spark, tmp_path) as scans:
+        append_new(table, "id", amounts(spark, (1, 5), (1, -5), (2, 5)))
+    assert table.read().count() == 20_002
+    assert max(scans.received) < 2500
